@@ -1,0 +1,49 @@
+"""Keeping the executors busy."""
+
+import sys
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Result = TypeVar("Result")
+
+
+def spread(scan: DataFrame, *columns: str) -> DataFrame:
+    """Deal a scan out over all cores if its files would leave most of them idle.
+
+    A well-compressed table of millions of rows can fit one file split. A scan with splits enough,
+    as every large one has, is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() * 2 >= cores:
+        return scan
+    return scan.repartition(cores, *columns)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, salts: int = 16
+) -> DataFrame:
+    """An inner join in which each key's `facts` are split over `salts` tasks by column `salt_by`.
+
+    Adaptive execution splits a join by the size of its inputs, so it misses a key that has few
+    rows on either side but very many pairs.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent steps at once. All of them end before the first failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors needn't have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

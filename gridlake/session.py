@@ -1,0 +1,24 @@
+"""A Spark session with the settings that suit these jobs. No job depends on them for its result."""
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    # Split a hot join key even where an aggregation after the join then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every column expression costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "gridlake", master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session. `settings` win over the defaults above."""
+    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    if master:
+        conf.setMaster(master)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

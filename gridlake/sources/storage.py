@@ -1,0 +1,61 @@
+"""Shared storage for intermediate results.
+
+Everything goes under the folder that the cluster names in `spark.checkpoint.dir`, so a lost
+executor never takes the only copy of a result with it.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder on shared storage that lasts until the application ends."""
+    filesystem, path = _locate(spark, f"{shared_folder(spark)}/gridlake-{purpose}-{uuid4().hex}")
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return path.toString()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, now, and return them as a scan of a written table.
+
+    This cuts the lineage, and gives the planner a measured size where it had an estimate, so it
+    broadcasts the result only if it really is small.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder if it is absent, and return a name for it that holds on every machine."""
+    filesystem, path = _locate(spark, location)
+    if not filesystem.exists(path):
+        filesystem.mkdirs(path)
+    return path.toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _locate(spark, location)
+    return filesystem.exists(path)
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(path)
