@@ -1,0 +1,51 @@
+"""Queries on the health of landed files, raw tables and past runs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.audit import files, readings, runs
+from gridlake.plans.market import Market
+from gridlake.sources.datasets import DATASETS, POWER
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every landed file, whether its header and values still fit the declared schema."""
+    return files.schema_drift(Market(spark, data_dir).spread_table("landed_lines"))
+
+
+def drifted_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of files with a changed header, read by column name so that nothing is swapped."""
+    return files.recover_drifted(Market(spark, data_dir).table("landed_lines"))
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's data lines against its rows in the raw table, to show that none were lost."""
+    market = Market(spark, data_dir)
+    raw_tables = {dataset: market.table(f"{dataset.name}_readings") for dataset in DATASETS}
+    return files.reconcile(market.table("landed_lines"), raw_tables)
+
+
+def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the quality rules for raw power rows, per source file and rule."""
+    market = Market(spark, data_dir)
+    regions = market.table("boundaries").where("layer = 'region'").selectExpr("area_code AS network_region")
+    return readings.rule_violations(market.raw(POWER), market.table("fueltechs"), regions)
+
+
+def bronze_power_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw power table per region: its size, nulls, time span, repeats and revisions."""
+    return readings.region_profile(Market(spark, data_dir).raw(POWER))
+
+
+def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct readings and hours in the raw power table, per region and month."""
+    return readings.estimated_distinct(Market(spark, data_dir).raw(POWER))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours missing from each power series."""
+    return readings.series_gaps(Market(spark, data_dir).hourly_power)
+
+
+def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: failures, failure streaks, durations, and successes that wrote too little."""
+    return runs.job_health(Market(spark, data_dir).table("run_log"))

@@ -1,0 +1,61 @@
+"""Queries on demand and its daytime minimum."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.cleaning import readings
+from gridlake.functions.market_time import DAYTIME, HourRange
+from gridlake.metrics import demand, minimum_demand
+from gridlake.plans.market import Market
+from gridlake.sources.datasets import DEMAND
+
+
+def daily_minimum_demand(spark: SparkSession, data_dir: str, daytime: HourRange = DAYTIME) -> DataFrame:
+    """How low daytime demand went in each region and day, and what rooftop solar hid at that hour."""
+    return minimum_demand.daily_minimums(Market(spark, data_dir).hourly_demand, daytime).select(
+        *demand.REGION_DAY, "min_hour", *DEMAND.measures, "suppression_mw", "daytime_hours"
+    )
+
+
+def solar_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand that rooftop solar keeps off the grid, per region and hour."""
+    return demand.with_suppression(Market(spark, data_dir).hourly_demand)
+
+
+def worst_minimum_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's ten days of lowest daytime demand."""
+    return minimum_demand.worst_days(Market(spark, data_dir).hourly_demand)
+
+
+def minimum_demand_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a region's daytime demand fell to a new low."""
+    return minimum_demand.record_lows(Market(spark, data_dir).daily_minimums)
+
+
+def monthly_minimum_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily minimums by month, against the month before and the same month a year before."""
+    return minimum_demand.monthly_trend(Market(spark, data_dir).daily_minimums)
+
+
+def evening_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The climb that other generators must cover between the daytime low and the evening peak."""
+    return minimum_demand.evening_ramps(Market(spark, data_dir).hourly_demand)
+
+
+def low_demand_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken spells within each region's lowest twentieth of hours."""
+    return demand.low_episodes(Market(spark, data_dir).hourly_demand)
+
+
+def demand_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average weekday and weekend day of each region and month, hour by hour."""
+    return demand.day_profile(Market(spark, data_dir).hourly_demand)
+
+
+def demand_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of each region's hourly demand, with and without rooftop solar."""
+    return demand.duration_curve(Market(spark, data_dir).hourly_demand)
+
+
+def demand_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of every demand reading, and when it was in force."""
+    return readings.version_history(Market(spark, data_dir).raw(DEMAND), DEMAND)

@@ -1,0 +1,45 @@
+"""Queries on generation by fuel."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.metrics import generation
+from gridlake.plans.market import Market
+from gridlake.sources.datasets import POWER
+
+
+def resample_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power and energy per series at hourly and daily grain, whatever grain was delivered."""
+    return generation.resample(Market(spark, data_dir).current(POWER))
+
+
+def trailing_market_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and peak of each power series in the seven days before the latest landing."""
+    return generation.recent_summary(Market(spark, data_dir).raw(POWER))
+
+
+def power_demand_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's demand beside rooftop, utility solar and total generation."""
+    market = Market(spark, data_dir)
+    return generation.beside_demand(market.hourly_power, market.hourly_demand)
+
+
+def fuel_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fuel's share of its region's generation over the trailing week, day by day."""
+    return generation.fuel_mix(Market(spark, data_dir).hourly_power)
+
+
+def fueltech_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total energy per fuel, with subtotals per fuel group and region and a market total."""
+    market = Market(spark, data_dir)
+    return generation.group_rollup(market.hourly_power, market.table("fueltechs"))
+
+
+def generation_mix_at_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fuel runs above or below its usual output when daytime demand is lowest."""
+    market = Market(spark, data_dir)
+    return generation.mix_at_minimum(market.hourly_power, market.daily_minimums)
+
+
+def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated low, middle and high output of each fuel, per region and over the market."""
+    return generation.output_quantiles(Market(spark, data_dir).current(POWER))

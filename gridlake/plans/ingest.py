@@ -1,0 +1,71 @@
+"""Queries that plan pulls, flatten the service's replies and land them.
+
+Saved replies stand in for the service, and files go to a new folder on shared storage.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.ingest import chunks, responses
+from gridlake.jobs import pulls
+from gridlake.operators.selection import stack
+from gridlake.plans.market import Market
+from gridlake.sources.datasets import DATASETS
+from gridlake.sources.landing import LandingFolder
+from gridlake.sources.service import SavedReplies
+from gridlake.sources.storage import scratch_folder
+
+
+def recent_window_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the last seven days for every recent request, and report what each file holds."""
+    market = Market(spark, data_dir)
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    return pulls.pull_recent(
+        market.table("ingest_requests"), SavedReplies(market.table("api_responses")), landing
+    )
+
+
+def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the chunks that every backfill request still lacks, and summarise each request."""
+    market = Market(spark, data_dir)
+    return pulls.backfill(
+        market.table("ingest_requests"),
+        SavedReplies(market.table("api_responses")),
+        LandingFolder(spark, scratch_folder(spark, "landing")),
+        landed_elsewhere=market.table("landed_lines"),
+    )
+
+
+def backfill_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks of every backfill request, their file names, and whether they have landed."""
+    market = Market(spark, data_dir)
+    plan = chunks.backfill_chunks(market.table("ingest_requests"))
+    return chunks.with_state(plan, market.table("landed_lines")).selectExpr(
+        "request_id",
+        "chunk_no",
+        "date_start AS chunk_start",
+        "date_end AS chunk_end",
+        *chunks.PATHS,
+        "state",
+    )
+
+
+def landed_chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date spans covered by landed or loaded backfill files, with their overlaps and holes."""
+    market = Market(spark, data_dir)
+    loaded = [market.table(f"{d.name}_readings").selectExpr("source_file AS file_path") for d in DATASETS]
+    return chunks.coverage(stack([market.table("landed_lines"), *loaded]))
+
+
+def flatten_power_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per point of every power reply, with region and fuel read from the series name."""
+    return responses.power_records(Market(spark, data_dir).table("api_responses"))
+
+
+def pivot_demand_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two demand series of every reply, merged onto one row per interval and region."""
+    return responses.demand_records(Market(spark, data_dir).table("api_responses"))
+
+
+def malformed_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that are skipped because of their names, and how many points each held."""
+    return responses.malformed_results(Market(spark, data_dir).table("api_responses"))

@@ -1,0 +1,50 @@
+"""Queries on small-scale installations by postcode."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.metrics import capacity
+from gridlake.plans.market import Market
+from gridlake.spatial import editions
+
+
+def postcode_capacity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly, trailing-year and cumulative capacity per postcode and technology."""
+    return capacity.monthly(Market(spark, data_dir).figures)
+
+
+def installation_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of a month's final capacity that is known one to twelve months after it."""
+    return capacity.reporting_lag(Market(spark, data_dir).spread_table("installations"))
+
+
+def installation_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last year's figures corrected for reporting lag, which otherwise looks like a decline."""
+    return capacity.nowcast(Market(spark, data_dir).spread_table("installations"))
+
+
+def battery_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes ranked by home battery capacity, beside the solar on their roofs."""
+    return capacity.battery_uptake(Market(spark, data_dir).figures)
+
+
+def pv_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooftop solar systems and capacity per dwelling in each postcode."""
+    market = Market(spark, data_dir)
+    return capacity.penetration(market.figures, market.blocks)
+
+
+def postcode_edition_align(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity recorded under old postcodes, moved to the current ones with its total intact."""
+    market = Market(spark, data_dir)
+    return editions.align(market.figures, market.links)
+
+
+def postcode_change_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest groups of postcodes that can be compared across both boundary editions."""
+    return editions.change_groups(Market(spark, data_dir).links)
+
+
+def unmatched_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes whose capacity a join to boundaries, crosswalk or census would quietly lose."""
+    market = Market(spark, data_dir, outlines="layer = 'postcode'")
+    return editions.unmatched(market.figures, market.shapes, market.links, market.blocks)

@@ -1,0 +1,94 @@
+"""Queries that build a layer in a temporary lakehouse, and return its table as read back."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.functions.values import finite
+from gridlake.jobs import gold, refresh, silver, tables
+from gridlake.operators.expectations import Expectation
+from gridlake.plans.market import Market
+from gridlake.sources.datasets import DEMAND, POWER, Dataset
+from gridlake.sources.lakehouse import MONTH, Lakehouse, Table
+from gridlake.sources.storage import scratch_folder
+
+CHECKED_DEMAND = Table(
+    "bronze",
+    "region_demand_checked",
+    "Raw demand rows that name their region, with units in the column names.",
+    """interval_text string, network_region string, demand_mw double, demand_gross_mw double,
+    source_file string, landed_utc timestamp_ntz""",
+    by_load=True,
+)
+
+DEMAND_EXPECTATIONS = (
+    Expectation("source_known", "source_file IS NOT NULL", "fail"),
+    Expectation("region_present", "network_region != ''", "drop"),
+    Expectation("gross_covers_demand", "demand_gross_mw >= demand_mw", "warn"),
+)
+
+
+def materialized_view_with_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a checked view of the raw demand rows, and report how each expectation fared."""
+    measures = zip(DEMAND.values, DEMAND.measures, strict=True)
+    rows = Market(spark, data_dir).table("demand_readings").withColumns(
+        {measure: finite(value) for value, measure in measures}
+    )
+    return gold.refresh_view(Lakehouse.temporary(spark), CHECKED_DEMAND, rows, DEMAND_EXPECTATIONS)
+
+
+def silver_power_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned power table: typed, in market time, with one row per reading."""
+    return _cleaned_readings(Market(spark, data_dir), POWER)
+
+
+def silver_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned demand table: typed, in market time, with one row per reading."""
+    return _cleaned_readings(Market(spark, data_dir), DEMAND)
+
+
+def _cleaned_readings(market: Market, dataset: Dataset) -> DataFrame:
+    lake = Lakehouse.temporary(market.spark)
+    silver.build_readings(lake, dataset, market.raw(dataset))
+    return lake.read(tables.CLEANED[dataset]).drop("landed_utc", MONTH)
+
+
+def silver_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned observations, each with the one position of its station."""
+    lake = Lakehouse.temporary(spark)
+    silver.build_weather(lake, Market(spark, data_dir).spread_table("weather_obs"))
+    observations = lake.read(tables.OBSERVATIONS).drop("lon", "lat", MONTH)
+    return observations.join(lake.read(tables.STATIONS), "station_id", "left")
+
+
+def silver_installations_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest installation figure of every postcode, technology and month."""
+    lake = Lakehouse.temporary(spark)
+    silver.build_installations(lake, Market(spark, data_dir).spread_table("installations"))
+    return lake.read(tables.INSTALLATIONS)
+
+
+def silver_boundaries_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest valid shape of every area: its rings counted, its bounding box and its size."""
+    lake = Lakehouse.temporary(spark)
+    silver.build_boundaries(lake, Market(spark, data_dir).spread_table("boundaries"))
+    return lake.read(tables.BOUNDARIES).drop("rings")
+
+
+def spatial_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The solar layer: each postcode's capacity spread over 2 km cells by its dwellings."""
+    market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
+    gold.publish_solar_layer(lake, market.postcodes, market.solar_capacity, market.blocks)
+    return lake.read(tables.SOLAR_LAYER)
+
+
+def gold_minimum_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated daily minimums, with the rooftop solar and weather of their hour."""
+    market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
+    gold.publish_minimum_demand(lake, market.hourly_demand, market.hourly_power, market.region_weather)
+    return lake.read(tables.MINIMUM_DEMAND).drop(MONTH)
+
+
+def rebuild_from_empty_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated daily energy table, built through every layer from saved service replies."""
+    lake = Lakehouse.temporary(spark)
+    refresh.rebuild(lake, Market(spark, data_dir).table("api_responses"), scratch_folder(spark, "landing"))
+    return lake.read(tables.DAILY_ENERGY).drop(MONTH)

@@ -1,0 +1,30 @@
+"""Queries that fit a model."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.metrics.weather import daytime_hours
+from gridlake.models import day_shapes, forecast, low_days, sensitivity
+from gridlake.plans.market import Market
+
+
+def demand_forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A day-ahead demand forecast for the last fifth of history, beside repeating the day before."""
+    market = Market(spark, data_dir)
+    return forecast.backtest_day_ahead(market.hourly_demand, market.region_weather)
+
+
+def low_demand_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of a low daytime minimum on each of the last fifth of days, and what happened."""
+    market = Market(spark, data_dir)
+    return low_days.backtest_low_days(market.hourly_demand, market.region_weather)
+
+
+def suppression_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's daytime suppression per W/m² of sunshine and per degree of temperature."""
+    market = Market(spark, data_dir)
+    return sensitivity.fit_suppression(daytime_hours(market.hourly_demand, market.region_weather))
+
+
+def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region's complete days, grouped into four typical shapes of demand."""
+    return day_shapes.cluster_days(Market(spark, data_dir).hourly_demand)

@@ -1,0 +1,100 @@
+"""Queries on boundaries, the grid and the solar layer."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.cleaning import boundaries, installations
+from gridlake.cleaning.census import CURRENT_EDITION, OLD_EDITION
+from gridlake.plans.market import Market
+from gridlake.spatial import cells, editions, regions, smoothing, solar_layer
+
+_REGION_OUTLINES = f"layer = 'region' AND edition = {CURRENT_EDITION}"
+
+
+def validate_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every delivered outline: valid, or the first thing that is wrong with it."""
+    return boundaries.judged(Market(spark, data_dir).spread_table("boundaries")).drop("rings")
+
+
+def polygons_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2 km cells that cover each postcode, with their exact overlap."""
+    return cells.pieces(Market(spark, data_dir).postcodes)
+
+
+def compact_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each postcode's cover in cells of mixed size, so that a huge one needs few of them."""
+    return cells.compact(cells.pieces(Market(spark, data_dir).postcodes))
+
+
+def cell_resolution_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell counts and fit at sides of 2 to 32 km, for choosing a grid resolution."""
+    return cells.resolution_study(Market(spark, data_dir).postcodes)
+
+
+def edition_overlay_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the postcodes of the two boundary editions overlap, by exact area."""
+    shapes = Market(spark, data_dir, outlines="layer = 'postcode'").shapes
+    return editions.overlay_crosswalk(
+        boundaries.layer_of(shapes, "postcode", OLD_EDITION, "old_postcode"),
+        boundaries.layer_of(shapes, "postcode", CURRENT_EDITION, "new_postcode"),
+    )
+
+
+def postcode_region_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact overlap of postcodes with market regions, and their solar split the same way."""
+    market = Market(spark, data_dir)
+    return regions.split_by_area(market.postcodes, market.regions, market.solar_capacity)
+
+
+def dwellings_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each postcode's census dwellings divide among market regions."""
+    return Market(spark, data_dir, _REGION_OUTLINES).dwelling_shares
+
+
+def postcode_suppression_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten postcodes that add most to suppression at each region's lowest daytime hour."""
+    market = Market(spark, data_dir, _REGION_OUTLINES)
+    return regions.suppression_hotspots(
+        market.dwelling_shares, market.solar_capacity, market.hourly_demand
+    )
+
+
+def rooftop_yield_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly rooftop energy against the postcode capacity installed by then."""
+    market = Market(spark, data_dir, _REGION_OUTLINES)
+    months = regions.rooftop_yield(market.hourly_power, market.figures, market.dwelling_shares)
+    return installations.with_age(months, "market_month", market.table("installations")).drop(
+        "age_months"
+    )
+
+
+def areal_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar capacity per cell when spread by area, against when spread by dwellings."""
+    return solar_layer.compare_weightings(Market(spark, data_dir).solar_layer)
+
+
+def rollup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar capacity and dwellings per cell at every side from 2 to 64 km."""
+    return solar_layer.roll_up(Market(spark, data_dir).solar_layer)
+
+
+def cells_to_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcode solar carried over the grid to market regions, beside their daytime demand."""
+    market = Market(spark, data_dir)
+    return regions.capacity_beside_demand(market.solar_layer, market.regions, market.hourly_demand)
+
+
+def spatial_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per postcode, whether the solar layer keeps its total, stays on it and fits its area."""
+    market = Market(spark, data_dir)
+    return solar_layer.invariants(market.solar_layer, market.postcodes, market.solar_capacity)
+
+
+def solar_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous areas of dense rooftop solar, regardless of postcode and region borders."""
+    return solar_layer.hotspots(Market(spark, data_dir).solar_layer)
+
+
+def mass_preserving_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smooth surface of solar capacity in which every postcode still has its own total."""
+    market = Market(spark, data_dir)
+    return smoothing.smooth(cells.pieces(market.postcodes), market.solar_capacity)

@@ -1,0 +1,69 @@
+"""Queries on weather: against demand, and as a surface over the grid."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridlake.cleaning.weather import station_positions
+from gridlake.metrics import weather
+from gridlake.operators.tasks import run_together
+from gridlake.plans.market import Market
+from gridlake.sources.datasets import DEMAND
+from gridlake.spatial import cells, regions, weather_surface
+
+
+def weather_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely daytime demand and suppression follow temperature, cloud and sunshine."""
+    market = Market(spark, data_dir)
+    return weather.correlations(weather.daytime_hours(market.hourly_demand, market.region_weather))
+
+
+def suppression_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daytime demand and suppression in each band of temperature and cloud cover."""
+    market = Market(spark, data_dir)
+    return weather.by_band(weather.daytime_hours(market.hourly_demand, market.region_weather))
+
+
+def low_demand_weather_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather on each region's lowest tenth of days, beside that on its other days."""
+    market = Market(spark, data_dir)
+    return weather.low_day_contrast(market.daily_minimums, market.region_weather)
+
+
+def demand_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every demand reading with the last observation made in its region, up to three hours old."""
+    market = Market(spark, data_dir)
+    return weather.with_latest_observation(market.current(DEMAND), market.observations)
+
+
+def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three weather stations nearest each 2 km cell that a postcode covers."""
+    market = Market(spark, data_dir)
+    neighbours = weather_surface.cell_neighbours(
+        cells.pieces(market.postcodes), station_positions(market.observations)
+    )
+    return neighbours.withColumnRenamed("rank", "station_rank")
+
+
+def idw_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly temperature of each 32 km cell, weighted from its three nearest stations."""
+    return _cell_temperatures(Market(spark, data_dir))
+
+
+def idw_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong the temperature surface is at each station when that station is left out."""
+    return weather_surface.cross_validate(Market(spark, data_dir).temperatures)
+
+
+def solar_weighted_region_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly temperature where each region's panels are, beside its demand and suppression."""
+    market = Market(spark, data_dir)
+    temperatures = _cell_temperatures(market)
+    region_cells = regions.split_cells(market.solar_layer, market.regions)
+    return weather_surface.where_the_panels_are(region_cells, temperatures, market.hourly_demand)
+
+
+def _cell_temperatures(market: Market) -> DataFrame:
+    postcodes, observations = run_together(
+        market.spark, [lambda: market.postcodes, lambda: market.temperatures]
+    )
+    covered = cells.pieces(postcodes, level=weather_surface.SURFACE_LEVEL)
+    return weather_surface.cell_temperatures(covered, observations)
