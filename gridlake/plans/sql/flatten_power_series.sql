@@ -1,0 +1 @@
+SELECT * FROM power_records

@@ -1,0 +1 @@
+SELECT * FROM reporting_lag

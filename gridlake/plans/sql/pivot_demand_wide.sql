@@ -1,0 +1 @@
+SELECT * FROM demand_records

@@ -1,0 +1,2 @@
+-- The newest delivery of every observation.
+SELECT * FROM weather_deliveries WHERE recency = 1

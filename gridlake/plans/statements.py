@@ -5,20 +5,23 @@ defined in `sql/terms/<term>.sql`, such as `hourly_demand`.
 """
 
 import re
+from collections.abc import Sequence
 from graphlib import TopologicalSorter
 from pathlib import Path
 
 FOLDER = Path(__file__).parent / "sql"
 
 
-def load(*folders: Path) -> dict[str, str]:
-    """The statements in `folders` by name, each with the terms that it uses defined in front."""
-    terms = {path.stem: path.read_text() for path in (FOLDER / "terms").glob("*.sql")}
+def load(folders: Sequence[Path] = (FOLDER,)) -> dict[str, str]:
+    """The statements in `folders` by name, ready to run."""
     paths = (path for folder in folders for path in sorted(folder.glob("*.sql")))
-    return {path.stem: _with_terms(path.read_text(), terms) for path in paths}
+    return {path.stem: with_terms(path.read_text(), folders) for path in paths}
 
 
-def _with_terms(statement: str, terms: dict[str, str]) -> str:
+def with_terms(statement: str, folders: Sequence[Path] = (FOLDER,)) -> str:
+    """`statement` with the terms that it uses defined in front of it."""
+    terms = {path.stem: path.read_text() for folder in folders for path in folder.glob("terms/*.sql")}
+
     def used_by(text: str) -> list[str]:
         return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", text)) & set(terms))
 

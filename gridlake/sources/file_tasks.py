@@ -44,11 +44,9 @@ def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         count = 0
         with filesystem.open_output_stream(draft) as out:
             for _, run in runs:
-                lines = run["line_text"].drop_null().to_pylist()
-                header = run["header"][0].as_py()
-                if lines and header and not count:
-                    out.write(f"{header}\n".encode())
-                out.write("\n".join([*lines, ""]).encode())
+                lines = run.filter(run["line_text"].is_valid())
+                header = [] if count else lines["header"][:1].drop_null().to_pylist()
+                out.write("\n".join([*header, *lines["line_text"].to_pylist(), ""]).encode())
                 count += len(lines)
         filesystem.move(draft, target)
         yield pa.record_batch({"file_path": [file_path], "row_count": [count]})
