@@ -1,11 +1,19 @@
 """Audits of the raw readings: rules, profile, duplication and gaps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.cleaning import readings
-from gridlake.functions.market_time import floor_hour, hours, hours_between, month_of
+from gridlake.functions.market_time import (
+    day_of,
+    floor_hour,
+    format_interval,
+    hours,
+    hours_between,
+    month_of,
+)
 from gridlake.functions.values import finite
+from gridlake.ingest.chunks import MAX_CHUNK_DAYS
 from gridlake.operators.expectations import Expectation, judge
 from gridlake.operators.selection import stack
 from gridlake.operators.sequences import max_before
@@ -138,3 +146,32 @@ def series_gaps(hourly_power: DataFrame) -> DataFrame:
         )
         .where("gap_end IS NOT NULL")
     )
+
+
+def refetch_ranges(gaps: DataFrame, max_days: int = MAX_CHUNK_DAYS) -> DataFrame:
+    """The fewest calls that would fill `series_gaps` without asking for a complete day again.
+
+    Per region, consecutive days with a gap in any fuel form ranges of at most `max_days`. Their
+    bounds are ISO text with an offset, ready to hand to whoever runs the service.
+    """
+    touched = F.sequence(F.unix_date(day_of("gap_start")), F.unix_date(day_of(F.col("gap_end") - hours(1))))
+    midnight = F.date_from_unix_date("day").cast("timestamp_ntz")
+    on_the_day = hours_between(F.greatest("gap_start", midnight), F.least("gap_end", midnight + hours(24)))
+    # One row per region and day, so the calendar bounds this window.
+    by_day = Window.partitionBy("network_region").orderBy("day")
+    opens_run = ~F.lag("day").over(by_day).eqNullSafe(F.col("day") - 1)
+    return (
+        gaps.withColumn("day", F.explode(touched))
+        .groupBy("network_region", "day")
+        .agg(F.sum(on_the_day).alias("missing_hours"))
+        .withColumn("opening", F.when(opens_run, F.col("day")))
+        .withColumn("run", F.max("opening").over(by_day))
+        .groupBy("network_region", "run", F.expr(f"(day - run) div {max_days:d} AS part"))
+        .agg(
+            format_interval(F.min(midnight)).alias("range_start"),
+            format_interval(F.max(midnight) + hours(24)).alias("range_end"),
+            F.count("*").alias("days"),
+            F.sum("missing_hours").alias("missing_series_hours"),
+        )
+        .drop("run", "part")
+    )

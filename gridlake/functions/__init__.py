@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All but the hexagonal index use Spark's own functions and run in the JVM."""

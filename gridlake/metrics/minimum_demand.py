@@ -7,19 +7,22 @@ however many readings a region has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.cleaning import readings
 from gridlake.functions.market_time import (
     DAYTIME,
     EVENING,
     HourRange,
     day_of,
+    floor_hour,
     hours,
     in_hours,
     month_number,
     month_of,
 )
-from gridlake.functions.values import holds
+from gridlake.functions.values import holds, rounded
 from gridlake.metrics.demand import REGION, REGION_DAY, REGION_HOUR, with_suppression
 from gridlake.operators.selection import top_k
+from gridlake.sources.datasets import DEMAND
 
 ROOFTOP = "solar_rooftop"
 
@@ -180,3 +183,87 @@ def evening_ramps(
             "rise AS steepest_rise_mw",
         )
     )
+
+
+def coincident_minimums(hourly_demand: DataFrame, daytime: HourRange = DAYTIME) -> DataFrame:
+    """Per day, the lowest daytime demand of the market as a whole, against the sum of its regions'
+    own minimums. The difference, `diversity_mw`, is the relief that interconnectors can give.
+
+    Only regions with demand in every daytime hour count, since a missing hour would pass for a dip.
+    """
+    region_day = Window.partitionBy(*REGION_DAY)
+    return (
+        hourly_demand.where(in_hours("market_hour", daytime))
+        .withColumn("market_day", day_of("market_hour"))
+        .withColumns({
+            "known_hours": F.count("demand_mw").over(region_day),
+            "own_minimum_mw": F.min("demand_mw").over(region_day),
+        })
+        .where(F.col("known_hours") == daytime[1] - daytime[0] + 1)
+        .groupBy("market_day", F.hour("market_hour").alias("min_hour"))
+        .agg(
+            rounded(F.sum("demand_mw")).alias("demand_mw"),
+            F.count("*").alias("regions"),
+            F.sum("own_minimum_mw").alias("own_minimums_mw"),
+        )
+        .groupBy("market_day")
+        .agg(F.min(F.struct("demand_mw", "min_hour", "regions", "own_minimums_mw")).alias("lowest"))
+        .selectExpr("market_day", "lowest.*", "lowest.demand_mw - lowest.own_minimums_mw AS diversity_mw")
+    )
+
+
+def solar_headroom(
+    hourly_demand: DataFrame, floor_mw: float = 0.0, daytime: HourRange = DAYTIME
+) -> DataFrame:
+    """Per region and month, by what share suppression could grow before demand falls to `floor_mw`.
+
+    The `tightest_hour` is the daytime hour that would get there first, which need not be the one of
+    lowest demand. A negative `growth_share` means that it is below the floor already.
+    """
+    tightest = F.struct(
+        ((F.col("demand_mw") - floor_mw) / F.col("suppression_mw")).alias("growth_share"),
+        F.col("market_hour").alias("tightest_hour"),
+        "demand_mw",
+        "suppression_mw",
+    )
+    return (
+        with_suppression(hourly_demand.where(in_hours("market_hour", daytime)))
+        .where("suppression_mw > 0")
+        .groupBy("network_region", month_of("market_hour").alias("market_month"))
+        .agg(
+            F.min(tightest).alias("tightest"),
+            F.count_if(F.col("demand_mw") < floor_mw).alias("hours_below_floor"),
+        )
+        .select("network_region", "market_month", "tightest.*", "hours_below_floor")
+    )
+
+
+def restatements(raw_demand: DataFrame) -> DataFrame:
+    """The days whose minimum is no longer what the first versions of their readings gave.
+
+    Either side is null if it has no daytime demand at all.
+    """
+    history = readings.version_history(raw_demand, DEMAND).where(in_hours("market_time"))
+
+    def mean_where(version: str) -> Column:
+        return rounded(F.avg(F.when(F.expr(version), F.col("demand_mw"))))
+
+    def lowest(demand: str) -> Column:
+        hour = F.struct(F.col(demand).alias("mw"), F.hour("market_hour").alias("hour"))
+        return F.min(F.when(F.col(demand).isNotNull(), hour))
+
+    return (
+        history.groupBy("network_region", floor_hour("market_time").alias("market_hour"))
+        .agg(mean_where("version_no = 1").alias("first_mw"), mean_where("valid_to_utc IS NULL").alias("now_mw"))
+        .groupBy("network_region", day_of("market_hour").alias("market_day"))
+        .agg(lowest("first_mw").alias("at_first"), lowest("now_mw").alias("by_now"))
+        .where("NOT at_first <=> by_now")
+        .selectExpr(
+            *REGION_DAY,
+            "at_first.hour AS first_min_hour",
+            "by_now.hour AS min_hour",
+            "at_first.mw AS first_demand_mw",
+            "by_now.mw AS demand_mw",
+            "by_now.mw - at_first.mw AS change_mw",
+        )
+    )

@@ -4,6 +4,7 @@ Both are equi-joins on the grid cell, and look only at the part of each outline
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,27 @@ def intersection_areas(
 ) -> DataFrame:
     """The exact `overlap_km2` of every left and right shape that reach a common cell.
 
-    In a cell, each shape is a whole number of full covers plus the signed ground beneath its
-    segments. The overlap is the product of the two, so only where both have a border do segments
-    have to be compared. `level` affects the cost alone: go finer for very detailed outlines.
+    `level` affects the cost alone: go finer for very detailed outlines.
     """
-    def cut(shapes: DataFrame, key: str, side: str) -> DataFrame:
-        names = {column: f"{side}_{column}" for column in ("fraction", "base", "segments")}
-        return materialize(tiles(shapes, [key], level).withColumnsRenamed(names))
+    sides = [(left, left_key), (right, right_key)]
+    left_tiles, right_tiles = run_together(
+        left.sparkSession, [partial(materialize, tiles(shapes, [key], level)) for shapes, key in sides]
+    )
+    return overlap_of_tiles(left_tiles, left_key, right_tiles, right_key, level)
+
+
+def overlap_of_tiles(
+    left: DataFrame, left_key: str, right: DataFrame, right_key: str, level: int = 0
+) -> DataFrame:
+    """`intersection_areas` for shapes that are already cut into tiles of `level`.
 
-    a, b = run_together(
-        left.sparkSession, [lambda: cut(left, left_key, "a"), lambda: cut(right, right_key, "b")]
+    In a cell, each shape is a whole number of full covers plus the signed ground beneath its
+    segments. The overlap is the product of the two, so segments have to be compared only where
+    both shapes have a border.
+    """
+    a, b = (
+        side.withColumnsRenamed({part: f"{name}_{part}" for part in ("fraction", "base", "segments")})
+        for name, side in (("a", left), ("b", right))
     )
     pair = [left_key, right_key]
     shared = a.join(b, CELL)
@@ -81,6 +93,11 @@ def _beneath_both(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame, key: str, level: int = 0) -> DataFrame:
     """Each point (`lon`, `lat`) with the `key` of every shape that holds it, edges included."""
+    return points_in_tiles(points, materialize(tiles(shapes, [key], level)), key, level)
+
+
+def points_in_tiles(points: DataFrame, cut_shapes: DataFrame, key: str, level: int = 0) -> DataFrame:
+    """`points_in_shapes` for shapes that are already cut into tiles of `level`."""
     side = cell_side_km(level)
     placed = points.where(is_located()).select("*", *cell_of("lon", "lat", level))
     placed = placed.withColumns(
@@ -89,5 +106,4 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, key: str, level: int
     above = f"if({height_sql('s.', '_x')} > _y, {crossing_sql('s.', '_x')}, 0)"
     inside = f"""aggregate(segments, base, (covers, s) -> covers + {above}) > 0
         OR exists(segments, s -> s.real AND {on_segment_sql("s.", "_x", "_y")})"""
-    cut_shapes = materialize(tiles(shapes, [key], level))
     return placed.join(cut_shapes, CELL).where(inside).select(*points.columns, key)

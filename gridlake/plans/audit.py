@@ -46,6 +46,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.series_gaps(Market(spark, data_dir).hourly_power)
 
 
+def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to fetch again, per region, to fill the gaps in its power series."""
+    return readings.refetch_ranges(series_gaps(spark, data_dir))
+
+
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job: failures, failure streaks, durations, and successes that wrote too little."""
     return runs.job_health(Market(spark, data_dir).table("run_log"))

@@ -41,6 +41,21 @@ def evening_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
     return minimum_demand.evening_ramps(Market(spark, data_dir).hourly_demand)
 
 
+def coincident_minimum_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole market's lowest daytime demand per day, against its regions' separate minimums."""
+    return minimum_demand.coincident_minimums(Market(spark, data_dir).hourly_demand)
+
+
+def rooftop_solar_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more rooftop solar each region could take, per month, before demand reaches zero."""
+    return minimum_demand.solar_headroom(Market(spark, data_dir).hourly_demand)
+
+
+def minimum_demand_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily minimums that later revisions have moved since they could first be published."""
+    return minimum_demand.restatements(Market(spark, data_dir).raw(DEMAND))
+
+
 def low_demand_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken spells within each region's lowest twentieth of hours."""
     return demand.low_episodes(Market(spark, data_dir).hourly_demand)

@@ -1,14 +1,18 @@
 """Queries that build a layer in a temporary lakehouse, and return its table as read back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.values import finite
 from gridlake.jobs import gold, refresh, silver, tables
 from gridlake.operators.expectations import Expectation
+from gridlake.operators.tasks import run_together
 from gridlake.plans.market import Market
+from gridlake.semantic import views
 from gridlake.sources.datasets import DEMAND, POWER, Dataset
 from gridlake.sources.lakehouse import MONTH, Lakehouse, Table
-from gridlake.sources.storage import scratch_folder
+from gridlake.sources.storage import materialize, scratch_folder
 
 CHECKED_DEMAND = Table(
     "bronze",
@@ -92,3 +96,19 @@ def rebuild_from_empty_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     refresh.rebuild(lake, Market(spark, data_dir).table("api_responses"), scratch_folder(spark, "landing"))
     return lake.read(tables.DAILY_ENERGY).drop(MONTH)
+
+
+def semantic_layer_trusted_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the question bank, from certified metrics over freshly curated tables."""
+    market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
+    demand, power = materialize(market.hourly_demand), market.hourly_power
+    run_together(
+        spark,
+        [
+            partial(gold.publish_minimum_demand, lake, demand, power, market.region_weather),
+            partial(gold.publish_daily_energy, lake, power, demand),
+            partial(gold.publish_postcode_capacity, lake, market.figures),
+        ],
+    )
+    views.publish(lake)
+    return views.answers(lake)

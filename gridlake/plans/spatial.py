@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.cleaning import boundaries, installations
 from gridlake.cleaning.census import CURRENT_EDITION, OLD_EDITION
+from gridlake.functions.hexagons import hex_text
 from gridlake.plans.market import Market
-from gridlake.spatial import cells, editions, regions, smoothing, solar_layer
+from gridlake.spatial import cells, editions, hexagons, regions, smoothing, solar_layer
 
 _REGION_OUTLINES = f"layer = 'region' AND edition = {CURRENT_EDITION}"
 
@@ -20,6 +21,22 @@ def polygons_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.pieces(Market(spark, data_dir).postcodes)
 
 
+def polygons_to_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The H3 cells of resolution 7 that cover each postcode, with their exact overlap."""
+    return _with_hex_id(hexagons.hex_pieces(Market(spark, data_dir).postcodes))
+
+
+def hex_solar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar capacity and dwellings per H3 cell, at every resolution from 7 up to 4."""
+    market = Market(spark, data_dir)
+    pieces = hexagons.hex_pieces(market.postcodes)
+    return _with_hex_id(hexagons.solar_by_hexagon(pieces, market.solar_capacity, market.blocks))
+
+
+def _with_hex_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", hex_text("cell")).withColumnRenamed("cell", "hex_id")
+
+
 def compact_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postcode's cover in cells of mixed size, so that a huge one needs few of them."""
     return cells.compact(cells.pieces(Market(spark, data_dir).postcodes))

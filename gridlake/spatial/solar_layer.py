@@ -4,6 +4,8 @@ Panels sit on roofs, not on paddocks, so capacity follows dwellings (dasymetric
 falls back on area only for a postcode with no dwellings in any of its pieces.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +18,25 @@ from gridlake.sources.storage import materialize
 from gridlake.spatial.cells import SLIVER_KM2, TOP_LEVEL
 
 PIECE = ["postcode", "ix", "iy"]
-LAYER_COLUMNS = [*PIECE, "overlap_km2", "dwellings", "solar_kw", "basis"]
 
 CONSERVED_WITHIN_KW = 0.001
 
 
 def allocate(pieces: DataFrame, capacity: DataFrame, blocks: DataFrame) -> DataFrame:
     """The layer: `solar_kw` per piece and its `basis`, beside what plain area would give it."""
-    homes = (
-        blocks.where(is_located())
-        .groupBy("postcode", *cell_of("lon", "lat"))
-        .agg(F.sum("dwellings").alias("dwellings"))
-    )
+    homes = blocks.where(is_located()).select("postcode", "dwellings", *cell_of("lon", "lat"))
+    return spread_by_dwellings(pieces, CELL, capacity, homes)
+
+
+def spread_by_dwellings(
+    pieces: DataFrame, cell: Sequence[str], capacity: DataFrame, homes: DataFrame
+) -> DataFrame:
+    """`allocate` on any grid. `pieces` and `homes` name their cell in the columns `cell`."""
+    piece = ["postcode", *cell]
     weighted = materialize(
         pieces.join(capacity, "postcode")
-        .join(homes, PIECE, "left")
-        .selectExpr(*PIECE, "overlap_km2", "capacity_kw", "coalesce(dwellings, 0) AS dwellings")
+        .join(homes.groupBy(*piece).agg(F.sum("dwellings").alias("dwellings")), piece, "left")
+        .selectExpr(*piece, "overlap_km2", "capacity_kw", "coalesce(dwellings, 0) AS dwellings")
     )
     # A join and not a window, which would gather all pieces of a huge postcode in one task.
     totals = weighted.groupBy("postcode").agg(
@@ -39,7 +44,7 @@ def allocate(pieces: DataFrame, capacity: DataFrame, blocks: DataFrame) -> DataF
     )
     by_area = "capacity_kw * (overlap_km2 / all_km2)"
     return weighted.join(totals, "postcode").selectExpr(
-        *PIECE,
+        *piece,
         "overlap_km2",
         "dwellings",
         f"if(all_dwellings > 0, capacity_kw * (dwellings / all_dwellings), {by_area}) AS solar_kw",
