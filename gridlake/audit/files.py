@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.csv_fields import is_number, split_fields, to_number
 from gridlake.functions.values import non_empty, or_zero
 from gridlake.operators.selection import stack
+from gridlake.operators.tasks import spread
 from gridlake.sources.datasets import ALL_COLUMNS, DATASETS, Dataset, dataset_of, header_of
 
 _IS_DATA_LINE = r"line_no > 1 AND line_text RLIKE r'\S'"
@@ -38,7 +39,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     full = F.array_size(fields) == _per_dataset(lambda dataset: F.lit(len(dataset.columns)))
     counted = (
-        _of_datasets(lines)
+        _of_datasets(spread(lines, "line_no"))
         .withColumn("fields", F.when(F.expr(_IS_DATA_LINE), split_fields("line_text")))
         .groupBy("file_path", "dataset")
         .agg(

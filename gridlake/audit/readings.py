@@ -17,6 +17,7 @@ from gridlake.ingest.chunks import MAX_CHUNK_DAYS
 from gridlake.operators.expectations import Expectation, judge
 from gridlake.operators.selection import stack
 from gridlake.operators.sequences import max_before
+from gridlake.operators.tasks import spread
 from gridlake.sources.datasets import POWER, Dataset
 
 POWER_RULES = (
@@ -38,7 +39,7 @@ def rule_violations(raw: DataFrame, fueltechs: DataFrame, regions: DataFrame) ->
     and fuels are joined to a summary and not to the table.
     """
     alike = (
-        readings.typed(raw, POWER)
+        readings.typed(spread(raw, "interval_text"), POWER)
         .groupBy(
             "source_file",
             *POWER.series,
@@ -126,18 +127,33 @@ def estimated_distinct(raw: DataFrame) -> DataFrame:
     )
 
 
-def series_gaps(hourly_power: DataFrame) -> DataFrame:
+def series_gaps(current_power: DataFrame) -> DataFrame:
     """The runs of hours without power between two hours of a series that have it.
 
-    `null_hours` counts those in a gap that were delivered without a value.
+    `null_hours` counts those in a gap that were delivered without a value. Each day is first reduced
+    to a bit per hour, so that only the hours at the ends of its unbroken runs have to be sorted.
     """
-    marked = hourly_power.selectExpr(
-        *POWER.series, "market_hour", "if(power_mw IS NULL, NULL, market_hour) AS present_hour"
+    hour_bit = "shiftleft(1, hour(market_time))"
+    inner_hours = "(present & shiftleft(present, 1) & shiftright(present, 1))"
+    marked = (
+        current_power.groupBy(*POWER.series, day_of("market_time").alias("market_day"))
+        .agg(
+            F.expr(f"bit_or({hour_bit}) AS delivered"),
+            F.expr(f"bit_or(if(power_mw IS NULL, 0, {hour_bit})) AS present"),
+        )
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        .where(f"getbit(delivered & ~{inner_hours}, hour) = 1")
+        .selectExpr(
+            *POWER.series,
+            "CAST(market_day AS timestamp_ntz) + INTERVAL 1 HOUR * hour AS market_hour",
+            "if(getbit(present, hour) = 1, market_hour, NULL) AS present_hour",
+            "getbit(present & shiftleft(present, 1), hour) = 1 AS continues_run",
+        )
     )
     return (
         max_before(marked, POWER.series, month_of("market_hour"), ["market_hour"], "present_hour")
         .withColumn("gap_start", F.col("max_before") + hours(1))
-        .where("gap_start IS NOT NULL AND NOT gap_start <=> present_hour")
+        .where("NOT continues_run AND gap_start IS NOT NULL AND NOT gap_start <=> present_hour")
         .groupBy(*POWER.series, "gap_start")
         .agg(
             F.max("present_hour").alias("gap_end"),

@@ -4,50 +4,51 @@ Bad geometry raises no error further on; it just gives wrong areas. So every out
 before use, and an area keeps its latest valid outline even if a later delivery is broken.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.geo import is_located
 from gridlake.functions.rings import area_km2, is_flat, parse_rings, wound
+from gridlake.functions.values import computed_once
 from gridlake.operators.crossings import self_crossing
-from gridlake.operators.selection import latest
+from gridlake.operators.tasks import spread
 from gridlake.sources.storage import materialize
 
 AREA = ("layer", "edition", "area_code")
 
+# The faults that show without comparing edges.
+_PLAIN_FAULT = f"""CASE
+    WHEN rings IS NULL THEN 'unreadable'
+    WHEN exists(flatten(rings.points), p -> abs(p.lon) > 180 OR abs(p.lat) > 90) THEN 'out_of_range'
+    WHEN exists(rings.points, ring -> ring[0] != element_at(ring, -1)) THEN 'unclosed'
+    WHEN exists(rings.points, ring -> {is_flat("ring")}) THEN 'degenerate'
+END"""
+
 
 def judged(raw: DataFrame) -> DataFrame:
-    """Every boundary row with its `rings` and a `verdict`.
+    """Every boundary row with a `verdict`, and if that is good its wound `rings` and `area_km2`.
 
     The verdict is the first of `unreadable`, `out_of_range`, `unclosed`, `degenerate` and
     `self_crossing` that holds for any ring, or else `valid`. Rings aren't compared with each other.
+    The work is done now, and the result is cheap to read again.
     """
-    parsed = raw.select("boundary_id", *AREA, F.explode(F.array(parse_rings("wkt"))).alias("rings"))
-    parsed = materialize(parsed.withColumn("fault", _fault_of_single_points(F.col("rings"))))
-    crossed = self_crossing(parsed.where("fault IS NULL"), "boundary_id")
-    return (
-        parsed.join(crossed.withColumn("crossed", F.lit("self_crossing")), "boundary_id", "left")
-        .selectExpr("boundary_id", *AREA, "rings", "coalesce(fault, crossed, 'valid') AS verdict")
+    parsed = materialize(
+        spread(raw, "boundary_id")
+        .select("boundary_id", *AREA, computed_once(F.expr(parse_rings("wkt"))).alias("rings"))
+        .withColumn("fault", F.expr(_PLAIN_FAULT))
+        .withColumn("rings", F.expr(f"if(fault IS NULL, {wound('rings')}, NULL)"))
+        .withColumn("area_km2", F.expr(area_km2("rings")))
     )
-
-
-def _fault_of_single_points(rings: Column) -> Column:
-    """The faults that show without comparing edges."""
-    outlines = rings["points"]
-    stray_point = F.exists(F.flatten(outlines), lambda point: ~is_located(point["lon"], point["lat"]))
-    return (
-        F.when(rings.isNull(), "unreadable")
-        .when(stray_point, "out_of_range")
-        .when(F.exists(outlines, lambda ring: ring[0] != F.element_at(ring, -1)), "unclosed")
-        .when(F.exists(outlines, is_flat), "degenerate")
+    crossed = materialize(self_crossing(parsed, "boundary_id").withColumn("crossed", F.lit("self_crossing")))
+    return parsed.join(crossed, "boundary_id", "left").selectExpr(
+        "boundary_id", *AREA, "coalesce(fault, crossed, 'valid') AS verdict", "rings", "area_km2"
     )
 
 
 def shapes(judged_rows: DataFrame) -> DataFrame:
-    """One shape per layer, edition and code, with wound `rings` and its equal-area `area_km2`."""
+    """The latest valid row per layer, edition and code. Only ids are shuffled to choose it."""
     valid = judged_rows.where("verdict = 'valid' AND area_code IS NOT NULL")
-    measured = valid.withColumn("rings", wound("rings")).withColumn("area_km2", area_km2("rings"))
-    return latest(measured, AREA[::-1], ["boundary_id", "area_km2", "rings"])
+    newest = materialize(valid.groupBy(*AREA).agg(F.max("boundary_id").alias("boundary_id")).drop(*AREA))
+    return judged_rows.drop("verdict").join(newest, "boundary_id", "left_semi")
 
 
 def unusable(judged_rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.market_time import month_number, month_of
 from gridlake.functions.values import finite, rounded
 from gridlake.operators.selection import latest
+from gridlake.operators.tasks import spread
 
 PROVISIONAL_MONTHS = 12
 
@@ -21,7 +22,7 @@ _IS_FIGURE = "postcode IS NOT NULL AND install_month IS NOT NULL"
 
 def figures(raw: DataFrame) -> DataFrame:
     """The figures of all releases, each dated by the first day of its month."""
-    return raw.where(_IS_FIGURE).withColumns(
+    return spread(raw, "postcode").where(_IS_FIGURE).withColumns(
         {"install_month": month_of("install_month"), "capacity_kw": finite("capacity_kw")}
     )
 

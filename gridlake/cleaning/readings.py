@@ -8,16 +8,16 @@ series and instant, and its newest landing is current, even if that holds a null
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.market_time import floor_hour, market_to_utc, parse_interval
-from gridlake.functions.values import finite, non_empty, rounded
+from gridlake.functions.market_time import day_of, floor_hour, market_to_utc, parse_interval
+from gridlake.functions.values import computed_once, finite, non_empty, rounded
 from gridlake.operators.selection import latest, stack
+from gridlake.operators.tasks import spread
 from gridlake.sources.datasets import Dataset
 
 
 def typed(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Raw rows with `market_time`, null if unreadable, and with their values as finite measures."""
-    # Exploding a one-element array keeps later filters from being rewritten into a second parse.
-    market_time = F.explode(F.array(parse_interval("interval_text"))).alias("market_time")
+    market_time = computed_once(parse_interval("interval_text")).alias("market_time")
     measures = zip(dataset.values, dataset.measures, strict=True)
     return raw.select("*", market_time, *(finite(value).alias(name) for value, name in measures))
 
@@ -30,7 +30,8 @@ def is_usable(dataset: Dataset) -> Column:
 
 def usable(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Every version of every reading, typed."""
-    return typed(raw, dataset).where(is_usable(dataset)).select(*dataset.key, *dataset.precedence)
+    versions = typed(spread(raw, "interval_text"), dataset).where(is_usable(dataset))
+    return versions.select(*dataset.key, *dataset.precedence)
 
 
 def unusable(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -81,13 +82,20 @@ def merge_outcomes(stored: DataFrame, batch: DataFrame, dataset: Dataset) -> Dat
 
 
 def hourly(readings: DataFrame, dataset: Dataset, *totals: Column) -> DataFrame:
-    """Current readings of any grain as one row per series and `market_hour`.
+    """Current readings of any grain as one row per series and `market_hour`, with its `market_day`.
 
-    Each measure is the mean of its own non-null readings, so an hourly MW is also a MWh.
+    Each measure is the mean of its own non-null readings, so an hourly MW is also a MWh. The rows
+    stay partitioned by region and day, so daily and all-fuel results need no further shuffle. With
+    copies gone, the clock bounds such a group.
     """
     means = [rounded(F.avg(name)).alias(name) for name in dataset.measures]
     hour = floor_hour("market_time").alias("market_hour")
-    return readings.groupBy(*dataset.series, hour).agg(*means, *totals)
+    return by_region_day(readings).groupBy(*dataset.series, "market_day", hour).agg(*means, *totals)
+
+
+def by_region_day(readings: DataFrame) -> DataFrame:
+    """Current readings with their `market_day`, each region's day in one partition."""
+    return readings.withColumn("market_day", day_of("market_time")).repartition("network_region", "market_day")
 
 
 def version_history(raw: DataFrame, dataset: Dataset) -> DataFrame:

@@ -7,6 +7,7 @@ from gridlake.functions.geo import is_located
 from gridlake.functions.market_time import floor_hour, utc_to_market
 from gridlake.functions.values import finite, rounded
 from gridlake.operators.selection import latest
+from gridlake.operators.tasks import spread
 
 # The lowest and highest value that each variable can really take.
 POSSIBLE = {"temp_c": (-60, 60), "cloud_pct": (0, 100), "irradiance_wm2": (0, 1500)}
@@ -37,7 +38,7 @@ def checked(observations: DataFrame) -> DataFrame:
 
 def current(raw: DataFrame) -> DataFrame:
     """One row per station and time. A correction replaces the whole row, even with a bad value."""
-    return with_market_time(checked(newest(raw)))
+    return with_market_time(checked(newest(spread(raw, "observed_utc"))))
 
 
 def station_positions(observations: DataFrame) -> DataFrame:

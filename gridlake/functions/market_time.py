@@ -61,6 +61,15 @@ def parse_interval(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_TIME), market_time)
 
 
+def may_be_within(text: ColumnOrName, start: Column, end: Column) -> Column:
+    """True for all ISO text of a time from `start` to `end`, in any offset, and for little else.
+
+    This compares plain text, so a scan can use it to skip whole files of older history.
+    """
+    first_day, last_day = F.date_sub(day_of(start), 2), F.date_add(day_of(end), 2)
+    return as_column(text).between(first_day.cast("string"), last_day.cast("string"))
+
+
 def format_interval(market_time: ColumnOrName) -> Column:
     """Market time to ISO text with its offset; the inverse of `parse_interval`."""
     return F.concat(F.translate(_clock_text(market_time), " ", "T"), F.lit(MARKET_OFFSET_TEXT))

@@ -1,13 +1,10 @@
 """Polygon rings: reading them from well-known text, and their edges, turns and areas.
 
-A shape is an array of rings, each `struct<hole, points>`, and a point is `struct<lon, lat>`.
+A shape is an array of rings, each `struct<hole, points>`, and a point is `struct<lon, lat>`. These
+functions take and return SQL text, which nests better than columns do inside SQL lambdas.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from gridlake.functions.geo import plane_x, plane_y
-from gridlake.functions.values import ColumnOrName, as_column
+from gridlake.functions.geo import EARTH_RADIUS_KM
 
 RINGS_TYPE = "array<struct<hole: boolean, points: array<struct<lon: double, lat: double>>>>"
 
@@ -27,87 +24,66 @@ _WELL_FORMED = rf"(?i)\A\s*+(?:POLYGON\s*+{_POLYGON}|MULTIPOLYGON\s*+{_list_of(_
 _RING = r"[(,] ?\([^()]++(?=\))"
 
 
-def parse_rings(wkt: ColumnOrName) -> Column:
+def parse_rings(wkt: str) -> str:
     """The rings of a non-empty two-dimensional POLYGON or MULTIPOLYGON; null for any other text."""
+    return rf"""if({wkt} RLIKE r'{_WELL_FORMED}', transform(
+        regexp_extract_all(regexp_replace({wkt}, r'\s\s++|[^\S ]', ' '), r'{_RING}', 0),
+        ring -> named_struct(
+            'hole', startswith(ring, ','),
+            'points', transform(split(substring_index(ring, '(', -1), ','), pair -> named_struct(
+                'lon', double(substring_index(trim(pair), ' ', 1)),
+                'lat', double(substring_index(trim(pair), ' ', -1)))))), NULL)"""
 
-    def point(text: Column) -> Column:
-        pair = F.trim(text)
-        return F.struct(
-            F.substring_index(pair, " ", 1).try_cast("double").alias("lon"),
-            F.substring_index(pair, " ", -1).try_cast("double").alias("lat"),
-        )
-
-    def ring(text: Column) -> Column:
-        points = F.transform(F.split(F.substring_index(text, "(", -1), ","), point)
-        return F.struct(text.startswith(",").alias("hole"), points.alias("points"))
-
-    ring_texts = F.regexp_extract_all(F.regexp_replace(wkt, r"\s++", " "), F.lit(_RING), 0)
-    return F.when(as_column(wkt).rlike(_WELL_FORMED), F.transform(ring_texts, ring))
 
-
-def without_repeats(points: Column) -> Column:
+def without_repeats(points: str) -> str:
     """The points, less those that equal the one before."""
-    return F.filter(points, lambda point, index: ~point.eqNullSafe(F.get(points, index - 1)))
+    return f"filter({points}, (point, index) -> NOT point <=> get({points}, index - 1))"
 
 
-def ring_edges(points: Column) -> Column:
+def ring_edges(points: str) -> str:
     """Each point paired with the next, as `struct<tail, head>`."""
-    count = F.size(points) - 1
-    return F.arrays_zip(
-        F.slice(points, 1, count).alias("tail"), F.slice(points, 2, count).alias("head")
-    )
+    point = "struct<lon: double, lat: double>"
+    return f"""CAST(
+        arrays_zip(slice({points}, 1, size({points}) - 1), slice({points}, 2, size({points}) - 1))
+        AS array<struct<tail: {point}, head: {point}>>)"""
 
 
-def turn(tail: Column, head: Column, point: Column) -> Column:
-    """1 if `point` is left of the line from `tail` to `head`, -1 if right of it, 0 if on it.
+def turn(edge: str, point: str) -> str:
+    """1 if `point` is left of the line through `edge`, -1 if right of it, and 0 if on it.
 
     Points that are in line as written are rarely so once held as doubles, so a cross product no
     larger than that rounding could make it counts as zero.
     """
-    along_x, along_y = head["lon"] - tail["lon"], head["lat"] - tail["lat"]
-    out_x, out_y = point["lon"] - tail["lon"], point["lat"] - tail["lat"]
-    cross = along_x * out_y - along_y * out_x
-    noise = (F.abs(along_x) + F.abs(along_y) + F.abs(out_x) + F.abs(out_y)) * COORDINATE_NOISE
-    return F.when(F.abs(cross) > noise, F.signum(cross)).otherwise(0.0)
+    along_x, along_y, out_x, out_y = (
+        f"({end}.{axis} - {edge}.tail.{axis})" for end in (f"{edge}.head", point) for axis in ("lon", "lat")
+    )
+    cross = f"({along_x} * {out_y} - {along_y} * {out_x})"
+    noise = f"{COORDINATE_NOISE} * (abs{along_x} + abs{along_y} + abs{out_x} + abs{out_y})"
+    return f"if(abs{cross} > {noise}, signum{cross}, 0D)"
 
 
-def is_flat(points: Column) -> Column:
+def is_flat(points: str) -> str:
     """Whether all points lie on one line."""
     # The one-element array finds the two extremes once, not once per point.
-    extremes = F.array(F.struct(F.array_min(points).alias("low"), F.array_max(points).alias("high")))
-    return F.exists(
-        extremes,
-        lambda ends: F.forall(points, lambda point: turn(ends["low"], ends["high"], point) == 0),
-    )
+    return f"""exists(
+        array(named_struct('tail', array_min({points}), 'head', array_max({points}))),
+        line -> forall({points}, point -> {turn("line", "point")} = 0))"""
 
 
-def signed_area_km2(points: Column) -> Column:
+def signed_area_km2(points: str) -> str:
     """A closed ring's area in the equal-area plane, positive if it runs counter-clockwise."""
-
-    def add_strip(area: Column, edge: Column) -> Column:
-        tail, head = edge["tail"], edge["head"]
-        height = (plane_y(tail["lat"]) + plane_y(head["lat"])) / 2
-        return area + plane_x(tail["lon"] - head["lon"]) * height
-
-    return F.aggregate(ring_edges(points), F.lit(0.0), add_strip)
+    return f"""{EARTH_RADIUS_KM**2}D * aggregate({ring_edges(points)}, 0D, (swept, edge) -> swept
+        + radians(edge.tail.lon - edge.head.lon)
+        * (sin(radians(edge.tail.lat)) + sin(radians(edge.head.lat))) / 2)"""
 
 
-def wound(rings: ColumnOrName) -> Column:
+def wound(rings: str) -> str:
     """The rings with outer ones running counter-clockwise and holes clockwise."""
+    backwards = f"({signed_area_km2('ring.points')} > 0) = ring.hole"
+    return f"""transform({rings}, ring -> named_struct(
+        'hole', ring.hole, 'points', if({backwards}, reverse(ring.points), ring.points)))"""
 
-    def wind(ring: Column) -> Column:
-        points = ring["points"]
-        backwards = (signed_area_km2(points) > 0) == ring["hole"]
-        return F.struct(
-            ring["hole"].alias("hole"),
-            F.when(backwards, F.reverse(points)).otherwise(points).alias("points"),
-        )
 
-    return F.transform(rings, wind)
-
-
-def area_km2(wound_rings: ColumnOrName) -> Column:
+def area_km2(wound_rings: str) -> str:
     """The area of the outer rings less that of the holes."""
-    return F.aggregate(
-        wound_rings, F.lit(0.0), lambda area, ring: area + signed_area_km2(ring["points"])
-    )
+    return f"aggregate({wound_rings}, 0D, (area, ring) -> area + {signed_area_km2('ring.points')})"

@@ -40,3 +40,12 @@ def rounded(value: ColumnOrName) -> Column:
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether a group's values differ by more than floating-point noise."""
     return F.max(value) - F.min(value) > 0.1 * 10**-DECIMALS
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of a `select`, safe from being computed again by a later filter.
+
+    Spark moves a filter towards the scan by copying the expressions of its columns into it, even
+    below an aggregation. It can't move one past an `explode`, and this one yields a single row.
+    """
+    return F.explode(F.array(value))

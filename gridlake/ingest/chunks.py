@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import date_stamp, run_stamp, trailing_window, utc_to_market
+from gridlake.functions.values import computed_once
 from gridlake.operators.sequences import merge_spans
 from gridlake.sources.datasets import DATASETS, dataset_of
 
@@ -95,18 +96,20 @@ def coverage(files: DataFrame) -> DataFrame:
         digits = F.regexp_extract("file_path", name, group)
         return F.regexp_replace(digits, r"(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
+    parts_of_name = F.struct(
+        F.regexp_extract("file_path", name, 1).alias("network_code"),
+        dataset_of("file_path").alias("dataset"),
+        date(2).alias("span_start"),
+        date(3).alias("span_end"),
+    )
     series = ["network_code", "dataset"]
     length = F.datediff("span_end", "span_start")
     # One row per start date, so the calendar bounds what is sorted together below.
     by_start = (
         files.select("file_path")
         .distinct()
-        .select(
-            F.regexp_extract("file_path", name, 1).alias("network_code"),
-            dataset_of("file_path").alias("dataset"),
-            date(2).alias("span_start"),
-            date(3).alias("span_end"),
-        )
+        .select(computed_once(parts_of_name).alias("name"))
+        .select("name.*")
         .where("span_start < span_end")
         .groupBy(*series, "span_start")
         .agg(F.max("span_end").alias("span_end"), F.count("*").alias("files"), F.sum(length).alias("days"))

@@ -30,7 +30,7 @@ def build_installations(lake: Lakehouse, raw: DataFrame) -> None:
 def build_boundaries(lake: Lakehouse, raw: DataFrame) -> None:
     """Validate every outline, and replace the table of shapes."""
     with logged_run(lake, "clean_boundaries") as run:
-        judged = materialize(boundaries.judged(raw))
+        judged = boundaries.judged(raw)
         cleaned = (tables.BOUNDARIES, boundaries.described(boundaries.shapes(judged)))
         rejected = boundaries.unusable(judged).join(raw.select("boundary_id", "wkt"), "boundary_id")
         _write_both(lake, run, raw, cleaned, (tables.BOUNDARY_QUARANTINE, rejected))

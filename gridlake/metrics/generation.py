@@ -1,10 +1,12 @@
 """Generation by fuel, on its own and beside demand. The solar fuels always stay distinct."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.cleaning import readings
-from gridlake.functions.market_time import day_of, in_hours, trailing_window
+from gridlake.functions.market_time import day_of, in_hours, may_be_within, trailing_window, utc_literal
 from gridlake.functions.values import or_zero
 from gridlake.metrics.demand import REGION, REGION_DAY, REGION_HOUR
 from gridlake.metrics.minimum_demand import ROOFTOP
@@ -35,24 +37,26 @@ def resample(current_power: DataFrame) -> DataFrame:
         "readings",
         "peak_mw",
     )
-    midnight = day_of("market_hour").cast("timestamp_ntz").alias("period_start")
-    days = hourly.groupBy(*POWER.series, midnight).agg(
+    days = hourly.groupBy(*POWER.series, "market_day").agg(
         F.lit("1d").alias("grain"),
+        F.col("market_day").cast("timestamp_ntz").alias("period_start"),
         F.avg("power_mw").alias("power_mw"),
         F.sum("power_mw").alias("energy_mwh"),
         F.sum("readings").alias("readings"),
         F.max("peak_mw").alias("peak_mw"),
     )
-    return hours.unionByName(days)
+    return hours.unionByName(days.drop("market_day"))
 
 
-def recent_summary(raw_power: DataFrame, days: int = 7, now_utc: Column | None = None) -> DataFrame:
+def recent_summary(raw_power: DataFrame, days: int = 7, now_utc: datetime | None = None) -> DataFrame:
     """Each series over the last `days` days before `now_utc`, by default the latest landing."""
     if now_utc is None:
-        now_utc = raw_power.agg(F.max("landed_utc")).scalar()
-    start, end = trailing_window(now_utc, days)
+        last_landing = raw_power.agg(F.max("landed_utc").cast("string")).first()[0]
+        now_utc = datetime.fromisoformat(last_landing) if last_landing else datetime.now(UTC)
+    start, end = trailing_window(utc_literal(now_utc), days)
     time = F.col("market_time")
-    in_window = readings.current(raw_power, POWER).where((time >= start) & (time < end))
+    nearby = raw_power.where(may_be_within("interval_text", start, end))
+    in_window = readings.current(nearby, POWER).where((time >= start) & (time < end))
     return (
         readings.hourly(in_window, POWER)
         .groupBy(*POWER.series)
@@ -86,13 +90,13 @@ def daily_readings(current_power: DataFrame) -> DataFrame:
 def beside_demand(hourly_power: DataFrame, hourly_demand: DataFrame) -> DataFrame:
     """Every demand hour with its generation, and the part of suppression that rooftop solar doesn't
     explain. Gross demand also counts small unscheduled plants, so that part is rarely zero."""
-    generation = hourly_power.groupBy(*REGION_HOUR).agg(
+    generation = hourly_power.groupBy(*REGION_HOUR, "market_day").agg(
         _power_of(ROOFTOP).alias("rooftop_mw"),
         _power_of(UTILITY_SOLAR).alias("utility_solar_mw"),
         F.sum("power_mw").alias("generation_mw"),
         F.count("power_mw").alias("fuels"),
     )
-    return hourly_demand.join(generation, REGION_HOUR, "left").withColumns({
+    return hourly_demand.join(generation, REGION_HOUR, "left").drop("market_day").withColumns({
         "fuels": or_zero("fuels"),
         "unexplained_mw": F.expr("demand_gross_mw - demand_mw - rooftop_mw"),
     })
@@ -102,7 +106,7 @@ def daily_energy(hourly_power: DataFrame, hourly_demand: DataFrame) -> DataFrame
     """Demand and generation energy of every region and day that has either."""
     return (
         stack([hourly_power, hourly_demand])
-        .groupBy("network_region", day_of("market_hour").alias("market_day"))
+        .groupBy(*REGION_DAY)
         .agg(
             F.count("demand_mw").alias("demand_hours"),
             F.sum("demand_mw").alias("demand_mwh"),
@@ -123,7 +127,7 @@ def fuel_mix(hourly_power: DataFrame, days: int = 7) -> DataFrame:
         frame = Window.partitionBy(*keys).orderBy(F.unix_date("market_day"))
         return F.sum("energy_mwh").over(frame.rangeBetween(1 - days, 0))
 
-    fuel_days = hourly_power.groupBy(*POWER.series, day_of("market_hour").alias("market_day")).agg(
+    fuel_days = hourly_power.groupBy(*POWER.series, "market_day").agg(
         F.sum(F.greatest("power_mw", F.lit(0.0))).alias("energy_mwh")
     )
     region_days = (

@@ -39,9 +39,7 @@ def daily_minimums(hourly_demand: DataFrame, daytime: HourRange = DAYTIME) -> Da
 
 def _lowest_per_day(demand: DataFrame, time: str, eligible: Column, *totals: Column) -> DataFrame:
     lowest = F.min(F.when(eligible, F.struct("demand_mw", time, "demand_gross_mw")))
-    days = demand.groupBy("network_region", day_of(time).alias("market_day")).agg(
-        lowest.alias("lowest"), *totals
-    )
+    days = demand.groupBy(*REGION_DAY).agg(lowest.alias("lowest"), *totals)
     return with_suppression(days.select("*", "lowest.*").drop("lowest")).withColumn(
         "min_hour", F.hour(time)
     )
@@ -50,7 +48,11 @@ def _lowest_per_day(demand: DataFrame, time: str, eligible: Column, *totals: Col
 def lowest_readings(current_demand: DataFrame, daytime: HourRange = DAYTIME) -> DataFrame:
     """Each day's lowest daytime reading at its own grain, with an `alert` if rooftop solar hid
     more than half of demand then."""
-    candidates = current_demand.where(in_hours("market_time", daytime)).where("demand_mw IS NOT NULL")
+    candidates = (
+        current_demand.where(in_hours("market_time", daytime))
+        .where("demand_mw IS NOT NULL")
+        .withColumn("market_day", day_of("market_time"))
+    )
     alert = holds(F.expr("demand_gross_mw > 0 AND demand_mw < demand_gross_mw / 2"))
     days = _lowest_per_day(candidates, "market_time", F.lit(True), F.count("*").alias("readings"))
     return days.select(
@@ -164,7 +166,7 @@ def evening_ramps(
     return (
         hourly_demand.where(in_hours("market_hour", (daytime[0], evening[1])))
         .where("demand_mw IS NOT NULL")
-        .withColumns({"market_day": day_of("market_hour"), "hour": F.hour("market_hour")})
+        .withColumn("hour", F.hour("market_hour"))
         .withColumns({
             "previous": previous,
             "low": first_by(F.col("demand_mw"), daytime),
@@ -194,7 +196,6 @@ def coincident_minimums(hourly_demand: DataFrame, daytime: HourRange = DAYTIME)
     region_day = Window.partitionBy(*REGION_DAY)
     return (
         hourly_demand.where(in_hours("market_hour", daytime))
-        .withColumn("market_day", day_of("market_hour"))
         .withColumns({
             "known_hours": F.count("demand_mw").over(region_day),
             "own_minimum_mw": F.min("demand_mw").over(region_day),

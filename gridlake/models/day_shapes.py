@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.market_time import DAYTIME, day_of
-from gridlake.metrics.demand import REGION, REGION_DAY
+from gridlake.functions.market_time import DAYTIME
+from gridlake.metrics.demand import REGION_DAY
 from gridlake.operators.clustering import refine_clusters
 from gridlake.sources.storage import materialize
 
@@ -17,7 +17,7 @@ def daily_curves(hourly_demand: DataFrame) -> DataFrame:
     midday = [f"curve[{hour}]" for hour in range(DAYTIME[0], DAYTIME[1] + 1)]
     return (
         hourly_demand.withColumn("hour", F.hour("market_hour"))
-        .groupBy(*REGION, day_of("market_hour").alias("market_day"))
+        .groupBy(*REGION_DAY)
         .agg(
             F.expr(f"array({by_hour}) AS demands"),
             F.count("demand_mw").alias("hours"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.market_time import day_of, hours, is_weekend
+from gridlake.functions.market_time import hours, is_weekend
 from gridlake.functions.values import finite, or_zero
 from gridlake.metrics.demand import REGION, REGION_HOUR
 from gridlake.models.backtest import first_test_day
@@ -26,9 +26,9 @@ def backtest_day_ahead(hourly_demand: DataFrame, region_weather: DataFrame) -> D
     forecast, and missing weather counts as usual. A region with no training rows repeats the day
     before.
     """
-    known = hourly_demand.where("demand_mw IS NOT NULL").select(*REGION_HOUR, "demand_mw")
+    known = hourly_demand.where("demand_mw IS NOT NULL").select(*REGION_HOUR, "market_day", "demand_mw")
     history = materialize(known.join(weather_inputs(region_weather), REGION_HOUR, "left"))
-    training = day_of("market_hour") < first_test_day(history)
+    training = F.col("market_day") < first_test_day(history)
     examples = _against_day_before(history, training)
     models = fit_ridge(examples.where(training), REGION, _FEATURES, "(actual_mw - naive_mw)")
     forecast = F.coalesce(finite(F.col("naive_mw") + predict(_FEATURES)), "naive_mw")
@@ -59,6 +59,7 @@ def _against_day_before(history: DataFrame, training: Column) -> DataFrame:
         .where(F.col("before.market_hour") + hours(24) == F.col("market_hour"))
         .selectExpr(
             *REGION_HOUR,
+            "market_day",
             "actual_mw",
             "before.actual_mw AS naive_mw",
             *(f"{name} - before.{name} AS {name}_change" for name in _CONDITIONS),

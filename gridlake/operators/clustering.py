@@ -4,8 +4,6 @@ Spark's own k-means starts from random centres. Starting from a known grouping i
 same clusters on every run, and ones that fit at least as well as that grouping does.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -43,10 +41,8 @@ def refine_clusters(
         if moved <= unsettled_share and len(centres) == len(means):
             break
         grouping, means = regrouping, _means(groups)
-    own_mean = F.coalesce(*(F.when(F.col("cluster_id") == i, _literal(m)) for i, m in means.items()))
-    return rows.withColumn("cluster_id", grouping).withColumn(
-        "distance", F.sqrt(_squared_distance(vector, own_mean))
-    )
+    cases = " ".join(f"WHEN {number} THEN {_squared_distance(vector, mean)}" for number, mean in means.items())
+    return rows.withColumn("cluster_id", grouping).selectExpr("*", f"sqrt(CASE cluster_id {cases} END) AS distance")
 
 
 def _summarise(rows: DataFrame, vector: str, size: int, grouping: Column, earlier: Column) -> list[Row]:
@@ -79,20 +75,14 @@ def _with_empty_restarted(rows: DataFrame, vector: str, means: Centres, k: int)
 
 
 def _nearest(vector: str, centres: Centres) -> Column:
-    listed = [{"cluster_id": cluster_id, "centre": centre} for cluster_id, centre in centres.items()]
-    table = F.from_json(F.lit(json.dumps(listed)), "array<struct<cluster_id: int, centre: array<double>>>")
-
-    def measure(entry: Column) -> Column:
-        squared = _squared_distance(vector, entry["centre"])
-        return F.struct(squared.alias("squared"), entry["cluster_id"].alias("cluster_id"))
-
-    return F.array_min(F.transform(table, measure))
-
-
-def _literal(values: list[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")
+    """The `cluster_id` of the nearest centre, and the `squared` distance from it."""
+    measured = (
+        f"named_struct('squared', {_squared_distance(vector, centre)}, 'cluster_id', {cluster_id})"
+        for cluster_id, centre in centres.items()
+    )
+    return F.expr(f"array_min(array({', '.join(measured)}))")
 
 
-def _squared_distance(vector: str, centre: Column) -> Column:
-    squares = F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _squared_distance(vector: str, centre: list[float]) -> str:
+    coordinates = ", ".join(f"{value!r}D" for value in centre)
+    return f"aggregate(zip_with({vector}, array({coordinates}), (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"

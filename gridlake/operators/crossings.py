@@ -1,9 +1,10 @@
 """Finding rings that cross or touch themselves, without comparing every edge with every other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.rings import ring_edges, turn, without_repeats
+from gridlake.functions.values import computed_once
 
 # Each ring gets a grid of its own, with buckets this many mean edge lengths wide.
 _EDGES_PER_BUCKET = 3
@@ -16,12 +17,12 @@ def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
 
     Consecutive repeated points are dropped first. Longitude and latitude count as flat.
     """
-    bucket = [key, "ring_no", "across", "up"]
+    bucket = [key, "ring_no", "across", "up", "edge_count"]
     edges = _bucketed_edges(shapes, key)
-    apart = "a.edge_no + 1 < b.edge_no AND b.edge_no - a.edge_no < a.edge_count - 1"
+    apart = "a.edge_no + 1 < b.edge_no AND b.edge_no - a.edge_no < edge_count - 1"
     # The hint stops a broadcast that was judged by the size of the shapes, not of their edges.
     pairs = edges.alias("a").join(edges.alias("b").hint("merge"), bucket).where(apart)
-    return pairs.where(_meet(F.col("a.edge"), F.col("b.edge"))).select(key).distinct()
+    return pairs.where(_meet("a.edge", "b.edge")).select(key).distinct()
 
 
 def _bucketed_edges(shapes: DataFrame, key: str) -> DataFrame:
@@ -38,8 +39,8 @@ def _bucketed_edges(shapes: DataFrame, key: str) -> DataFrame:
 
     return (
         shapes.select(key, F.posexplode("rings.points").alias("ring_no", "points"))
-        .withColumn("points", without_repeats(F.col("points")))
-        .select(key, "ring_no", ring_edges(F.col("points")).alias("edges"))
+        .selectExpr(key, "ring_no", f"{without_repeats('points')} AS points")
+        .select(key, "ring_no", computed_once(F.expr(ring_edges("points"))).alias("edges"))
         .selectExpr(
             "*",
             "size(edges) AS edge_count",
@@ -54,21 +55,13 @@ def _bucketed_edges(shapes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _meet(a: Column, b: Column) -> Column:
+def _meet(a: str, b: str) -> str:
     """Whether two edges share a point: their boxes overlap and each reaches the other's line."""
-
-    def reaches(edge: Column, other: Column) -> Column:
-        tail, head = other["tail"], other["head"]
-        return turn(tail, head, edge["tail"]) * turn(tail, head, edge["head"]) <= 0
-
-    def starts_before_end(edge: Column, other: Column, axis: str) -> Column:
-        low = F.least(edge["tail"][axis], edge["head"][axis])
-        return low <= F.greatest(other["tail"][axis], other["head"][axis])
-
-    boxes_overlap = (
-        starts_before_end(a, b, "lon")
-        & starts_before_end(b, a, "lon")
-        & starts_before_end(a, b, "lat")
-        & starts_before_end(b, a, "lat")
-    )
-    return boxes_overlap & reaches(a, b) & reaches(b, a)
+    both_ways = ((a, b), (b, a))
+    boxes_overlap = [
+        f"least({one}.tail.{axis}, {one}.head.{axis}) <= greatest({other}.tail.{axis}, {other}.head.{axis})"
+        for one, other in both_ways
+        for axis in ("lon", "lat")
+    ]
+    reach = [f"{turn(other, f'{one}.tail')} * {turn(other, f'{one}.head')} <= 0" for one, other in both_ways]
+    return " AND ".join(boxes_overlap + reach)

@@ -98,7 +98,7 @@ def _segments(shapes: DataFrame, keys: Sequence[str], level: int | Column) -> Da
     side = cell_side_km(level)
     edges = (
         shapes.select(*keys, F.explode("rings.points").alias("points"))
-        .select(*keys, F.inline(ring_edges(F.col("points"))))
+        .selectExpr(*keys, f"inline({ring_edges('points')})")
         .select(
             *keys,
             (plane_x("tail.lon") / side).alias("x0"),

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+# By default Spark cuts no file into smaller parts than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTH_SPREADING_BYTES = 200 * 2**10
+
 
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
     """Deal a scan out over all cores if its files would leave most of them idle.
@@ -18,10 +22,17 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     A well-compressed table of millions of rows can fit one file split. A scan with splits enough,
     as every large one has, is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 >= cores:
+    if scan.isStreaming:
         return scan
-    return scan.repartition(cores, *columns)
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    half_the_cores = scan.sparkSession.sparkContext.defaultParallelism / 2
+    small = _WORTH_SPREADING_BYTES < size < half_the_cores * _SMALLEST_SPLIT_BYTES
+    return over_all_cores(scan, *columns) if small and 0 < len(scan.inputFiles()) < half_the_cores else scan
+
+
+def over_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition rows that are small but costly, which Spark would otherwise gather in few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def salted_join(

@@ -9,7 +9,7 @@ from gridlake.sources.datasets import DATASETS, POWER
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed file, whether its header and values still fit the declared schema."""
-    return files.schema_drift(Market(spark, data_dir).spread_table("landed_lines"))
+    return files.schema_drift(Market(spark, data_dir).table("landed_lines"))
 
 
 def drifted_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def drifted_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's data lines against its rows in the raw table, to show that none were lost."""
     market = Market(spark, data_dir)
-    raw_tables = {dataset: market.table(f"{dataset.name}_readings") for dataset in DATASETS}
+    raw_tables = {dataset: market.raw(dataset) for dataset in DATASETS}
     return files.reconcile(market.table("landed_lines"), raw_tables)
 
 
@@ -43,7 +43,7 @@ def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours missing from each power series."""
-    return readings.series_gaps(Market(spark, data_dir).hourly_power)
+    return readings.series_gaps(Market(spark, data_dir).current(POWER))
 
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def daily_minimum_demand(spark: SparkSession, data_dir: str, daytime: HourRange
 
 def solar_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand that rooftop solar keeps off the grid, per region and hour."""
-    return demand.with_suppression(Market(spark, data_dir).hourly_demand)
+    return demand.with_suppression(Market(spark, data_dir).hourly_demand).drop("market_day")
 
 
 def worst_minimum_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:

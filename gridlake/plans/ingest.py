@@ -52,7 +52,7 @@ def backfill_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date spans covered by landed or loaded backfill files, with their overlaps and holes."""
     market = Market(spark, data_dir)
-    loaded = [market.table(f"{d.name}_readings").selectExpr("source_file AS file_path") for d in DATASETS]
+    loaded = [market.raw(d).selectExpr("source_file AS file_path") for d in DATASETS]
     return chunks.coverage(stack([market.table("landed_lines"), *loaded]))
 
 

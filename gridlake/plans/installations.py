@@ -14,12 +14,12 @@ def postcode_capacity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installation_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of a month's final capacity that is known one to twelve months after it."""
-    return capacity.reporting_lag(Market(spark, data_dir).spread_table("installations"))
+    return capacity.reporting_lag(Market(spark, data_dir).table("installations"))
 
 
 def installation_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's figures corrected for reporting lag, which otherwise looks like a decline."""
-    return capacity.nowcast(Market(spark, data_dir).spread_table("installations"))
+    return capacity.nowcast(Market(spark, data_dir).table("installations"))
 
 
 def battery_uptake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def _cleaned_readings(market: Market, dataset: Dataset) -> DataFrame:
 def silver_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned observations, each with the one position of its station."""
     lake = Lakehouse.temporary(spark)
-    silver.build_weather(lake, Market(spark, data_dir).spread_table("weather_obs"))
+    silver.build_weather(lake, Market(spark, data_dir).table("weather_obs"))
     observations = lake.read(tables.OBSERVATIONS).drop("lon", "lat", MONTH)
     return observations.join(lake.read(tables.STATIONS), "station_id", "left")
 
@@ -66,14 +66,14 @@ def silver_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_installations_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest installation figure of every postcode, technology and month."""
     lake = Lakehouse.temporary(spark)
-    silver.build_installations(lake, Market(spark, data_dir).spread_table("installations"))
+    silver.build_installations(lake, Market(spark, data_dir).table("installations"))
     return lake.read(tables.INSTALLATIONS)
 
 
 def silver_boundaries_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid shape of every area: its rings counted, its bounding box and its size."""
     lake = Lakehouse.temporary(spark)
-    silver.build_boundaries(lake, Market(spark, data_dir).spread_table("boundaries"))
+    silver.build_boundaries(lake, Market(spark, data_dir).table("boundaries"))
     return lake.read(tables.BOUNDARIES).drop("rings")
 
 

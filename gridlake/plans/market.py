@@ -6,22 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.cleaning import boundaries, census, installations, readings, weather
 from gridlake.metrics import minimum_demand
-from gridlake.operators.tasks import spread
 from gridlake.sources.datasets import DEMAND, POWER, Dataset
 from gridlake.sources.inputs import read_table
 from gridlake.sources.storage import materialize
 from gridlake.spatial import cells, regions, solar_layer
 
-# The tables whose rows are costly to work on, and the column by which to deal a small one out.
-_SPREAD_BY = {
-    "power_readings": "interval_text",
-    "demand_readings": "interval_text",
-    "weather_obs": "observed_utc",
-    "installations": "postcode",
-    "boundaries": "boundary_id",
-    "landed_lines": "line_no",
-}
-
 
 class Market:
     """Views of the tables in `data_dir`. Only those that are used are built.
@@ -43,11 +32,8 @@ class Market:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def spread_table(self, name: str) -> DataFrame:
-        return spread(self.table(name), _SPREAD_BY[name])
-
     def raw(self, dataset: Dataset) -> DataFrame:
-        return self.spread_table(f"{dataset.name}_readings")
+        return self.table(f"{dataset.name}_readings")
 
     def current(self, dataset: Dataset) -> DataFrame:
         return readings.current(self.raw(dataset), dataset)
@@ -66,7 +52,7 @@ class Market:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return weather.current(self.spread_table("weather_obs"))
+        return weather.current(self.table("weather_obs"))
 
     @cached_property
     def temperatures(self) -> DataFrame:
@@ -80,7 +66,7 @@ class Market:
 
     @cached_property
     def figures(self) -> DataFrame:
-        return installations.current(self.spread_table("installations"))
+        return installations.current(self.table("installations"))
 
     @cached_property
     def solar_capacity(self) -> DataFrame:
@@ -96,8 +82,8 @@ class Market:
 
     @cached_property
     def shapes(self) -> DataFrame:
-        needed = self.spread_table("boundaries").where(self.outlines)
-        return materialize(boundaries.shapes(boundaries.judged(needed)))
+        needed = self.table("boundaries").where(self.outlines)
+        return boundaries.shapes(boundaries.judged(needed))
 
     @cached_property
     def postcodes(self) -> DataFrame:

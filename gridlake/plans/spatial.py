@@ -13,7 +13,7 @@ _REGION_OUTLINES = f"layer = 'region' AND edition = {CURRENT_EDITION}"
 
 def validate_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every delivered outline: valid, or the first thing that is wrong with it."""
-    return boundaries.judged(Market(spark, data_dir).spread_table("boundaries")).drop("rings")
+    return boundaries.judged(Market(spark, data_dir).table("boundaries")).drop("rings", "area_km2")
 
 
 def polygons_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
