@@ -1,6 +1,5 @@
 """What the spatial queries should return, worked out in plain Python from the same tables."""
 
-import math
 from collections import Counter, defaultdict
 from functools import cached_property
 from itertools import product

@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterable
+import os
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +46,31 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def put_file(folder: Path, name: str, *lines: str, landed: str | None = None) -> Path:
+    """Write lines to a file, optionally dated `landed` in UTC."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    if landed:
+        os.utime(path, (at(f"{landed}Z").timestamp(),) * 2)
+    return path
+
+
+@contextmanager
+def started(request: pytest.FixtureRequest, run: Callable[[str], pa.Table]) -> Iterator[dict[str, Future]]:
+    """Start `run(name)` for each `name` that this module's selected tests take, several at a time.
+
+    On small tables a query mostly waits for the planner, so running them side by side pays.
+    """
+    calls = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(call.params["name"] for call in calls if call and "name" in call.params)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB, in this process, with the input tables as views."""
     connection = duckdb.connect()
