@@ -39,7 +39,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     full = F.array_size(fields) == _per_dataset(lambda dataset: F.lit(len(dataset.columns)))
     counted = (
-        _of_datasets(spread(lines, "line_no"))
+        _of_datasets(spread(lines))
         .withColumn("fields", F.when(F.expr(_IS_DATA_LINE), split_fields("line_text")))
         .groupBy("file_path", "dataset")
         .agg(

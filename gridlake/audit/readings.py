@@ -39,7 +39,7 @@ def rule_violations(raw: DataFrame, fueltechs: DataFrame, regions: DataFrame) ->
     and fuels are joined to a summary and not to the table.
     """
     alike = (
-        readings.typed(spread(raw, "interval_text"), POWER)
+        readings.typed(spread(raw), POWER)
         .groupBy(
             "source_file",
             *POWER.series,

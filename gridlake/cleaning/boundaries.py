@@ -32,7 +32,7 @@ def judged(raw: DataFrame) -> DataFrame:
     The work is done now, and the result is cheap to read again.
     """
     parsed = materialize(
-        spread(raw, "boundary_id")
+        spread(raw)
         .select("boundary_id", *AREA, computed_once(F.expr(parse_rings("wkt"))).alias("rings"))
         .withColumn("fault", F.expr(_PLAIN_FAULT))
         .withColumn("rings", F.expr(f"if(fault IS NULL, {wound('rings')}, NULL)"))

@@ -22,7 +22,7 @@ _IS_FIGURE = "postcode IS NOT NULL AND install_month IS NOT NULL"
 
 def figures(raw: DataFrame) -> DataFrame:
     """The figures of all releases, each dated by the first day of its month."""
-    return spread(raw, "postcode").where(_IS_FIGURE).withColumns(
+    return spread(raw).where(_IS_FIGURE).withColumns(
         {"install_month": month_of("install_month"), "capacity_kw": finite("capacity_kw")}
     )
 

@@ -30,7 +30,7 @@ def is_usable(dataset: Dataset) -> Column:
 
 def usable(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Every version of every reading, typed."""
-    versions = typed(spread(raw, "interval_text"), dataset).where(is_usable(dataset))
+    versions = typed(spread(raw), dataset).where(is_usable(dataset))
     return versions.select(*dataset.key, *dataset.precedence)
 
 

@@ -38,7 +38,7 @@ def checked(observations: DataFrame) -> DataFrame:
 
 def current(raw: DataFrame) -> DataFrame:
     """One row per station and time. A correction replaces the whole row, even with a bad value."""
-    return with_market_time(checked(newest(spread(raw, "observed_utc"))))
+    return with_market_time(checked(newest(spread(raw))))
 
 
 def station_positions(observations: DataFrame) -> DataFrame:

@@ -4,15 +4,13 @@ Both are equi-joins on the grid cell, and look only at the part of each outline
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.geo import cell_of, cell_side_km, is_located, plane_x, plane_y
 from gridlake.operators.raster import crossing_sql, height_sql, on_segment_sql, tiles
-from gridlake.operators.tasks import run_together
-from gridlake.sources.storage import materialize
+from gridlake.sources.storage import materialize, materialize_all
 
 CELL = ["ix", "iy"]
 
@@ -24,10 +22,7 @@ def intersection_areas(
 
     `level` affects the cost alone: go finer for very detailed outlines.
     """
-    sides = [(left, left_key), (right, right_key)]
-    left_tiles, right_tiles = run_together(
-        left.sparkSession, [partial(materialize, tiles(shapes, [key], level)) for shapes, key in sides]
-    )
+    left_tiles, right_tiles = materialize_all(tiles(left, [left_key], level), tiles(right, [right_key], level))
     return overlap_of_tiles(left_tiles, left_key, right_tiles, right_key, level)
 
 

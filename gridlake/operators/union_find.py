@@ -5,6 +5,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gridlake.operators.tasks import ship_with_tasks
 
@@ -19,11 +20,11 @@ def link_to_lowest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     batches = iter(batches)
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
         links = pa.Table.from_batches(held)
-        ends = np.concatenate([column.to_numpy() for column in links.columns])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        roots = _roots(len(nodes), *np.split(numbered, 2))
-        moved = roots != np.arange(len(nodes))
-        yield pa.record_batch([nodes[moved], nodes[roots[moved]]], schema=links.schema)
+        ends = pa.chunked_array(links["node"].chunks + links["parent"].chunks)
+        nodes = ends.unique().sort()
+        roots = _roots(len(nodes), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(moved), nodes.take(roots[moved])], schema=links.schema)
 
 
 def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -5,10 +5,13 @@ executor never takes the only copy of a result with it.
 """
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.operators.tasks import run_together
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -42,6 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*results: DataFrame) -> list[DataFrame]:
+    """`materialize` independent results side by side."""
+    return run_together(results[0].sparkSession, [partial(materialize, rows) for rows in results])
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Make a folder if it is absent, and return a name for it that holds on every machine."""
     filesystem, path = _locate(spark, location)

@@ -58,7 +58,7 @@ def start_pairing(
 
 def pair_batch(lake: Lakehouse, versions: DataFrame, load_id: str) -> None:
     """Note which versions are new in this batch, and write the pairs that hold at least one."""
-    versions = materialize(versions.withColumn("first_load", F.lit(load_id)))
+    versions = materialize(versions.distinct().withColumn("first_load", F.lit(load_id)))
     months = lake.months(SEEN_VERSIONS, versions)
     known = stack([lake.read(SEEN_VERSIONS, months), versions])
     lake.overwrite(SEEN_VERSIONS, known.groupBy(*_VERSION).agg(F.min("first_load").alias("first_load")), months)
