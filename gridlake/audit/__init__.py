@@ -1 +1 @@
-"""Reports on the health of landed files, raw tables, reference data and past runs."""
+"""Reports on the health of landed files, raw tables and past runs."""

@@ -1,6 +1,6 @@
 """Audits of landed files, from their numbered lines (`file_path`, `line_no`, `line_text`)."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +9,11 @@ from gridlake.functions.csv_fields import is_number, split_fields, to_number
 from gridlake.functions.values import non_empty, or_zero
 from gridlake.operators.selection import stack
 from gridlake.operators.tasks import spread
-from gridlake.sources.datasets import ALL_COLUMNS, DATASETS, Dataset, dataset_of, header_of
+from gridlake.sources.datasets import ALL_COLUMNS, DATASETS, Dataset, dataset_of, expected_header, per_dataset
 
 _IS_DATA_LINE = r"line_no > 1 AND line_text RLIKE r'\S'"
 
 
-def _per_dataset(value: Callable[[Dataset], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("dataset") == d.name, value(d)) for d in DATASETS))
-
-
 def _of_datasets(lines: DataFrame) -> DataFrame:
     return lines.withColumn("dataset", dataset_of("file_path")).where("dataset IS NOT NULL")
 
@@ -37,7 +33,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         values = [F.get(fields, dataset.columns.index(value)) for value in dataset.values]
         return F.array_max(F.array(*((value != "") & ~is_number(value) for value in values)))
 
-    full = F.array_size(fields) == _per_dataset(lambda dataset: F.lit(len(dataset.columns)))
+    full = F.array_size(fields) == per_dataset(lambda dataset: len(dataset.columns))
     counted = (
         _of_datasets(spread(lines))
         .withColumn("fields", F.when(F.expr(_IS_DATA_LINE), split_fields("line_text")))
@@ -45,13 +41,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(fields).alias("data_lines"),
             F.count_if(~full).alias("ragged_lines"),
-            F.count_if(full & _per_dataset(has_bad_number)).alias("bad_number_lines"),
+            F.count_if(full & per_dataset(has_bad_number)).alias("bad_number_lines"),
         )
     )
-    expected = F.split(header_of("dataset"), ",")
+    expected = F.split(expected_header(), ",")
     header_state = (
         F.when(F.col("header").isNull(), "empty")
-        .when(F.col("header") == header_of("dataset"), "ok")
+        .when(F.col("header") == expected_header(), "ok")
         .when(F.sort_array("names") == F.sort_array(expected), "reordered")
         .otherwise("different")
     )
@@ -92,8 +88,8 @@ def recover_drifted(lines: DataFrame) -> DataFrame:
 
     drifted = (
         _of_datasets(_headers(lines))
-        .where((F.col("header") != header_of("dataset")) & (_per_dataset(missing_keys) == 0))
-        .select("file_path", "dataset", _per_dataset(positions).alias("position"))
+        .where((F.col("header") != expected_header()) & (per_dataset(missing_keys) == 0))
+        .select("file_path", "dataset", per_dataset(positions).alias("position"))
     )
     numbers = {value for dataset in DATASETS for value in dataset.values}
 

@@ -113,8 +113,11 @@ def estimated_distinct(raw: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, so duplication can be watched without removing it.
     """
+
     def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
+        sketch = F.hll_sketch_agg(value, _SKETCH_BITS)
+        # A union forgets the order of insertion, so equal sets always get equal estimates.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
         readings.usable(raw, POWER)

@@ -5,10 +5,12 @@ revise them, and one instant may be written in several offsets. A reading is ide
 series and instant, and its newest landing is current, even if that holds a null.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.market_time import day_of, floor_hour, market_to_utc, parse_interval
+from gridlake.functions.market_time import day_of, floor_hour, market_to_utc, parse_interval, utc_literal
 from gridlake.functions.values import computed_once, finite, non_empty, rounded
 from gridlake.operators.selection import latest, stack
 from gridlake.operators.tasks import spread
@@ -90,12 +92,12 @@ def hourly(readings: DataFrame, dataset: Dataset, *totals: Column) -> DataFrame:
     """
     means = [rounded(F.avg(name)).alias(name) for name in dataset.measures]
     hour = floor_hour("market_time").alias("market_hour")
-    return by_region_day(readings).groupBy(*dataset.series, "market_day", hour).agg(*means, *totals)
-
-
-def by_region_day(readings: DataFrame) -> DataFrame:
-    """Current readings with their `market_day`, each region's day in one partition."""
-    return readings.withColumn("market_day", day_of("market_time")).repartition("network_region", "market_day")
+    return (
+        readings.withColumn("market_day", day_of("market_time"))
+        .repartition("network_region", "market_day")
+        .groupBy(*dataset.series, "market_day", hour)
+        .agg(*means, *totals)
+    )
 
 
 def version_history(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -118,3 +120,9 @@ def version_history(raw: DataFrame, dataset: Dataset) -> DataFrame:
             F.lead("landed_utc").over(in_order).alias("valid_to_utc"),
         )
     )
+
+
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions of a `version_history` that were in force at `moment`, which is UTC by default."""
+    then, ended = utc_literal(moment), F.col("valid_to_utc")
+    return history.where((F.col("valid_from_utc") <= then) & (ended.isNull() | (then < ended)))

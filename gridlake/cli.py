@@ -8,13 +8,14 @@ from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
+from gridlake.audit import files
 from gridlake.ingest.chunks import MAX_CHUNK_DAYS, RECENT_DAYS
-from gridlake.jobs import bronze, places, pulls, refresh
+from gridlake.jobs import bronze, places, pulls, refresh, tables
 from gridlake.plans.catalogue import QUERIES
 from gridlake.semantic import views
 from gridlake.session import build_session
 from gridlake.sources.inputs import read_table
-from gridlake.sources.lakehouse import Lakehouse
+from gridlake.sources.lakehouse import PERIODS, Lakehouse
 from gridlake.sources.landing import LandingFolder
 from gridlake.sources.service import LiveService, MarketService, SavedReplies
 from gridlake.streaming.landing import start_loading
@@ -25,6 +26,7 @@ _OPTIONS = {
     "--out": {"help": "new folder to write the result to as Parquet; by default it is shown"},
     "--lake": {"required": True, "help": "folder of the lakehouse"},
     "--prefix": {"default": "", "help": "text in front of the three schema names"},
+    "--period": {"choices": list(PERIODS), "help": "time per partition of a new lakehouse"},
     "--landing": {"required": True, "help": "landing folder"},
     "--networks": {"required": True, "nargs": "+", "help": "network codes"},
     "--run-time": {"type": datetime.fromisoformat, "help": "default: now"},
@@ -35,9 +37,10 @@ _OPTIONS = {
     "--replies": {"help": "saved service replies"},
     "--replies-format": {"default": "parquet", "choices": ["parquet", "json", "orc"]},
     "--fetch": {"type": resolve_name, "help": "module:function that calls the live service"},
+    "--strict": {"action": "store_true", "help": "fail if any file has a wrong header"},
     "--every": {"help": "keep looking at this interval, such as '1 minute'; default: catch up"},
 }
-_LAKE = ("--lake", "--prefix")
+_LAKE = ("--lake", "--prefix", "--period")
 _REPLIES = ("--replies", "--replies-format")
 _PULL = ("--networks", "--landing", "--fetch", *_REPLIES)
 
@@ -72,7 +75,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _load_full(spark: SparkSession, args: Namespace) -> None:
     """Replace the raw tables with all landed files."""
-    bronze.load_full(_lake(spark, args), LandingFolder(spark, args.landing))
+    bronze.load_full(_lake(spark, args), LandingFolder(spark, args.landing), args.strict)
 
 
 def _load_new(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +89,14 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     start_loading(_lake(spark, args), landing, args.every).awaitTermination()
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Show the landed files that don't fit their schema, or whose rows the raw tables lack."""
+    lake, lines = _lake(spark, args), LandingFolder(spark, args.landing).numbered_lines()
+    raw_tables = {dataset: lake.read(table) for dataset, table in tables.RAW.items()}
+    files.schema_drift(lines).where("NOT fits").show(truncate=False)
+    files.reconcile(lines, raw_tables).where("lost_rows != 0").show(truncate=False)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Carry landed files through all layers, revising only the days that they touch."""
     refresh.refresh(_lake(spark, args), LandingFolder(spark, args.landing))
@@ -110,9 +121,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "query": (_query, ["name", "--data", "--out"]),
     "pull-recent": (_pull_recent, [*_PULL, "--run-time", "--days"]),
     "backfill": (_backfill, [*_PULL, "--start", "--end", "--max-days"]),
-    "load-full": (_load_full, [*_LAKE, "--landing"]),
+    "load-full": (_load_full, [*_LAKE, "--landing", "--strict"]),
     "load-new": (_load_new, [*_LAKE, "--landing"]),
     "watch": (_watch, [*_LAKE, "--landing", "--every"]),
+    "audit": (_audit, [*_LAKE, "--landing"]),
     "refresh": (_refresh, [*_LAKE, "--landing"]),
     "rebuild": (_rebuild, [*_LAKE, "--landing", *_REPLIES]),
     "publish": (_publish, [*_LAKE, "--data"]),
@@ -120,7 +132,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.lake, args.prefix)
+    return Lakehouse(spark, args.lake, args.prefix, args.period)
 
 
 def _service(spark: SparkSession, args: Namespace) -> MarketService:

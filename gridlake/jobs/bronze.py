@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from gridlake.functions.values import finite, non_empty
 from gridlake.jobs.run_log import logged_run
 from gridlake.jobs.tables import RAW, REFUSED_FILES
-from gridlake.operators.expectations import ExpectationFailed, require_rows
-from gridlake.operators.selection import not_among
+from gridlake.operators.expectations import ExpectationFailed
+from gridlake.operators.selection import not_among, restricted_to
 from gridlake.operators.tasks import run_together
 from gridlake.sources.datasets import DATASETS, Dataset
 from gridlake.sources.lakehouse import Lakehouse, new_load_id
@@ -18,23 +18,29 @@ from gridlake.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
+_MOST_FILES_LOGGED = 100
 
-def load_full(lake: Lakehouse, landing: LandingFolder) -> None:
+
+def load_full(lake: Lakehouse, landing: LandingFolder, strict: bool = False) -> None:
     """Replace the raw tables, power and then demand, with everything in the folder.
 
     Rows of files that have left the folder are lost, so schedule `load_new` instead. The run fails
-    at the first dataset without rows, and leaves that table as it was.
+    at the first dataset without rows, and leaves that table as it was. If `strict`, it also fails,
+    before loading anything, when a file is refused for its header.
     """
     with logged_run(lake, "load_raw_full") as run:
         files = landing.files()
-        report_refused(lake, files)
+        if report_refused(lake, files) and strict:
+            raise ExpectationFailed(f"some files in {landing.root} have a wrong header")
         for dataset in DATASETS:
-            loaded = lake.overwrite(RAW[dataset], landing.rows(dataset, files), keep_if_empty=True)
-            run.rows_in += loaded
-            run.rows_out += loaded
-            if not loaded:
+            read = lake.overwrite(RAW[dataset], landing.rows(dataset, files), keep_if_empty=True)
+            if not read:
                 raise ExpectationFailed(f"no {dataset.name} rows have landed in {landing.root}")
-            require_rows(lake.read(RAW[dataset]), lake.name(RAW[dataset]))
+            run.rows_in += read
+            stored = lake.read(RAW[dataset]).count()
+            run.rows_out += stored
+            if stored != read:
+                raise ExpectationFailed(f"{lake.name(RAW[dataset])} holds {stored} of {read} rows")
 
 
 def load_new(lake: Lakehouse, landing: LandingFolder) -> str:
@@ -63,17 +69,18 @@ def append_new(lake: Lakehouse, dataset: Dataset, landed: DataFrame, load_id: st
     loaded file adds nothing and a half-loaded one is completed.
     """
     identity = [*dataset.columns, "source_file"]
-    # Only the history of these very files is compared, and so only that is shuffled.
-    files = materialize(landed.select("source_file").distinct())
-    held = lake.read(RAW[dataset]).join(files, "source_file", "left_semi").withColumns({
+    held = restricted_to(lake.read(RAW[dataset]), "source_file", landed).withColumns({
         **{column: non_empty(column) for column in dataset.text_columns},
         **{column: finite(column) for column in dataset.values},
     })
     return lake.write_load(RAW[dataset], not_among(landed.distinct(), held, identity), load_id)
 
 
-def report_refused(lake: Lakehouse, files: DataFrame, load_id: str | None = None) -> None:
-    """List the files that were refused for their header in the catalog, and warn of them."""
-    refused = lake.write_load(REFUSED_FILES, files.where("NOT accepted"), load_id)
-    if refused:
-        log.warning("refused %d files for their header; see %s", refused, lake.name(REFUSED_FILES))
+def report_refused(lake: Lakehouse, files: DataFrame, load_id: str | None = None) -> int:
+    """Record and warn of the files that were refused for their header, and return their number."""
+    refused = files.where("NOT accepted")
+    count = lake.write_load(REFUSED_FILES, refused, load_id)
+    if count:
+        names = ", ".join(sorted(row.file_path for row in refused.take(_MOST_FILES_LOGGED)))
+        log.warning("refused %d files for their header (all in %s): %s", count, lake.name(REFUSED_FILES), names)
+    return count

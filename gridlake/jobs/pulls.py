@@ -24,6 +24,7 @@ from gridlake.sources.storage import materialize
 log = logging.getLogger(__name__)
 
 _ANSWERED = f"{DATASETS[0].name}_response IS NOT NULL"
+_OUTCOMES = ("skipped", "fetched", "unanswered")
 
 
 def recent_requests(
@@ -121,7 +122,7 @@ def _summary(requests: DataFrame, plan: DataFrame, fetched: DataFrame, replies:
         .groupBy("request_id")
         .agg(
             F.count("outcome").alias("total_chunks"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in ("skipped", "fetched", "unanswered")),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES),
             or_zero(F.sum("records")).alias("total_rows"),
         )
     )

@@ -1,5 +1,6 @@
 """Running all layers in order: from nothing, or for just the files that have newly landed."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from gridlake.jobs import bronze, gold, pulls, silver, tables
 from gridlake.jobs.run_log import logged_run
 from gridlake.metrics import generation, minimum_demand
 from gridlake.metrics.demand import REGION_DAY
-from gridlake.operators.selection import stack
+from gridlake.operators.selection import days_in, stack
 from gridlake.operators.tasks import run_together
-from gridlake.sources.datasets import DATASETS, DEMAND, POWER, Dataset
-from gridlake.sources.lakehouse import LOAD, Lakehouse, Table
+from gridlake.sources.datasets import DATASETS, DEMAND, POWER, Dataset, per_dataset
+from gridlake.sources.lakehouse import Lakehouse, Table
 from gridlake.sources.landing import LandingFolder
 from gridlake.sources.storage import materialize
 
@@ -33,7 +34,7 @@ def rebuild(lake: Lakehouse, replies: DataFrame, landing_root: str) -> None:
 
 def _land_all(lake: Lakehouse, replies: DataFrame, landing_root: str) -> LandingFolder:
     """Land each successful reply in a file of its own that counts as landed when it was fetched."""
-    prefix = F.coalesce(*(F.when(F.col("dataset") == d.name, d.file_prefix) for d in DATASETS))
+    prefix = per_dataset(lambda dataset: dataset.file_prefix)
     # File names break ties between fetches, so they must sort as the signed ids do.
     sortable_id = F.expr("lpad(hex(response_id ^ shiftleft(1L, 63)), 16, '0')")
     files = responses.successful(replies).select(
@@ -52,7 +53,7 @@ def clean_raw_tables(lake: Lakehouse) -> None:
     """Rebuild both cleaned tables from the whole of the raw ones."""
     run_together(
         lake.spark,
-        [partial(silver.build_readings, lake, d, lake.read(tables.RAW[d]).drop(LOAD)) for d in DATASETS],
+        [partial(silver.build_readings, lake, d, lake.read(tables.RAW[d])) for d in DATASETS],
     )
 
 
@@ -83,34 +84,34 @@ def refresh(lake: Lakehouse, landing: LandingFolder) -> DataFrame:
     with logged_run(lake, "daily_refresh") as run:
         landed = bronze.landed_rows(lake, landing)
         run.rows_in = sum(rows.count() for rows in landed.values())
-        days = stack(readings.usable(rows, dataset) for dataset, rows in landed.items()).select(
+        region_days = stack(readings.usable(rows, dataset) for dataset, rows in landed.items()).select(
             "network_region", day_of("market_time").alias("market_day")
         )
         touched, *appended = run_together(
             lake.spark,
             [
-                partial(materialize, days.distinct()),
+                partial(materialize, region_days.distinct()),
                 *(partial(bronze.append_new, lake, d, rows) for d, rows in landed.items()),
             ],
         )
         run.rows_out = sum(appended)
-        months = lake.months(tables.MINIMUM_DEMAND, touched)
-        _merge_cleaned(lake, landed, months)
-        _revise_days(lake, touched, months)
+        days = days_in(touched, "market_day")
+        _merge_cleaned(lake, landed, days)
+        _revise_days(lake, touched, days)
     return touched
 
 
-def _merge_cleaned(lake: Lakehouse, landed: dict[Dataset, DataFrame], months: list) -> None:
+def _merge_cleaned(lake: Lakehouse, landed: dict[Dataset, DataFrame], days: list[date]) -> None:
     steps = []
     for dataset, rows in landed.items():
-        steps.append(partial(silver.merge_readings, lake, dataset, readings.usable(rows, dataset), months))
+        steps.append(partial(silver.merge_readings, lake, dataset, readings.usable(rows, dataset), days))
         steps.append(partial(silver.quarantine_new, lake, dataset, rows))
     run_together(lake.spark, steps)
 
 
-def _revise_days(lake: Lakehouse, touched: DataFrame, months: list) -> None:
+def _revise_days(lake: Lakehouse, touched: DataFrame, days: list[date]) -> None:
     def on_touched_days(table: Table) -> DataFrame:
-        rows = lake.read(table, months).withColumn("market_day", day_of("market_time"))
+        rows = lake.read(table, days).withColumn("market_day", day_of("market_time"))
         return rows.join(touched, REGION_DAY, "left_semi")
 
     power, demand = (readings.hourly(on_touched_days(tables.CLEANED[d]), d) for d in (POWER, DEMAND))
@@ -121,5 +122,5 @@ def _revise_days(lake: Lakehouse, touched: DataFrame, months: list) -> None:
     }
     run_together(
         lake.spark,
-        [partial(lake.replace_groups, table, rows, touched, months) for table, rows in revised.items()],
+        [partial(lake.replace_groups, table, rows, touched, days) for table, rows in revised.items()],
     )

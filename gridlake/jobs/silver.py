@@ -1,5 +1,7 @@
 """Building and updating the cleaned tables. Rows that can't be used go to quarantine with a reason."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,9 +9,10 @@ from pyspark.sql import DataFrame
 from gridlake.cleaning import boundaries, installations, readings, weather
 from gridlake.jobs import tables
 from gridlake.jobs.run_log import Run, logged_run
+from gridlake.operators.selection import days_in, restricted_to
 from gridlake.operators.tasks import run_together
 from gridlake.sources.datasets import Dataset
-from gridlake.sources.lakehouse import LOAD, Lakehouse, Table
+from gridlake.sources.lakehouse import Lakehouse, Table
 from gridlake.sources.storage import materialize
 
 
@@ -67,24 +70,24 @@ def upsert_readings(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) ->
         raw_batch = materialize(raw_batch)
         run.rows_in = raw_batch.count()
         batch = readings.usable(raw_batch, dataset)
-        months = lake.months(table, batch)
-        won = readings.merge_outcomes(lake.read(table, months), batch, dataset)
+        days = days_in(batch, "market_time")
+        won = readings.merge_outcomes(lake.read(table, days), batch, dataset)
         outcomes, _ = run_together(
             lake.spark, [partial(materialize, won), partial(quarantine_new, lake, dataset, raw_batch)]
         )
-        merge_readings(lake, dataset, batch, months)
+        merge_readings(lake, dataset, batch, days)
         run.rows_out = outcomes.count()
     return outcomes
 
 
-def merge_readings(lake: Lakehouse, dataset: Dataset, batch: DataFrame, months: list) -> None:
-    """Let `usable` rows compete with the stored ones of their `months`. No other month is read."""
+def merge_readings(lake: Lakehouse, dataset: Dataset, batch: DataFrame, days: Collection[date]) -> None:
+    """Let `usable` rows that lie on `days` compete with the stored ones. No other partition is read."""
     table = tables.CLEANED[dataset]
-    lake.overwrite(table, readings.merged(lake.read(table, months), batch, dataset), months)
+    lake.overwrite(table, readings.merged(lake.read(table, days), batch, dataset), days)
 
 
 def quarantine_new(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) -> None:
     """Quarantine the unusable rows of whole files, less those that an earlier run put there."""
     table = tables.QUARANTINE[dataset]
-    held = lake.read(table).drop(LOAD)
+    held = restricted_to(lake.read(table), "source_file", raw_batch)
     lake.write_load(table, readings.unusable(raw_batch, dataset).select(*held.columns).exceptAll(held))

@@ -11,14 +11,12 @@ RAW = {
         "region_power",
         "Generation by region and fuel, one row per landed line. Rooftop solar is its own fuel.",
         SCHEMAS["power_readings"],
-        by_load=True,
     ),
     DEMAND: Table(
         "bronze",
         "region_demand",
         "Grid demand, and gross demand with rooftop solar, by region, one row per landed line.",
         SCHEMAS["demand_readings"],
-        by_load=True,
     ),
 }
 
@@ -27,7 +25,6 @@ REFUSED_FILES = Table(
     "file_refusals",
     "Landed files that a load refused because their first line is not their dataset's header.",
     "file_path string, dataset string, landed_utc timestamp_ntz",
-    by_load=True,
 )
 
 
@@ -52,7 +49,6 @@ QUARANTINE = {
         f"{dataset.name}_quarantine",
         f"Raw {dataset.name} rows without a readable time or a named series.",
         f"{RAW[dataset].columns}, reason string",
-        by_load=True,
     )
     for dataset in DATASETS
 }
@@ -116,8 +112,6 @@ RUN_LOG = Table(
     rows_in bigint COMMENT 'Rows read, as far as the run got',
     rows_out bigint COMMENT 'Rows written, as far as the run got',
     status string COMMENT 'success or failed'""",
-    # Each row is staged on its own, so jobs that end at the same time can all write here.
-    by_load=True,
 )
 
 _REGION_DAY = """network_region string COMMENT 'Market region',

@@ -123,6 +123,7 @@ def fuel_mix(hourly_power: DataFrame, days: int = 7) -> DataFrame:
 
     Only positive power is generation. The windows run over daily totals.
     """
+
     def trailing(keys: list[str]) -> Column:
         frame = Window.partitionBy(*keys).orderBy(F.unix_date("market_day"))
         return F.sum("energy_mwh").over(frame.rangeBetween(1 - days, 0))

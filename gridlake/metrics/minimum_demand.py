@@ -255,7 +255,10 @@ def restatements(raw_demand: DataFrame) -> DataFrame:
 
     return (
         history.groupBy("network_region", floor_hour("market_time").alias("market_hour"))
-        .agg(mean_where("version_no = 1").alias("first_mw"), mean_where("valid_to_utc IS NULL").alias("now_mw"))
+        .agg(
+            mean_where("version_no = 1").alias("first_mw"),
+            mean_where("valid_to_utc IS NULL").alias("now_mw"),
+        )
         .groupBy("network_region", day_of("market_hour").alias("market_day"))
         .agg(lowest("first_mw").alias("at_first"), lowest("now_mw").alias("by_now"))
         .where("NOT at_first <=> by_now")

@@ -5,10 +5,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.operators.selection import days_in
+
 
 def first_test_day(hourly_demand: DataFrame, one_in: int = 5) -> Column:
     """The first of the last `1 / one_in` of the days on which any region has demand."""
-    known = hourly_demand.where("demand_mw IS NOT NULL").select("market_day").distinct()
-    days = sorted(row[0] for row in known.collect())
+    days = days_in(hourly_demand.where("demand_mw IS NOT NULL"), "market_day")
     first = days[-ceil(len(days) / one_in)].isoformat() if days else None
     return F.lit(first).cast("date")

@@ -23,6 +23,7 @@ def fit_suppression(hours_with_weather: DataFrame, min_hours: int = 24) -> DataF
         ).dropna()
     )
     pairs = [("sun", "sun"), ("temp", "temp"), ("sun", "temp"), ("sun", "mw"), ("temp", "mw")]
+    is_unique = F.expr(f"inputs_vary AND det > {_COLLINEAR} * sun_sun * temp_temp")
     fits = materialize(
         hours.groupBy(*REGION)
         .agg(
@@ -32,8 +33,8 @@ def fit_suppression(hours_with_weather: DataFrame, min_hours: int = 24) -> DataF
             *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
         )
         .where(F.col("hours") >= min_hours)
-        .selectExpr("*", "sun_sun * temp_temp - sun_temp * sun_temp AS spread")
-        .selectExpr("*", f"if(inputs_vary AND spread > {_COLLINEAR} * sun_sun * temp_temp, spread, NULL) AS det")
+        .withColumn("det", F.expr("sun_sun * temp_temp - sun_temp * sun_temp"))
+        .withColumn("det", F.when(is_unique, F.col("det")))
         .selectExpr(
             "*",
             "(sun_mw * temp_temp - temp_mw * sun_temp) / det AS mw_per_wm2",

@@ -42,7 +42,8 @@ def refine_clusters(
             break
         grouping, means = regrouping, _means(groups)
     cases = " ".join(f"WHEN {number} THEN {_squared_distance(vector, mean)}" for number, mean in means.items())
-    return rows.withColumn("cluster_id", grouping).selectExpr("*", f"sqrt(CASE cluster_id {cases} END) AS distance")
+    distance = F.expr(f"sqrt(CASE cluster_id {cases} END)")
+    return rows.withColumn("cluster_id", grouping).withColumn("distance", distance)
 
 
 def _summarise(rows: DataFrame, vector: str, size: int, grouping: Column, earlier: Column) -> list[Row]:

@@ -82,11 +82,6 @@ def enforce(rows: DataFrame, expectations: Sequence[Expectation]) -> tuple[DataF
     return rows, outcomes
 
 
-def require_rows(rows: DataFrame, what: str) -> None:
-    if rows.isEmpty():
-        raise ExpectationFailed(f"{what} is empty")
-
-
 def require_key(rows: DataFrame, key: Sequence[str], what: str) -> int:
     """Raise unless there are rows and their `key` is never null or repeated. Returns their number."""
     total, null_keys, repeated_keys = (

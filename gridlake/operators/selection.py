@@ -1,13 +1,17 @@
 """Choosing rows: the winner of each key, the first few of each group, those not seen before."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.functions.market_time import day_of
 from gridlake.functions.values import ColumnOrName
 
+_MOST_LISTED_VALUES = 2000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """One row per key: the greatest in the `order` columns, null lowest, plus any group `totals`.
@@ -36,6 +40,24 @@ def not_among(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> Data
     return rows.alias("offered").join(known.alias("known"), F.expr(same), "left_anti")
 
 
+def restricted_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` has a value that it also has in `wanted`.
+
+    A short list of values becomes a filter, with which the scan skips most of a large table unread.
+    A long one is joined.
+    """
+    values = wanted.select(column).distinct()
+    listed = [row[0] for row in values.limit(_MOST_LISTED_VALUES + 1).collect()]
+    if len(listed) > _MOST_LISTED_VALUES:
+        return rows.join(values, column, "left_semi").select(*rows.columns)
+    return rows.where(F.col(column).isin(listed))
+
+
+def days_in(rows: DataFrame, time: str) -> list[date]:
+    """The distinct days of a time column, in order. The calendar bounds the list."""
+    return sorted(row[0] for row in rows.select(day_of(time)).distinct().collect())
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls where a part lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

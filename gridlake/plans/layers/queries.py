@@ -11,7 +11,7 @@ from gridlake.operators.tasks import run_together
 from gridlake.plans.market import Market
 from gridlake.semantic import views
 from gridlake.sources.datasets import DEMAND, POWER, Dataset
-from gridlake.sources.lakehouse import MONTH, Lakehouse, Table
+from gridlake.sources.lakehouse import Lakehouse, Table
 from gridlake.sources.storage import materialize, scratch_folder
 
 CHECKED_DEMAND = Table(
@@ -20,7 +20,6 @@ CHECKED_DEMAND = Table(
     "Raw demand rows that name their region, with units in the column names.",
     """interval_text string, network_region string, demand_mw double, demand_gross_mw double,
     source_file string, landed_utc timestamp_ntz""",
-    by_load=True,
 )
 
 DEMAND_EXPECTATIONS = (
@@ -52,14 +51,14 @@ def silver_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned_readings(market: Market, dataset: Dataset) -> DataFrame:
     lake = Lakehouse.temporary(market.spark)
     silver.build_readings(lake, dataset, market.raw(dataset))
-    return lake.read(tables.CLEANED[dataset]).drop("landed_utc", MONTH)
+    return lake.read(tables.CLEANED[dataset]).drop("landed_utc")
 
 
 def silver_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned observations, each with the one position of its station."""
     lake = Lakehouse.temporary(spark)
     silver.build_weather(lake, Market(spark, data_dir).table("weather_obs"))
-    observations = lake.read(tables.OBSERVATIONS).drop("lon", "lat", MONTH)
+    observations = lake.read(tables.OBSERVATIONS).drop("lon", "lat")
     return observations.join(lake.read(tables.STATIONS), "station_id", "left")
 
 
@@ -88,14 +87,14 @@ def gold_minimum_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated daily minimums, with the rooftop solar and weather of their hour."""
     market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
     gold.publish_minimum_demand(lake, market.hourly_demand, market.hourly_power, market.region_weather)
-    return lake.read(tables.MINIMUM_DEMAND).drop(MONTH)
+    return lake.read(tables.MINIMUM_DEMAND)
 
 
 def rebuild_from_empty_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated daily energy table, built through every layer from saved service replies."""
     lake = Lakehouse.temporary(spark)
     refresh.rebuild(lake, Market(spark, data_dir).table("api_responses"), scratch_folder(spark, "landing"))
-    return lake.read(tables.DAILY_ENERGY).drop(MONTH)
+    return lake.read(tables.DAILY_ENERGY)
 
 
 def semantic_layer_trusted_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what the named queries return, for checking them independently.
 
-`sql/<query>.sql` reads the input tables under their own names. It may also name any term that is
-defined in `sql/terms/<term>.sql`, such as `hourly_demand`.
+`<query>.sql` lies beside its query and reads the input tables under their own names. It may also
+name any term that is defined in `terms/<term>.sql`, such as `hourly_demand`.
 """
 
 import re
@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-FOLDER = Path(__file__).parent / "sql"
+FOLDER = Path(__file__).parent
 
 
 def load(folders: Sequence[Path] = (FOLDER,)) -> dict[str, str]:
     """The statements in `folders` by name, ready to run."""
-    paths = (path for folder in folders for path in sorted(folder.glob("*.sql")))
-    return {path.stem: with_terms(path.read_text(), folders) for path in paths}
+    paths = (path for folder in folders for path in sorted(folder.rglob("*.sql")))
+    return {path.stem: with_terms(path.read_text(), folders) for path in paths if path.parent.name != "terms"}
 
 
 def with_terms(statement: str, folders: Sequence[Path] = (FOLDER,)) -> str:

@@ -34,10 +34,11 @@ class MetricView:
 
 
 REGION = Field("network_region", "network_region", "Market region")
-MONTH = Field("market_month", "market_month", "First day of the month, in market time")
+MONTH = Field("market_month", "trunc(market_day, 'month')", "First day of the month, in market time")
 SKY = Field(
     "sky",
-    "CASE WHEN cloud_pct < 25 THEN 'clear' WHEN cloud_pct < 75 THEN 'mixed' WHEN cloud_pct >= 75 THEN 'overcast' END",
+    """CASE WHEN cloud_pct < 25 THEN 'clear' WHEN cloud_pct < 75 THEN 'mixed'
+        WHEN cloud_pct >= 75 THEN 'overcast' END""",
     "Cloud at the minimum: clear below 25%, overcast from 75%, else mixed; null without weather",
 )
 WARMTH = Field(

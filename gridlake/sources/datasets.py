@@ -1,12 +1,13 @@
 """The two market datasets, power and demand, and how their files are named and headed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridlake.functions.csv_fields import to_number
-from gridlake.functions.values import ColumnOrName, as_column, non_empty
+from gridlake.functions.values import ColumnOrName, non_empty
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,11 @@ def dataset_of(file_path: ColumnOrName) -> Column:
     return F.when(file_name.endswith(".csv"), F.coalesce(*names))
 
 
-def header_of(dataset_name: ColumnOrName) -> Column:
-    """The header line that the files of a dataset should have."""
-    return F.coalesce(*(F.when(as_column(dataset_name) == d.name, d.header) for d in DATASETS))
+def per_dataset(value: Callable[[Dataset], Column | str | int]) -> Column:
+    """For each row, `value` of the dataset that its `dataset` column names."""
+    return F.coalesce(*(F.when(F.col("dataset") == d.name, value(d)) for d in DATASETS))
+
+
+def expected_header() -> Column:
+    """The header line that the files of a row's `dataset` should have."""
+    return per_dataset(lambda dataset: dataset.header)

@@ -1,25 +1,33 @@
 """Catalog tables in three layers: bronze (raw), silver (cleaned) and gold (curated)."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.market_time import month_of
+from gridlake.functions.market_time import day_of
 from gridlake.sources import storage
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-MONTH = "market_month"
-LOAD = "load_id"
+
+_PERIOD = "period_start"
+_LOAD = "load_id"
 _PARTITION_TYPES = {
-    MONTH: "date COMMENT 'First day of the market month'",
-    LOAD: "string COMMENT 'The load that wrote the row'",
+    _PERIOD: "date COMMENT 'First day of the partition'",
+    _LOAD: "string COMMENT 'The load that wrote the row'",
+}
+
+# How much time a partition can hold, and the first day of the one in which a day lies.
+PERIODS: dict[str, Callable[[date], date]] = {
+    "month": lambda day: day.replace(day=1),
+    "week": lambda day: day - timedelta(days=day.weekday()),
+    "day": lambda day: day,
 }
 
 
@@ -27,8 +35,8 @@ _PARTITION_TYPES = {
 class Table:
     """A table's declaration. `columns` is DDL and may carry column comments.
 
-    A table is partitioned by the month of its `dated_by` column, so that a revision rewrites only
-    the months it touches, or `by_load`, so that a repeated load replaces its own rows.
+    A table is partitioned by its `dated_by` column, so that a revision rewrites only the periods
+    it touches. Without one it is partitioned by load, so that a repeated load replaces its own rows.
     """
 
     layer: str
@@ -36,11 +44,10 @@ class Table:
     comment: str
     columns: str
     dated_by: str | None = None
-    by_load: bool = False
 
     @property
-    def partition(self) -> str | None:
-        return MONTH if self.dated_by else LOAD if self.by_load else None
+    def partition(self) -> str:
+        return _PERIOD if self.dated_by else _LOAD
 
 
 def new_load_id() -> str:
@@ -51,25 +58,44 @@ def new_load_id() -> str:
 class Lakehouse:
     """The layer schemas `<prefix>bronze`, `<prefix>silver` and `<prefix>gold` under one folder.
 
+    `period` is what one partition of a dated table holds, and so the least that a revision
+    rewrites: a month by default, or a week or day for a large market. It is fixed when the folder
+    is first used.
+
     Tables are registered when first used, so a session without a lasting catalog finds what
     earlier sessions wrote. Partitions are swapped in only once their write has succeeded. The
-    tables are plain files with no transaction log: run one writer per table at a time.
+    tables are plain files with no transaction log: let one job at a time write a dated table.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        period: str | None = None,
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.root = storage.make_folder(spark, str(root))
         self.prefix = prefix
+        self.period = self._settle_period(period)
         self.file_format = file_format
         self._registered: set[Table] = set()
         self._create_layers()
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lakehouse":
+    def temporary(cls, spark: SparkSession, period: str | None = None) -> "Lakehouse":
         """An empty lakehouse on shared storage whose files last until the application ends."""
-        return cls(spark, storage.scratch_folder(spark, "lake"), f"lake_{uuid4().hex[:12]}_")
+        return cls(spark, storage.scratch_folder(spark, "lake"), f"lake_{uuid4().hex[:12]}_", period)
+
+    def _settle_period(self, wanted: str | None) -> str:
+        markers = {period: f"{self.root}/_partitioned_by_{period}" for period in PERIODS}
+        allowed = [period for period in PERIODS if storage.exists(self.spark, markers[period])] or [*PERIODS]
+        period = wanted or allowed[0]
+        if period not in allowed:
+            raise ValueError(f"{self.root} can be partitioned by {' or '.join(allowed)}, not by {period}")
+        storage.make_folder(self.spark, markers[period])
+        return period
 
     def _create_layers(self) -> None:
         for layer in LAYERS:
@@ -88,37 +114,35 @@ class Lakehouse:
 
     def _create(self, table: Table, name: str) -> None:
         location = f"{self.root}/{table.layer}/{table.name}"
-        columns, layout = table.columns, ""
-        if table.partition:
-            columns += f", {table.partition} {_PARTITION_TYPES[table.partition]}"
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table.partition})"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.file_format} {layout} "
-            f"LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}"
-        )
-        if table.partition and storage.exists(self.spark, location):
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({table.columns})
+            USING {self.file_format} OPTIONS (partitionOverwriteMode 'dynamic')
+            PARTITIONED BY ({table.partition} {_PARTITION_TYPES[table.partition]})
+            LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}""")
+        if storage.exists(self.spark, location):
             self.spark.catalog.recoverPartitions(name)
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves its progress: beside the tables that it feeds."""
         return f"{self.root}/progress/{stream}"
 
-    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table's declared columns. With `days`, only the partitions that hold those, whole."""
         rows = self.spark.table(self.name(table))
-        if partitions is None:
-            return rows
-        return rows.where(F.col(table.partition).isin(list(partitions)))
+        if days is not None:
+            starts = [F.lit(start).cast("date") for start in sorted(self._partitions_of(days))]
+            rows = rows.where(F.col(_PERIOD).isin(starts))
+        return rows.drop(table.partition)
 
-    def months(self, table: Table, rows: DataFrame) -> list:
-        """The partitions of a dated table that `rows` fall in."""
-        return [row[0] for row in rows.select(month_of(table.dated_by)).distinct().collect()]
+    def read_load(self, table: Table, load_id: str) -> DataFrame:
+        return self.spark.table(self.name(table)).where(F.col(_LOAD) == load_id).drop(_LOAD)
 
     def write_load(self, table: Table, rows: DataFrame, load_id: str | None = None) -> int:
         """Append rows as one load, and return their number. Other loads stay as they are.
 
         Repeating a `load_id` replaces what the earlier attempt stored.
         """
-        if not table.by_load:
+        if table.dated_by:
             raise ValueError(f"{table.name} is not partitioned by load")
         return self._insert(table, rows, load_id)[0]
 
@@ -126,58 +150,56 @@ class Lakehouse:
         self,
         table: Table,
         rows: DataFrame,
-        partitions: Collection | None = None,
+        days: Collection[date] | None = None,
         keep_if_empty: bool = False,
     ) -> int:
-        """Replace the table, or just the given partitions, and return the rows written.
+        """Replace the table, or just the partitions that hold `days`, and return the rows written.
 
-        With `keep_if_empty`, a partitioned table is left as it was if there are no rows.
+        With `keep_if_empty`, the table is left as it was if there are no rows.
         """
         count, written = self._insert(table, rows)
-        if table.partition and (count or not keep_if_empty):
+        if count or not keep_if_empty:
             listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
             stale = {row[0].partition("=")[2] for row in listed} - written
-            if partitions is not None:
-                stale &= {str(value) for value in partitions}
-            for value in sorted(stale):
+            for value in sorted(stale if days is None else stale & self._partitions_of(days)):
                 self._empty_partition(table, value)
         return count
 
-    def replace_groups(self, table: Table, rows: DataFrame, groups: DataFrame, months: list) -> int:
-        """Replace the stored rows that match a row of `groups`, all of which lie in `months`.
+    def replace_groups(self, table: Table, rows: DataFrame, groups: DataFrame, days: Collection[date]) -> int:
+        """Replace the stored rows that match a row of `groups`, all of which lie on `days`.
 
-        A group without new rows disappears. Returns the rows that those months now hold.
+        A group without new rows disappears. Returns the rows that the rewritten partitions hold.
         """
-        kept = self.read(table, months).join(groups, groups.columns, "left_anti").drop(MONTH)
-        return self.overwrite(table, kept.unionByName(rows), months)
+        kept = self.read(table, days).join(groups, groups.columns, "left_anti")
+        return self.overwrite(table, kept.unionByName(rows), days)
+
+    def _partitions_of(self, days: Collection[date]) -> set[str]:
+        return {PERIODS[self.period](day).isoformat() for day in days}
 
-    def _insert(
-        self, table: Table, rows: DataFrame, load_id: str | None = None
-    ) -> tuple[int, set[str]]:
+    def _insert(self, table: Table, rows: DataFrame, load_id: str | None = None) -> tuple[int, set[str]]:
         """Replace the partitions that `rows` fall in. The write itself counts and lists them."""
         name = self.name(table)
         if table.dated_by:
-            # Gathers each month into few files, and splits a large month over many tasks.
-            rows = rows.withColumn(MONTH, month_of(table.dated_by)).hint("rebalance", MONTH)
-        elif table.by_load:
-            rows = rows.withColumn(LOAD, F.lit(load_id or new_load_id()))
+            day = day_of(table.dated_by)
+            rows = rows.withColumn(_PERIOD, day if self.period == "day" else F.trunc(day, self.period))
+            # Gathers each partition into few files, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", _PERIOD)
+        else:
+            rows = rows.withColumn(_LOAD, F.lit(load_id or new_load_id()))
         seen = Observation()
-        metrics = [F.count("*").alias("rows")]
-        if table.partition:
-            metrics.append(F.collect_set(table.partition).cast("array<string>").alias("partitions"))
-        rows = rows.select(*self.spark.table(name).columns).observe(seen, *metrics)
+        partitions = F.collect_set(table.partition).cast("array<string>").alias("partitions")
+        rows = rows.select(*self.spark.table(name).columns).observe(seen, F.count("*").alias("rows"), partitions)
         rows.write.insertInto(name, overwrite=True)
         self.spark.catalog.refreshTable(name)
         counted = seen.get
         log.info("wrote %d rows to %s", counted["rows"], name)
-        return counted["rows"], set(counted.get("partitions", ()))
+        return counted["rows"], set(counted["partitions"])
 
     def _empty_partition(self, table: Table, value: str) -> None:
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name(table)} PARTITION ({table.partition} = {sql_text(value)}) "
-            "SELECT * FROM {nothing}",
-            nothing=self.spark.createDataFrame([], table.columns),
-        )
+        partition = f"PARTITION ({table.partition} = {sql_text(value)})"
+        nothing = self.spark.createDataFrame([], table.columns).limit(0)
+        self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} SELECT * FROM {{rows}}", rows=nothing)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
 
 
 def sql_text(text: str) -> str:

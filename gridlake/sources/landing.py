@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.csv_fields import CSV_OPTIONS
 from gridlake.functions.market_time import instant_to_utc
 from gridlake.functions.values import holds
 from gridlake.sources import file_tasks, storage
-from gridlake.sources.datasets import DATASETS, Dataset, dataset_of, header_of
+from gridlake.sources.datasets import DATASETS, Dataset, dataset_of, expected_header, per_dataset
 
 _ANY_DATASET = "{" + ",".join(dataset.file_pattern for dataset in DATASETS) + "}"
 
@@ -45,13 +45,10 @@ class LandingFolder:
         `records` holds `file_path`, `dataset` and the dataset's columns. They are written under
         the dataset's header and in its column order. A file without records is left empty.
         """
-        line = F.coalesce(*(
-            F.when(F.col("dataset") == d.name, F.to_csv(F.struct(*d.columns), CSV_OPTIONS))
-            for d in DATASETS
-        ))
+        line = per_dataset(lambda dataset: F.to_csv(F.struct(*dataset.columns), CSV_OPTIONS))
         rows = records.unionByName(files.select("file_path"), allowMissingColumns=True)
         order = [column for column in records.columns if column != "file_path"]
-        return self.write_lines(rows, line, order, header_of("dataset"))
+        return self.write_lines(rows, line, order, expected_header())
 
     def write_lines(
         self, rows: DataFrame, line: Column, order: list[str], header: Column | None = None
@@ -73,24 +70,37 @@ class LandingFolder:
         return text.selectExpr(
             "_metadata.file_path AS file_uri",
             "_metadata.file_modification_time AS modified",
-            "_metadata.file_block_start = 0 AS in_first_block",
+            "_metadata.file_block_start AS block_start",
             "value AS line_text",
         )
 
+    def numbered_lines(self) -> DataFrame:
+        """The lines as the audits take them: `file_path`, `line_no` from 1, and `line_text`."""
+        lines = storage.materialize(with_line_ids(self.lines()))
+        block = ["file_uri", "block_start"]
+        so_far = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("block_start"))
+        blocks = (
+            lines.groupBy(*block)
+            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+            .withColumns({"last_no": so_far, "file_path": self._relative("file_uri")})
+        )
+        return lines.join(blocks, block).selectExpr(
+            "file_path", "int(last_no - (last_id - line_id)) AS line_no", "line_text"
+        )
+
     def files(self) -> DataFrame:
         """One row per non-empty power or demand file, saying whether its header is `accepted`."""
-        first_blocks = self.lines().where("in_first_block")
-        return self.judge_headers(first_blocks.withColumn("line_id", F.monotonically_increasing_id()))
+        return self.judge_headers(with_line_ids(self.lines().where("block_start = 0")))
 
     def judge_headers(self, lines: DataFrame) -> DataFrame:
-        """`files` for the given `lines`, whose `line_id` rises through each block of a file."""
+        """`files` for the given lines, which come `with_line_ids`."""
         line_id = F.col("line_id")
         header_lines = [
             F.min(F.when(F.col("line_text") == d.header, line_id)).alias(d.name) for d in DATASETS
         ]
-        header_line = F.coalesce(*(F.when(F.col("dataset") == d.name, F.col(d.name)) for d in DATASETS))
+        header_line = per_dataset(lambda dataset: F.col(dataset.name))
         files = (
-            lines.where("in_first_block")
+            lines.where("block_start = 0")
             .groupBy("file_uri", "modified")
             .agg(F.min(line_id).alias("first_line_id"), *header_lines)
             .withColumn("file_path", self._relative("file_uri"))
@@ -135,6 +145,11 @@ class LandingFolder:
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a `line_id` that counts up through each block of a file. Store it before using it twice."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
 def rows_of_lines(lines: DataFrame, files: DataFrame, dataset: Dataset) -> DataFrame:
     """`LandingFolder.rows` for lines that were already read, such as one batch of a stream."""
     fields = F.from_csv("line_text", dataset.field_schema, CSV_OPTIONS)

@@ -4,6 +4,7 @@ A call names a network, a dataset and a range of market time. A reply is a row o
 `api_responses` table: the call, when it was made, its HTTP status and the nested series.
 """
 
+import json
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -59,9 +60,11 @@ class LiveService:
     """Calls `fetch` on the executors, over at most `connections` at a time.
 
     `fetch` takes the keywords `network_code`, `date_start`, `date_end`, `interval`, `metrics` and
-    `grouping`, and returns an HTTP status and the series as nested lists and dicts. It should read
-    its credentials where it runs, so that they stay out of plans and tables. A retried task
-    repeats its calls.
+    `grouping`, and returns an HTTP status and the series as nested lists and dicts. A point's
+    `ts` is text, or a datetime that is then written as ISO text with its own offset.
+
+    `fetch` should read its credentials where it runs, so that they stay out of plans and tables.
+    A retried task repeats its calls.
     """
 
     fetch: Callable[..., tuple[int, list | None]]
@@ -97,6 +100,7 @@ def _ask(
             interval=interval,
             **QUESTIONS[call["dataset"]],
         )
+        series = json.loads(json.dumps(series, default=datetime.isoformat))
         fetched_utc = datetime.now(UTC).replace(tzinfo=None)
         reply = {**call, "fetched_utc": fetched_utc, "http_status": status, "series": series}
         yield pa.RecordBatch.from_pylist([reply], schema)

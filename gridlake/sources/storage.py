@@ -5,6 +5,9 @@ executor never takes the only copy of a result with it.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.tasks import run_together
 
+_made_in_scope: ContextVar[list[tuple] | None] = ContextVar("scratch folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -26,13 +31,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
+    """Make a new, empty folder on shared storage that lasts as long as the application or scope."""
     filesystem, path = _locate(spark, f"{shared_folder(spark)}/gridlake-{purpose}-{uuid4().hex}")
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    made_in_scope = _made_in_scope.get()
+    if made_in_scope is None:
+        filesystem.deleteOnExit(path)
+    else:
+        made_in_scope.append((filesystem, path))
     return path.toString()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside, so that a stream doesn't pile them up."""
+    made: list[tuple] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for filesystem, path in made:
+            filesystem.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a scan of a written table.
 

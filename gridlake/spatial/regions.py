@@ -77,7 +77,10 @@ def capacity_beside_demand(layer: DataFrame, regions: DataFrame, hourly_demand:
     extremes = (
         with_suppression(hourly_demand.where(in_hours("market_hour")))
         .groupBy(*REGION)
-        .agg(F.min("demand_mw").alias("lowest_demand_mw"), F.max("suppression_mw").alias("peak_suppression_mw"))
+        .agg(
+            F.min("demand_mw").alias("lowest_demand_mw"),
+            F.max("suppression_mw").alias("peak_suppression_mw"),
+        )
     )
     return received.join(extremes, REGION, "left").withColumn(
         "suppression_per_mw", F.try_divide("peak_suppression_mw", "solar_mw")

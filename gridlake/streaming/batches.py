@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.sources.lakehouse import Lakehouse
+from gridlake.sources.storage import scratch_scope
 
 
 def start(
@@ -20,9 +21,14 @@ def start(
     The query ends once it has caught up, unless `every` gives an interval such as "1 minute" at
     which to keep looking. A replayed batch has the same rows and the same `load_id`.
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            step(rows, f"{name}_{number:010d}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: step(rows, f"{name}_{number:010d}"))
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", lake.progress_folder(name))
         .trigger(**trigger)
         .start()

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.jobs.bronze import report_refused
@@ -11,7 +10,7 @@ from gridlake.jobs.tables import RAW
 from gridlake.operators.tasks import run_together
 from gridlake.sources.datasets import DATASETS
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.landing import LandingFolder, rows_of_lines
+from gridlake.sources.landing import LandingFolder, rows_of_lines, with_line_ids
 from gridlake.sources.storage import materialize
 from gridlake.streaming import batches
 
@@ -24,8 +23,7 @@ def start_loading(lake: Lakehouse, landing: LandingFolder, every: str | None = N
 
 def load_batch(lake: Lakehouse, landing: LandingFolder, lines: DataFrame, load_id: str) -> None:
     """Load the lines of whole files, refusing those files whose first line isn't their header."""
-    # Stored once, so that the header check and the load see the same line ids.
-    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = materialize(with_line_ids(lines))
     files = landing.judge_headers(lines)
     loads = [
         partial(lake.write_load, RAW[dataset], rows_of_lines(lines, files, dataset), load_id)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.cleaning import readings
 from gridlake.metrics.demand import with_suppression
 from gridlake.metrics.minimum_demand import ROOFTOP
-from gridlake.operators.selection import stack
+from gridlake.operators.selection import days_in, stack
 from gridlake.sources.datasets import DEMAND, POWER
 from gridlake.sources.lakehouse import Lakehouse, Table
 from gridlake.sources.storage import materialize
@@ -36,7 +36,6 @@ PAIRS = Table(
     "Rooftop power beside the demand of the same region, instant and pull, revisions included.",
     """network_region string, market_time timestamp_ntz, power_landed_utc timestamp_ntz,
     demand_landed_utc timestamp_ntz, rooftop_mw double, demand_mw double, suppression_mw double""",
-    by_load=True,
 )
 
 
@@ -59,10 +58,10 @@ def start_pairing(
 def pair_batch(lake: Lakehouse, versions: DataFrame, load_id: str) -> None:
     """Note which versions are new in this batch, and write the pairs that hold at least one."""
     versions = materialize(versions.distinct().withColumn("first_load", F.lit(load_id)))
-    months = lake.months(SEEN_VERSIONS, versions)
-    known = stack([lake.read(SEEN_VERSIONS, months), versions])
-    lake.overwrite(SEEN_VERSIONS, known.groupBy(*_VERSION).agg(F.min("first_load").alias("first_load")), months)
-    pairs = _same_pull(lake.read(SEEN_VERSIONS, months))
+    days = days_in(versions, "market_time")
+    seen = stack([lake.read(SEEN_VERSIONS, days), versions]).groupBy(*_VERSION)
+    lake.overwrite(SEEN_VERSIONS, seen.agg(F.min("first_load").alias("first_load")), days)
+    pairs = _same_pull(lake.read(SEEN_VERSIONS, days))
     lake.write_load(PAIRS, pairs.where(F.greatest("power_load", "demand_load") == load_id), load_id)
 
 

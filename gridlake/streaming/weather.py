@@ -1,5 +1,6 @@
 """Summaries of the weather feed: sliding windows per region, and reporting spells per station."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.cleaning import weather
-from gridlake.functions.market_time import day_of, hours, month_of
-from gridlake.metrics.weather import WINDOW_SLIDE_HOURS, in_sliding_windows, window_summaries
-from gridlake.operators.selection import stack
+from gridlake.functions.market_time import day_of, hours
+from gridlake.functions.values import or_zero
+from gridlake.metrics.weather import in_sliding_windows, window_summaries
+from gridlake.operators.selection import days_in, stack
 from gridlake.operators.sequences import merge_spans
 from gridlake.operators.tasks import run_together
 from gridlake.sources.inputs import SCHEMAS
@@ -26,7 +28,6 @@ LATE_ROWS = Table(
     "station_weather_late",
     "Feed rows that came too long after their observation to count in the weather windows.",
     SCHEMAS["weather_obs"],
-    by_load=True,
 )
 
 ON_TIME = Table(
@@ -84,22 +85,22 @@ def update_windows(lake: Lakehouse, rows: DataFrame, load_id: str) -> None:
     on_time = weather.with_market_time(rows.where(~late))
     # A correction can move an observation to another region, so all regions of a window are redone.
     starts = in_sliding_windows(on_time).select("window_start").distinct()
-    touched, months, _ = run_together(
+    touched, days, _ = run_together(
         lake.spark,
         [
             partial(materialize, starts),
-            partial(lake.months, ON_TIME, on_time),
+            partial(days_in, on_time, "market_time"),
             partial(lake.write_load, LATE_ROWS, rows.where(late), load_id),
         ],
     )
-    newest = weather.newest(stack([lake.read(ON_TIME, months), on_time]))
-    lake.overwrite(ON_TIME, weather.with_market_time(newest), months)
+    newest = weather.newest(stack([lake.read(ON_TIME, days), on_time]))
+    lake.overwrite(ON_TIME, weather.with_market_time(newest), days)
 
-    second_half = F.col("window_start") + hours(WINDOW_SLIDE_HOURS)
-    reach = touched.select(month_of("window_start"), month_of(second_half)).distinct().collect()
-    stored = lake.read(ON_TIME, {month for both in reach for month in both})
-    windowed = in_sliding_windows(weather.checked(stored)).join(touched, "window_start", "left_semi")
-    lake.replace_groups(WINDOWS, window_summaries(windowed), touched, [first for first, _ in reach])
+    # A touched window can start on the day before, and end on the day after.
+    around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+    windowed = in_sliding_windows(weather.checked(lake.read(ON_TIME, around)))
+    revised = window_summaries(windowed.join(touched, "window_start", "left_semi"))
+    lake.replace_groups(WINDOWS, revised, touched, around)
 
 
 def start_spells(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -110,18 +111,18 @@ def start_spells(lake: Lakehouse, feed: DataFrame, every: str | None = None) ->
 def update_spells(lake: Lakehouse, rows: DataFrame, load_id: str) -> None:
     key = ["station_id", "observed_utc"]
     arrived = materialize(rows.groupBy(*key).agg(F.count("*").alias("arrived")))
-    months = lake.months(REPORTS, arrived)
+    days = days_in(arrived, "observed_utc")
     # A count is not safe to repeat, so each report remembers the last batch that it has counted.
     uncounted = F.col("arrived").isNotNull() & ~F.col("last_load").eqNullSafe(load_id)
-    reports = lake.read(REPORTS, months).join(arrived, key, "full").withColumns({
-        "deliveries": F.when(uncounted, F.expr("coalesce(deliveries, 0) + arrived")).otherwise(F.col("deliveries")),
+    reports = lake.read(REPORTS, days).join(arrived, key, "full").withColumns({
+        "deliveries": or_zero("deliveries") + or_zero(F.when(uncounted, F.col("arrived"))),
         "last_load": F.when(uncounted, load_id).otherwise(F.col("last_load")),
     })
-    lake.overwrite(REPORTS, reports, months)
+    lake.overwrite(REPORTS, reports, days)
 
     station_day = ["station_id", "utc_day"]
     touched = arrived.select("station_id", day_of("observed_utc").alias("utc_day")).distinct()
-    single_reports = lake.read(REPORTS, months).selectExpr(
+    single_reports = lake.read(REPORTS, days).selectExpr(
         "station_id",
         "date(observed_utc) AS utc_day",
         "observed_utc AS first_observed_utc",
@@ -130,7 +131,7 @@ def update_spells(lake: Lakehouse, rows: DataFrame, load_id: str) -> None:
         "deliveries",
     )
     revised = _join_up(single_reports.join(touched, station_day, "left_semi"), station_day)
-    lake.replace_groups(DAILY_SPELLS, revised, touched, months)
+    lake.replace_groups(DAILY_SPELLS, revised, touched, days)
 
 
 def spells(lake: Lakehouse) -> DataFrame:

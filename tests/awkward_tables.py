@@ -29,6 +29,7 @@ UNREADABLE = [
     None, "", "interval", "2025-02-29T10:00:00", "2024-03-10T24:00:00", "2024-03-10 10:00:00",
     "2024-03-10T10:00:00+18:01", "2024-03-10T10:00:00.5", " 2024-03-10T10:00:00", "2024-03-10T10:00:00z",
 ]
+LABELS = {"power": ["R1|wind", "R1|solar_rooftop", 'R,"2"| a|b', "|", "R1"], "demand": ["R1", " R,2", ""]}
 HEADERS = {
     "power_region_fueltech": [
         "interval,network_region,fueltech,power",
@@ -108,8 +109,8 @@ class AwkwardTables:
             return self._mostly([self._mostly(item, [None]) for item in items], [None, []], 0.08)
 
         def result(metric: str | None):
-            labels = ["R1|wind", "R1|solar_rooftop", 'R,"2"| a|b', "|", "R1"] if dataset == "power" else ["R1", " R,2", ""]
-            name = self._mostly(f"{metric}_{self._pick(labels)}", [None, "demand_gross_R1", "Power_R1|wind"], 0.2)
+            well_named = f"{metric}_{self._pick(LABELS.get(dataset, LABELS['demand']))}"
+            name = self._mostly(well_named, [None, "demand_gross_R1", "Power_R1|wind"], 0.2)
             points = [{"ts": self._text(self._pick(HOURS[9:12])), "reading": self._megawatts()} for _ in range(8)]
             return {"result_name": name, "points": maybe(points)}
 
@@ -168,7 +169,10 @@ class AwkwardTables:
     def _star(self, lon: float, lat: float, size: float) -> str:
         angles = [(step + self._random.random() * 0.8) * math.pi / 4.5 for step in range(9)]
         reaches = [size * self._random.uniform(0.5, 1) for _ in angles]
-        points = [f"{lon + r * math.cos(a):.5f} {lat + r * math.sin(a):.5f}" for a, r in zip(angles, reaches, strict=True)]
+        points = [
+            f"{lon + reach * math.cos(angle):.5f} {lat + reach * math.sin(angle):.5f}"
+            for angle, reach in zip(angles, reaches, strict=True)
+        ]
         return f"({', '.join([*points, points[-1], points[0]][:: self._pick([1, -1])])})"
 
     def _place(self, code: str) -> tuple[float, float]:
@@ -178,14 +182,20 @@ class AwkwardTables:
         rows = []
         for edition, code in product((2016, 2021, 2021), POSTCODES[1:]):
             (lon, lat), size = self._place(code), self._pick([0.002, 0.05, 0.12])
-            outer, hole, exclave = self._star(lon, lat, size), self._star(lon, lat, size / 4), self._star(lon + 0.4, lat, 0.02)
-            texts = [f"POLYGON({outer})", f"polygon ( {outer} ,\n{hole})", f"MULTIPOLYGON (({outer}, {hole}), ({exclave}))"]
+            outer, hole = self._star(lon, lat, size), self._star(lon, lat, size / 4)
+            exclave = self._star(lon + 0.4, lat, 0.02)
+            texts = [
+                f"POLYGON({outer})",
+                f"polygon ( {outer} ,\n{hole})",
+                f"MULTIPOLYGON (({outer}, {hole}), ({exclave}))",
+            ]
             rows.append(("postcode", edition, self._mostly(code, [None]), self._pick(texts)))
         broken = [None, "POLYGON EMPTY", "POLYGON ((0 0, 1 1, 1 0, 0 1, 0 0))", "POLYGON ((0 0, 1 0, 1 1))"]
         rows += [("postcode", 2021, code, text) for code, text in zip(POSTCODES, broken, strict=False)]
+        with_a_hole = "POLYGON ((0 -0.1, 0.2 -0.1, 0.2 0.1, 0 0.1, 0 -0.1), (0.05 0, 0.1 0, 0.1 0.05, 0.05 0))"
         rows += [
             ("postcode", 2021, "0", "POLYGON ((0 0, 0.3 0, 0.3 0.3, 0 0.3, 0 0))"),
-            ("region", 2021, "R1", "POLYGON ((0 -0.1, 0.2 -0.1, 0.2 0.1, 0 0.1, 0 -0.1), (0.05 0, 0.1 0, 0.1 0.05, 0.05 0))"),
+            ("region", 2021, "R1", with_a_hole),
             ("region", 2021, "R2", "POLYGON ((0 -0.1, -0.2 -0.1, -0.2 0.1, 0 0.1, 0 -0.1))"),
             ("region", 2021, "r2", f"POLYGON ({self._star(0.1, 0.1, 0.15)})"),
             ("region", 2021, "far", f"POLYGON ({self._star(-70, 45, 0.1)})"),

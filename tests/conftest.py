@@ -45,7 +45,8 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def lake(spark: SparkSession) -> Lakehouse:
-    return Lakehouse.temporary(spark)
+    """Partitioned by day, where a job that reads too few partitions is soonest found out."""
+    return Lakehouse.temporary(spark, "day")
 
 
 @pytest.fixture

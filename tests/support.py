@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridlake.plans import statements
 from gridlake.sources.inputs import SCHEMAS
 
 NAN = float("nan")
@@ -79,6 +80,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def term(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
+    """The rows of one of the library's SQL terms."""
+    return connect(data_dir).sql(statements.with_terms(f"SELECT * FROM {name}"))
+
+
 def assert_same(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple], within: float = 1e-6
 ) -> None:

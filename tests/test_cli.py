@@ -4,6 +4,7 @@ import pytest
 
 from gridlake.cli import main
 from gridlake.jobs import tables
+from gridlake.operators.expectations import ExpectationFailed
 from gridlake.sources.datasets import DEMAND
 from tests.support import on, put_file, rows_of
 
@@ -30,3 +31,16 @@ def test_a_backfill_with_unanswered_chunks_exits_with_an_error(spark, awkward_di
     pull = ["--networks", "silent", "--landing", str(tmp_path), "--replies", f"{awkward_dir}/api_responses.parquet"]
     with pytest.raises(SystemExit, match="run again"):
         main(["backfill", *pull, "--start", "2024-03-09", "--end", "2024-03-10"])
+
+
+def test_a_strict_load_stops_at_a_drifted_file_and_the_audit_names_it(lake, tmp_path, capsys):
+    put_file(tmp_path, "demand_region_good.csv", DEMAND.header, "t,R1,7,9")
+    put_file(tmp_path, "demand_region_swapped.csv", "interval,network_region,demand_gross,demand", "t,R1,9,7")
+    where = ["--lake", lake.root, "--prefix", lake.prefix, "--landing", str(tmp_path)]
+    with pytest.raises(ExpectationFailed, match="wrong header"):
+        main(["load-full", *where, "--strict"])
+    main(["load-new", *where])
+    main(["audit", *where])
+    shown = capsys.readouterr().out
+    assert "reordered" in shown and "not_loaded" in shown
+    assert "good" not in shown

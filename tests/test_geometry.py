@@ -2,13 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gridlake.cleaning import boundaries
 from gridlake.functions import hex_lattice
 from gridlake.functions.hexagons import hex_cell, hex_parent, hex_text, shortest_edge_km
 from gridlake.operators.overlay import intersection_areas, points_in_shapes
-from gridlake.plans import spatial
+from gridlake.plans.spatial import queries as spatial
 from gridlake.spatial import cells, solar_layer
 from gridlake.spatial.hexagons import hex_pieces
 from tests import plain_geometry
@@ -120,7 +119,8 @@ def test_the_invariants_catch_a_leaking_and_straying_layer(spark):
 def test_hexagon_ids_are_those_of_the_published_examples(spark):
     places = frame(spark, "lon double, lat double", [(-122.0553238, 37.3615593)])
     cell = hex_cell("lon", "lat", 7)
-    assert rows_of(places.select(hex_text(cell), hex_text(hex_parent(cell, 5)))) == [("87283472bffffff", "85283473fffffff")]
+    with_parent = places.select(hex_text(cell), hex_text(hex_parent(cell, 5)))
+    assert rows_of(with_parent) == [("87283472bffffff", "85283473fffffff")]
     for lon, lat, resolution, expected in [
         (-122.418307270836, 37.7752702151959, 9, 0x8928308280FFFFF),
         (-74.044444, 40.689167, 10, 0x8A2A1072B59FFFF),

@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.cleaning import readings
 from gridlake.jobs import bronze, gold, refresh, silver, tables
 from gridlake.jobs.run_log import Run, append_run
 from gridlake.operators.expectations import Expectation, ExpectationFailed
+from gridlake.operators.selection import days_in
 from gridlake.plans.market import Market
 from gridlake.sources.datasets import DEMAND, POWER
-from gridlake.sources.lakehouse import LOAD, Lakehouse, Table
+from gridlake.sources.lakehouse import PERIODS, Lakehouse, Table
 from gridlake.sources.landing import LandingFolder
 from gridlake.spatial import solar_layer
 from tests.support import at, frame, on, put_file, rows_of
@@ -37,13 +39,22 @@ def test_a_table_keeps_its_rows_and_comment_through_failures_and_new_catalogs(sp
     assert spark.catalog.getTable(lake.name(DAILY)).description == DAILY.comment
 
 
-def test_replacing_groups_rewrites_their_months_only_and_can_empty_one(spark, lake):
+@pytest.mark.parametrize("period", PERIODS)
+def test_replacing_groups_rewrites_their_partitions_only_and_can_empty_one(spark, period):
+    lake = Lakehouse.temporary(spark, period)
     lake.overwrite(DAILY, daily(spark, d0101=1, d0201=2, d0202=3, d0301=4))
-    january = [path for path in lake.read(DAILY).inputFiles() if "2025-01-01" in path]
+    january = min(lake.read(DAILY).inputFiles())
     touched = daily(spark, d0201=0, d0301=0).select("day")
-    lake.replace_groups(DAILY, daily(spark, d0201=9), touched, lake.months(DAILY, touched))
+    lake.replace_groups(DAILY, daily(spark, d0201=9), touched, days_in(touched, "day"))
     assert rows_of(lake.read(DAILY), "value") == [(1,), (3,), (9,)]
-    assert set(january) < set(lake.read(DAILY).inputFiles())
+    assert january in lake.read(DAILY).inputFiles()
+
+
+def test_a_lakehouse_remembers_how_it_is_partitioned(spark):
+    lake = Lakehouse.temporary(spark, "day")
+    assert Lakehouse(spark, lake.root, lake.prefix).period == "day"
+    with pytest.raises(ValueError, match="not by month"):
+        Lakehouse(spark, lake.root, lake.prefix, "month")
 
 
 def test_every_curated_column_is_described(spark, lake):
@@ -71,17 +82,20 @@ def test_a_load_that_fails_halfway_is_logged_and_a_rerun_doubles_nothing(lake, l
     put_file(tmp_path, "b/demand_region_1.csv", DEMAND.header, "t,R1,7", landed="2024-03-10 02:30")
     bronze.load_full(lake, landing)
     assert rows_of(lake.read(tables.RAW[POWER]), "power") == [(None,), (1.0,)]
-    loaded = rows_of(lake.read(tables.RAW[DEMAND]).drop(LOAD))
+    loaded = rows_of(lake.read(tables.RAW[DEMAND]))
     assert loaded == [("t", "R1", 7.0, None, "b/demand_region_1.csv", at("2024-03-10 02:30"))]
     assert logged(lake) == [(2, 2, "failed"), (3, 3, "success")]
 
 
-def test_only_the_first_line_of_a_split_file_counts_as_its_header(spark, landing, tmp_path):
+def test_a_file_read_in_many_blocks_has_one_header_and_one_numbering(spark, landing, tmp_path):
     put_file(tmp_path, "demand_region_good.csv", *[DEMAND.header] * 200)
     put_file(tmp_path, "demand_region_bad.csv", "", *[DEMAND.header] * 200)
+    put_file(tmp_path, "power_region_fueltech_1.csv", *map(str, range(1, 900)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
     try:
         assert rows_of(landing.rows(DEMAND).groupBy("source_file").count()) == [("demand_region_good.csv", 199)]
+        counted = landing.numbered_lines().where("file_path LIKE 'power%'")
+        assert rows_of(counted, "line_no", "line_text") == [(number, str(number)) for number in range(1, 900)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -100,10 +114,10 @@ def test_an_incremental_load_completes_a_file_and_a_replay_adds_nothing(lake, la
 def test_every_raw_row_is_either_a_version_or_in_quarantine(spark, lake, awkward_dir):
     raw = Market(spark, awkward_dir).raw(POWER)
     silver.build_readings(lake, POWER, raw)
-    versions, readings = lake.read(tables.CLEANED[POWER]).agg(F.sum("versions"), F.count("*")).first()
+    versions, cleaned = lake.read(tables.CLEANED[POWER]).agg(F.sum("versions"), F.count("*")).first()
     reasons = dict(rows_of(lake.read(tables.QUARANTINE[POWER]).groupBy("reason").count()))
     assert set(reasons) == {"unreadable_interval", "no_network_region", "no_fueltech"}
-    assert logged(lake) == [(versions + sum(reasons.values()), readings, "success")]
+    assert logged(lake) == [(versions + sum(reasons.values()), cleaned, "success")]
 
 
 def test_an_upsert_never_undoes_newer_data_and_a_replay_changes_nothing(spark, lake):
@@ -115,7 +129,8 @@ def test_an_upsert_never_undoes_newer_data_and_a_replay_changes_nothing(spark, l
         )
 
     silver.build_readings(lake, DEMAND, raw(("stale", 1.0, 2), ("tie", 1.0, 2), ("same", 1.0, 2), ("nulled", 1.0, 2)))
-    batch = raw(("stale", 9.0, 1), ("tie", 1.0, 2), ("same", 1.0, 3), ("nulled", None, 3), ("new", 5.0, 1), ("", 1.0, 1))
+    losing = [("stale", 9.0, 1), ("tie", 1.0, 2), ("", 1.0, 1)]
+    batch = raw(*losing, ("same", 1.0, 3), ("nulled", None, 3), ("new", 5.0, 1))
     outcomes = rows_of(silver.upsert_readings(lake, DEMAND, batch), "network_region", "outcome")
     assert outcomes == [("new", "inserted"), ("nulled", "updated"), ("same", "confirmed")]
     stored = rows_of(lake.read(tables.CLEANED[DEMAND]))
@@ -126,6 +141,13 @@ def test_an_upsert_never_undoes_newer_data_and_a_replay_changes_nothing(spark, l
     assert lake.read(tables.QUARANTINE[DEMAND]).count() == 1
 
 
+def test_history_can_be_read_as_of_any_moment(spark):
+    landings = [("2025-01-01T10:00:00", "R1", float(day), None, "f", at(f"2025-02-0{day}")) for day in (2, 4)]
+    history = readings.version_history(frame(spark, "demand_readings", landings), DEMAND)
+    seen = [rows_of(readings.as_of(history, at(f"2025-02-0{day}")), "demand_mw") for day in (1, 2, 4)]
+    assert seen == [[], [(2.0,)], [(4.0,)]]
+
+
 def put_demand(folder: Path, number: int, *lines: str) -> Path:
     return put_file(folder, f"demand_region_{number}.csv", DEMAND.header, *lines, landed=f"2025-04-0{number} 00:00")
 
@@ -133,7 +155,8 @@ def put_demand(folder: Path, number: int, *lines: str) -> Path:
 def test_a_refresh_that_stops_between_layers_is_finished_by_running_again(spark, lake, tmp_path, monkeypatch):
     days = [f"2025-0{month}-01T11:00:00,R1,{month},9" for month in (1, 2, 3)]
     first = put_demand(tmp_path / "first", 1, *days).parent
-    second = put_demand(tmp_path / "second", 2, "2025-02-01T01:00:00Z,R1,,9", "2025-03-01T12:00:00,R1,-1,9", "x,R1").parent
+    revisions = ["2025-02-01T01:00:00Z,R1,,9", "2025-03-01T12:00:00,R1,-1,9", "x,R1"]
+    second = put_demand(tmp_path / "second", 2, *revisions).parent
     refresh.refresh(lake, LandingFolder(spark, first))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Lakehouse, "replace_groups", lambda *_: 1 / 0)

@@ -5,18 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.audit.readings import estimated_distinct
 from gridlake.models import forecast, low_days, sensitivity
-from gridlake.plans import audit, generation, models, statements
+from gridlake.plans.catalogue import QUERIES
 from gridlake.plans.market import Market
 from gridlake.sources.storage import materialize
-from tests.support import assert_same, connect, frame, rows_of
-
-TEST_DAYS = """SELECT market_day FROM hourly_demand WHERE demand_mw IS NOT NULL GROUP BY market_day
-    QUALIFY ntile(5) OVER (ORDER BY market_day DESC) = 1"""
-
-
-def plain(data_dir: str, statement: str):
-    return connect(data_dir).sql(statements.with_terms(statement))
+from tests.support import assert_same, frame, rows_of, term
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +20,8 @@ def history(spark, sample_dir):
 
 
 def test_there_is_a_finite_forecast_for_every_test_hour_with_a_day_before(spark, data_dir):
-    result = models.demand_forecast_day_ahead(spark, data_dir).toArrow()
-    expected = f"""SELECT now.network_region, now.market_hour, now.demand_mw AS actual_mw, earlier.demand_mw AS naive_mw
-        FROM hourly_demand AS now JOIN hourly_demand AS earlier ON earlier.network_region = now.network_region
-            AND earlier.market_hour = now.market_hour - INTERVAL 24 HOUR
-        WHERE actual_mw + naive_mw IS NOT NULL AND now.market_day IN ({TEST_DAYS})"""
-    assert_same(result.drop_columns("forecast_mw"), plain(data_dir, expected).to_arrow_table())
+    result = QUERIES["demand_forecast_day_ahead"](spark, data_dir).toArrow()
+    assert_same(result.drop_columns("forecast_mw"), term(data_dir, "forecast_hours").to_arrow_table())
     assert np.isfinite(result["forecast_mw"].to_numpy()).all()
 
 
@@ -49,14 +39,8 @@ def test_the_forecast_beats_the_day_before_without_seeing_its_own_day(history):
 
 
 def test_low_days_are_judged_by_the_training_quartile(spark, data_dir):
-    result = models.low_demand_day_classifier(spark, data_dir).toArrow()
-    expected = f"""SELECT network_region, market_day, threshold_mw, demand_mw <= threshold_mw AS is_low
-        FROM daily_minimums JOIN (
-            SELECT network_region, list(demand_mw ORDER BY demand_mw)[(count(*) + 3) // 4] AS threshold_mw
-            FROM daily_minimums WHERE market_day NOT IN ({TEST_DAYS}) GROUP BY ALL HAVING count(*) >= 5
-        ) USING (network_region)
-        WHERE market_day IN ({TEST_DAYS})"""
-    assert_same(result.drop_columns("probability"), plain(data_dir, expected).to_arrow_table())
+    result = QUERIES["low_demand_day_classifier"](spark, data_dir).toArrow()
+    assert_same(result.drop_columns("probability"), term(data_dir, "low_day_labels").to_arrow_table())
     assert result["probability"].to_pandas().between(0, 1).all()
 
 
@@ -72,15 +56,16 @@ def test_low_days_rank_above_others_without_seeing_test_demand(history):
 
 
 def test_the_regression_is_the_least_squares_fit(spark, data_dir):
-    hours = plain(data_dir, "SELECT * FROM daytime_weather WHERE temp_c + irradiance_wm2 IS NOT NULL").df()
+    hours = term(data_dir, "daytime_weather").df().dropna(subset=["temp_c", "irradiance_wm2"])
     expected = []
     for region, own in hours.groupby("network_region"):
         if len(own) >= 24:
             inputs = np.column_stack([np.ones(len(own)), own.irradiance_wm2, own.temp_c])
             weights, (errors,), *_ = np.linalg.lstsq(inputs, own.suppression_mw)
             mean_square = errors / len(own)
-            expected.append((region, len(own), *weights, mean_square**0.5, 1 - mean_square / own.suppression_mw.var(ddof=0)))
-    assert_same(models.suppression_weather_regression(spark, data_dir), expected)
+            r_squared = 1 - mean_square / own.suppression_mw.var(ddof=0)
+            expected.append((region, len(own), *weights, mean_square**0.5, r_squared))
+    assert_same(QUERIES["suppression_weather_regression"](spark, data_dir), expected)
 
 
 def test_a_fit_that_is_not_unique_is_null_and_a_perfect_one_is_exact(spark):
@@ -102,10 +87,8 @@ def test_a_fit_that_is_not_unique_is_null_and_a_perfect_one_is_exact(spark):
 
 
 def test_day_shapes_form_four_settled_clusters_no_worse_than_quartiles(spark, data_dir):
-    complete = """SELECT network_region, market_day, list(demand_mw ORDER BY market_hour) FROM hourly_demand
-        GROUP BY ALL HAVING count(demand_mw) = 24 AND max(demand_mw) > 0"""
-    days = sorted(plain(data_dir, complete).fetchall())
-    found = rows_of(models.daily_shape_clusters(spark, data_dir))
+    days = sorted(term(data_dir, "complete_days").fetchall())
+    found = rows_of(QUERIES["daily_shape_clusters"](spark, data_dir))
     assert [row[:2] for row in found] == [day[:2] for day in days]
 
     curves = np.array([np.divide(day[2], max(day[2])) for day in days])
@@ -120,10 +103,8 @@ def test_day_shapes_form_four_settled_clusters_no_worse_than_quartiles(spark, da
 
 
 def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    exact = """SELECT network_region, fueltech, list(power_mw) FROM current_power WHERE power_mw IS NOT NULL
-        GROUP BY fueltech, ROLLUP (network_region)"""
-    readings = {row[:2]: np.array(row[2]) for row in plain(data_dir, exact).fetchall()}
-    found = generation.approx_power_quantiles(spark, data_dir).collect()
+    readings = {row[:2]: np.array(row[2]) for row in term(data_dir, "fuel_outputs").fetchall()}
+    found = QUERIES["approx_power_quantiles"](spark, data_dir).collect()
     assert len(found) == len(readings)
     for row in found:
         values = readings[row.network_region, row.fueltech]
@@ -134,10 +115,14 @@ def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, data_di
 
 
 def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = """SELECT network_region, date_trunc('month', market_time)::DATE, count(*),
-        count(DISTINCT (fueltech, market_time)), count(DISTINCT date_trunc('hour', market_time))
-        FROM usable_power GROUP BY ALL"""
-    found = rows_of(audit.approx_distinct_readings(spark, data_dir))
-    for row, expected in zip(found, sorted(plain(data_dir, exact).fetchall()), strict=True):
+    found = rows_of(QUERIES["approx_distinct_readings"](spark, data_dir))
+    for row, expected in zip(found, sorted(term(data_dir, "distinct_readings").fetchall()), strict=True):
         assert row[:3] == expected[:3]
         assert row[3:] == pytest.approx(expected[3:], rel=0.05, abs=2)
+
+
+def test_repeating_and_reordering_rows_leaves_the_estimates_as_they_were(spark, sample_dir):
+    raw = Market(spark, sample_dir).table("power_readings")
+    once = estimated_distinct(raw.distinct().coalesce(1))
+    twice = estimated_distinct(raw.union(raw).repartition(5))
+    assert_same(once.drop("usable_rows"), twice.drop("usable_rows"))

@@ -14,9 +14,10 @@ from gridlake.operators.components import with_components
 from gridlake.operators.expectations import Expectation, ExpectationFailed, enforce, require_key
 from gridlake.operators.nearest import nearest_sites
 from gridlake.operators.regression import fit_ridge
-from gridlake.operators.selection import latest, not_among
+from gridlake.operators.selection import latest, not_among, restricted_to
 from gridlake.operators.sequences import merge_spans, value_positions
 from gridlake.operators.tasks import run_together
+from gridlake.sources.storage import exists, materialize, scratch_folder, scratch_scope
 from tests import plain_geometry
 from tests.support import assert_same, at, frame, rows_of
 
@@ -32,6 +33,21 @@ def test_a_known_null_is_not_new(spark):
     assert rows_of(not_among(offered, known, ["a"])) == [(2,)]
 
 
+@pytest.mark.parametrize("wanted", [0, 3, 2500])
+def test_rows_are_restricted_alike_by_few_and_by_many_values(spark, wanted):
+    rows = spark.range(3000).selectExpr("-id AS other", "id")
+    assert rows_of(restricted_to(rows, "id", spark.range(wanted))) == sorted((-n, n) for n in range(wanted))
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    kept = materialize(spark.range(1))
+    with scratch_scope():
+        made = run_together(spark, [lambda: scratch_folder(spark, "test")])[0]
+        assert exists(spark, made)
+    assert not exists(spark, made)
+    assert kept.count() == 1
+
+
 def test_positions_are_exact_over_all_magnitudes_and_with_ties(spark):
     random = Random(1)
     values = [random.choice([-1, 1]) * 10 ** random.uniform(-3, 3) for _ in range(300)]
@@ -41,8 +57,8 @@ def test_positions_are_exact_over_all_magnitudes_and_with_ties(spark):
 
 
 def test_spans_merge_when_they_touch_or_nest(spark):
-    spans = frame(spark, "key int, a int, b int", [(1, 0, 10), (1, 1, 2), (1, 5, 6), (1, 10, 11), (1, 12, 13), (2, 0, 1)])
-    merged = merge_spans(spans, ["key"], "a", "b", F.count("*"))
+    spans = [(1, 0, 10), (1, 1, 2), (1, 5, 6), (1, 10, 11), (1, 12, 13), (2, 0, 1)]
+    merged = merge_spans(frame(spark, "key int, a int, b int", spans), ["key"], "a", "b", F.count("*"))
     assert rows_of(merged) == [(1, 0, 11, 4), (1, 12, 13, 1), (2, 0, 1, 1)]
 
 

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from gridlake.plans import demand, generation, ingest
 from gridlake.plans.catalogue import QUERIES
 
 # Queries that store nothing on the way, so that their whole plan shows.
@@ -19,8 +18,8 @@ LAZY = """approx_distinct_readings approx_power_quantiles backfill_chunk_plan br
 
 @pytest.fixture
 def plan_of(spark, awkward_dir, capsys):
-    def explain(query, mode="simple") -> str:
-        query(spark, awkward_dir).explain(mode=mode)
+    def explain(name, mode="simple") -> str:
+        QUERIES[name](spark, awkward_dir).explain(mode=mode)
         return capsys.readouterr().out
 
     return explain
@@ -28,11 +27,11 @@ def plan_of(spark, awkward_dir, capsys):
 
 @pytest.mark.parametrize("name", LAZY)
 def test_nothing_runs_in_python_in_one_task_or_over_all_pairs(plan_of, name):
-    assert not re.findall("Python|SinglePartition|CartesianProduct|NestedLoop", plan_of(QUERIES[name]))
+    assert not re.findall("Python|SinglePartition|CartesianProduct|NestedLoop", plan_of(name))
 
 
 def test_daily_minimums_parse_once_and_shuffle_twice(plan_of):
-    plan = plan_of(demand.daily_minimum_demand)
+    plan = plan_of("daily_minimum_demand")
     assert plan.count("RLIKE") == 1
     assert plan.count("Exchange") == 2
     before_first_shuffle = plan.rpartition("Exchange")[2]
@@ -41,11 +40,11 @@ def test_daily_minimums_parse_once_and_shuffle_twice(plan_of):
 
 
 def test_the_trailing_window_reaches_the_scan(plan_of):
-    assert "GreaterThanOrEqual(interval_text,2025-03-02)" in plan_of(generation.trailing_market_window, "formatted")
+    assert "GreaterThanOrEqual(interval_text,2025-03-02)" in plan_of("trailing_market_window", "formatted")
 
 
 def test_flattening_reads_only_successful_power_replies_and_never_shuffles(plan_of):
-    plan = plan_of(ingest.flatten_power_series, "formatted")
+    plan = plan_of("flatten_power_series", "formatted")
     assert "EqualTo(dataset,power)" in plan
     assert "EqualTo(http_status,200)" in plan
     assert "Exchange" not in plan

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from gridlake.functions.market_time import MARKET_ZONE
 from gridlake.ingest import chunks, responses
 from gridlake.jobs import pulls
 from gridlake.sources.datasets import DEMAND, POWER
@@ -43,7 +44,7 @@ def live_service(call_log: Path, failing_from: datetime | None = None) -> LiveSe
         if date_start == failing_from and "demand" in metrics:
             return 503, None
         label = "R1|wind" if "fueltech" in grouping else "R1"
-        points = [{"ts": date_start.isoformat(), "reading": 1.5}]
+        points = [{"ts": date_start.replace(tzinfo=MARKET_ZONE), "reading": 1.5}]
         return 200, [{"metric": m, "results": [{"result_name": f"{m}_{label}", "points": points}]} for m in metrics]
 
     return LiveService(fetch, connections=2, pause_seconds=0)
@@ -86,7 +87,7 @@ def test_a_backfill_resumes_with_calls_for_unfinished_chunks_only(spark, landing
         "03 1h demand+demand_gross by network_region",
         "03 1h power by network_region+fueltech",
     ]
-    assert half.read_text() == f"{POWER.header}\n2025-01-03T00:00:00,R1,wind,1.5\n"
+    assert half.read_text() == f"{POWER.header}\n2025-01-03T00:00:00+10:00,R1,wind,1.5\n"
 
     written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
     assert rows_of(pulls.backfill(requests, live_service(tmp_path / "third.log"), landing)) == [(1, 3, 3, 0, 0, 0)]

@@ -1,57 +1,16 @@
 """The question bank's answers, against SQL written straight on the input tables."""
 
-import pytest
-
-from gridlake.plans import layers, statements
+from gridlake.plans.layers.queries import semantic_layer_trusted_queries
 from gridlake.semantic import views
 from gridlake.semantic.certified import VIEWS
 from gridlake.semantic.questions import QUESTIONS
-from tests.support import assert_same, connect
-
-MONTH = "date_trunc('month', market_hour)::DATE"
-SHARE = "sum(suppression_mw) / sum(demand_gross_mw)"
-TOP_POSTCODES = """SELECT postcode, NULL, sum(capacity_kw) FROM current_figures WHERE technology = '{}'
-    GROUP BY 1 ORDER BY 3 DESC LIMIT 10"""
-
-EXPECTED = {
-    "record_low": """SELECT network_region, first(market_day ORDER BY demand_mw, market_day), min(demand_mw)
-        FROM daily_minimums GROUP BY 1""",
-    "most_suppressed_regions": f"""SELECT network_region, NULL, {SHARE} FROM daily_minimums
-        GROUP BY 1 ORDER BY 3 DESC LIMIT 5""",
-    "negative_demand_days": f"""SELECT network_region, {MONTH}, count(*) FROM daily_minimums
-        WHERE demand_mw < 0 GROUP BY ALL""",
-    "minimum_by_month": f"SELECT network_region, {MONTH}, avg(demand_mw) FROM daily_minimums GROUP BY ALL",
-    "worst_weather": f"""SELECT if(cloud_pct < 25, 'clear', if(cloud_pct < 75, 'mixed', 'overcast')) || ' and '
-            || if(temp_c < 15, 'cold', if(temp_c < 25, 'mild', 'hot')), NULL, {SHARE}
-        FROM daily_minimums JOIN region_weather USING (network_region, market_hour)
-        WHERE cloud_pct + temp_c IS NOT NULL GROUP BY 1""",
-    "weekend_effect": """SELECT network_region, NULL,
-            avg(demand_mw) FILTER (isodow(market_day) < 6) - avg(demand_mw) FILTER (isodow(market_day) >= 6) AS mw
-        FROM daily_minimums GROUP BY 1 HAVING mw IS NOT NULL""",
-    "rooftop_share": f"""SELECT network_region, {MONTH},
-            sum(power_mw) FILTER (fueltech = 'solar_rooftop') / sum(power_mw) AS part
-        FROM hourly_power GROUP BY ALL HAVING part IS NOT NULL""",
-    "incomplete_months": f"""SELECT network_region, {MONTH},
-            count(demand_mw) / count(DISTINCT market_hour::DATE) / 24 AS part
-        FROM (SELECT * FROM hourly_demand UNION ALL BY NAME SELECT * FROM hourly_power)
-        GROUP BY ALL HAVING part < 0.95""",
-    "top_solar_postcodes": TOP_POSTCODES.format("solar"),
-    "top_battery_postcodes": TOP_POSTCODES.format("battery"),
-    "installation_trend": """SELECT technology, date_trunc('year', install_month)::DATE, coalesce(sum(capacity_kw), 0)
-        FROM current_figures GROUP BY ALL HAVING NOT bool_or(provisional)""",
-}
-
-
-@pytest.fixture(scope="module")
-def answers(spark, sample_dir):
-    return layers.semantic_layer_trusted_queries(spark, sample_dir).toArrow()
+from tests.support import assert_same, term
 
 
-@pytest.mark.parametrize("question", [trusted.name for trusted in QUESTIONS])
-def test_the_trusted_answer_is_right(answers, sample_dir, question):
-    own = answers.filter([name == question for name in answers["question_id"].to_pylist()])
-    expected = connect(sample_dir).sql(statements.with_terms(EXPECTED[question])).fetchall()
-    assert_same(own.select(["subject", "period", "value"]), expected)
+def test_every_question_gets_the_right_answer(spark, sample_dir):
+    answers = semantic_layer_trusted_queries(spark, sample_dir).drop("question", "unit").toArrow()
+    assert set(answers["question_id"].to_pylist()) == {trusted.name for trusted in QUESTIONS}
+    assert_same(answers, term(sample_dir, "bank_answers").to_arrow_table())
 
 
 def test_every_view_and_column_is_described(spark, lake):
