@@ -32,6 +32,8 @@ def daily_curves(hourly_demand: DataFrame) -> DataFrame:
 def cluster_days(hourly_demand: DataFrame, k: int = 4) -> DataFrame:
     """Each curve's cluster among `k`, found by k-means from equal groups in order of midday depth."""
     curves = materialize(daily_curves(hourly_demand))
-    cuts = curves.approxQuantile("midday_ratio", [share / k for share in range(1, k)], 1e-4)
-    by_depth = sum(((F.col("midday_ratio") > cut).cast("int") for cut in cuts), F.lit(0))
+    # With at most 20,001 values to count, exact percentiles are cheap, and every run starts alike.
+    depth = F.round(F.greatest("midday_ratio", F.lit(-1.0)), 4)
+    cuts = curves.agg(F.percentile(depth, [share / k for share in range(1, k)])).first()[0] or []
+    by_depth = sum(((depth > cut).cast("int") for cut in cuts), F.lit(0))
     return refine_clusters(curves, "curve", HOURS_PER_DAY, by_depth, k).drop("curve")

@@ -43,7 +43,7 @@ class Dataset:
     @property
     def field_schema(self) -> str:
         """The schema under which lines are split. `typed_fields` then gives each its type."""
-        return ", ".join(f"{column} string" for column in self.columns)
+        return ", ".join(f"`{name}` string" for name in self.header_names)
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -62,8 +62,10 @@ class Dataset:
 
     def typed_fields(self) -> list[Column]:
         """Text fields as raw columns: empty fields and non-numbers become null."""
-        texts = [non_empty(column).alias(column) for column in self.text_columns]
-        return texts + [to_number(column).alias(column) for column in self.values]
+        return [
+            (to_number(name) if name in self.values else non_empty(name)).alias(column)
+            for name, column in zip(self.header_names, self.columns, strict=True)
+        ]
 
 
 # File name prefixes and column names of landed files.

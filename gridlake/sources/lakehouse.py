@@ -114,12 +114,14 @@ class Lakehouse:
 
     def _create(self, table: Table, name: str) -> None:
         location = f"{self.root}/{table.layer}/{table.name}"
+        written_before = storage.exists(self.spark, location)
+        storage.make_folder(self.spark, location)
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {name} ({table.columns})
             USING {self.file_format} OPTIONS (partitionOverwriteMode 'dynamic')
             PARTITIONED BY ({table.partition} {_PARTITION_TYPES[table.partition]})
             LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}""")
-        if storage.exists(self.spark, location):
+        if written_before:
             self.spark.catalog.recoverPartitions(name)
 
     def progress_folder(self, stream: str) -> str:
