@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,6 +82,7 @@ class Lakehouse:
         self.period = self._settle_period(period)
         self.file_format = file_format
         self._registered: set[Table] = set()
+        self._registering = Lock()
         self._create_layers()
 
     @classmethod
@@ -107,9 +109,10 @@ class Lakehouse:
     def name(self, table: Table) -> str:
         """The table's name in the catalog. It is created, with its comments, if it is absent."""
         name = f"{self.prefix}{table.layer}.{table.name}"
-        if table not in self._registered and not self.spark.catalog.tableExists(name):
-            self._create(table, name)
-        self._registered.add(table)
+        with self._registering:
+            if table not in self._registered and not self.spark.catalog.tableExists(name):
+                self._create(table, name)
+            self._registered.add(table)
         return name
 
     def _create(self, table: Table, name: str) -> None:
