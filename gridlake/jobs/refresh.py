@@ -1,25 +1,22 @@
 """Running all layers in order: from nothing, or for just the files that have newly landed."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.cleaning import readings, weather
-from gridlake.functions.market_time import day_of
 from gridlake.functions.values import or_zero
 from gridlake.ingest import responses
 from gridlake.jobs import bronze, gold, pulls, silver, tables
+from gridlake.jobs.revision import Revision
 from gridlake.jobs.run_log import logged_run
 from gridlake.metrics import generation, minimum_demand
-from gridlake.metrics.demand import REGION_DAY
-from gridlake.operators.selection import days_in, stack
+from gridlake.operators.selection import stack
 from gridlake.operators.tasks import run_together
 from gridlake.sources.datasets import DATASETS, DEMAND, POWER, Dataset, per_dataset
-from gridlake.sources.lakehouse import Lakehouse, Table
+from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.landing import LandingFolder
-from gridlake.sources.storage import materialize
 
 
 def rebuild(lake: Lakehouse, replies: DataFrame, landing_root: str) -> None:
@@ -84,43 +81,26 @@ def refresh(lake: Lakehouse, landing: LandingFolder) -> DataFrame:
     with logged_run(lake, "daily_refresh") as run:
         landed = bronze.landed_rows(lake, landing)
         run.rows_in = sum(rows.count() for rows in landed.values())
-        region_days = stack(readings.usable(rows, dataset) for dataset, rows in landed.items()).select(
-            "network_region", day_of("market_time").alias("market_day")
-        )
-        touched, *appended = run_together(
-            lake.spark,
-            [
-                partial(materialize, region_days.distinct()),
-                *(partial(bronze.append_new, lake, d, rows) for d, rows in landed.items()),
-            ],
-        )
-        run.rows_out = sum(appended)
-        days = days_in(touched, "market_day")
-        _merge_cleaned(lake, landed, days)
-        _revise_days(lake, touched, days)
-    return touched
+        batches = {dataset: readings.usable(rows, dataset) for dataset, rows in landed.items()}
 
+        appends = [partial(bronze.append_new, lake, dataset, rows) for dataset, rows in landed.items()]
+        revision, *appended = run_together(lake.spark, [partial(Revision, lake, stack(batches.values())), *appends])
+        run.rows_out = sum(appended)
 
-def _merge_cleaned(lake: Lakehouse, landed: dict[Dataset, DataFrame], days: list[date]) -> None:
-    steps = []
-    for dataset, rows in landed.items():
-        steps.append(partial(silver.merge_readings, lake, dataset, readings.usable(rows, dataset), days))
-        steps.append(partial(silver.quarantine_new, lake, dataset, rows))
-    run_together(lake.spark, steps)
+        merges = [partial(silver.merge_readings, revision, dataset, rows) for dataset, rows in batches.items()]
+        rejects = [partial(silver.quarantine_new, lake, dataset, rows) for dataset, rows in landed.items()]
+        run_together(lake.spark, merges + rejects)
 
+        _revise_daily_tables(revision)
+    return revision.region_days
 
-def _revise_days(lake: Lakehouse, touched: DataFrame, days: list[date]) -> None:
-    def on_touched_days(table: Table) -> DataFrame:
-        rows = lake.read(table, days).withColumn("market_day", day_of("market_time"))
-        return rows.join(touched, REGION_DAY, "left_semi")
 
-    power, demand = (readings.hourly(on_touched_days(tables.CLEANED[d]), d) for d in (POWER, DEMAND))
-    region_weather = weather.region_weather(on_touched_days(tables.OBSERVATIONS))
+def _revise_daily_tables(revision: Revision) -> None:
+    power = readings.hourly(revision.stored(tables.CLEANED[POWER]), POWER)
+    demand = readings.hourly(revision.stored(tables.CLEANED[DEMAND]), DEMAND)
+    region_weather = weather.region_weather(revision.stored(tables.OBSERVATIONS))
     revised = {
         tables.MINIMUM_DEMAND: minimum_demand.with_conditions(demand, power, region_weather),
         tables.DAILY_ENERGY: generation.daily_energy(power, demand),
     }
-    run_together(
-        lake.spark,
-        [partial(lake.replace_groups, table, rows, touched, days) for table, rows in revised.items()],
-    )
+    run_together(revision.lake.spark, [partial(revision.replace, table, rows) for table, rows in revised.items()])

@@ -1,15 +1,14 @@
 """Building and updating the cleaned tables. Rows that can't be used go to quarantine with a reason."""
 
-from collections.abc import Collection
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridlake.cleaning import boundaries, installations, readings, weather
 from gridlake.jobs import tables
+from gridlake.jobs.revision import Revision
 from gridlake.jobs.run_log import Run, logged_run
-from gridlake.operators.selection import days_in, restricted_to
+from gridlake.operators.selection import restricted_to
 from gridlake.operators.tasks import run_together
 from gridlake.sources.datasets import Dataset
 from gridlake.sources.lakehouse import Lakehouse, Table
@@ -65,25 +64,24 @@ def upsert_readings(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) ->
 
     The newest landing wins wherever it comes from, so a stale or replayed batch changes nothing.
     """
-    table = tables.CLEANED[dataset]
     with logged_run(lake, f"upsert_{dataset.name}") as run:
         raw_batch = materialize(raw_batch)
         run.rows_in = raw_batch.count()
         batch = readings.usable(raw_batch, dataset)
-        days = days_in(batch, "market_time")
-        won = readings.merge_outcomes(lake.read(table, days), batch, dataset)
+        revision = Revision(lake, batch)
+        won = readings.merge_outcomes(revision.stored(tables.CLEANED[dataset]), batch, dataset)
         outcomes, _ = run_together(
             lake.spark, [partial(materialize, won), partial(quarantine_new, lake, dataset, raw_batch)]
         )
-        merge_readings(lake, dataset, batch, days)
+        merge_readings(revision, dataset, batch)
         run.rows_out = outcomes.count()
     return outcomes
 
 
-def merge_readings(lake: Lakehouse, dataset: Dataset, batch: DataFrame, days: Collection[date]) -> None:
-    """Let `usable` rows that lie on `days` compete with the stored ones. No other partition is read."""
+def merge_readings(revision: Revision, dataset: Dataset, batch: DataFrame) -> None:
+    """Let the `usable` rows of a revision compete with the stored ones."""
     table = tables.CLEANED[dataset]
-    lake.overwrite(table, readings.merged(lake.read(table, days), batch, dataset), days)
+    revision.replace(table, readings.merged(revision.stored(table), batch, dataset))
 
 
 def quarantine_new(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) -> None:

@@ -104,18 +104,16 @@ def beside_demand(hourly_power: DataFrame, hourly_demand: DataFrame) -> DataFram
 
 def daily_energy(hourly_power: DataFrame, hourly_demand: DataFrame) -> DataFrame:
     """Demand and generation energy of every region and day that has either."""
-    return (
-        stack([hourly_power, hourly_demand])
-        .groupBy(*REGION_DAY)
-        .agg(
-            F.count("demand_mw").alias("demand_hours"),
-            F.sum("demand_mw").alias("demand_mwh"),
-            F.sum("demand_gross_mw").alias("demand_gross_mwh"),
-            _power_of(ROOFTOP).alias("rooftop_mwh"),
-            F.sum("power_mw").alias("generation_mwh"),
-            F.min(F.when(in_hours("market_hour"), F.col("demand_mw"))).alias("min_daytime_demand_mw"),
-        )
+    drawn = hourly_demand.groupBy(*REGION_DAY).agg(
+        F.count("demand_mw").alias("demand_hours"),
+        F.sum("demand_mw").alias("demand_mwh"),
+        F.sum("demand_gross_mw").alias("demand_gross_mwh"),
+        F.min(F.when(in_hours("market_hour"), F.col("demand_mw"))).alias("min_daytime_demand_mw"),
+    )
+    generated = hourly_power.groupBy(*REGION_DAY).agg(
+        _power_of(ROOFTOP).alias("rooftop_mwh"), F.sum("power_mw").alias("generation_mwh")
     )
+    return drawn.join(generated, REGION_DAY, "full").fillna(0, ["demand_hours"])
 
 
 def fuel_mix(hourly_power: DataFrame, days: int = 7) -> DataFrame:

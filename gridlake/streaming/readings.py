@@ -1,17 +1,14 @@
 """Keeping the cleaned readings, and each day's lowest demand, current from feeds of raw rows."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.cleaning import readings
-from gridlake.functions.market_time import day_of, in_hours
 from gridlake.jobs import silver, tables
-from gridlake.metrics.demand import REGION_DAY
+from gridlake.jobs.revision import Revision
 from gridlake.metrics.minimum_demand import lowest_readings
-from gridlake.operators.selection import days_in
 from gridlake.operators.tasks import run_together
 from gridlake.sources.datasets import DEMAND, Dataset
 from gridlake.sources.lakehouse import Lakehouse, Table
@@ -40,18 +37,13 @@ def start_cleaning(
     return batches.start(raw_feed, lake, f"{dataset.name}_feed", step, every)
 
 
-def clean_batch(lake: Lakehouse, dataset: Dataset, raw: DataFrame, load_id: str) -> list[date]:
-    """Merge the usable rows and quarantine the others. Returns the days that were revised."""
-    batch = readings.usable(raw, dataset)
-    days, _ = run_together(
-        lake.spark,
-        [
-            partial(days_in, batch, "market_time"),
-            partial(lake.write_load, tables.QUARANTINE[dataset], readings.unusable(raw, dataset), load_id),
-        ],
-    )
-    silver.merge_readings(lake, dataset, batch, days)
-    return days
+def clean_batch(lake: Lakehouse, dataset: Dataset, raw: DataFrame, load_id: str) -> Revision:
+    """Merge the usable rows and quarantine the others."""
+    batch, rejected = readings.usable(raw, dataset), readings.unusable(raw, dataset)
+    quarantine = partial(lake.write_load, tables.QUARANTINE[dataset], rejected, load_id)
+    revision, _ = run_together(lake.spark, [partial(Revision, lake, batch), quarantine])
+    silver.merge_readings(revision, dataset, batch)
+    return revision
 
 
 def start_lowest_readings(
@@ -63,12 +55,5 @@ def start_lowest_readings(
 
 def update_lowest_readings(lake: Lakehouse, raw: DataFrame, load_id: str) -> None:
     """Recompute the days that a batch touches, since a revision can also raise or remove a minimum."""
-    days = clean_batch(lake, DEMAND, raw, load_id)
-
-    def daytime_rows(rows: DataFrame) -> DataFrame:
-        return rows.where(in_hours("market_time")).withColumn("market_day", day_of("market_time"))
-
-    touched = daytime_rows(readings.usable(raw, DEMAND)).select(*REGION_DAY).distinct()
-    stored = daytime_rows(lake.read(tables.CLEANED[DEMAND], days))
-    revised = lowest_readings(stored.join(touched, REGION_DAY, "left_semi"))
-    lake.replace_groups(LOWEST_READINGS, revised, touched, days)
+    revision = clean_batch(lake, DEMAND, raw, load_id)
+    revision.replace(LOWEST_READINGS, lowest_readings(revision.stored(tables.CLEANED[DEMAND])))
