@@ -34,15 +34,18 @@ _OPTIONS = {
     "--start": {"type": datetime.fromisoformat, "required": True},
     "--end": {"type": datetime.fromisoformat, "required": True, "help": "not included"},
     "--max-days": {"type": int, "default": MAX_CHUNK_DAYS, "help": "length of a chunk"},
+    "--chunks-per-wave": {"type": int, "default": 100, "help": "chunks to land before asking for more"},
     "--replies": {"help": "saved service replies"},
     "--replies-format": {"default": "parquet", "choices": ["parquet", "json", "orc"]},
     "--fetch": {"type": resolve_name, "help": "module:function that calls the live service"},
+    "--interval": {"default": "1h", "help": "grain to ask the live service for"},
+    "--connections": {"type": int, "default": 4, "help": "most calls to the live service at a time"},
     "--strict": {"action": "store_true", "help": "fail if any file has a wrong header"},
     "--every": {"help": "keep looking at this interval, such as '1 minute'; default: catch up"},
 }
 _LAKE = ("--lake", "--prefix", "--period")
 _REPLIES = ("--replies", "--replies-format")
-_PULL = ("--networks", "--landing", "--fetch", *_REPLIES)
+_PULL = ("--networks", "--landing", "--fetch", "--interval", "--connections", *_REPLIES)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -67,7 +70,8 @@ def _pull_recent(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Land a range of history in chunks. Run it again to resume."""
     requests = pulls.backfill_requests(spark, args.networks, args.start, args.end, args.max_days)
-    summary = pulls.backfill(requests, _service(spark, args), LandingFolder(spark, args.landing))
+    landing = LandingFolder(spark, args.landing)
+    summary = pulls.backfill(requests, _service(spark, args), landing, chunks_per_wave=args.chunks_per_wave)
     summary.show(len(args.networks))
     if not summary.where("unanswered > 0").isEmpty():
         raise SystemExit("the service did not answer for every chunk; run again to retry those")
@@ -120,7 +124,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
     "query": (_query, ["name", "--data", "--out"]),
     "pull-recent": (_pull_recent, [*_PULL, "--run-time", "--days"]),
-    "backfill": (_backfill, [*_PULL, "--start", "--end", "--max-days"]),
+    "backfill": (_backfill, [*_PULL, "--start", "--end", "--max-days", "--chunks-per-wave"]),
     "load-full": (_load_full, [*_LAKE, "--landing", "--strict"]),
     "load-new": (_load_new, [*_LAKE, "--landing"]),
     "watch": (_watch, [*_LAKE, "--landing", "--every"]),
@@ -136,7 +140,9 @@ def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
 
 
 def _service(spark: SparkSession, args: Namespace) -> MarketService:
-    return LiveService(args.fetch) if args.fetch else _saved_replies(spark, args)
+    if args.fetch:
+        return LiveService(args.fetch, args.interval, args.connections)
+    return _saved_replies(spark, args)
 
 
 def _saved_replies(spark: SparkSession, args: Namespace) -> SavedReplies:

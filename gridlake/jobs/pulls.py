@@ -7,6 +7,7 @@ is landed only if both its datasets were answered, which keeps the two in step.
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from gridlake.sources.storage import materialize
 log = logging.getLogger(__name__)
 
 _ANSWERED = f"{DATASETS[0].name}_response IS NOT NULL"
-_OUTCOMES = ("skipped", "fetched", "unanswered")
 
 
 def recent_requests(
@@ -68,7 +68,7 @@ def pull_recent(
     planned = materialize(windows.join(responses.answered_ranges(replies), responses.RANGE, "left"))
     land_replies(_winning_files(planned), replies, landing)
     return (
-        _per_dataset(planned)
+        _one_row_per_file(planned)
         .withColumn("file_path", F.when(F.expr(_ANSWERED), F.col("file_path")))
         .join(file_contents(landing, _winning_files(planned)), ["file_path", "dataset"], "left")
         .selectExpr(
@@ -89,51 +89,66 @@ def backfill(
     service: MarketService,
     landing: LandingFolder,
     landed_elsewhere: DataFrame | None = None,
+    chunks_per_wave: int | None = None,
 ) -> DataFrame:
     """Land every chunk of the `backfill` requests that isn't complete yet, and summarise each request.
 
     The folder is the only record of progress, so a stopped run resumes by running again: a chunk
     with both its files is skipped without a call, and a half-landed one is redone whole. Files
     whose `file_path` is in `landed_elsewhere`, such as an archive's listing, count as landed too.
+
+    With `chunks_per_wave`, about that many are landed before the next are asked for, which limits
+    how many calls a stop can waste.
     """
     plan = chunks.backfill_chunks(requests)
     landed = landing.existing(chunks.planned_paths(plan))
     if landed_elsewhere is not None:
         landed = landed.union(landed_elsewhere.select("file_path"))
-    plan = chunks.with_state(plan, landed)
-    replies = service.replies(_calls(plan.where("state != 'done'")))
-    plan = materialize(plan.join(responses.answered_ranges(replies), responses.RANGE, "left"))
-    fetched = plan.where(f"state != 'done' AND {_ANSWERED}")
-    land_replies(_winning_files(fetched), replies, landing)
-    return _summary(requests, plan, _per_dataset(fetched), replies)
-
-
-def _summary(requests: DataFrame, plan: DataFrame, fetched: DataFrame, replies: DataFrame) -> DataFrame:
-    used = replies.join(fetched, "response_id", "left_semi")
-    sizes = responses.records(used).groupBy("response_id").agg(F.count("*").alias("records"))
-    outcome = f"CASE WHEN state = 'done' THEN 'skipped' WHEN {_ANSWERED} THEN 'fetched' ELSE 'unanswered' END"
-    parts = [
-        requests.where("run_kind = 'backfill'").select("request_id"),
-        plan.selectExpr("request_id", f"{outcome} AS outcome"),
-        fetched.join(sizes, "response_id").select("request_id", "records"),
-    ]
+    plan = materialize(chunks.with_state(plan, landed))
+    pending = plan.where("state != 'done'")
+    fetched = [_fetch_and_land(wave, service, landing) for wave in _waves(pending, chunks_per_wave)]
     return (
-        stack(parts)
+        stack([requests.where("run_kind = 'backfill'").select("request_id"), plan, *fetched])
         .groupBy("request_id")
         .agg(
-            F.count("outcome").alias("total_chunks"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES),
+            F.count("state").alias("total_chunks"),
+            F.count_if(F.col("state") == "done").alias("skipped"),
+            F.count("records").alias("fetched"),
+            (F.count_if(F.col("state") != "done") - F.count("records")).alias("unanswered"),
             or_zero(F.sum("records")).alias("total_rows"),
         )
     )
 
 
+def _waves(pending: DataFrame, chunks_per_wave: int | None) -> list[DataFrame]:
+    """All pending chunks, in parts. Chunks that share their file names stay together."""
+    count = ceil(pending.count() / chunks_per_wave) if chunks_per_wave else 1
+    if count <= 1:
+        return [pending]
+    wave = F.pmod(F.hash(*chunks.PATHS), F.lit(count))
+    return [pending.where(wave == number) for number in range(count)]
+
+
+def _fetch_and_land(pending: DataFrame, service: MarketService, landing: LandingFolder) -> DataFrame:
+    """Land the chunks that the service answers, and return each one's `request_id` and `records`."""
+    replies = service.replies(_calls(pending))
+    answered = materialize(pending.join(responses.answered_ranges(replies), responses.RANGE))
+    land_replies(_winning_files(answered), replies, landing)
+    files = _one_row_per_file(answered)
+    sizes = responses.records(replies.join(files, "response_id", "left_semi")).groupBy("response_id").count()
+    return (
+        files.join(sizes, "response_id", "left")
+        .groupBy("request_id", "chunk_no")
+        .agg(or_zero(F.sum("count")).alias("records"))
+    )
+
+
 def _calls(plan: DataFrame) -> DataFrame:
     each_dataset = F.explode(F.lit([dataset.name for dataset in DATASETS]))
     return plan.select(*responses.RANGE).distinct().withColumn("dataset", each_dataset)
 
 
-def _per_dataset(plan: DataFrame) -> DataFrame:
+def _one_row_per_file(plan: DataFrame) -> DataFrame:
     """A plan with one row per range and dataset, naming its `file_path` and `response_id`."""
     parts = ", ".join(f"'{d.name}', {d.name}_path, {d.name}_response" for d in DATASETS)
     return plan.selectExpr("*", f"stack({len(DATASETS)}, {parts}) AS (dataset, file_path, response_id)")
@@ -141,7 +156,7 @@ def _per_dataset(plan: DataFrame) -> DataFrame:
 
 def _winning_files(plan: DataFrame) -> DataFrame:
     """The reply that each file gets. Names hold only dates, so ranges can share one: the last wins."""
-    files = _per_dataset(plan.where(_ANSWERED))
+    files = _one_row_per_file(plan.where(_ANSWERED))
     return latest(files, ["file_path", "dataset"], ["date_start", "date_end", "response_id"])
 
 

@@ -56,8 +56,10 @@ def idw_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def solar_weighted_region_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly temperature where each region's panels are, beside its demand and suppression."""
     market = Market(spark, data_dir)
-    temperatures = _cell_temperatures(market)
-    region_cells = regions.split_cells(market.solar_layer, market.regions)
+    outlines = market.regions
+    temperatures, region_cells = run_together(
+        spark, [lambda: _cell_temperatures(market), lambda: regions.split_cells(market.solar_layer, outlines)]
+    )
     return weather_surface.where_the_panels_are(region_cells, temperatures, market.hourly_demand)
 
 

@@ -5,6 +5,7 @@ A call names a network, a dataset and a range of market time. A reply is a row o
 """
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ ship_with_tasks(__name__)
 
 CALL = ("network_code", "dataset", "date_start", "date_end")
 HTTP_OK = 200
+NO_REPLY = 0
 
 # The metrics and groupings to ask for. Power is grouped by fuel and not by fuel group, because the
 # group merges rooftop solar with solar farms.
@@ -64,7 +66,8 @@ class LiveService:
     `ts` is text, or a datetime that is then written as ISO text with its own offset.
 
     `fetch` should read its credentials where it runs, so that they stay out of plans and tables.
-    A retried task repeats its calls.
+    If it raises an `OSError`, such as a timeout, only that call goes unanswered. A retried task
+    repeats its calls.
     """
 
     fetch: Callable[..., tuple[int, list | None]]
@@ -93,13 +96,12 @@ def _ask(
     for position, call in enumerate(calls):
         if position:
             time.sleep(pause_seconds)
-        status, series = fetch(
-            network_code=call["network_code"],
-            date_start=call["date_start"],
-            date_end=call["date_end"],
-            interval=interval,
-            **QUESTIONS[call["dataset"]],
-        )
+        question = {name: call[name] for name in CALL if name != "dataset"} | QUESTIONS[call["dataset"]]
+        try:
+            status, series = fetch(**question, interval=interval)
+        except OSError as error:
+            logging.getLogger(__name__).warning("no reply to %s: %s", call, error)
+            status, series = NO_REPLY, None
         series = json.loads(json.dumps(series, default=datetime.isoformat))
         fetched_utc = datetime.now(UTC).replace(tzinfo=None)
         reply = {**call, "fetched_utc": fetched_utc, "http_status": status, "series": series}

@@ -37,13 +37,10 @@ def dwelling_shares(blocks: DataFrame, regions: DataFrame) -> DataFrame:
 
     Every block counts once: under the lowest region that holds it, or under a null region.
     """
-    homes = (
-        points_in_shapes(blocks, regions, "network_region")
-        .groupBy("block_id")
-        .agg(F.min("network_region").alias("network_region"))
-    )
     counted = materialize(
-        blocks.join(homes, "block_id", "left")
+        stack([blocks, points_in_shapes(blocks, regions, "network_region")])
+        .groupBy("block_id", "postcode", "dwellings")
+        .agg(F.min("network_region").alias("network_region"))
         .groupBy("postcode", "network_region")
         .agg(F.count("*").alias("blocks"), F.sum("dwellings").alias("dwellings"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.cleaning import readings
 from gridlake.jobs import bronze, gold, refresh, silver, tables
 from gridlake.jobs.run_log import Run, append_run
+from gridlake.metrics import minimum_demand
 from gridlake.operators.expectations import Expectation, ExpectationFailed
 from gridlake.operators.selection import days_in
 from gridlake.plans.market import Market
@@ -159,7 +160,7 @@ def test_a_refresh_that_stops_between_layers_is_finished_by_running_again(spark,
     second = put_demand(tmp_path / "second", 2, *revisions).parent
     refresh.refresh(lake, LandingFolder(spark, first))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Lakehouse, "replace_groups", lambda *_: 1 / 0)
+        patch.setattr(minimum_demand, "with_conditions", lambda *_: 1 / 0)
         refresh.refresh(lake, LandingFolder(spark, second))
     touched = refresh.refresh(lake, LandingFolder(spark, second))
 

@@ -35,13 +35,18 @@ def reply(number: int, dataset: str, *all_series: dict) -> tuple:
     return number, "NET", dataset, START, END, END, 200, list(all_series)
 
 
-def live_service(call_log: Path, failing_from: datetime | None = None) -> LiveService:
-    """A made-up service that gives one point per metric and notes each call as a line of `call_log`."""
+def live_service(call_log: Path, failing_on: datetime | None = None, error=None) -> LiveService:
+    """A made-up service that gives one point per metric and notes each call as a line of `call_log`.
+
+    Asked for the demand that starts on `failing_on`, it raises `error` or else answers with a 503.
+    """
 
     def fetch(network_code, date_start, date_end, interval, metrics, grouping):
         with call_log.open("a") as log:
             log.write(f"{date_start:%d} {interval} {'+'.join(metrics)} by {'+'.join(grouping)}\n")
-        if date_start == failing_from and "demand" in metrics:
+        if date_start == failing_on and "demand" in metrics:
+            if error:
+                raise error
             return 503, None
         label = "R1|wind" if "fueltech" in grouping else "R1"
         points = [{"ts": date_start.replace(tzinfo=MARKET_ZONE), "reading": 1.5}]
@@ -74,9 +79,10 @@ def test_a_chunk_length_below_one_day_is_refused(spark):
         pulls.backfill_requests(spark, ["NET"], START, END, max_days=0)
 
 
-def test_a_backfill_resumes_with_calls_for_unfinished_chunks_only(spark, landing, tmp_path):
+@pytest.mark.parametrize("error", [None, TimeoutError])
+def test_a_backfill_resumes_with_calls_for_unfinished_chunks_only(spark, landing, tmp_path, error):
     requests = pulls.backfill_requests(spark, ["NET"], START, END, max_days=2)
-    first = pulls.backfill(requests, live_service(tmp_path / "first.log", failing_from=at("2025-01-03")), landing)
+    first = pulls.backfill(requests, live_service(tmp_path / "first.log", at("2025-01-03"), error), landing)
     assert rows_of(first) == [(1, 3, 0, 2, 1, 4)]
     assert len(contents(tmp_path)) == 4
 
@@ -94,6 +100,23 @@ def test_a_backfill_resumes_with_calls_for_unfinished_chunks_only(spark, landing
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
 
 
+def test_a_crash_keeps_the_waves_that_were_landed_before_it(spark, landing, tmp_path):
+    class DiesInSecondWave:
+        def replies(self, calls):
+            if contents(tmp_path):
+                raise KeyboardInterrupt
+            return service.replies(calls)
+
+    service = live_service(tmp_path / "calls.log")
+    requests = pulls.backfill_requests(spark, ["NET"], START, at("2025-01-13"), max_days=1)
+    with pytest.raises(KeyboardInterrupt):
+        pulls.backfill(requests, DiesInSecondWave(), landing, chunks_per_wave=6)
+    kept = len(contents(tmp_path)) // 2
+    assert 0 < kept < 12
+    resumed = pulls.backfill(requests, service, landing, chunks_per_wave=4)
+    assert rows_of(resumed) == [(1, 12, kept, 12 - kept, 0, 2 * (12 - kept))]
+
+
 def test_recent_runs_are_stamped_in_market_time_and_leave_each_other_alone(spark, landing, tmp_path):
     service = live_service(tmp_path / "calls.log")
     for run_time in (at("2026-03-15 14:30:00"), at("2026-03-15 23:05:09Z")):
