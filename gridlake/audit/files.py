@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.csv_fields import is_number, split_fields, to_number
 from gridlake.functions.values import non_empty, or_zero
 from gridlake.operators.selection import stack
-from gridlake.operators.tasks import spread
+from gridlake.runtime.tasks import spread
 from gridlake.sources.datasets import ALL_COLUMNS, DATASETS, Dataset, dataset_of, expected_header, per_dataset
 
 _IS_DATA_LINE = r"line_no > 1 AND line_text RLIKE r'\S'"

@@ -4,20 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.cleaning import readings
-from gridlake.functions.market_time import (
-    day_of,
-    floor_hour,
-    format_interval,
-    hours,
-    hours_between,
-    month_of,
-)
+from gridlake.functions.market_time import day_of, floor_hour, format_interval, hours, hours_between, month_of
 from gridlake.functions.values import finite
 from gridlake.ingest.chunks import MAX_CHUNK_DAYS
 from gridlake.operators.expectations import Expectation, judge
 from gridlake.operators.selection import stack
 from gridlake.operators.sequences import max_before
-from gridlake.operators.tasks import spread
+from gridlake.runtime.tasks import spread
 from gridlake.sources.datasets import POWER, Dataset
 
 POWER_RULES = (

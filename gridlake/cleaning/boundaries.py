@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gridlake.functions.rings import area_km2, is_flat, parse_rings, wound
 from gridlake.functions.values import computed_once
 from gridlake.operators.crossings import self_crossing
-from gridlake.operators.tasks import spread
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import spread
 
 AREA = ("layer", "edition", "area_code")
 
@@ -29,7 +29,6 @@ def judged(raw: DataFrame) -> DataFrame:
 
     The verdict is the first of `unreadable`, `out_of_range`, `unclosed`, `degenerate` and
     `self_crossing` that holds for any ring, or else `valid`. Rings aren't compared with each other.
-    The work is done now, and the result is cheap to read again.
     """
     parsed = materialize(
         spread(raw)
@@ -38,14 +37,17 @@ def judged(raw: DataFrame) -> DataFrame:
         .withColumn("rings", F.expr(f"if(fault IS NULL, {wound('rings')}, NULL)"))
         .withColumn("area_km2", F.expr(area_km2("rings")))
     )
-    crossed = materialize(self_crossing(parsed, "boundary_id").withColumn("crossed", F.lit("self_crossing")))
+    crossed = self_crossing(parsed, "boundary_id").withColumn("crossed", F.lit("self_crossing"))
     return parsed.join(crossed, "boundary_id", "left").selectExpr(
         "boundary_id", *AREA, "coalesce(fault, crossed, 'valid') AS verdict", "rings", "area_km2"
     )
 
 
 def shapes(judged_rows: DataFrame) -> DataFrame:
-    """The latest valid row per layer, edition and code. Only ids are shuffled to choose it."""
+    """The latest valid row per layer, edition and code. Only ids are shuffled to choose it.
+
+    The choice is stored, so the result can be read again without judging the outlines again.
+    """
     valid = judged_rows.where("verdict = 'valid' AND area_code IS NOT NULL")
     newest = materialize(valid.groupBy(*AREA).agg(F.max("boundary_id").alias("boundary_id")).drop(*AREA))
     return judged_rows.drop("verdict").join(newest, "boundary_id", "left_semi")

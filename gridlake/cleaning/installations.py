@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.market_time import month_number, month_of
 from gridlake.functions.values import finite, rounded
 from gridlake.operators.selection import latest
-from gridlake.operators.tasks import spread
+from gridlake.runtime.tasks import spread
 
 PROVISIONAL_MONTHS = 12
 

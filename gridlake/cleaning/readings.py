@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.market_time import day_of, floor_hour, market_to_utc, parse_interval, utc_literal
 from gridlake.functions.values import computed_once, finite, non_empty, rounded
 from gridlake.operators.selection import latest, stack
-from gridlake.operators.tasks import spread
+from gridlake.runtime.tasks import spread
 from gridlake.sources.datasets import Dataset
 
 

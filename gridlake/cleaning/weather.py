@@ -7,7 +7,7 @@ from gridlake.functions.geo import is_located
 from gridlake.functions.market_time import floor_hour, utc_to_market
 from gridlake.functions.values import finite, rounded
 from gridlake.operators.selection import latest
-from gridlake.operators.tasks import spread
+from gridlake.runtime.tasks import spread
 
 # The lowest and highest value that each variable can really take.
 POSSIBLE = {"temp_c": (-60, 60), "cloud_pct": (0, 100), "irradiance_wm2": (0, 1500)}

@@ -12,8 +12,8 @@ from gridlake.audit import files
 from gridlake.ingest.chunks import MAX_CHUNK_DAYS, RECENT_DAYS
 from gridlake.jobs import bronze, places, pulls, refresh, tables
 from gridlake.plans.catalogue import QUERIES
+from gridlake.runtime.session import build_session
 from gridlake.semantic import views
-from gridlake.session import build_session
 from gridlake.sources.inputs import read_table
 from gridlake.sources.lakehouse import PERIODS, Lakehouse
 from gridlake.sources.landing import LandingFolder

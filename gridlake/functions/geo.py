@@ -12,6 +12,8 @@ from gridlake.functions.values import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 BASE_CELL_KM = 2.0
 
+CELL = ["ix", "iy"]
+
 
 def is_located(lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> Column:
     return (F.abs(lon) <= 180) & (F.abs(lat) <= 90)

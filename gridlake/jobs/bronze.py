@@ -10,11 +10,11 @@ from gridlake.jobs.run_log import logged_run
 from gridlake.jobs.tables import RAW, REFUSED_FILES
 from gridlake.operators.expectations import ExpectationFailed
 from gridlake.operators.selection import not_among, restricted_to
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import DATASETS, Dataset
 from gridlake.sources.lakehouse import Lakehouse, new_load_id
 from gridlake.sources.landing import LandingFolder
-from gridlake.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridlake.cleaning import boundaries, census, installations
 from gridlake.jobs import gold, silver, tables
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.lakehouse import Lakehouse
 
 

@@ -16,11 +16,11 @@ from gridlake.functions.market_time import MARKET_ZONE, time_literal, utc_litera
 from gridlake.functions.values import or_zero
 from gridlake.ingest import chunks, responses
 from gridlake.operators.selection import latest, stack
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import DATASETS
 from gridlake.sources.landing import LandingFolder
 from gridlake.sources.service import MarketService
-from gridlake.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from gridlake.jobs.revision import Revision
 from gridlake.jobs.run_log import logged_run
 from gridlake.metrics import generation, minimum_demand
 from gridlake.operators.selection import stack
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import DATASETS, DEMAND, POWER, Dataset, per_dataset
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.landing import LandingFolder

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from gridlake.functions.market_time import day_of
-from gridlake.metrics.demand import REGION_DAY
 from gridlake.operators.selection import days_in, stack
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import REGION_DAY
 from gridlake.sources.lakehouse import Lakehouse, Table
-from gridlake.sources.storage import materialize
 
 
 class Revision:

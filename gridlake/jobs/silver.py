@@ -9,10 +9,10 @@ from gridlake.jobs import tables
 from gridlake.jobs.revision import Revision
 from gridlake.jobs.run_log import Run, logged_run
 from gridlake.operators.selection import restricted_to
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import Dataset
 from gridlake.sources.lakehouse import Lakehouse, Table
-from gridlake.sources.storage import materialize
 
 
 def build_readings(lake: Lakehouse, dataset: Dataset, raw: DataFrame) -> None:
@@ -32,7 +32,7 @@ def build_installations(lake: Lakehouse, raw: DataFrame) -> None:
 def build_boundaries(lake: Lakehouse, raw: DataFrame) -> None:
     """Validate every outline, and replace the table of shapes."""
     with logged_run(lake, "clean_boundaries") as run:
-        judged = boundaries.judged(raw)
+        judged = materialize(boundaries.judged(raw))
         cleaned = (tables.BOUNDARIES, boundaries.described(boundaries.shapes(judged)))
         rejected = boundaries.unusable(judged).join(raw.select("boundary_id", "wkt"), "boundary_id")
         _write_both(lake, run, raw, cleaned, (tables.BOUNDARY_QUARANTINE, rejected))

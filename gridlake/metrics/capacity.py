@@ -7,7 +7,7 @@ from gridlake.cleaning import installations
 from gridlake.functions.market_time import month_number
 from gridlake.functions.values import or_zero, rounded
 from gridlake.operators.sequences import value_positions
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
 
 
 def monthly(current_figures: DataFrame) -> DataFrame:

@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import hours, is_weekend, month_of
 from gridlake.operators.sequences import lower_quantile, sum_before, value_positions
-from gridlake.sources.datasets import DEMAND
-from gridlake.sources.storage import materialize
-
-REGION = ["network_region"]
-REGION_HOUR = ["network_region", "market_hour"]
-REGION_DAY = ["network_region", "market_day"]
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import DEMAND, REGION
 
 
 def with_suppression(demand: DataFrame) -> DataFrame:

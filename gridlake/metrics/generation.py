@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from gridlake.cleaning import readings
 from gridlake.functions.market_time import day_of, in_hours, may_be_within, trailing_window, utc_literal
 from gridlake.functions.values import or_zero
-from gridlake.metrics.demand import REGION, REGION_DAY, REGION_HOUR
-from gridlake.metrics.minimum_demand import ROOFTOP
 from gridlake.operators.selection import stack
-from gridlake.sources.datasets import POWER
-
-UTILITY_SOLAR = "solar_utility"
+from gridlake.sources.datasets import POWER, REGION, REGION_DAY, REGION_HOUR, ROOFTOP, UTILITY_SOLAR
 
 
 def _power_of(fueltech: str) -> Column:

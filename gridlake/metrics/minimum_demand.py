@@ -20,11 +20,9 @@ from gridlake.functions.market_time import (
     month_of,
 )
 from gridlake.functions.values import holds, rounded
-from gridlake.metrics.demand import REGION, REGION_DAY, REGION_HOUR, with_suppression
+from gridlake.metrics.demand import with_suppression
 from gridlake.operators.selection import top_k
-from gridlake.sources.datasets import DEMAND
-
-ROOFTOP = "solar_rooftop"
+from gridlake.sources.datasets import DEMAND, REGION, REGION_DAY, REGION_HOUR, ROOFTOP
 
 
 def daily_minimums(hourly_demand: DataFrame, daytime: HourRange = DAYTIME) -> DataFrame:

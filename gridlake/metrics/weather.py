@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gridlake.cleaning.weather import VARIABLES
 from gridlake.functions.market_time import DAYTIME, HourRange, floor_hour, hours, in_hours, is_weekend
 from gridlake.functions.values import varies
-from gridlake.metrics.demand import REGION, REGION_HOUR, with_suppression
-from gridlake.operators.asof import asof_join
+from gridlake.metrics.demand import with_suppression
+from gridlake.operators.joins import asof_join
+from gridlake.sources.datasets import REGION, REGION_HOUR
 
 WINDOW_HOURS = 6
 WINDOW_SLIDE_HOURS = 3

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import DAYTIME
-from gridlake.metrics.demand import REGION_DAY
 from gridlake.operators.clustering import refine_clusters
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import REGION_DAY
 
 HOURS_PER_DAY = 24
 

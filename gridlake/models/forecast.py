@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import hours, is_weekend
 from gridlake.functions.values import finite, or_zero
-from gridlake.metrics.demand import REGION, REGION_HOUR
 from gridlake.models.backtest import first_test_day
 from gridlake.models.conditions import WEATHER_INPUTS, weather_inputs
 from gridlake.operators.regression import fit_ridge, predict
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import REGION, REGION_HOUR
 
 _CONDITIONS = (*WEATHER_INPUTS, "weekend")
 _FEATURES = (

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import day_of, in_hours, is_weekend
 from gridlake.functions.values import finite, or_zero
-from gridlake.metrics.demand import REGION, REGION_DAY
 from gridlake.metrics.minimum_demand import daily_minimums
 from gridlake.models.backtest import first_test_day
 from gridlake.models.conditions import WEATHER_INPUTS, weather_inputs
 from gridlake.operators.regression import fit_ridge, predict
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import REGION, REGION_DAY
 
 _FEATURES = (*WEATHER_INPUTS, "weekend")
 # With this slope, the logistic curve stays within 0.01 of the normal distribution function.

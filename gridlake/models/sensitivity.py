@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.values import varies
-from gridlake.metrics.demand import REGION
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import REGION
 
 # The two inputs are in line, and the fit not unique, if 1 - r² between them is below this.
 _COLLINEAR = 1e-12

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.union_find import link_to_lowest
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
 
 
 def with_components(

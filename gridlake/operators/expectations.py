@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.values import holds, or_zero
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,11 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.geo import cell_of, cell_side_km, is_located, plane_x, plane_y
+from gridlake.functions.geo import CELL, cell_of, cell_side_km, is_located, plane_x, plane_y
 from gridlake.operators.raster import crossing_sql, height_sql, on_segment_sql, tiles
-from gridlake.sources.storage import materialize, materialize_all
-
-CELL = ["ix", "iy"]
+from gridlake.runtime.storage import materialize, materialize_all
 
 
 def intersection_areas(

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.tasks import ship_with_tasks
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridlake.operators.tasks import ship_with_tasks
+from gridlake.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -6,13 +6,13 @@ from gridlake.cleaning import readings
 from gridlake.functions.market_time import DAYTIME, HourRange
 from gridlake.metrics import demand, minimum_demand
 from gridlake.plans.market import Market
-from gridlake.sources.datasets import DEMAND
+from gridlake.sources.datasets import DEMAND, REGION_DAY
 
 
 def daily_minimum_demand(spark: SparkSession, data_dir: str, daytime: HourRange = DAYTIME) -> DataFrame:
     """How low daytime demand went in each region and day, and what rooftop solar hid at that hour."""
     return minimum_demand.daily_minimums(Market(spark, data_dir).hourly_demand, daytime).select(
-        *demand.REGION_DAY, "min_hour", *DEMAND.measures, "suppression_mw", "daytime_hours"
+        *REGION_DAY, "min_hour", *DEMAND.measures, "suppression_mw", "daytime_hours"
     )
 
 

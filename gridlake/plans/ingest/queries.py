@@ -9,10 +9,10 @@ from gridlake.ingest import chunks, responses
 from gridlake.jobs import pulls
 from gridlake.operators.selection import stack
 from gridlake.plans.market import Market
+from gridlake.runtime.storage import scratch_folder
 from gridlake.sources.datasets import DATASETS
 from gridlake.sources.landing import LandingFolder
 from gridlake.sources.service import SavedReplies
-from gridlake.sources.storage import scratch_folder
 
 
 def recent_window_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.functions.values import finite
 from gridlake.jobs import gold, refresh, silver, tables
 from gridlake.operators.expectations import Expectation
-from gridlake.operators.tasks import run_together
 from gridlake.plans.market import Market
+from gridlake.runtime.storage import materialize, scratch_folder
+from gridlake.runtime.tasks import run_together
 from gridlake.semantic import views
 from gridlake.sources.datasets import DEMAND, POWER, Dataset
 from gridlake.sources.lakehouse import Lakehouse, Table
-from gridlake.sources.storage import materialize, scratch_folder
 
 CHECKED_DEMAND = Table(
     "bronze",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.cleaning import boundaries, census, installations, readings, weather
 from gridlake.metrics import minimum_demand
+from gridlake.runtime.storage import materialize
 from gridlake.sources.datasets import DEMAND, POWER, Dataset
 from gridlake.sources.inputs import read_table
-from gridlake.sources.storage import materialize
 from gridlake.spatial import cells, regions, solar_layer
 
 

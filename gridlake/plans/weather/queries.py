@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.cleaning.weather import station_positions
 from gridlake.metrics import weather
-from gridlake.operators.tasks import run_together
 from gridlake.plans.market import Market
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import DEMAND
 from gridlake.spatial import cells, regions, weather_surface
 

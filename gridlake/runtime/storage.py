@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.tasks import run_together
 
 _made_in_scope: ContextVar[list[tuple] | None] = ContextVar("scratch folders", default=None)
 

@@ -76,6 +76,15 @@ DATASETS = (POWER, DEMAND)
 # The columns of both datasets side by side.
 ALL_COLUMNS = tuple(dict.fromkeys(POWER.columns + DEMAND.columns))
 
+# The keys by which readings are grouped and joined.
+REGION = ["network_region"]
+REGION_HOUR = ["network_region", "market_hour"]
+REGION_DAY = ["network_region", "market_day"]
+
+# The market's names for solar on roofs and for solar farms.
+ROOFTOP = "solar_rooftop"
+UTILITY_SOLAR = "solar_utility"
+
 
 def dataset_of(file_path: ColumnOrName) -> Column:
     """The name of the dataset that a file belongs to, in any folder; null for a stray file."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
-from gridlake.operators.tasks import ship_with_tasks
+from gridlake.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

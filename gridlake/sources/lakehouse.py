@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.market_time import day_of
-from gridlake.sources import storage
+from gridlake.runtime import storage
 
 log = logging.getLogger(__name__)
 

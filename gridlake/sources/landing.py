@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridlake.functions.csv_fields import CSV_OPTIONS
 from gridlake.functions.market_time import instant_to_utc
 from gridlake.functions.values import holds
-from gridlake.sources import file_tasks, storage
+from gridlake.runtime import storage
+from gridlake.sources import file_tasks
 from gridlake.sources.datasets import DATASETS, Dataset, dataset_of, expected_header, per_dataset
 
 _ANY_DATASET = "{" + ",".join(dataset.file_pattern for dataset in DATASETS) + "}"

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridlake.operators.tasks import ship_with_tasks
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import ship_with_tasks
 from gridlake.sources.inputs import SCHEMAS
-from gridlake.sources.storage import materialize
 
 ship_with_tasks(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.geo import ancestor_cell, cell_side_km
 from gridlake.operators.raster import cover
 from gridlake.operators.selection import stack
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
 
 # Overlaps up to a square metre are slivers of rounding, not pieces.
 SLIVER_KM2 = 1e-6

@@ -7,7 +7,7 @@ from gridlake.cleaning.census import CURRENT_EDITION, OLD_EDITION
 from gridlake.operators.components import with_components
 from gridlake.operators.overlay import intersection_areas
 from gridlake.operators.selection import stack
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
 
 # Shapes that overlap by no more than this only share a border.
 MIN_OVERLAP_KM2 = 0.001

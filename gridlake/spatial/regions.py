@@ -6,13 +6,14 @@ There are three routes: by exact area, by census dwellings, and through the grid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.functions.geo import CELL
 from gridlake.functions.market_time import in_hours, month_of
 from gridlake.functions.values import or_zero, rounded
-from gridlake.metrics.demand import REGION, with_suppression
-from gridlake.metrics.minimum_demand import ROOFTOP
-from gridlake.operators.overlay import CELL, intersection_areas, points_in_shapes
+from gridlake.metrics.demand import with_suppression
+from gridlake.operators.overlay import intersection_areas, points_in_shapes
 from gridlake.operators.selection import stack, top_k
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import REGION, ROOFTOP
 from gridlake.spatial.cells import pieces
 from gridlake.spatial.editions import MIN_OVERLAP_KM2
 from gridlake.spatial.solar_layer import cell_capacity

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.overlay import CELL
-from gridlake.sources.storage import materialize
+from gridlake.functions.geo import CELL
+from gridlake.runtime.storage import materialize
 from gridlake.spatial.solar_layer import PIECE
 
 _SELF_AND_NEIGHBOURS = """inline(array(

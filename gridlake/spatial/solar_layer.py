@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.geo import ancestor_cell, cell_of, is_located
+from gridlake.functions.geo import CELL, ancestor_cell, cell_of, is_located
 from gridlake.operators.components import with_components
-from gridlake.operators.overlay import CELL
 from gridlake.operators.raster import cover
 from gridlake.operators.selection import stack
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
 from gridlake.spatial.cells import SLIVER_KM2, TOP_LEVEL
 
 PIECE = ["postcode", "ix", "iy"]

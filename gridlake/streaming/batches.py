@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlake.runtime.storage import scratch_scope
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.storage import scratch_scope
 
 
 def start(

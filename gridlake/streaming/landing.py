@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.jobs.bronze import report_refused
 from gridlake.jobs.tables import RAW
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import DATASETS
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.landing import LandingFolder, rows_of_lines, with_line_ids
-from gridlake.sources.storage import materialize
 from gridlake.streaming import batches
 
 

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.cleaning import readings
 from gridlake.metrics.demand import with_suppression
-from gridlake.metrics.minimum_demand import ROOFTOP
 from gridlake.operators.selection import days_in, stack
-from gridlake.sources.datasets import DEMAND, POWER
+from gridlake.runtime.storage import materialize
+from gridlake.sources.datasets import DEMAND, POWER, ROOFTOP
 from gridlake.sources.lakehouse import Lakehouse, Table
-from gridlake.sources.storage import materialize
 from gridlake.streaming import batches
 
 # Files of one pull land within this many minutes of each other.

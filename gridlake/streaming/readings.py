@@ -9,7 +9,7 @@ from gridlake.cleaning import readings
 from gridlake.jobs import silver, tables
 from gridlake.jobs.revision import Revision
 from gridlake.metrics.minimum_demand import lowest_readings
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import DEMAND, Dataset
 from gridlake.sources.lakehouse import Lakehouse, Table
 from gridlake.streaming import batches

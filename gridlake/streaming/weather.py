@@ -13,10 +13,10 @@ from gridlake.functions.values import or_zero
 from gridlake.metrics.weather import in_sliding_windows, window_summaries
 from gridlake.operators.selection import days_in, stack
 from gridlake.operators.sequences import merge_spans
-from gridlake.operators.tasks import run_together
+from gridlake.runtime.storage import materialize
+from gridlake.runtime.tasks import run_together
 from gridlake.sources.inputs import SCHEMAS
 from gridlake.sources.lakehouse import Lakehouse, Table
-from gridlake.sources.storage import materialize
 from gridlake.streaming import batches
 
 LATE_AFTER_HOURS = 24

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gridlake.session import build_session
+from gridlake.runtime.session import build_session
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.landing import LandingFolder
 from tests import awkward_tables

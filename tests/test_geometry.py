@@ -28,7 +28,7 @@ def postcodes(spark, **texts: str):
     return boundaries.layer_of(boundaries.shapes(judged(spark, texts)), "postcode", 2021, "postcode")
 
 
-# Outlines that are broken on purpose, and sound ones that look as if they might be.
+# Outlines made up for the test: broken ones, and sound ones that look as if they might be.
 VERDICTS = {
     "unreadable": [
         None,

@@ -9,7 +9,7 @@ from gridlake.audit.readings import estimated_distinct
 from gridlake.models import forecast, low_days, sensitivity
 from gridlake.plans.catalogue import QUERIES
 from gridlake.plans.market import Market
-from gridlake.sources.storage import materialize
+from gridlake.runtime.storage import materialize
 from tests.support import assert_same, frame, rows_of, term
 
 

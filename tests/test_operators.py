@@ -8,16 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake.operators.asof import asof_join
 from gridlake.operators.clustering import refine_clusters
 from gridlake.operators.components import with_components
 from gridlake.operators.expectations import Expectation, ExpectationFailed, enforce, require_key
+from gridlake.operators.joins import asof_join
 from gridlake.operators.nearest import nearest_sites
 from gridlake.operators.regression import fit_ridge
 from gridlake.operators.selection import latest, not_among, restricted_to
 from gridlake.operators.sequences import merge_spans, value_positions
-from gridlake.operators.tasks import run_together
-from gridlake.sources.storage import exists, materialize, scratch_folder, scratch_scope
+from gridlake.runtime.storage import exists, materialize, scratch_folder, scratch_scope
+from gridlake.runtime.tasks import run_together
 from tests import plain_geometry
 from tests.support import assert_same, at, frame, rows_of
 

@@ -48,3 +48,9 @@ def test_flattening_reads_only_successful_power_replies_and_never_shuffles(plan_
     assert "EqualTo(dataset,power)" in plan
     assert "EqualTo(http_status,200)" in plan
     assert "Exchange" not in plan
+
+
+def test_stored_shapes_are_not_validated_again_and_are_cut_with_one_shuffle(plan_of):
+    plan = plan_of("polygons_to_cells")
+    assert "edge_no" not in plan
+    assert plan.count("hashpartitioning") == 1
