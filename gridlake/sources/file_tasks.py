@@ -70,6 +70,7 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _inside(folder: str, file_path: str) -> str:
-    if ".." in file_path.split("/"):
-        raise ValueError(f"{file_path!r} leads out of the landing folder")
-    return posixpath.normpath(f"{folder}/{file_path}")
+    """The full path of a file. Spark skips folders that begin with `.` or `_`, so those are refused."""
+    if any(part[:1] in ("", ".", "_") for part in file_path.split("/")[:-1]):
+        raise ValueError(f"{file_path!r} leads out of the landing folder, or into a hidden part of it")
+    return f"{folder}/{file_path}"

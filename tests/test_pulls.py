@@ -172,8 +172,9 @@ def test_any_text_and_number_survives_landing(spark, tmp_path):
     assert rows_of(landing.rows(POWER), *POWER.columns, "source_file") == rows_of(records.drop("dataset"))
 
 
-def test_no_file_is_written_outside_the_landing_folder(spark, tmp_path):
-    lines = frame(spark, "file_path string", [("../escaped.csv",)])
+@pytest.mark.parametrize("path", ["../escaped.csv", "_NET/hidden.csv"])
+def test_no_file_is_written_where_no_load_would_find_it(spark, tmp_path, path):
+    lines = frame(spark, "file_path string", [(path,)])
     with pytest.raises(PythonException, match="leads out"):
         LandingFolder(spark, tmp_path / "inner").write_lines(lines, F.lit("x"), [])
     assert not contents(tmp_path)
