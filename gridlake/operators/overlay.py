@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.geo import CELL, cell_of, cell_side_km, is_located, plane_x, plane_y
-from gridlake.operators.raster import crossing_sql, height_sql, on_segment_sql, tiles
+from gridlake.operators.raster import ON_EDGE, crossing_sql, height_sql, on_segment_sql, tiles
 from gridlake.runtime.storage import materialize, materialize_all
 
 
@@ -96,7 +96,10 @@ def points_in_tiles(points: DataFrame, cut_shapes: DataFrame, key: str, level: i
     placed = placed.withColumns(
         {"_x": plane_x("lon") / side - F.col("ix"), "_y": plane_y("lat") / side - F.col("iy")}
     )
-    above = f"if({height_sql('s.', '_x')} > _y, {crossing_sql('s.', '_x')}, 0)"
-    inside = f"""aggregate(segments, base, (covers, s) -> covers + {above}) > 0
-        OR exists(segments, s -> s.real AND {on_segment_sql("s.", "_x", "_y")})"""
+    # The first case passes cheaply over the many segments that lie wholly to one side of the point.
+    inside = f"""0 < aggregate(segments, base, (covers, s) -> CASE
+        WHEN (s.x0 - _x) * (s.x1 - _x) > {ON_EDGE} THEN covers
+        WHEN s.real AND {on_segment_sql("s.", "_x", "_y")} THEN double('infinity')
+        WHEN {height_sql("s.", "_x")} > _y THEN covers + {crossing_sql("s.", "_x")}
+        ELSE covers END)"""
     return placed.join(cut_shapes, CELL).where(inside).select(*points.columns, key)

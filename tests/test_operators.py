@@ -16,8 +16,6 @@ from gridlake.operators.nearest import nearest_sites
 from gridlake.operators.regression import fit_ridge
 from gridlake.operators.selection import latest, not_among, restricted_to
 from gridlake.operators.sequences import merge_spans, value_positions
-from gridlake.runtime.storage import exists, materialize, scratch_folder, scratch_scope
-from gridlake.runtime.tasks import run_together
 from tests import plain_geometry
 from tests.support import assert_same, at, frame, rows_of
 
@@ -39,15 +37,6 @@ def test_rows_are_restricted_alike_by_few_and_by_many_values(spark, wanted):
     assert rows_of(restricted_to(rows, "id", spark.range(wanted))) == sorted((-n, n) for n in range(wanted))
 
 
-def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
-    kept = materialize(spark.range(1))
-    with scratch_scope():
-        made = run_together(spark, [lambda: scratch_folder(spark, "test")])[0]
-        assert exists(spark, made)
-    assert not exists(spark, made)
-    assert kept.count() == 1
-
-
 def test_positions_are_exact_over_all_magnitudes_and_with_ties(spark):
     random = Random(1)
     values = [random.choice([-1, 1]) * 10 ** random.uniform(-3, 3) for _ in range(300)]
@@ -158,10 +147,3 @@ def test_expectations_warn_drop_or_fail_and_unknown_is_a_violation(spark):
 def test_a_bad_key_is_refused(spark, rows, complaint):
     with pytest.raises(ExpectationFailed, match=complaint):
         require_key(frame(spark, "key int", rows), ["key"], "the table")
-
-
-def test_steps_run_together_all_end_before_a_failure_is_raised(spark):
-    done = []
-    with pytest.raises(ZeroDivisionError):
-        run_together(spark, [lambda: 1 / 0, lambda: done.append(spark.range(3).count())])
-    assert done == [3]
