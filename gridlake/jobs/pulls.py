@@ -185,7 +185,8 @@ def _warn_of_malformed(replies: DataFrame) -> None:
 def file_contents(landing: LandingFolder, files: DataFrame) -> DataFrame:
     """Read back `files` (`file_path`, `dataset`): their rows, regions and the sum of the first value."""
     wanted = files.select("file_path", "dataset")
-    judged = landing.files().join(wanted, "file_path", "left_semi")
+    landing = landing.narrowed_to(wanted)
+    judged = landing.files()
     rows = stack(
         landing.rows(dataset, judged).selectExpr(
             "source_file AS file_path", "network_region", f"{dataset.values[0]} AS value"

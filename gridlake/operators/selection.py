@@ -46,13 +46,18 @@ def restricted_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     A short list of values becomes a filter, with which the scan skips most of a large table unread.
     A long one is joined.
     """
-    values = wanted.select(column).distinct()
-    listed = [row[0] for row in values.limit(_MOST_LISTED_VALUES + 1).collect()]
-    if len(listed) > _MOST_LISTED_VALUES:
-        return rows.join(values, column, "left_semi").select(*rows.columns)
+    listed = short_list(wanted, column)
+    if listed is None:
+        return rows.join(wanted.select(column).distinct(), column, "left_semi").select(*rows.columns)
     return rows.where(F.col(column).isin(listed))
 
 
+def short_list(rows: DataFrame, value: ColumnOrName) -> list | None:
+    """All distinct values of a column, or None if there are too many to put in a filter."""
+    listed = [row[0] for row in rows.select(value).distinct().take(_MOST_LISTED_VALUES + 1)]
+    return listed if len(listed) <= _MOST_LISTED_VALUES else None
+
+
 def days_in(rows: DataFrame, time: str) -> list[date]:
     """The distinct days of a time column, in order. The calendar bounds the list."""
     return sorted(row[0] for row in rows.select(day_of(time)).distinct().collect())

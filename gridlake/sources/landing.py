@@ -1,5 +1,6 @@
 """The landing folder: headed CSV files of power and demand, waiting to be loaded."""
 
+from copy import copy
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.csv_fields import CSV_OPTIONS
 from gridlake.functions.market_time import instant_to_utc
 from gridlake.functions.values import holds
+from gridlake.operators.selection import short_list
 from gridlake.runtime import storage
 from gridlake.sources import file_tasks
 from gridlake.sources.datasets import DATASETS, Dataset, dataset_of, expected_header, per_dataset
@@ -34,6 +36,15 @@ class LandingFolder:
         self.root = storage.make_folder(spark, str(root))
         self.arrivals = arrivals
         self.multiline = multiline
+        self._worth_reading = F.lit(True)
+
+    def narrowed_to(self, files: DataFrame) -> "LandingFolder":
+        """The same folder, whose reads may skip any file that is not a `file_path` of `files`."""
+        narrowed = copy(self)
+        names = short_list(files, F.substring_index("file_path", "/", -1))
+        if names is not None:
+            narrowed._worth_reading = _unescaped(F.col("_metadata.file_name")).isin(names)
+        return narrowed
 
     def existing(self, paths: DataFrame) -> DataFrame:
         """The rows of `paths` whose `file_path` is in the folder now, even as an empty file."""
@@ -68,7 +79,7 @@ class LandingFolder:
         """Every line of every power and demand file, as they are now or as files arrive."""
         reader = self.spark.readStream if stream else self.spark.read
         text = reader.options(recursiveFileLookup=True, pathGlobFilter=_ANY_DATASET).text(self.root)
-        return text.selectExpr(
+        return text.where(self._worth_reading).selectExpr(
             "_metadata.file_path AS file_uri",
             "_metadata.file_modification_time AS modified",
             "_metadata.file_block_start AS block_start",
@@ -134,6 +145,7 @@ class LandingFolder:
             .options(recursiveFileLookup=True, pathGlobFilter=dataset.file_pattern)
             .options(header=True, multiLine=self.multiline, **CSV_OPTIONS)
             .csv(self.root)
+            .where(self._worth_reading)
             .withColumn("file_uri", F.col("_metadata.file_path"))
         )
         files = self.files() if files is None else files
@@ -142,8 +154,12 @@ class LandingFolder:
     def _relative(self, uri: str) -> Column:
         path = self.root.partition(":")[2]
         depth = len([part for part in path.split("/") if part])
-        escaped = F.regexp_replace(uri, rf"\A[^:]+:(?:/+[^/]+){{{depth}}}/", "")
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return _unescaped(F.regexp_replace(uri, rf"\A[^:]+:(?:/+[^/]+){{{depth}}}/", ""))
+
+
+def _unescaped(uri_part: Column) -> Column:
+    """Spark gives file names escaped as in a URI, where, unlike in a web form, `+` is itself."""
+    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:

@@ -162,6 +162,15 @@ def test_replies_saved_as_json_read_under_the_declared_schema(spark, tmp_path):
     assert SavedReplies.read(spark, path, "json").responses.collect() == saved.collect()
 
 
+def test_reading_back_skips_the_rest_of_the_folder(spark, landing, tmp_path):
+    for name in ("new 1+", "old"):
+        put_file(tmp_path, f"NET/demand_region_{name}.csv", DEMAND.header, "t,R1,7,9")
+    narrowed = landing.narrowed_to(frame(spark, "file_path string", [("NET/demand_region_new 1+.csv",)]))
+    assert rows_of(narrowed.rows(DEMAND), "source_file") == [("NET/demand_region_new 1+.csv",)]
+    assert narrowed.lines().rdd.getNumPartitions() == 1
+    assert landing.rows(DEMAND).count() == 2
+
+
 def test_any_text_and_number_survives_landing(spark, tmp_path):
     landing = LandingFolder(spark, tmp_path / "a b+c%20", multiline=True)
     texts = ["a,b", 'say "x"', " padded ", "back\\slash", "two\nlines", "#note", "é"]
