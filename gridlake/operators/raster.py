@@ -86,6 +86,7 @@ def height_sql(segment: str, x: str) -> str:
 
 
 def on_segment_sql(segment: str, x: str, y: str) -> str:
+    """Whether the point (`x`, `y`) lies on a segment."""
     s = segment
     return f"""(
         {x} BETWEEN least({s}x0, {s}x1) - {ON_EDGE} AND greatest({s}x0, {s}x1) + {ON_EDGE}
@@ -95,6 +96,7 @@ def on_segment_sql(segment: str, x: str, y: str) -> str:
 
 
 def _segments(shapes: DataFrame, keys: Sequence[str], level: int | Column) -> DataFrame:
+    """Every edge cut into segments from (`x0`, `y0`) to (`x1`, `y1`) within cell (`ix`, `iy`)."""
     side = cell_side_km(level)
     edges = (
         shapes.select(*keys, F.explode("rings.points").alias("points"))
@@ -117,6 +119,7 @@ def _cut(segments: DataFrame, a: str, b: str, *carried: str) -> DataFrame:
     """Cut segments at the grid lines of axis `a`, measuring `a` from the line below each part."""
 
     def other_axis(end: int) -> str:
+        # A corner is never interpolated, so that edges which meet there still do after the cut.
         return f"""CASE cut{end}
             WHEN {a}{end} THEN {b}{end}
             WHEN {a}{1 - end} THEN {b}{1 - end}
@@ -139,7 +142,11 @@ def _cut(segments: DataFrame, a: str, b: str, *carried: str) -> DataFrame:
 
 
 def _by_cell(segments: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Sum the segments of each border cell, partitioned by column for the running sum after it."""
+    """Sum the segments of each border cell, partitioned by column for the running sum after it.
+
+    `beneath` is the signed area under them within the cell. `width` is how far they head west,
+    which is the share that they add to every cell lower in the column.
+    """
     return (
         segments.repartition("ix", *keys)
         .groupBy("ix", *keys, "iy")
@@ -152,7 +159,11 @@ def _by_cell(segments: DataFrame, keys: Sequence[str], *totals: Column) -> DataF
 
 
 def _fill_columns(borders: DataFrame, keys: Sequence[str], **running: Column) -> DataFrame:
-    """Add the cells inside the shape beneath each border cell, and every cell's `fraction`."""
+    """Add the cells inside the shape beneath each border cell, and every cell's `fraction`.
+
+    `shaded` is the running `width`: the share of the column that is inside the shape at the foot of
+    a border cell. Any other `running` totals are summed down the column in the same way.
+    """
     downward = Window.partitionBy("ix", *keys).orderBy(F.desc("border_iy"))
     so_far = downward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running["shaded"] = F.sum("width")

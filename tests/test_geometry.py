@@ -100,6 +100,30 @@ def test_overlaps_are_the_same_at_any_level_and_nil_along_a_shared_border(spark,
     assert_same(found, [(a, b, plain_geometry.intersection_area(plain[a], plain[b])) for a in plain for b in plain])
 
 
+def snapped_outline(random: np.random.Generator, origin: np.ndarray) -> str:
+    """A polygon whose corners all lie on grid lines or cell centres, give or take rounding."""
+    angles = (np.arange(8) + random.uniform(0, 0.9, 8)) * np.pi / 4
+    corners = origin + np.rint(random.uniform(1, 6, (8, 1)) * np.column_stack([np.cos(angles), np.sin(angles)]))
+    points = ["{} {}".format(*plain_geometry.unproject(*corner)) for corner in corners.tolist()]
+    return f"POLYGON (({', '.join(points + points[:1])}))"
+
+
+def test_outlines_that_run_along_grid_lines_and_each_other_are_measured_exactly(spark):
+    random = np.random.default_rng(3)
+    origins = np.repeat([(0, 0), (15000, -3800), (-9000, 5000)], 12, axis=0)
+    texts = {f"p{number}": snapped_outline(random, origin) for number, origin in enumerate(origins)}
+    shapes = postcodes(spark, **texts)
+    plain = {code: plain_geometry.to_shape(texts[code]) for (code,) in rows_of(shapes, "postcode")}
+    assert len(plain) > 25
+
+    expected = [(code, *cell, km2) for code in plain for cell, km2 in plain_geometry.pieces(plain[code]).items()]
+    assert_same(cells.pieces(shapes).select("postcode", "ix", "iy", "overlap_km2"), expected)
+
+    overlaps = intersection_areas(shapes, "postcode", shapes.withColumnRenamed("postcode", "other"), "other")
+    expected = [(a, b, plain_geometry.intersection_area(plain[a], plain[b])) for a in plain for b in plain]
+    assert_same(overlaps.where("overlap_km2 > 1e-6"), [row for row in expected if row[2] > 1e-6])
+
+
 def test_edges_and_corners_are_inside_and_holes_are_not(spark):
     shape = postcodes(spark, framed=f"POLYGON ({box(0, 0, 1, 1)}, {box(0.25, 0.25, 0.5, 0.5)})")
     inside = [(0.0, 0.0), (0.0, 0.7), (0.25, 0.3), (0.5, 0.5), (0.7, 0.7), (0.7, 1.0), (1.0, 1.0)]
@@ -143,6 +167,11 @@ def test_the_globe_has_the_right_number_of_cells_and_each_holds_its_centre(resol
     assert (hex_lattice.cell_ids(*hex_lattice.locate(centres, resolution), resolution) == ids).all()
 
 
+def test_the_twelve_pentagons_have_their_published_base_numbers():
+    corners = hex_lattice.cell_ids(np.repeat(np.arange(20), 3), np.tile(2 * hex_lattice.NEIGHBOURS[::2], 20), 0)
+    assert sorted(set(corners >> 45 & 127)) == [4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117]
+
+
 def test_no_hexagon_edge_is_shorter_than_the_bound_even_beside_a_pentagon():
     corner = hex_lattice.to_sphere(np.array([0]), np.array([1.998 + 0j]), 0)
     face, cell = hex_lattice.locate(corner, 7)
