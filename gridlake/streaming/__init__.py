@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as files and feed rows arrive.
 
 Revisions come days or months late and none may be dropped, so no watermark could ever close a key.
-Most jobs therefore keep their state in lakehouse tables, of which a batch reads only the months it
-touches. Every write is a maximum, a recomputation or a load named after its batch, so a batch that
+The jobs therefore keep their state in lakehouse tables, of which a batch reads only the partitions
+it touches. Every write is a maximum, a recomputation or a load named after its batch, so a batch that
 is replayed after a stop changes nothing.
 """
