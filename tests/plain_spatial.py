@@ -282,7 +282,8 @@ class PlainSpatial:
         for group in geometry.components({member for link in links for member in link}, links):
             editions = Counter(edition for edition, _ in group)
             kind = [["one_to_one", "split"], ["merged", "redrawn"]][editions[2016] > 1][editions[2021] > 1]
-            yield from ((*member, min(group)[1], editions[2016], editions[2021], kind) for member in group)
+            _, lowest = min(group)
+            yield from ((*member, lowest, editions[2016], editions[2021], kind) for member in group)
 
     def mass_preserving_smoothing(self):
         km2 = {piece: area for piece, area in self._pieces.items() if self._capacity.get(piece[0], 0) > 0}
