@@ -5,10 +5,11 @@ executor never takes the only copy of a result with it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from gridlake.runtime.tasks import run_together
 
 _made_in_scope: ContextVar[list[tuple] | None] = ContextVar("scratch folders", default=None)
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_release_lock = RLock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -72,6 +76,35 @@ def materialize_all(*results: DataFrame) -> list[DataFrame]:
     return run_together(results[0].sparkSession, [partial(materialize, rows) for rows in results])
 
 
+def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame `materialize` its result, and remove the steps that it stored on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "result")
+        with scratch_scope():
+            result = operator(rows, *args, **kwargs)
+            result.write.mode("append").parquet(folder)
+        return rows.sparkSession.read.schema(result.schema).parquet(folder)
+
+    return run
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    A job of many written steps then needs the disk of its largest step instead of all of them.
+    """
+    with _release_lock:
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Make a folder if it is absent, and return a name for it that holds on every machine."""
     filesystem, path = _locate(spark, location)
