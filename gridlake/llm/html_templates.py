@@ -2,7 +2,7 @@
 
 1. A token's occurrence vector says how often each page of a host holds it. Frequent tokens with
    equal vectors form an equivalence class: one part of a template has written them together.
-2. A class is valid if its tokens keep one order, and it lies in one gap of one enclosing class.
+2. A class is valid if its tokens keep one order, and each occurrence lies in a gap of one class.
    The valid classes nest into the host's template.
 3. Text that belongs to a class is boilerplate. All other text fills the template's slots, and the
    slots inside the element that holds most of it are the article.
@@ -169,15 +169,22 @@ def _valid_nesting(skeletons: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def arrangement(tokens: Sequence[int], class_of: Mapping[int, int]) -> Iterator[tuple]:
-    """For each class on a page: its id, a hash of its tokens' order, the enclosing class and the gap of that.
+    """For each class on a page: its id, a hash of its tokens' order, the enclosing class and its first gap there.
 
-    The last three are None if its occurrences differ in order or place, or one straddles a token of
-    the class around it.
+    The last three are None if its occurrences differ in order or in the class around them, or one
+    straddles a token of that class.
     """
+    tokens = [token for token in tokens if token in class_of]
+    # Tags right around another class's text, such as a notice set as one more paragraph, play another role there.
+    wrapped = {
+        place
+        for place, (start, text, end) in enumerate(zip(tokens, tokens[1:], tokens[2:]), 1)
+        if end == start + 1 and class_of[start] != class_of[text]
+    }
+    tokens = [token for place, token in enumerate(tokens) if place - 1 not in wrapped and place + 1 not in wrapped]
     found = defaultdict(list)
     for token in tokens:
-        if token in class_of:
-            found[class_of[token]].append(token)
+        found[class_of[token]].append(token)
     orders = {name: seen[: len(set(seen))] for name, seen in found.items()}
     orders = {name: order for name, order in orders.items() if order * (len(found[name]) // len(order)) == found[name]}
     steps = {token: (name, step, len(order)) for name, order in orders.items() for step, token in enumerate(order, 1)}
@@ -194,8 +201,8 @@ def arrangement(tokens: Sequence[int], class_of: Mapping[int, int]) -> Iterator[
         if step == size:
             del inside[name]
     for name in found:
-        valid = name in orders and len(places[name]) == 1
-        yield (name, hash(tuple(orders[name])), *places[name].pop()) if valid else (name, None, None, None)
+        valid = name in orders and len({parent for parent, _ in places[name]}) == 1
+        yield (name, hash(tuple(orders[name])), *min(places[name])) if valid else (name, None, None, None)
 
 
 def _extraction_rules(templates: DataFrame) -> DataFrame:
