@@ -8,6 +8,8 @@ from gridlake.functions.values import computed_once
 
 # Each ring gets a grid of its own, with buckets this many mean edge lengths wide.
 _EDGES_PER_BUCKET = 3
+# Much shorter edges belong to finer grids, each with this many buckets across one of the last.
+_FINER = 16
 # Edges count as this much larger, in degrees, so that none misses a bucket that it only grazes.
 _MARGIN = 1e-11
 
@@ -15,18 +17,19 @@ _MARGIN = 1e-11
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
     """The `key` of each shape with a closed ring in which two edges meet that aren't neighbours.
 
-    Consecutive repeated points are dropped first. Longitude and latitude count as flat.
+    Consecutive repeated points are dropped first. Longitude and latitude count as flat. Two edges are
+    compared in the grid of the longer one, so a knot of tiny edges is never paired in a large bucket.
     """
-    bucket = [key, "ring_no", "across", "up", "edge_count"]
+    bucket = [key, "ring_no", "depth", "across", "up", "edge_count"]
     edges = _bucketed_edges(shapes, key)
-    apart = "a.edge_no + 1 < b.edge_no AND b.edge_no - a.edge_no < edge_count - 1"
+    apart = "abs(a.edge_no - b.edge_no) BETWEEN 2 AND edge_count - 2 AND (a.edge_no < b.edge_no OR NOT b.at_home)"
     # The hint stops a broadcast that was judged by the size of the shapes, not of their edges.
-    pairs = edges.alias("a").join(edges.alias("b").hint("merge"), bucket).where(apart)
+    pairs = edges.where("at_home").alias("a").join(edges.alias("b").hint("merge"), bucket).where(apart)
     return pairs.where(_meet("a.edge", "b.edge")).select(key).distinct()
 
 
 def _bucketed_edges(shapes: DataFrame, key: str) -> DataFrame:
-    """Every edge once per bucket that it passes. A long edge is walked in bucket-sized steps."""
+    """Every edge once per bucket that it passes, in its own grid and the coarser ones. A long edge goes in steps."""
     length = "greatest(abs(edge.head.lon - edge.tail.lon), abs(edge.head.lat - edge.tail.lat))"
     perimeter = f"aggregate(edges, 0D, (total, edge) -> total + {length})"
 
@@ -47,11 +50,14 @@ def _bucketed_edges(shapes: DataFrame, key: str) -> DataFrame:
             f"{_MARGIN} + try_divide({perimeter} * {_EDGES_PER_BUCKET}, size(edges)) AS width",
         )
         .selectExpr(key, "ring_no", "edge_count", "width", "posexplode(edges) AS (edge_no, edge)")
+        .selectExpr("*", f"greatest(int(log({_FINER}, width / (2 * {length} + 8 * {_MARGIN}))), 0) AS own_depth")
+        .selectExpr("*", "explode(sequence(0, own_depth)) AS depth")
+        .withColumns({"width": F.expr(f"width / pow({_FINER}, depth)"), "at_home": F.expr("depth = own_depth")})
         .selectExpr("*", f"greatest(ceil({length} / width), 1) AS steps")
         .selectExpr("*", "explode(sequence(1L, steps)) AS step")
         .selectExpr("*", f"{buckets('lon')} AS across")
         .selectExpr("*", f"{buckets('lat')} AS up")
-        .select(key, "ring_no", "across", "up", "edge_count", "edge_no", "edge")
+        .select(key, "ring_no", "depth", "across", "up", "edge_count", "edge_no", "edge", "at_home")
     )
 
 

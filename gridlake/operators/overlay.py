@@ -1,6 +1,10 @@
 """Spatial joins on tiles: shapes with shapes, and points with shapes.
 
 Both are equi-joins on the grid cell, and look only at the part of each outline inside that cell.
+There, only what overlaps from west to east can interact. So the cell is cut into nested upright
+strips, each segment belongs to the narrowest depth of strips that is as wide as it is, and two
+things meet in a strip of the wider one's depth. The work follows the number of segments, however
+they crowd.
 """
 
 from collections.abc import Sequence
@@ -12,13 +16,18 @@ from gridlake.functions.geo import CELL, cell_of, cell_side_km, is_located, plan
 from gridlake.operators.raster import ON_EDGE, crossing_sql, height_sql, on_segment_sql, tiles
 from gridlake.runtime.storage import materialize, materialize_all
 
+# Each depth cuts a strip into this many. The deepest strips of a 2 km cell are micrometres wide.
+_STRIPS = 8
+_DEEPEST = 9
+_STRIP = [*CELL, "depth", "strip"]
+
 
 def intersection_areas(
     left: DataFrame, left_key: str, right: DataFrame, right_key: str, level: int = 0
 ) -> DataFrame:
     """The exact `overlap_km2` of every left and right shape that reach a common cell.
 
-    `level` affects the cost alone: go finer for very detailed outlines.
+    `level` affects the cost alone: go coarser for very large shapes.
     """
     left_tiles, right_tiles = materialize_all(tiles(left, [left_key], level), tiles(right, [right_key], level))
     return overlap_of_tiles(left_tiles, left_key, right_tiles, right_key, level)
@@ -33,30 +42,61 @@ def overlap_of_tiles(
     segments. The overlap is the product of the two, so segments have to be compared only where
     both shapes have a border.
     """
+    pair = [left_key, right_key]
     a, b = (
-        side.withColumnsRenamed({part: f"{name}_{part}" for part in ("fraction", "base", "segments")})
-        for name, side in (("a", left), ("b", right))
+        side.selectExpr(key, *CELL, f"fraction AS {name}_fraction", f"base AS {name}_base")
+        for name, side, key in (("a", left, left_key), ("b", right, right_key))
     )
-    pair = [left_key, right_key]
-    shared = a.join(b, CELL)
-    full_covers = shared.selectExpr(
+    full_covers = a.join(b, CELL).selectExpr(
         *pair, "a_base * b_fraction + b_base * a_fraction - a_base * b_base AS area"
     )
-    beneath_both = _beneath_both(
-        shared.where("size(b_segments) > 0")
-        .selectExpr(*pair, "b_segments", "explode(a_segments) AS a")
-        .selectExpr(*pair, "a", "explode(b_segments) AS b"),
-        pair,
-    )
+    # At its own depth a segment is the host, and at the wider ones a guest. Between equals, the left one hosts.
+    a = _visits(left, left_key, "a", left_hosts="array(depth = own_depth)")
+    b = _visits(right, right_key, "b", left_hosts="if(depth = own_depth, array(true, false), array(true))")
+    # The hint stops a broadcast that was judged by the size of the tiles, not of their visits.
+    met = a.join(b.hint("merge"), [*_STRIP, "left_hosts"])
     return (
-        full_covers.unionByName(beneath_both)
+        full_covers.unionByName(_beneath_both(met, pair))
         .groupBy(*pair)
         .agg((F.sum("area") * cell_side_km(level) ** 2).alias("overlap_km2"))
     )
 
 
+def _depth_sql(segment: str) -> str:
+    width = f"greatest(abs({segment}.x1 - {segment}.x0), {_STRIPS**-_DEEPEST!r}D)"
+    return f"greatest(int(floor(-log({_STRIPS}, {width}))), 0)"
+
+
+def _strip_sql(x: str) -> str:
+    return f"floor(({x}) * pow({_STRIPS}, depth))"
+
+
+def _segments(cut_shapes: DataFrame, key: str, name: str) -> DataFrame:
+    segments = cut_shapes.select(key, *CELL, F.explode("segments").alias(name))
+    return segments.selectExpr("*", f"{_depth_sql(name)} AS own_depth")
+
+
+def _in_strips(segments: DataFrame, name: str, margin: float = 0.0) -> DataFrame:
+    west, east = f"least({name}.x0, {name}.x1) - {margin}D", f"greatest({name}.x0, {name}.x1) + {margin}D"
+    return segments.selectExpr("*", f"explode(sequence({_strip_sql(west)}, {_strip_sql(east)})) AS strip")
+
+
+def _visits(cut_shapes: DataFrame, key: str, name: str, left_hosts: str) -> DataFrame:
+    """Each segment that isn't upright, in the one or two strips that it reaches at its own and every wider depth."""
+    at_depths = (
+        _segments(cut_shapes, key, name)
+        .where(f"{name}.x0 != {name}.x1")
+        .selectExpr("*", "explode(sequence(0, own_depth)) AS depth")
+        .selectExpr(key, *CELL, name, "depth", f"explode({left_hosts}) AS left_hosts")
+    )
+    return _in_strips(at_depths, name).where(f"strip < {_strip_sql('1D')}")
+
+
 def _beneath_both(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The signed area under the lower of segments `a` and `b`, using min = (sum - distance) / 2."""
+    """The signed area under the lower of segments `a` and `b`, using min = (sum - distance) / 2.
+
+    A pair that meets in two strips counts in the one where its overlap begins.
+    """
     mean_distance = """if(
         gap_west * gap_east < 0,
         try_divide(gap_west * gap_west + gap_east * gap_east, abs(gap_west - gap_east)),
@@ -67,7 +107,7 @@ def _beneath_both(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
             "greatest(least(a.x0, a.x1), least(b.x0, b.x1)) AS west",
             "least(greatest(a.x0, a.x1), greatest(b.x0, b.x1)) AS east",
         )
-        .where("west < east")
+        .where(f"west < east AND strip = {_strip_sql('west')}")
         .selectExpr(
             *keys,
             "signum(a.x0 - a.x1) * signum(b.x0 - b.x1) * (east - west) AS width",
@@ -85,7 +125,10 @@ def _beneath_both(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame, key: str, level: int = 0) -> DataFrame:
-    """Each point (`lon`, `lat`) with the `key` of every shape that holds it, edges included."""
+    """Each point (`lon`, `lat`) with the `key` of every shape that holds it, edges included.
+
+    No two rows of `points` may be equal.
+    """
     return points_in_tiles(points, materialize(tiles(shapes, [key], level)), key, level)
 
 
@@ -96,10 +139,19 @@ def points_in_tiles(points: DataFrame, cut_shapes: DataFrame, key: str, level: i
     placed = placed.withColumns(
         {"_x": plane_x("lon") / side - F.col("ix"), "_y": plane_y("lat") / side - F.col("iy")}
     )
-    # The first case passes cheaply over the many segments that lie wholly to one side of the point.
-    inside = f"""0 < aggregate(segments, base, (covers, s) -> CASE
-        WHEN (s.x0 - _x) * (s.x1 - _x) > {ON_EDGE} THEN covers
+    depths = f"array_distinct(transform(segments, s -> {_depth_sql('s')})) AS depths"
+    in_tiles = placed.join(cut_shapes.selectExpr(key, *CELL, "base", depths), CELL)
+    asked = in_tiles.selectExpr("*", "explode(depths) AS depth").selectExpr("*", f"{_strip_sql('_x')} AS strip")
+    segments = _in_strips(_segments(cut_shapes, key, "s").withColumnRenamed("own_depth", "depth"), "s", ON_EDGE)
+    covers = f"""base + sum(CASE
         WHEN s.real AND {on_segment_sql("s.", "_x", "_y")} THEN double('infinity')
-        WHEN {height_sql("s.", "_x")} > _y THEN covers + {crossing_sql("s.", "_x")}
-        ELSE covers END)"""
-    return placed.join(cut_shapes, CELL).where(inside).select(*points.columns, key)
+        WHEN {height_sql("s.", "_x")} > _y THEN {crossing_sql("s.", "_x")}
+        ELSE 0 END)"""
+    on_borders = (
+        asked.join(segments.hint("merge"), [key, *_STRIP], "left")
+        .groupBy(*points.columns, key, "base")
+        .agg(F.expr(covers).alias("covers"))
+        .where("covers > 0")
+    )
+    found = [*points.columns, key]
+    return in_tiles.where("size(depths) = 0 AND base > 0").select(*found).union(on_borders.select(*found))

@@ -73,6 +73,26 @@ def test_one_long_edge_is_checked_against_thousands_of_short_ones(spark):
     assert rows_of(judged(spark, texts), "area_code", "verdict") == [("a", "valid"), ("b", "self_crossing")]
 
 
+def test_a_knot_of_tiny_edges_on_a_long_ring_is_checked_without_pairing_them_all(spark):
+    teeth = [f"{1 + step * 1e-8:.9f} {1 + step % 2 * 1e-8:.9f}" for step in range(30_000)]
+    twisted = [*teeth[:9000], teeth[9003], teeth[9002], teeth[9001], *teeth[9004:]]
+    texts = {name: f"POLYGON ((0 0, {', '.join(top)}, 90 0, 0 0))" for name, top in (("a", teeth), ("b", twisted))}
+    assert rows_of(judged(spark, texts), "area_code", "verdict") == [("a", "valid"), ("b", "self_crossing")]
+
+
+def test_very_detailed_outlines_in_one_cell_overlap_exactly(spark):
+    angles = np.linspace(0, 2 * np.pi, 20_000, endpoint=False).tolist()
+
+    def disc(x: float) -> str:
+        points = ["{} {}".format(*plain_geometry.unproject(x + np.cos(a) / 2, 1 + np.sin(a) / 2)) for a in angles]
+        return f"POLYGON (({', '.join(points + points[:1])}))"
+
+    shapes = postcodes(spark, west=disc(0.75), east=disc(1.25))
+    found = intersection_areas(shapes, "postcode", shapes.withColumnRenamed("postcode", "other"), "other")
+    whole, lens = np.pi / 4, (2 * np.pi / 3 - np.sqrt(3) / 2) / 4
+    assert_same(found, [(a, b, whole if a == b else lens) for a in ("west", "east") for b in ("west", "east")])
+
+
 def test_a_huge_postcode_compacts_to_few_cells_that_expand_to_its_cover(spark):
     shape = postcodes(spark, outback="POLYGON ((-2 -2, 2 -1.5, 1.7 2, -2 1, -2 -2), (0 0, 0.3 0, 0 0.3, 0 0))")
     pieces = cells.pieces(shape)
