@@ -20,14 +20,14 @@ def refine_clusters(
     first_grouping: Column,
     k: int,
     unsettled_share: float = 0.02,
-    max_passes: int = 100,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Add `cluster_id`, from 0 to k - 1, and the `distance` of `vector` from its cluster's mean.
 
     Each pass is one aggregation that returns k rows. The passes end when at most `unsettled_share`
     of the rows are nearer another cluster's mean. An empty cluster restarts at the worst-fitting
     row, so there are fewer than k only if there are fewer distinct vectors. `rows` is read in every
-    pass and should be stored.
+    pass and should be stored. An unsettled grouping is never returned: after `max_passes` this raises.
     """
     grouping = first_grouping
     means = _means(_summarise(rows, vector, size, grouping, grouping))
@@ -41,6 +41,8 @@ def refine_clusters(
         if moved <= unsettled_share and len(centres) == len(means):
             break
         grouping, means = regrouping, _means(groups)
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
     cases = " ".join(f"WHEN {number} THEN {_squared_distance(vector, mean)}" for number, mean in means.items())
     distance = F.expr(f"sqrt(CASE cluster_id {cases} END)")
     return rows.withColumn("cluster_id", grouping).withColumn("distance", distance)
