@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridlake.functions.csv_fields import is_number, split_fields, to_number
 from gridlake.functions.values import non_empty, or_zero
 from gridlake.operators.selection import stack
-from gridlake.runtime.tasks import spread
 from gridlake.sources.datasets import ALL_COLUMNS, DATASETS, Dataset, dataset_of, expected_header, per_dataset
 
 _IS_DATA_LINE = r"line_no > 1 AND line_text RLIKE r'\S'"
@@ -35,7 +34,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     full = F.array_size(fields) == per_dataset(lambda dataset: len(dataset.columns))
     counted = (
-        _of_datasets(spread(lines))
+        _of_datasets(lines)
         .withColumn("fields", F.when(F.expr(_IS_DATA_LINE), split_fields("line_text")))
         .groupBy("file_path", "dataset")
         .agg(

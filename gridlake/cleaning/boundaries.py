@@ -11,7 +11,7 @@ from gridlake.functions.rings import area_km2, is_flat, parse_rings, wound
 from gridlake.functions.values import computed_once
 from gridlake.operators.crossings import self_crossing
 from gridlake.runtime.storage import materialize
-from gridlake.runtime.tasks import spread
+from gridlake.runtime.tasks import over_all_cores
 
 AREA = ("layer", "edition", "area_code")
 
@@ -31,7 +31,7 @@ def judged(raw: DataFrame) -> DataFrame:
     `self_crossing` that holds for any ring, or else `valid`. Rings aren't compared with each other.
     """
     parsed = materialize(
-        spread(raw)
+        over_all_cores(raw, "boundary_id")
         .select("boundary_id", *AREA, computed_once(F.expr(parse_rings("wkt"))).alias("rings"))
         .withColumn("fault", F.expr(_PLAIN_FAULT))
         .withColumn("rings", F.expr(f"if(fault IS NULL, {wound('rings')}, NULL)"))

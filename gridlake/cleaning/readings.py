@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gridlake.functions.market_time import day_of, floor_hour, market_to_utc, parse_interval, utc_literal
 from gridlake.functions.values import computed_once, finite, non_empty, rounded
 from gridlake.operators.selection import latest, stack
-from gridlake.runtime.tasks import spread
 from gridlake.sources.datasets import Dataset
 
 
@@ -32,7 +31,7 @@ def is_usable(dataset: Dataset) -> Column:
 
 def usable(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Every version of every reading, typed."""
-    versions = typed(spread(raw), dataset).where(is_usable(dataset))
+    versions = typed(raw, dataset).where(is_usable(dataset))
     return versions.select(*dataset.key, *dataset.precedence)
 
 
@@ -51,15 +50,13 @@ def current(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return winners.withColumn("interval_utc", market_to_utc("market_time"))
 
 
-def merged(stored: DataFrame, batch: DataFrame, dataset: Dataset) -> DataFrame:
-    """`current` readings after a batch of `usable` rows has competed with them.
+def revisions(batch: DataFrame, dataset: Dataset) -> DataFrame:
+    """The newest version of each reading among `usable` rows, as a load for the cleaned table.
 
-    Merging is a maximum, so batches can be split, reordered and replayed freely. A count could
-    not survive a replay, so `versions` stays that of the last full build, and null for newer keys.
+    A count could not survive a replay, so these rows have no number of `versions`.
     """
-    versions = F.max("versions").alias("versions")
-    winners = latest(stack([stored, batch]), dataset.key, dataset.precedence, versions)
-    return winners.withColumn("interval_utc", market_to_utc("market_time"))
+    winners = latest(batch, dataset.key, dataset.precedence)
+    return winners.withColumns({"interval_utc": market_to_utc("market_time"), "versions": F.lit(None)})
 
 
 def merge_outcomes(stored: DataFrame, batch: DataFrame, dataset: Dataset) -> DataFrame:
@@ -86,18 +83,11 @@ def merge_outcomes(stored: DataFrame, batch: DataFrame, dataset: Dataset) -> Dat
 def hourly(readings: DataFrame, dataset: Dataset, *totals: Column) -> DataFrame:
     """Current readings of any grain as one row per series and `market_hour`, with its `market_day`.
 
-    Each measure is the mean of its own non-null readings, so an hourly MW is also a MWh. The rows
-    stay partitioned by region and day, so daily and all-fuel results need no further shuffle. With
-    copies gone, the clock bounds such a group.
+    Each measure is the mean of its own non-null readings, so an hourly MW is also a MWh.
     """
     means = [rounded(F.avg(name)).alias(name) for name in dataset.measures]
     hour = floor_hour("market_time").alias("market_hour")
-    return (
-        readings.withColumn("market_day", day_of("market_time"))
-        .repartition("network_region", "market_day")
-        .groupBy(*dataset.series, "market_day", hour)
-        .agg(*means, *totals)
-    )
+    return readings.groupBy(*dataset.series, day_of("market_time").alias("market_day"), hour).agg(*means, *totals)
 
 
 def version_history(raw: DataFrame, dataset: Dataset) -> DataFrame:

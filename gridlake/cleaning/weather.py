@@ -1,5 +1,7 @@
 """Cleaning weather station observations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from gridlake.functions.geo import is_located
 from gridlake.functions.market_time import floor_hour, utc_to_market
 from gridlake.functions.values import finite, rounded
 from gridlake.operators.selection import latest
-from gridlake.runtime.tasks import spread
 
 # The lowest and highest value that each variable can really take.
 POSSIBLE = {"temp_c": (-60, 60), "cloud_pct": (0, 100), "irradiance_wm2": (0, 1500)}
@@ -38,7 +39,7 @@ def checked(observations: DataFrame) -> DataFrame:
 
 def current(raw: DataFrame) -> DataFrame:
     """One row per station and time. A correction replaces the whole row, even with a bad value."""
-    return with_market_time(checked(newest(spread(raw))))
+    return with_market_time(checked(newest(raw)))
 
 
 def station_positions(observations: DataFrame) -> DataFrame:
@@ -59,10 +60,10 @@ def region_weather(observations: DataFrame) -> DataFrame:
     )
 
 
-def station_hours(observations: DataFrame, variable: str = "temp_c") -> DataFrame:
-    """The mean of one variable per station and `market_hour` in which it has a value."""
+def station_hours(observations: DataFrame, variables: Sequence[str] = ("temp_c",)) -> DataFrame:
+    """The mean of each of the `variables` per station and `market_hour` in which any has a value."""
     return (
-        observations.where(F.col(variable).isNotNull())
+        observations.where(F.coalesce(*variables).isNotNull())
         .groupBy("station_id", floor_hour("market_time").alias("market_hour"))
-        .agg(F.avg(variable).alias(variable))
+        .agg(*(F.avg(variable).alias(variable) for variable in variables))
     )

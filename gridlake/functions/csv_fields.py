@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.values import ColumnOrName, as_column, finite
 
-# Spark's CSV options for this dialect. White space is part of a field.
+# Spark's options for writing this dialect. White space is part of a field.
 CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A file that lost its line breaks would otherwise stop the whole load.
-    "maxColumns": "250000",
 }
 
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -28,6 +26,11 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
+def split_records(text: ColumnOrName) -> Column:
+    """The records of a whole file, in which a quoted field may span lines."""
+    return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|"[^"]*+"?)++'), 0)
+
+
 def _unquote(field: Column) -> Column:
     whole = rf"\A{_QUOTED}\z"
     inner = F.replace(F.regexp_extract(field, whole, 1), F.lit('""'), F.lit('"'))

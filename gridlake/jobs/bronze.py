@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gridlake.functions.values import finite, non_empty
+from gridlake.jobs import manifest
 from gridlake.jobs.run_log import logged_run
-from gridlake.jobs.tables import RAW, REFUSED_FILES
+from gridlake.jobs.tables import FILE_MANIFEST, RAW, REFUSED_FILES
 from gridlake.operators.expectations import ExpectationFailed
-from gridlake.operators.selection import not_among, restricted_to
+from gridlake.operators.selection import not_among
 from gridlake.runtime.storage import materialize
 from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import DATASETS, Dataset
@@ -32,6 +33,7 @@ def load_full(lake: Lakehouse, landing: LandingFolder, strict: bool = False) ->
         files = landing.files()
         if report_refused(lake, files) and strict:
             raise ExpectationFailed(f"some files in {landing.root} have a wrong header")
+        lake.overwrite(FILE_MANIFEST, None)
         for dataset in DATASETS:
             read = lake.overwrite(RAW[dataset], landing.rows(dataset, files), keep_if_empty=True)
             if not read:
@@ -41,23 +43,28 @@ def load_full(lake: Lakehouse, landing: LandingFolder, strict: bool = False) ->
             run.rows_out += stored
             if stored != read:
                 raise ExpectationFailed(f"{lake.name(RAW[dataset])} holds {stored} of {read} rows")
+        manifest.enter(lake, files, "raw")
 
 
 def load_new(lake: Lakehouse, landing: LandingFolder) -> str:
-    """Append the landed rows that the raw tables don't hold yet, and return their `load_id`."""
+    """Append the landed rows that the raw tables don't hold yet, and return their `load_id`.
+
+    Files that the manifest lists unchanged are not opened.
+    """
     load_id = new_load_id()
     with logged_run(lake, "load_raw_new") as run:
-        landed = landed_rows(lake, landing)
+        files = manifest.pending(lake, landing, "raw")
+        landed = landed_rows(lake, landing, files)
         run.rows_in = sum(rows.count() for rows in landed.values())
         appends = [partial(append_new, lake, d, rows, load_id) for d, rows in landed.items()]
         run.rows_out = sum(run_together(lake.spark, appends))
+        manifest.enter(lake, files, "raw")
     return load_id
 
 
-def landed_rows(lake: Lakehouse, landing: LandingFolder) -> dict[Dataset, DataFrame]:
-    """A snapshot of the folder's rows, so that files arriving during a run wait for the next."""
-    files = landing.files()
-    snapshots = [partial(materialize, landing.rows(dataset, files)) for dataset in DATASETS]
+def landed_rows(lake: Lakehouse, landing: LandingFolder, files: DataFrame) -> dict[Dataset, DataFrame]:
+    """The rows of `files`, parsed once for all the steps that need them. Refused files are reported."""
+    snapshots = [lambda dataset=dataset: materialize(landing.rows(dataset, files)) for dataset in DATASETS]
     *rows, _ = run_together(lake.spark, [*snapshots, partial(report_refused, lake, files)])
     return dict(zip(DATASETS, rows, strict=True))
 
@@ -68,19 +75,32 @@ def append_new(lake: Lakehouse, dataset: Dataset, landed: DataFrame, load_id: st
     A row's file is part of what it is: the same reading from another file is a new version, a
     loaded file adds nothing and a half-loaded one is completed.
     """
-    identity = [*dataset.columns, "source_file"]
-    held = restricted_to(lake.read(RAW[dataset]), "source_file", landed).withColumns({
-        **{column: non_empty(column) for column in dataset.text_columns},
-        **{column: finite(column) for column in dataset.values},
-    })
-    return lake.write_load(RAW[dataset], not_among(landed.distinct(), held, identity), load_id)
+    new, held = landed.distinct(), _held(lake, dataset, landed)
+    return lake.write_load(RAW[dataset], new if held is None else not_among(new, held, held.columns), load_id)
+
+
+def append_missing(lake: Lakehouse, dataset: Dataset, landing: LandingFolder, files: DataFrame) -> int:
+    """Like `append_new`, but the raw table ends up with a row as often as its file repeats it."""
+    times = files.selectExpr("file_path AS source_file", "landed_utc")
+    missing, held = landing.rows(dataset, files), _held(lake, dataset, times)
+    if held is not None:
+        missing = missing.select(*held.columns).exceptAll(held).join(times, "source_file")
+    return lake.write_load(RAW[dataset], missing)
+
+
+def _held(lake: Lakehouse, dataset: Dataset, landed: DataFrame) -> DataFrame | None:
+    """What identifies each raw row from the same files as `landed`, spelled as a load would."""
+    held = manifest.held_from(lake, RAW[dataset], landed)
+    spelled = [(finite if column in dataset.values else non_empty)(column).alias(column) for column in dataset.columns]
+    return None if held is None else held.select(*spelled, "source_file")
 
 
-def report_refused(lake: Lakehouse, files: DataFrame, load_id: str | None = None) -> int:
-    """Record and warn of the files that were refused for their header, and return their number."""
+def report_refused(lake: Lakehouse, files: DataFrame) -> int:
+    """Warn of the files that were refused for their header, and return their number. Each landing is recorded once."""
     refused = files.where("NOT accepted")
-    count = lake.write_load(REFUSED_FILES, refused, load_id)
+    count = refused.count()
     if count:
+        lake.write_load(REFUSED_FILES, not_among(refused, lake.read(REFUSED_FILES), ["file_path", "landed_utc"]))
         names = ", ".join(sorted(row.file_path for row in refused.take(_MOST_FILES_LOGGED)))
         log.warning("refused %d files for their header (all in %s): %s", count, lake.name(REFUSED_FILES), names)
     return count

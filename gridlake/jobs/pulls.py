@@ -133,13 +133,19 @@ def _fetch_and_land(pending: DataFrame, service: MarketService, landing: Landing
     """Land the chunks that the service answers, and return each one's `request_id` and `records`."""
     replies = service.replies(_calls(pending))
     answered = materialize(pending.join(responses.answered_ranges(replies), responses.RANGE))
-    land_replies(_winning_files(answered), replies, landing)
+    winners = _winning_files(answered)
+    written = land_replies(winners, replies, landing).join(winners, "file_path")
+    sizes = written.select("response_id", "row_count").distinct()
     files = _one_row_per_file(answered)
-    sizes = responses.records(replies.join(files, "response_id", "left_semi")).groupBy("response_id").count()
+    # Only a reply that lost its file's name to another has not been counted by the write.
+    unwritten = files.join(winners, "response_id", "left_anti")
+    if not unwritten.isEmpty():
+        losers = replies.join(unwritten, "response_id", "left_semi")
+        sizes = sizes.union(responses.records(losers).groupBy("response_id").count())
     return (
         files.join(sizes, "response_id", "left")
         .groupBy("request_id", "chunk_no")
-        .agg(or_zero(F.sum("count")).alias("records"))
+        .agg(or_zero(F.sum("row_count")).alias("records"))
     )
 
 
@@ -185,8 +191,7 @@ def _warn_of_malformed(replies: DataFrame) -> None:
 def file_contents(landing: LandingFolder, files: DataFrame) -> DataFrame:
     """Read back `files` (`file_path`, `dataset`): their rows, regions and the sum of the first value."""
     wanted = files.select("file_path", "dataset")
-    landing = landing.narrowed_to(wanted)
-    judged = landing.files()
+    judged = landing.files(landing.listing_of(wanted))
     rows = stack(
         landing.rows(dataset, judged).selectExpr(
             "source_file AS file_path", "network_region", f"{dataset.values[0]} AS value"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.cleaning import readings, weather
 from gridlake.functions.values import or_zero
 from gridlake.ingest import responses
-from gridlake.jobs import bronze, gold, pulls, silver, tables
+from gridlake.jobs import bronze, gold, manifest, pulls, silver, tables
 from gridlake.jobs.revision import Revision
 from gridlake.jobs.run_log import logged_run
 from gridlake.metrics import generation, minimum_demand
@@ -72,14 +72,16 @@ def stored_hourly(lake: Lakehouse, dataset: Dataset) -> DataFrame:
 
 
 def refresh(lake: Lakehouse, landing: LandingFolder) -> DataFrame:
-    """Carry the folder's files through the raw, cleaned and curated tables: the scheduled run.
+    """Carry the folder's new files through the raw, cleaned and curated tables: the scheduled run.
 
     Only the regions and days that the files touch are revised, and those are returned. Every layer
     works from the files themselves and not from what the layer before found new, and every step
-    can be repeated. So after a stop at any point, running again gives the same tables.
+    can be repeated. The files enter the manifest last. So after a stop at any point, running again
+    gives the same tables.
     """
     with logged_run(lake, "daily_refresh") as run:
-        landed = bronze.landed_rows(lake, landing)
+        files = manifest.pending(lake, landing, "curated")
+        landed = bronze.landed_rows(lake, landing, files)
         run.rows_in = sum(rows.count() for rows in landed.values())
         batches = {dataset: readings.usable(rows, dataset) for dataset, rows in landed.items()}
 
@@ -87,11 +89,12 @@ def refresh(lake: Lakehouse, landing: LandingFolder) -> DataFrame:
         revision, *appended = run_together(lake.spark, [partial(Revision, lake, stack(batches.values())), *appends])
         run.rows_out = sum(appended)
 
-        merges = [partial(silver.merge_readings, revision, dataset, rows) for dataset, rows in batches.items()]
+        merges = [partial(silver.merge_readings, lake, dataset, rows) for dataset, rows in batches.items()]
         rejects = [partial(silver.quarantine_new, lake, dataset, rows) for dataset, rows in landed.items()]
         run_together(lake.spark, merges + rejects)
 
         _revise_daily_tables(revision)
+        manifest.enter(lake, files, "curated")
     return revision.region_days
 
 

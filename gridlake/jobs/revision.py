@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gridlake.functions.market_time import day_of
-from gridlake.operators.selection import days_in, stack
+from gridlake.operators.selection import days_in
 from gridlake.runtime.storage import materialize
 from gridlake.sources.datasets import REGION_DAY
 from gridlake.sources.lakehouse import Lakehouse, Table
@@ -12,7 +12,7 @@ from gridlake.sources.lakehouse import Lakehouse, Table
 class Revision:
     """The `region_days` of some readings, in any table that is dated in market time.
 
-    Partitions without such a day are not read. The other rows of those with one are copied as they are.
+    Partitions without such a day are not read, and no row of another region or day is written.
     """
 
     def __init__(self, lake: Lakehouse, readings: DataFrame):
@@ -22,13 +22,14 @@ class Revision:
         self._days = days_in(self.region_days, "market_day")
 
     def stored(self, table: Table) -> DataFrame:
-        """The table's rows for the touched regions and days."""
-        return self._rows(table, "left_semi")
+        """The table's current rows for the touched regions and days."""
+
+        def touched(rows: DataFrame) -> DataFrame:
+            dated = rows.withColumn("market_day", day_of(table.dated_by))
+            return dated.join(self.region_days, REGION_DAY, "left_semi")
+
+        return self.lake.read(table, self._days, touched)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in the place of those. A touched day without new rows disappears."""
-        self.lake.overwrite(table, stack([self._rows(table, "left_anti"), rows]), self._days)
-
-    def _rows(self, table: Table, join_type: str) -> DataFrame:
-        dated = self.lake.read(table, self._days).withColumn("market_day", day_of(table.dated_by))
-        return dated.join(self.region_days, REGION_DAY, join_type)
+        self.lake.replace_rows(table, self.stored(table), rows)

@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from gridlake.cleaning import boundaries, installations, readings, weather
-from gridlake.jobs import tables
+from gridlake.jobs import manifest, tables
 from gridlake.jobs.revision import Revision
 from gridlake.jobs.run_log import Run, logged_run
-from gridlake.operators.selection import restricted_to
 from gridlake.runtime.storage import materialize
 from gridlake.runtime.tasks import run_together
 from gridlake.sources.datasets import Dataset
@@ -18,8 +18,18 @@ from gridlake.sources.lakehouse import Lakehouse, Table
 def build_readings(lake: Lakehouse, dataset: Dataset, raw: DataFrame) -> None:
     """Replace a dataset's cleaned table and its quarantine from all its raw rows."""
     with logged_run(lake, f"clean_{dataset.name}") as run:
-        cleaned = (tables.CLEANED[dataset], readings.current(raw, dataset))
-        _write_both(lake, run, raw, cleaned, (tables.QUARANTINE[dataset], readings.unusable(raw, dataset)))
+        usable = Observation()
+        current = readings.current(raw, dataset)
+
+        def count_versions(rows: DataFrame) -> DataFrame:
+            return rows.observe(usable, F.sum("versions").alias("rows"))
+
+        writes = [
+            partial(lake.overwrite, tables.CLEANED[dataset], current, watch=count_versions),
+            partial(lake.overwrite, tables.QUARANTINE[dataset], readings.unusable(raw, dataset)),
+        ]
+        run.rows_out, rejected = run_together(lake.spark, writes)
+        run.rows_in = (usable.get["rows"] or 0) + rejected
 
 
 def build_installations(lake: Lakehouse, raw: DataFrame) -> None:
@@ -73,19 +83,18 @@ def upsert_readings(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) ->
         outcomes, _ = run_together(
             lake.spark, [partial(materialize, won), partial(quarantine_new, lake, dataset, raw_batch)]
         )
-        merge_readings(revision, dataset, batch)
+        merge_readings(lake, dataset, batch.join(outcomes, list(dataset.key), "left_semi"))
         run.rows_out = outcomes.count()
     return outcomes
 
 
-def merge_readings(revision: Revision, dataset: Dataset, batch: DataFrame) -> None:
-    """Let the `usable` rows of a revision compete with the stored ones."""
-    table = tables.CLEANED[dataset]
-    revision.replace(table, readings.merged(revision.stored(table), batch, dataset))
+def merge_readings(lake: Lakehouse, dataset: Dataset, batch: DataFrame, load_id: str | None = None) -> None:
+    """Let `usable` rows compete with the stored ones. They are appended, and nothing stored is read or rewritten."""
+    lake.write_load(tables.CLEANED[dataset], readings.revisions(batch, dataset), load_id)
 
 
 def quarantine_new(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) -> None:
     """Quarantine the unusable rows of whole files, less those that an earlier run put there."""
     table = tables.QUARANTINE[dataset]
-    held = restricted_to(lake.read(table), "source_file", raw_batch)
-    lake.write_load(table, readings.unusable(raw_batch, dataset).select(*held.columns).exceptAll(held))
+    rejected, held = readings.unusable(raw_batch, dataset), manifest.held_from(lake, table, raw_batch)
+    lake.write_load(table, rejected if held is None else rejected.select(*held.columns).exceptAll(held))

@@ -27,6 +27,20 @@ REFUSED_FILES = Table(
     "file_path string, dataset string, landed_utc timestamp_ntz",
 )
 
+FILE_MANIFEST = Table(
+    "bronze",
+    "file_manifest",
+    "Landed files that have been dealt with in full, and how far their rows were carried.",
+    "file_path string, size bigint, modified_micros bigint, reach string COMMENT 'raw or curated'",
+)
+
+FILE_LOADS = Table(
+    "bronze",
+    "file_loads",
+    "The loads of the raw and quarantine tables that hold rows of each landed file.",
+    "table_name string, table_load string, source_file string",
+)
+
 
 def _cleaned(dataset: Dataset) -> Table:
     columns = [
@@ -34,11 +48,13 @@ def _cleaned(dataset: Dataset) -> Table:
         "market_time timestamp_ntz, interval_utc timestamp_ntz",
         *(f"{measure} double" for measure in dataset.measures),
         "source_file string",
-        "versions bigint COMMENT 'Raw rows of the reading at the last full build'",
+        "versions bigint COMMENT 'Raw rows of the reading at the last full build; null if revised since'",
         "landed_utc timestamp_ntz",
     ]
     comment = f"The current version of every {dataset.name} reading, at its own grain."
-    return Table("silver", f"region_{dataset.name}", comment, ", ".join(columns), "market_time")
+    # On a full tie the row with a number of versions stays, so a replay changes nothing.
+    order = (*dataset.precedence, "versions")
+    return Table("silver", f"region_{dataset.name}", comment, ", ".join(columns), "market_time", dataset.key, order)
 
 
 CLEANED = {dataset: _cleaned(dataset) for dataset in DATASETS}
@@ -132,6 +148,7 @@ MINIMUM_DEMAND = Table(
     cloud_pct double COMMENT 'Mean cloud cover at those stations, 0 to 100',
     irradiance_wm2 double COMMENT 'Mean sunshine at those stations'""",
     dated_by="market_day",
+    key=("market_day", "network_region"),
 )
 
 DAILY_ENERGY = Table(
@@ -146,6 +163,7 @@ DAILY_ENERGY = Table(
     generation_mwh double COMMENT 'Energy from all fuels, less what charged batteries',
     min_daytime_demand_mw double COMMENT 'Lowest hourly grid demand in hours 10 to 15'""",
     dated_by="market_day",
+    key=("market_day", "network_region"),
 )
 
 POSTCODE_CAPACITY = Table(
@@ -182,3 +200,53 @@ UNPLACED_SOLAR = Table(
     """postcode string COMMENT 'A retired or mail-only postcode, or one with no valid outline',
     capacity_kw double COMMENT 'Its rooftop solar capacity'""",
 )
+
+HEX_SOLAR_LAYER = Table(
+    "gold",
+    "postcode_hex_solar",
+    "Each postcode's rooftop solar capacity spread over the H3 cells that it overlaps.",
+    """postcode string COMMENT 'Postcode of the current boundary edition',
+    h3_cell string COMMENT 'H3 index in hexadecimal',
+    overlap_km2 double COMMENT 'Area of the postcode inside the cell',
+    dwellings bigint COMMENT 'Census dwellings with this postcode in the cell',
+    solar_kw double COMMENT 'The part of the postcode capacity placed in the cell',
+    basis string COMMENT 'What the capacity was spread by: dwellings, or area if there are none'""",
+)
+
+HEX_SUPPRESSION = Table(
+    "gold",
+    "hex_region_suppression",
+    "Where rooftop solar hides demand at each region's lowest daytime hour, by H3 cell.",
+    """h3_cell string COMMENT 'H3 index in hexadecimal',
+    network_region string COMMENT 'Market region; null for a cell that no region reaches',
+    solar_kw double COMMENT 'The part of the capacity of the cell that lies in the region',
+    region_solar_kw double COMMENT 'The capacity of all cells of the region',
+    worst_hour timestamp_ntz COMMENT 'The daytime hour of lowest demand in the region, in market time',
+    region_demand_mw double COMMENT 'Demand drawn from the grid in the region in that hour',
+    attributed_mw double COMMENT 'The suppression of that hour times the share of the cell in the capacity'""",
+)
+
+HEX_WEATHER = Table(
+    "gold",
+    "hex_hour_weather",
+    "Hourly weather at the centre of each H3 cell, weighted from its three nearest stations.",
+    """h3_cell string COMMENT 'H3 index in hexadecimal',
+    market_hour timestamp_ntz COMMENT 'Start of the hour in market time, UTC+10',
+    stations bigint COMMENT 'How many of the three stations had any value',
+    temp_c double COMMENT 'Temperature',
+    cloud_pct double COMMENT 'Cloud cover, 0 to 100',
+    irradiance_wm2 double COMMENT 'Sunshine'""",
+    dated_by="market_hour",
+)
+
+BACKFILL_REQUESTS = Table(
+    "gold",
+    "network_backfill_requests",
+    "The days to fetch again because a power series still has a gap on them, as backfill requests.",
+    """request_id bigint COMMENT 'A hash of the network and the range',
+    network_code string COMMENT 'The network to ask for',
+    run_kind string COMMENT 'Always backfill',
+    range_start timestamp_ntz COMMENT 'The first midnight of the range, in market time',
+    range_end timestamp_ntz COMMENT 'The midnight after its last day',
+    max_days int COMMENT 'The longest range that the service answers'""",
+)

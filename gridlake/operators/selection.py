@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from gridlake.functions.market_time import day_of
 from gridlake.functions.values import ColumnOrName
 
-_MOST_LISTED_VALUES = 2000
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """One row per key: the greatest in the `order` columns, null lowest, plus any group `totals`.
@@ -40,24 +38,6 @@ def not_among(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> Data
     return rows.alias("offered").join(known.alias("known"), F.expr(same), "left_anti")
 
 
-def restricted_to(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose `column` has a value that it also has in `wanted`.
-
-    A short list of values becomes a filter, with which the scan skips most of a large table unread.
-    A long one is joined.
-    """
-    listed = short_list(wanted, column)
-    if listed is None:
-        return rows.join(wanted.select(column).distinct(), column, "left_semi").select(*rows.columns)
-    return rows.where(F.col(column).isin(listed))
-
-
-def short_list(rows: DataFrame, value: ColumnOrName) -> list | None:
-    """All distinct values of a column, or None if there are too many to put in a filter."""
-    listed = [row[0] for row in rows.select(value).distinct().take(_MOST_LISTED_VALUES + 1)]
-    return listed if len(listed) <= _MOST_LISTED_VALUES else None
-
-
 def days_in(rows: DataFrame, time: str) -> list[date]:
     """The distinct days of a time column, in order. The calendar bounds the list."""
     return sorted(row[0] for row in rows.select(day_of(time)).distinct().collect())

@@ -118,6 +118,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """What lies directly in a small folder, which need not exist."""
+    filesystem, path = _locate(spark, location)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(path)] if filesystem.exists(path) else []
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())

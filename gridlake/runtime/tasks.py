@@ -7,37 +7,10 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
-# By default Spark cuts no file into smaller parts than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 200 * 2**10
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a Parquet scan out evenly over all cores if its files would leave most of them idle.
-
-    A well-compressed table of millions of rows can fit one file split. A scan with splits enough,
-    as every large one has, is returned as it is, without a shuffle; so is anything but a scan.
-    """
-    if scan.isStreaming or not _has_few_splits(scan):
-        return scan
-    try:
-        # By position in the file, which no hot key can skew and a retried task finds the same.
-        return over_all_cores(scan, F.shiftright(scan.metadataColumn("_metadata")["row_index"], 4))
-    except AnalysisException:
-        return scan
-
-
-def _has_few_splits(scan: DataFrame) -> bool:
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    few = scan.sparkSession.sparkContext.defaultParallelism / 2
-    return _WORTH_SPREADING_BYTES < size < few * _SMALLEST_SPLIT_BYTES and 0 < len(scan.inputFiles()) < few
-
 
 def over_all_cores(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Partition rows that are small but costly, which Spark would otherwise gather in few tasks."""

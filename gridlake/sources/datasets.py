@@ -27,10 +27,6 @@ class Dataset:
     def header(self) -> str:
         return ",".join(self.header_names)
 
-    @property
-    def file_pattern(self) -> str:
-        return f"{self.file_prefix}_*.csv"
-
     @property
     def text_columns(self) -> tuple[str, ...]:
         return ("interval_text", *self.series)
@@ -40,11 +36,6 @@ class Dataset:
         """The raw table's names for the fields of a file, in file order."""
         return (*self.text_columns, *self.values)
 
-    @property
-    def field_schema(self) -> str:
-        """The schema under which lines are split. `typed_fields` then gives each its type."""
-        return ", ".join(f"`{name}` string" for name in self.header_names)
-
     @property
     def key(self) -> tuple[str, ...]:
         """What identifies a cleaned reading. Time leads because it tells rows apart soonest."""
@@ -60,11 +51,11 @@ class Dataset:
         """Among versions of one reading, the greatest in these columns is current."""
         return ("landed_utc", "source_file", *self.measures)
 
-    def typed_fields(self) -> list[Column]:
-        """Text fields as raw columns: empty fields and non-numbers become null."""
+    def typed_fields(self, fields: ColumnOrName) -> list[Column]:
+        """A line's array of fields as raw columns, by position. Missing and empty fields and non-numbers are null."""
         return [
-            (to_number(name) if name in self.values else non_empty(name)).alias(column)
-            for name, column in zip(self.header_names, self.columns, strict=True)
+            (to_number if column in self.values else non_empty)(F.get(fields, place)).alias(column)
+            for place, column in enumerate(self.columns)
         ]
 
 

@@ -1,11 +1,12 @@
 """File work that runs inside Spark tasks.
 
-Spark's writers choose their own file names and its readers hide empty files, while a landing
-folder needs fixed names and counts an empty file as delivered. These helpers fill that gap.
+Spark's writers choose their own file names, and its readers hide empty files, some folders and byte
+order marks. A landing folder needs fixed names and counts all of those. These helpers fill that gap.
 """
 
 import posixpath
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -19,14 +20,69 @@ from gridlake.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+LISTING = "file_path string, size bigint, modified_micros bigint"
 
-def keep_existing(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on the rows whose `file_path` names a file under `root`."""
+_LISTING = pa.schema({"file_path": pa.string(), "size": pa.int64(), "modified_micros": pa.int64()})
+# More than any header and its line end.
+_FIRST_BYTES = 256
+
+
+def top_folders(root: str) -> list[str]:
+    """The parts in which `root` is listed: its own files, named by the empty text, and each folder in it."""
+    filesystem, folder = _open(root)
+    return ["", *(entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(folder)) if not entry.is_file)]
+
+
+def files_in(root: str, top_folder: str) -> pa.RecordBatch:
+    """The `LISTING` of one of the `top_folders`."""
+    filesystem, folder = _open(root)
+    selector = fs.FileSelector(f"{folder}/{top_folder}".rstrip("/"), allow_not_found=True, recursive=bool(top_folder))
+    return _listed(folder, filesystem.get_file_info(selector))
+
+
+def state_of(root: str) -> str:
+    """A digest that changes when any file under `root` arrives, changes or leaves."""
+    digest = sha256()
+    for top_folder in sorted(top_folders(root)):
+        digest.update(repr(files_in(root, top_folder).sort_by("file_path").to_pydict()).encode())
+    return digest.hexdigest()
+
+
+def list_top(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _ in batches:
+        yield pa.record_batch({"folder": top_folders(root)})
+
+
+def list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for top_folder in batch["folder"].to_pylist():
+            yield files_in(root, top_folder)
+
+
+def add_first_bytes(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the `first_bytes` of each row's `file_path`, without reading any further."""
+    filesystem, folder = _open(root)
+
+    def start_of(file_path: str) -> bytes:
+        with filesystem.open_input_stream(_inside(folder, file_path)) as stream:
+            return stream.read(_FIRST_BYTES)
+
+    for batch in batches:
+        yield batch.append_column("first_bytes", pa.array(map(start_of, batch["file_path"].to_pylist()), pa.binary()))
+
+
+def look_up(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `LISTING` of each `file_path` that names a file under `root`."""
     filesystem, folder = _open(root)
     for batch in batches:
         paths = [_inside(folder, path) for path in batch["file_path"].to_pylist()]
-        found = [info.is_file for info in filesystem.get_file_info(paths)]
-        yield batch.filter(pa.array(found, pa.bool_()))
+        yield _listed(folder, filesystem.get_file_info(paths))
+
+
+def _listed(folder: str, entries: list[fs.FileInfo]) -> pa.RecordBatch:
+    files = [entry for entry in entries if entry.is_file]
+    paths = [entry.path[len(folder) + 1 :] for entry in files]
+    return pa.record_batch([paths, [f.size for f in files], [f.mtime_ns // 1000 for f in files]], schema=_LISTING)
 
 
 def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +126,6 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _inside(folder: str, file_path: str) -> str:
-    """The full path of a file. Spark skips folders that begin with `.` or `_`, so those are refused."""
-    if any(part[:1] in ("", ".", "_") for part in file_path.split("/")[:-1]):
-        raise ValueError(f"{file_path!r} leads out of the landing folder, or into a hidden part of it")
+    if ".." in file_path.split("/"):
+        raise ValueError(f"{file_path!r} leads out of the landing folder")
     return f"{folder}/{file_path}"

@@ -34,8 +34,12 @@ SCHEMAS = {
     "run_log": """
         notebook_name string, start_time timestamp_ntz, end_time timestamp_ntz, rows_in bigint,
         rows_out bigint, status string""",
+    "network_regions": "network_region string, network_code string",
 }
 
+# By default a stream passes over files that are a week older than the newest it has seen.
+_ANY_AGE = f"{365 * 10_000}d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
@@ -46,6 +50,7 @@ def read_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int = 2*
     """Stream the Parquet files that arrive in `folder` as rows of table `name`.
 
     A backlog is worked off in batches of about `batch_bytes`, each of which saves its progress.
+    A file is read however old it is when it arrives.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
     return reader.parquet(folder)

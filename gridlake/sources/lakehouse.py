@@ -1,28 +1,38 @@
-"""Catalog tables in three layers: bronze (raw), silver (cleaned) and gold (curated)."""
+"""Catalog tables in three layers: bronze (raw), silver (cleaned) and gold (curated).
+
+No write touches the only copy of a row. An update appends a load, and a replacement is written
+beside the table that it replaces, so a job that dies at any point has destroyed nothing.
+"""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlake.functions.market_time import day_of
+from gridlake.operators.selection import not_among, stack
 from gridlake.runtime import storage
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[DataFrame], DataFrame]
+
 LAYERS = ("bronze", "silver", "gold")
 
+LOAD = "load_id"
 _PERIOD = "period_start"
-_LOAD = "load_id"
 _PARTITION_TYPES = {
     _PERIOD: "date COMMENT 'First day of the partition'",
-    _LOAD: "string COMMENT 'The load that wrote the row'",
+    LOAD: "string COMMENT 'The load that wrote the row'",
 }
+_FIRST_BUILD = "000000"
 
 # How much time a partition can hold, and the first day of the one in which a day lies.
 PERIODS: dict[str, Callable[[date], date]] = {
@@ -36,8 +46,9 @@ PERIODS: dict[str, Callable[[date], date]] = {
 class Table:
     """A table's declaration. `columns` is DDL and may carry column comments.
 
-    A table is partitioned by its `dated_by` column, so that a revision rewrites only the periods
-    it touches. Without one it is partitioned by load, so that a repeated load replaces its own rows.
+    A table is partitioned by load, and before that by the period of its `dated_by` column if it has
+    one. A dated table with a `key` can be revised. Each load then has one row per key, and of a
+    key's rows the greatest in `precedence` is current, or on a tie that of the last load by name.
     """
 
     layer: str
@@ -45,27 +56,38 @@ class Table:
     comment: str
     columns: str
     dated_by: str | None = None
+    key: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
 
     @property
-    def partition(self) -> str:
-        return _PERIOD if self.dated_by else _LOAD
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def current_sql(self, source: str) -> str:
+        """The winning row of each key in `source`, which may be one that marks the key as `removed`."""
+        others = [name for name in self.schema.names if name not in self.key + self.precedence]
+        key, order = ", ".join(self.key), ", ".join([*self.precedence, LOAD, *others, "removed"])
+        return f"SELECT {key}, winner.* FROM (SELECT {key}, max(struct({order})) AS winner FROM {source} GROUP BY ALL)"
+
+
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def new_load_id() -> str:
     """A name for one load that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
+    return f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid4().hex[:8]}"
 
 
 class Lakehouse:
     """The layer schemas `<prefix>bronze`, `<prefix>silver` and `<prefix>gold` under one folder.
 
-    `period` is what one partition of a dated table holds, and so the least that a revision
-    rewrites: a month by default, or a week or day for a large market. It is fixed when the folder
-    is first used.
+    `period` is what one partition of a dated table holds, and so the least that a revision reads:
+    a month by default, or a week or day for a large market. It is fixed when the folder is first used.
 
-    Tables are registered when first used, so a session without a lasting catalog finds what
-    earlier sessions wrote. Partitions are swapped in only once their write has succeeded. The
-    tables are plain files with no transaction log: let one job at a time write a dated table.
+    In the catalog, a table is a view of the current rows of its latest complete build. Both are
+    registered when first used, so a session without a lasting catalog finds what earlier sessions
+    wrote. Jobs may append side by side, but only one at a time may replace or revise a table.
     """
 
     def __init__(
@@ -81,8 +103,9 @@ class Lakehouse:
         self.prefix = prefix
         self.period = self._settle_period(period)
         self.file_format = file_format
-        self._registered: set[Table] = set()
-        self._registering = Lock()
+        self._registered: set[str] = set()
+        self._viewed: dict[Table, str] = {}
+        self._registering = RLock()
         self._create_layers()
 
     @classmethod
@@ -107,104 +130,177 @@ class Lakehouse:
                 raise RuntimeError(f"schema {schema} was not created")
 
     def name(self, table: Table) -> str:
-        """The table's name in the catalog. It is created, with its comments, if it is absent."""
+        """The name under which SQL reads the table. It is created, with its comments, if it is absent."""
         name = f"{self.prefix}{table.layer}.{table.name}"
         with self._registering:
-            if table not in self._registered and not self.spark.catalog.tableExists(name):
-                self._create(table, name)
-            self._registered.add(table)
+            stored = self._stored(table)
+            if self._viewed.get(table) != stored:
+                self._create_view(table, name, stored)
+                self._viewed[table] = stored
         return name
 
-    def _create(self, table: Table, name: str) -> None:
-        location = f"{self.root}/{table.layer}/{table.name}"
-        written_before = storage.exists(self.spark, location)
-        storage.make_folder(self.spark, location)
-        self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {name} ({table.columns})
-            USING {self.file_format} OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({table.partition} {_PARTITION_TYPES[table.partition]})
-            LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}""")
-        if written_before:
-            self.spark.catalog.recoverPartitions(name)
-
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves its progress: beside the tables that it feeds."""
         return f"{self.root}/progress/{stream}"
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The table's declared columns. With `days`, only the partitions that hold those, whole."""
-        rows = self.spark.table(self.name(table))
-        if days is not None:
-            starts = [F.lit(start).cast("date") for start in sorted(self._partitions_of(days))]
-            rows = rows.where(F.col(_PERIOD).isin(starts))
-        return rows.drop(table.partition)
+    def read(self, table: Table, days: Collection[date] | None = None, narrow: Step = _as_is) -> DataFrame:
+        """The table's current rows. With `days`, only the periods that hold those, whole.
+
+        `narrow` picks rows before a key's versions compete. They do so only in periods with several loads.
+        """
+        rows = self.history(table, days)
+        if not table.key:
+            return narrow(rows).select(*table.schema.names)
+        partitions = self._partitions(table)
+        rows = rows.where(F.col(LOAD).isin({load for _, load in partitions}))
+        if revised := _revised(partitions):
+            contested = F.col(_PERIOD).isin(revised)
+            winners = self.spark.sql(table.current_sql("{rows}"), rows=narrow(rows.where(contested)))
+            return stack([narrow(rows.where(~contested)), winners]).where("NOT removed").select(*table.schema.names)
+        return narrow(rows).where("NOT removed").select(*table.schema.names)
+
+    def history(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all loads with their `load_id`, those that were revised since included."""
+        stored = self._stored(table)
+        self.spark.catalog.refreshTable(stored)
+        rows = self.spark.table(stored)
+        return rows if days is None else rows.where(F.col(_PERIOD).isin({str(PERIODS[self.period](d)) for d in days}))
+
+    def loads(self, table: Table) -> set[str]:
+        return {partition[-1] for partition in self._partitions(table)}
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
-        return self.spark.table(self.name(table)).where(F.col(_LOAD) == load_id).drop(_LOAD)
+        return self.history(table).where(F.col(LOAD) == load_id).select(*table.schema.names)
 
     def write_load(self, table: Table, rows: DataFrame, load_id: str | None = None) -> int:
         """Append rows as one load, and return their number. Other loads stay as they are.
 
-        Repeating a `load_id` replaces what the earlier attempt stored.
+        Writing the same rows under the same `load_id` again changes nothing.
         """
-        if table.dated_by:
-            raise ValueError(f"{table.name} is not partitioned by load")
-        return self._insert(table, rows, load_id)[0]
+        count = self._insert(table, self._stored(table), rows, load_id)
+        self.name(table)
+        return count
 
-    def overwrite(
-        self,
-        table: Table,
-        rows: DataFrame,
-        days: Collection[date] | None = None,
-        keep_if_empty: bool = False,
-    ) -> int:
-        """Replace the table, or just the partitions that hold `days`, and return the rows written.
+    def replace_rows(self, table: Table, old: DataFrame, new: DataFrame) -> None:
+        """Put `new` in the place of the current rows `old` of a table with a key and no precedence.
+
+        This appends one load: the new rows, and a mark for each old key that they lack.
+        """
+        new = storage.materialize(new)
+        gone = not_among(old.select(*table.key), new, table.key)
+        self.write_load(table, stack([new.selectExpr("*", "false AS removed"), gone.selectExpr("*", "true AS removed")]))
 
-        With `keep_if_empty`, the table is left as it was if there are no rows.
+    def overwrite(self, table: Table, rows: DataFrame | None, keep_if_empty: bool = False, watch: Step = _as_is) -> int:
+        """Replace the table by `rows`, or by nothing, and return the rows written.
+
+        Readers see the old rows until all new ones are stored. With `keep_if_empty`, the table is
+        left as it was if there are no rows. `watch` may observe the rows as they are written.
         """
-        count, written = self._insert(table, rows)
+        old = self._build(table)
+        new = f"{int(old[: len(_FIRST_BUILD)]) + 1:06d}_{uuid4().hex[:8]}"
+        count = 0 if rows is None else self._insert(table, self._stored(table, new), rows, watch=watch)
         if count or not keep_if_empty:
-            listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-            stale = {row[0].partition("=")[2] for row in listed} - written
-            for value in sorted(stale if days is None else stale & self._partitions_of(days)):
-                self._empty_partition(table, value)
+            storage.make_folder(self.spark, self._location(table, f"_complete/{new}"))
+            self.name(table)
+            self._retire(table, old)
+        else:
+            self._retire(table, new)
         return count
 
-    def replace_groups(self, table: Table, rows: DataFrame, groups: DataFrame, days: Collection[date]) -> int:
-        """Replace the stored rows that match a row of `groups`, all of which lie on `days`.
+    def compact(self, table: Table) -> None:
+        """Merge the loads of every revised period of a table with a key. Its current rows never change.
 
-        A group without new rows disappears. Returns the rows that the rewritten partitions hold.
+        The merged load is stored before any other is emptied, so a stop at any point is harmless.
         """
-        kept = self.read(table, days).join(groups, groups.columns, "left_anti")
-        return self.overwrite(table, kept.unionByName(rows), days)
+        stored, partitions = self._stored(table), self._partitions(table)
+        if not (revised := _revised(partitions)):
+            return
+        rows = self.history(table).where(F.col(_PERIOD).isin(revised))
+        self.write_load(table, self.spark.sql(table.current_sql("{rows}"), rows=rows))
+        merged = [
+            f"PARTITION ({_PERIOD} = {sql_text(period)}, {LOAD} = {sql_text(load)})"
+            for period, load in partitions
+            if period in revised
+        ]
+        for partition in merged:
+            self.spark.sql(f"INSERT OVERWRITE {stored} {partition} SELECT *, true FROM {{rows}}", rows=self._nothing(table))
+        self.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS {', '.join(merged)}")
+
+    def _location(self, table: Table, part: str) -> str:
+        return f"{self.root}/{table.layer}/{table.name}/{part}"
+
+    def _build(self, table: Table) -> str:
+        return max(storage.names_in(self.spark, self._location(table, "_complete")), default=_FIRST_BUILD)
+
+    def _stored(self, table: Table, build: str | None = None) -> str:
+        """The partitioned catalog table that holds a build, by default the latest complete one."""
+        build = build or self._build(table)
+        name = f"{self.prefix}{table.layer}.{table.name}_{build}"
+        with self._registering:
+            if name not in self._registered and not self.spark.catalog.tableExists(name):
+                self._create(table, name, self._location(table, build))
+            self._registered.add(name)
+        return name
 
-    def _partitions_of(self, days: Collection[date]) -> set[str]:
-        return {PERIODS[self.period](day).isoformat() for day in days}
+    def _create(self, table: Table, name: str, location: str) -> None:
+        written_before = storage.exists(self.spark, location)
+        storage.make_folder(self.spark, location)
+        partitions = (f"{column} {_PARTITION_TYPES[column]}" for column in [_PERIOD] * bool(table.dated_by) + [LOAD])
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({table.columns}{", removed boolean" if table.key else ""})
+            USING {self.file_format} OPTIONS (partitionOverwriteMode 'dynamic')
+            PARTITIONED BY ({", ".join(partitions)})
+            LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}""")
+        if written_before:
+            self.spark.catalog.recoverPartitions(name)
 
-    def _insert(self, table: Table, rows: DataFrame, load_id: str | None = None) -> tuple[int, set[str]]:
-        """Replace the partitions that `rows` fall in. The write itself counts and lists them."""
-        name = self.name(table)
+    def _create_view(self, table: Table, name: str, stored: str) -> None:
+        schema = table.schema
+        columns = (f"{field.name} COMMENT {sql_text(field.metadata.get('comment', ''))}" for field in schema)
+        source = f"({table.current_sql(stored)}) WHERE NOT removed" if table.key else stored
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {name} ({", ".join(columns)}) COMMENT {sql_text(table.comment)}
+            AS SELECT {", ".join(schema.names)} FROM {source}""")
+
+    def _partitions(self, table: Table) -> list[list[str]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._stored(table)}").collect()
+        return [[level.partition("=")[2] for level in row[0].split("/")] for row in listed]
+
+    def _insert(
+        self, table: Table, stored: str, rows: DataFrame, load_id: str | None = None, watch: Step = _as_is
+    ) -> int:
+        """Write one load, in the place of any earlier attempt at it. The write itself counts the rows."""
+        added = {LOAD: F.lit(load_id or new_load_id())}
+        if table.key and "removed" not in rows.columns:
+            added["removed"] = F.lit(False)
         if table.dated_by:
             day = day_of(table.dated_by)
             rows = rows.withColumn(_PERIOD, day if self.period == "day" else F.trunc(day, self.period))
             # Gathers each partition into few files, and splits a large one over many tasks.
             rows = rows.hint("rebalance", _PERIOD)
-        else:
-            rows = rows.withColumn(_LOAD, F.lit(load_id or new_load_id()))
         seen = Observation()
-        partitions = F.collect_set(table.partition).cast("array<string>").alias("partitions")
-        rows = rows.select(*self.spark.table(name).columns).observe(seen, F.count("*").alias("rows"), partitions)
-        rows.write.insertInto(name, overwrite=True)
-        self.spark.catalog.refreshTable(name)
-        counted = seen.get
-        log.info("wrote %d rows to %s", counted["rows"], name)
-        return counted["rows"], set(counted["partitions"])
-
-    def _empty_partition(self, table: Table, value: str) -> None:
-        partition = f"PARTITION ({table.partition} = {sql_text(value)})"
-        nothing = self.spark.createDataFrame([], table.columns).limit(0)
-        self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} SELECT * FROM {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
+        rows = rows.withColumns(added).select(*self.spark.table(stored).columns)
+        watch(rows).observe(seen, F.count("*").alias("rows")).write.insertInto(stored, overwrite=True)
+        self.spark.catalog.refreshTable(stored)
+        count = seen.get["rows"]
+        log.info("wrote %d rows to %s", count, stored)
+        return count
+
+    def _retire(self, table: Table, build: str) -> None:
+        """Overwrite a build that is not current with no rows, all partitions at once, and unregister it."""
+        location = self._location(table, build)
+        if storage.exists(self.spark, location):
+            stored = self._stored(table, build)
+            self._nothing(table).write.saveAsTable(stored, self.file_format, "overwrite", path=location)
+            self.spark.sql(f"DROP TABLE {stored}")
+
+    def _nothing(self, table: Table) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema))
+
+
+def _revised(partitions: list[list[str]]) -> set[str]:
+    """The periods that hold more than one load."""
+    return {period for period, loads in Counter(period for period, _ in partitions).items() if loads > 1}
 
 
 def sql_text(text: str) -> str:

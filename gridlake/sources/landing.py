@@ -1,20 +1,26 @@
-"""The landing folder: headed CSV files of power and demand, waiting to be loaded."""
+"""The landing folder: headed CSV files of power and demand, waiting to be loaded.
 
-from copy import copy
+Executors list the folder and read each file's first bytes. Spark's readers then get the paths of
+just the files that are wanted, so no file is passed over for its age or its folder's name.
+"""
+
+import re
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.csv_fields import CSV_OPTIONS
+from gridlake.functions.csv_fields import CSV_OPTIONS, split_fields, split_records
 from gridlake.functions.market_time import instant_to_utc
-from gridlake.functions.values import holds
-from gridlake.operators.selection import short_list
+from gridlake.functions.values import computed_once
 from gridlake.runtime import storage
+from gridlake.runtime.tasks import over_all_cores
 from gridlake.sources import file_tasks
-from gridlake.sources.datasets import DATASETS, Dataset, dataset_of, expected_header, per_dataset
+from gridlake.sources.datasets import Dataset, dataset_of, expected_header, per_dataset
 
-_ANY_DATASET = "{" + ",".join(dataset.file_pattern for dataset in DATASETS) + "}"
+_BYTE_ORDER_MARK = "\ufeff"
+# Makes Spark's CSV reader give every line after the header whole: no line can hold a carriage return.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": ""}
 
 
 class LandingFolder:
@@ -36,20 +42,10 @@ class LandingFolder:
         self.root = storage.make_folder(spark, str(root))
         self.arrivals = arrivals
         self.multiline = multiline
-        self._worth_reading = F.lit(True)
-
-    def narrowed_to(self, files: DataFrame) -> "LandingFolder":
-        """The same folder, whose reads may skip any file that is not a `file_path` of `files`."""
-        narrowed = copy(self)
-        names = short_list(files, F.substring_index("file_path", "/", -1))
-        if names is not None:
-            narrowed._worth_reading = _unescaped(F.col("_metadata.file_name")).isin(names)
-        return narrowed
 
     def existing(self, paths: DataFrame) -> DataFrame:
-        """The rows of `paths` whose `file_path` is in the folder now, even as an empty file."""
-        found = paths.mapInArrow(partial(file_tasks.keep_existing, self.root), paths.schema)
-        return storage.materialize(found)
+        """Each `file_path` of `paths` that is in the folder now, even as an empty file."""
+        return storage.materialize(self.listing_of(paths).select("file_path"))
 
     def write(self, files: DataFrame, records: DataFrame) -> DataFrame:
         """Write each `file_path` of `files` whole, and return the `row_count` of each.
@@ -73,115 +69,96 @@ class LandingFolder:
             .select("file_path", header.alias("header"), line.alias("line_text"))
         )
         write = partial(file_tasks.write_files, self.root)
-        return storage.materialize(lines.mapInArrow(write, "file_path string, row_count bigint"))
-
-    def lines(self, stream: bool = False) -> DataFrame:
-        """Every line of every power and demand file, as they are now or as files arrive."""
-        reader = self.spark.readStream if stream else self.spark.read
-        text = reader.options(recursiveFileLookup=True, pathGlobFilter=_ANY_DATASET).text(self.root)
-        return text.where(self._worth_reading).selectExpr(
-            "_metadata.file_path AS file_uri",
-            "_metadata.file_modification_time AS modified",
-            "_metadata.file_block_start AS block_start",
-            "value AS line_text",
-        )
+        written = storage.materialize(lines.mapInArrow(write, "file_path string, row_count bigint"))
+        example = written.first()
+        if example and not storage.exists(self.spark, f"{self.root}/{example.file_path}"):
+            raise RuntimeError(f"{self.root} is not shared: what executors write there can't be seen from here")
+        return written
 
-    def numbered_lines(self) -> DataFrame:
-        """The lines as the audits take them: `file_path`, `line_no` from 1, and `line_text`."""
-        lines = storage.materialize(with_line_ids(self.lines()))
-        block = ["file_uri", "block_start"]
-        so_far = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("block_start"))
-        blocks = (
-            lines.groupBy(*block)
-            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-            .withColumns({"last_no": so_far, "file_path": self._relative("file_uri")})
-        )
-        return lines.join(blocks, block).selectExpr(
-            "file_path", "int(last_no - (last_id - line_id)) AS line_no", "line_text"
-        )
+    def listing(self) -> DataFrame:
+        """The `file_path`, `size` and `modified_micros` of every file, listed a top folder per task."""
+        top = self.spark.range(0, 1, 1, 1).mapInArrow(partial(file_tasks.list_top, self.root), "folder string")
+        return over_all_cores(top, "folder").mapInArrow(partial(file_tasks.list_files, self.root), file_tasks.LISTING)
 
-    def files(self) -> DataFrame:
-        """One row per non-empty power or demand file, saying whether its header is `accepted`."""
-        return self.judge_headers(with_line_ids(self.lines().where("block_start = 0")))
-
-    def judge_headers(self, lines: DataFrame) -> DataFrame:
-        """`files` for the given lines, which come `with_line_ids`."""
-        line_id = F.col("line_id")
-        header_lines = [
-            F.min(F.when(F.col("line_text") == d.header, line_id)).alias(d.name) for d in DATASETS
-        ]
-        header_line = per_dataset(lambda dataset: F.col(dataset.name))
-        files = (
-            lines.where("block_start = 0")
-            .groupBy("file_uri", "modified")
-            .agg(F.min(line_id).alias("first_line_id"), *header_lines)
-            .withColumn("file_path", self._relative("file_uri"))
-            .withColumn("dataset", dataset_of("file_path"))
-        )
-        landed_utc = instant_to_utc("modified")
+    def listing_of(self, paths: DataFrame) -> DataFrame:
+        """The `listing` of just these distinct `file_path`s, at a cost that doesn't grow with the folder."""
+        return paths.select("file_path").mapInArrow(partial(file_tasks.look_up, self.root), file_tasks.LISTING)
+
+    def files(self, listing: DataFrame | None = None) -> DataFrame:
+        """The non-empty power and demand files of a `listing`, by default the whole folder's.
+
+        Adds `dataset`, `landed_utc`, and whether the file is `accepted`: it starts with exactly its header.
+        """
+        listing = self.listing() if listing is None else listing
+        listed = listing.withColumn("dataset", dataset_of("file_path")).where("dataset IS NOT NULL AND size > 0")
+        with_start = listed.withColumn("first_bytes", F.lit(b"")).schema.toNullable()
+        files = listed.mapInArrow(partial(file_tasks.add_first_bytes, self.root), with_start)
+        landed_utc = instant_to_utc(F.timestamp_micros("modified_micros"))
         if self.arrivals is not None:
             stated = self.arrivals.groupBy("file_path").agg(F.max("landed_utc").alias("stated"))
             files = files.join(stated, "file_path", "left")
             landed_utc = F.coalesce("stated", landed_utc)
+        first_line = F.regexp_extract(F.col("first_bytes").cast("string"), r"\A[^\r\n]*", 0)
         return storage.materialize(
             files.select(
-                "file_uri",
-                "file_path",
-                "dataset",
-                "first_line_id",
-                holds(header_line == F.col("first_line_id")).alias("accepted"),
+                *listed.columns,
                 landed_utc.alias("landed_utc"),
+                (first_line == expected_header()).alias("accepted"),
+                first_line.startswith(_BYTE_ORDER_MARK).alias("has_byte_order_mark"),
             )
         )
 
     def rows(self, dataset: Dataset, files: DataFrame | None = None) -> DataFrame:
-        """One raw row per data line of the dataset's accepted files, tagged with its file.
+        """One raw row per data line of the dataset's accepted `files`, tagged with its file. No other is opened.
 
-        Fields bind by position, which is why a file with any other header gives no rows. Pass
-        `files` to share one header check between both datasets.
+        Fields bind by position, which is why a file with any other header gives no rows.
         """
-        fields = (
-            self.spark.read.schema(dataset.field_schema)
-            .options(recursiveFileLookup=True, pathGlobFilter=dataset.file_pattern)
-            .options(header=True, multiLine=self.multiline, **CSV_OPTIONS)
-            .csv(self.root)
-            .where(self._worth_reading)
-            .withColumn("file_uri", F.col("_metadata.file_path"))
-        )
         files = self.files() if files is None else files
-        return _as_raw_rows(fields.join(_accepted(files, dataset), "file_uri"), dataset)
+        accepted = files.where(F.col("accepted") & (F.col("dataset") == dataset.name))
+        if self.multiline:
+            texts = self._read(self.spark.read.format("text").option("wholetext", True), accepted)
+            lines = texts.select("file_path", F.posexplode(split_records("value")).alias("place", "value"))
+            lines = lines.where("place > 0")
+        else:
+            lines = self._read(self.spark.read.format("csv").options(**_WHOLE_LINES), accepted)
+        return (
+            lines.where(F.col("value").rlike(r"\S"))
+            .select("file_path", computed_once(split_fields("value")).alias("fields"))
+            .select(*dataset.typed_fields("fields"), F.col("file_path").alias("source_file"))
+            .join(accepted.selectExpr("file_path AS source_file", "landed_utc"), "source_file", "left")
+            .select(*dataset.columns, "source_file", "landed_utc")
+        )
 
-    def _relative(self, uri: str) -> Column:
-        path = self.root.partition(":")[2]
-        depth = len([part for part in path.split("/") if part])
-        return _unescaped(F.regexp_replace(uri, rf"\A[^:]+:(?:/+[^/]+){{{depth}}}/", ""))
+    def numbered_lines(self) -> DataFrame:
+        """The lines as the audits take them: `file_path`, `line_no` from 1, and `line_text`."""
+        files = self.files()
+        lines = self._read(self.spark.read.format("text"), files)
+        lines = storage.materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+        block = ["file_path", "block_start"]
+        blocks = (
+            lines.groupBy(*block)
+            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+            .withColumn("last_no", F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start")))
+            .join(files, "file_path")
+        )
+        line_no = F.expr("int(last_no - (last_id - line_id))")
+        # Spark's reader strips the mark, for which a load refuses the file.
+        mark = F.when(F.col("has_byte_order_mark") & (line_no == 1), _BYTE_ORDER_MARK)
+        return lines.join(blocks, block).select(
+            "file_path", line_no.alias("line_no"), F.concat_ws("", mark, "value").alias("line_text")
+        )
+
+    def _read(self, reader: DataFrameReader, files: DataFrame) -> DataFrame:
+        """Scan `files` as one text column. As in any file scan, their names pass through the session."""
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{row[0]}") for row in files.select("file_path").collect()]
+        uri = F.col("_metadata.file_path")
+        relative = F.substr(uri, F.length(F.substring_index(uri, "/", self.root.count("/") + 1)) + 2)
+        return reader.load(paths, schema="value string").select(
+            _unescaped(relative).alias("file_path"), F.col("_metadata.file_block_start").alias("block_start"), "value"
+        )
 
 
 def _unescaped(uri_part: Column) -> Column:
     """Spark gives file names escaped as in a URI, where, unlike in a web form, `+` is itself."""
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
-
-
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Add a `line_id` that counts up through each block of a file. Store it before using it twice."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
-
-
-def rows_of_lines(lines: DataFrame, files: DataFrame, dataset: Dataset) -> DataFrame:
-    """`LandingFolder.rows` for lines that were already read, such as one batch of a stream."""
-    fields = F.from_csv("line_text", dataset.field_schema, CSV_OPTIONS)
-    data_lines = lines.join(_accepted(files, dataset), "file_uri").where(
-        r"line_id != first_line_id AND line_text RLIKE r'\S'"
-    )
-    # Going through `inline` splits each line once, however many of its fields are used.
-    return _as_raw_rows(data_lines.select("*", F.inline(F.array(fields))), dataset)
-
-
-def _accepted(files: DataFrame, dataset: Dataset) -> DataFrame:
-    return files.where(F.col("accepted") & (F.col("dataset") == dataset.name))
-
-
-def _as_raw_rows(fields: DataFrame, dataset: Dataset) -> DataFrame:
-    return fields.select(
-        *dataset.typed_fields(), F.col("file_path").alias("source_file"), "landed_utc"
-    )
+    decoded = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_part.contains("%"), decoded).otherwise(uri_part)

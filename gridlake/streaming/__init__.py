@@ -2,6 +2,6 @@
 
 Revisions come days or months late and none may be dropped, so no watermark could ever close a key.
 The jobs therefore keep their state in lakehouse tables, of which a batch reads only the partitions
-it touches. Every write is a maximum, a recomputation or a load named after its batch, so a batch that
-is replayed after a stop changes nothing.
+it touches. A batch only ever appends: its own rows, under its own name, and the summaries that it has
+recomputed. So a stop destroys nothing, and a batch that is replayed after one changes nothing.
 """

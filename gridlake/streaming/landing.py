@@ -5,28 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlake.jobs.bronze import report_refused
-from gridlake.jobs.tables import RAW
-from gridlake.runtime.storage import materialize
+from gridlake.jobs import bronze, manifest
 from gridlake.runtime.tasks import run_together
+from gridlake.sources.arrivals import read_arrivals
 from gridlake.sources.datasets import DATASETS
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.landing import LandingFolder, rows_of_lines, with_line_ids
+from gridlake.sources.landing import LandingFolder
 from gridlake.streaming import batches
 
 
 def start_loading(lake: Lakehouse, landing: LandingFolder, every: str | None = None) -> StreamingQuery:
-    """Append every new power and demand file to its raw table exactly once, across restarts."""
-    step = partial(load_batch, lake, landing)
-    return batches.start(landing.lines(stream=True), lake, "landing", step, every)
+    """Append every power and demand file to its raw table exactly once, across restarts and other loaders."""
+    arrivals = read_arrivals(lake.spark, landing.root)
+    return batches.start(arrivals, lake, "arrivals", lambda listing, _: load_batch(lake, landing, listing), every)
 
 
-def load_batch(lake: Lakehouse, landing: LandingFolder, lines: DataFrame, load_id: str) -> None:
-    """Load the lines of whole files, refusing those files whose first line isn't their header."""
-    lines = materialize(with_line_ids(lines))
-    files = landing.judge_headers(lines)
-    loads = [
-        partial(lake.write_load, RAW[dataset], rows_of_lines(lines, files, dataset), load_id)
-        for dataset in DATASETS
-    ]
-    run_together(lake.spark, [*loads, partial(report_refused, lake, files, load_id)])
+def load_batch(lake: Lakehouse, landing: LandingFolder, listing: DataFrame) -> None:
+    """Load the listed files that the manifest lacks, refusing those whose first line isn't their header."""
+    files = manifest.pending(lake, landing, "raw", listing)
+    loads = [partial(bronze.append_missing, lake, dataset, landing, files) for dataset in DATASETS]
+    run_together(lake.spark, [*loads, partial(bronze.report_refused, lake, files)])
+    manifest.enter(lake, files, "raw")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.cleaning import readings
 from gridlake.jobs.revision import Revision
 from gridlake.metrics.demand import with_suppression
-from gridlake.operators.selection import stack
+from gridlake.operators.selection import not_among, stack
 from gridlake.runtime.storage import materialize
 from gridlake.sources.datasets import DEMAND, POWER, ROOFTOP
 from gridlake.sources.lakehouse import Lakehouse, Table
@@ -59,8 +59,8 @@ def pair_batch(lake: Lakehouse, versions: DataFrame, load_id: str) -> None:
     """Note which versions are new in this batch, and write the pairs that hold at least one."""
     versions = materialize(versions.distinct().withColumn("first_load", F.lit(load_id)))
     revision = Revision(lake, versions)
-    seen = stack([revision.stored(SEEN_VERSIONS), versions]).groupBy(*_VERSION)
-    revision.replace(SEEN_VERSIONS, seen.agg(F.min("first_load").alias("first_load")))
+    earlier = revision.stored(SEEN_VERSIONS).where(F.col("first_load") != load_id)
+    lake.write_load(SEEN_VERSIONS, not_among(versions, earlier, _VERSION), load_id)
     pairs = _same_pull(revision.stored(SEEN_VERSIONS))
     lake.write_load(PAIRS, pairs.where(F.greatest("power_load", "demand_load") == load_id), load_id)
 

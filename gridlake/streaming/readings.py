@@ -26,6 +26,7 @@ LOWEST_READINGS = Table(
     suppression_mw double COMMENT 'Gross demand less grid demand at that time',
     alert boolean COMMENT 'Grid demand was below half of gross demand at that time'""",
     dated_by="market_day",
+    key=("market_day", "network_region"),
 )
 
 
@@ -37,23 +38,26 @@ def start_cleaning(
     return batches.start(raw_feed, lake, f"{dataset.name}_feed", step, every)
 
 
-def clean_batch(lake: Lakehouse, dataset: Dataset, raw: DataFrame, load_id: str) -> Revision:
+def clean_batch(lake: Lakehouse, dataset: Dataset, raw: DataFrame, load_id: str) -> None:
     """Merge the usable rows and quarantine the others."""
-    batch, rejected = readings.usable(raw, dataset), readings.unusable(raw, dataset)
-    quarantine = partial(lake.write_load, tables.QUARANTINE[dataset], rejected, load_id)
-    revision, _ = run_together(lake.spark, [partial(Revision, lake, batch), quarantine])
-    silver.merge_readings(revision, dataset, batch)
-    return revision
+    merge = partial(silver.merge_readings, lake, dataset, readings.usable(raw, dataset), load_id)
+    quarantine = partial(lake.write_load, tables.QUARANTINE[dataset], readings.unusable(raw, dataset), load_id)
+    run_together(lake.spark, [merge, quarantine])
 
 
 def start_lowest_readings(
     lake: Lakehouse, demand_feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Clean the demand feed as `start_cleaning` does, and keep `LOWEST_READINGS` up to date."""
-    return batches.start(demand_feed, lake, "demand_feed", partial(update_lowest_readings, lake), every)
+    """Keep `LOWEST_READINGS` up to date, with or without `start_cleaning` on the same feed.
+
+    Both merge into the cleaned table, which is safe to repeat. Only that one quarantines.
+    """
+    return batches.start(demand_feed, lake, "lowest_readings", partial(update_lowest_readings, lake), every)
 
 
 def update_lowest_readings(lake: Lakehouse, raw: DataFrame, load_id: str) -> None:
     """Recompute the days that a batch touches, since a revision can also raise or remove a minimum."""
-    revision = clean_batch(lake, DEMAND, raw, load_id)
+    batch = readings.usable(raw, DEMAND)
+    merge = partial(silver.merge_readings, lake, DEMAND, batch, load_id)
+    revision, _ = run_together(lake.spark, [partial(Revision, lake, batch), merge])
     revision.replace(LOWEST_READINGS, lowest_readings(revision.stored(tables.CLEANED[DEMAND])))

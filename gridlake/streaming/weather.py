@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.cleaning import weather
-from gridlake.functions.market_time import day_of, hours
-from gridlake.functions.values import or_zero
-from gridlake.metrics.weather import in_sliding_windows, window_summaries
-from gridlake.operators.selection import days_in, stack
+from gridlake.functions.market_time import day_of, floor_hour, hours
+from gridlake.metrics.weather import WINDOW_HOURS, WINDOW_SLIDE_HOURS, in_sliding_windows, window_summaries
+from gridlake.operators.selection import days_in
 from gridlake.operators.sequences import merge_spans
 from gridlake.runtime.storage import materialize
 from gridlake.runtime.tasks import run_together
@@ -36,6 +35,8 @@ ON_TIME = Table(
     "The newest on-time delivery of every observation, with its values as sent.",
     f"{SCHEMAS['weather_obs']}, market_time timestamp_ntz",
     dated_by="market_time",
+    key=weather.KEY,
+    precedence=weather.PRECEDENCE,
 )
 
 WINDOWS = Table(
@@ -50,14 +51,14 @@ WINDOWS = Table(
     max_temp_c double COMMENT 'Their highest temperature',
     mean_irradiance_wm2 double COMMENT 'Their mean sunshine'""",
     dated_by="window_start",
+    key=("window_start", "network_region"),
 )
 
 REPORTS = Table(
     "silver",
     "station_reports",
-    "How many times each observation of each station has been delivered.",
-    """station_id bigint, observed_utc timestamp_ntz, deliveries bigint,
-    last_load string COMMENT 'The latest batch that is counted in deliveries'""",
+    "How many times each batch of the feed delivered each observation of each station.",
+    "station_id bigint, observed_utc timestamp_ntz, deliveries bigint",
     dated_by="observed_utc",
 )
 
@@ -68,6 +69,7 @@ DAILY_SPELLS = Table(
     """station_id bigint, utc_day date, first_observed_utc timestamp_ntz,
     last_observed_utc timestamp_ntz, observations bigint, deliveries bigint""",
     dated_by="utc_day",
+    key=("utc_day", "station_id", "first_observed_utc"),
 )
 
 
@@ -82,25 +84,32 @@ def start_windows(lake: Lakehouse, feed: DataFrame, every: str | None = None) ->
 
 def update_windows(lake: Lakehouse, rows: DataFrame, load_id: str) -> None:
     late = F.col("received_utc") > F.col("observed_utc") + hours(LATE_AFTER_HOURS)
-    on_time = weather.with_market_time(rows.where(~late))
-    # A correction can move an observation to another region, so all regions of a window are redone.
-    starts = in_sliding_windows(on_time).select("window_start").distinct()
-    touched, days, _ = run_together(
+    on_time = materialize(weather.with_market_time(weather.newest(rows.where(~late))))
+    days, *_ = run_together(
         lake.spark,
         [
-            partial(materialize, starts),
             partial(days_in, on_time, "market_time"),
+            partial(lake.write_load, ON_TIME, on_time, load_id),
             partial(lake.write_load, LATE_ROWS, rows.where(late), load_id),
         ],
     )
-    newest = weather.newest(stack([lake.read(ON_TIME, days), on_time]))
-    lake.overwrite(ON_TIME, weather.with_market_time(newest), days)
+    # A correction can move an observation to another region, so the regions of all its versions are redone.
+    versions = lake.history(ON_TIME, days).join(on_time, list(weather.KEY), "left_semi")
+    touched = materialize(in_sliding_windows(versions).select(*WINDOWS.key).distinct())
+    steps = [F.col("window_start") + hours(ahead) for ahead in range(0, WINDOW_HOURS, WINDOW_SLIDE_HOURS)]
+    touched_steps = touched.select(F.explode(F.array(*steps)).alias("step")).distinct()
+
+    def at_touched_times(stored: DataFrame) -> DataFrame:
+        return stored.join(touched_steps, floor_hour("market_time", WINDOW_SLIDE_HOURS) == F.col("step"), "left_semi")
+
+    def of_touched_windows(windowed: DataFrame) -> DataFrame:
+        return windowed.join(touched, list(WINDOWS.key), "left_semi")
 
     # A touched window can start on the day before, and end on the day after.
     around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-    windowed = in_sliding_windows(weather.checked(lake.read(ON_TIME, around)))
-    revised = window_summaries(windowed.join(touched, "window_start", "left_semi"))
-    lake.replace_groups(WINDOWS, revised, touched, around)
+    observations = weather.checked(lake.read(ON_TIME, around, at_touched_times))
+    revised = window_summaries(of_touched_windows(in_sliding_windows(observations)))
+    lake.replace_rows(WINDOWS, lake.read(WINDOWS, around, of_touched_windows), revised)
 
 
 def start_spells(lake: Lakehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -109,29 +118,29 @@ def start_spells(lake: Lakehouse, feed: DataFrame, every: str | None = None) ->
 
 
 def update_spells(lake: Lakehouse, rows: DataFrame, load_id: str) -> None:
-    key = ["station_id", "observed_utc"]
-    arrived = materialize(rows.groupBy(*key).agg(F.count("*").alias("arrived")))
-    days = days_in(arrived, "observed_utc")
-    # A count is not safe to repeat, so each report remembers the last batch that it has counted.
-    uncounted = F.col("arrived").isNotNull() & ~F.col("last_load").eqNullSafe(load_id)
-    reports = lake.read(REPORTS, days).join(arrived, key, "full").withColumns({
-        "deliveries": or_zero("deliveries") + or_zero(F.when(uncounted, F.col("arrived"))),
-        "last_load": F.when(uncounted, load_id).otherwise(F.col("last_load")),
-    })
-    lake.overwrite(REPORTS, reports, days)
-
     station_day = ["station_id", "utc_day"]
-    touched = arrived.select("station_id", day_of("observed_utc").alias("utc_day")).distinct()
-    single_reports = lake.read(REPORTS, days).selectExpr(
-        "station_id",
-        "date(observed_utc) AS utc_day",
-        "observed_utc AS first_observed_utc",
-        "observed_utc AS last_observed_utc",
-        "1 AS observations",
-        "deliveries",
+    utc_day = day_of("observed_utc").alias("utc_day")
+    arrived = rows.groupBy("station_id", "observed_utc").agg(F.count("*").alias("deliveries"))
+    touched, _ = run_together(
+        lake.spark,
+        [
+            partial(materialize, rows.select("station_id", utc_day).distinct()),
+            partial(lake.write_load, REPORTS, arrived, load_id),
+        ],
+    )
+
+    def on_touched_days(stored: DataFrame) -> DataFrame:
+        return stored.join(touched, station_day, "left_semi")
+
+    days = days_in(touched, "utc_day")
+    single_reports = (
+        on_touched_days(lake.read(REPORTS, days).select("*", utc_day))
+        .groupBy(*station_day, F.col("observed_utc").alias("first_observed_utc"))
+        .agg(F.sum("deliveries").alias("deliveries"))
+        .selectExpr("*", "first_observed_utc AS last_observed_utc", "1 AS observations")
     )
-    revised = _join_up(single_reports.join(touched, station_day, "left_semi"), station_day)
-    lake.replace_groups(DAILY_SPELLS, revised, touched, days)
+    revised = _join_up(single_reports, station_day)
+    lake.replace_rows(DAILY_SPELLS, lake.read(DAILY_SPELLS, days, on_touched_days), revised)
 
 
 def spells(lake: Lakehouse) -> DataFrame:

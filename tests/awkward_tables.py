@@ -215,6 +215,9 @@ class AwkwardTables:
             homes = self._pick([None, -3, 0, 7, 40])
             yield number, self._mostly(code, [None]), *self._mostly(place, odd_places, 0.15), homes
 
+    def network_regions(self):
+        return [("R1", "N0"), ("r2", "N0"), ("Ré 3", "N0"), ("silent", "N1")]
+
     def run_log(self):
         for _ in range(200):
             start, job = self._pick(DAYS) + timedelta(hours=1), self._pick(["load", "clean", "doomed"])

@@ -112,6 +112,7 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def _equal(actual: pa.ChunkedArray, expected: pa.ChunkedArray, within: float) -> np.ndarray:
     both_null = pc.and_(actual.is_null(), expected.is_null()).to_numpy()
+    same_nulls = pc.equal(actual.is_null(), expected.is_null()).to_numpy()
     if pa.types.is_floating(actual.type):
-        return both_null | np.isclose(actual.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=within)
+        return both_null | np.isclose(actual.to_numpy(), expected.to_numpy(), 1e-9, within, equal_nan=True) & same_nulls
     return both_null | pc.equal(actual, expected).fill_null(False).to_numpy()

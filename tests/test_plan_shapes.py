@@ -30,10 +30,10 @@ def test_nothing_runs_in_python_in_one_task_or_over_all_pairs(plan_of, name):
     assert not re.findall("Python|SinglePartition|CartesianProduct|NestedLoop", plan_of(name))
 
 
-def test_daily_minimums_parse_once_and_shuffle_twice(plan_of):
+def test_daily_minimums_parse_once_and_aggregate_before_every_shuffle(plan_of):
     plan = plan_of("daily_minimum_demand")
     assert plan.count("RLIKE") == 1
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*partial_", plan)) == 3
     before_first_shuffle = plan.rpartition("Exchange")[2]
     assert "partial_max" in before_first_shuffle
     assert "hour(" in before_first_shuffle

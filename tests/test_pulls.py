@@ -165,9 +165,10 @@ def test_replies_saved_as_json_read_under_the_declared_schema(spark, tmp_path):
 def test_reading_back_skips_the_rest_of_the_folder(spark, landing, tmp_path):
     for name in ("new 1+", "old"):
         put_file(tmp_path, f"NET/demand_region_{name}.csv", DEMAND.header, "t,R1,7,9")
-    narrowed = landing.narrowed_to(frame(spark, "file_path string", [("NET/demand_region_new 1+.csv",)]))
-    assert rows_of(narrowed.rows(DEMAND), "source_file") == [("NET/demand_region_new 1+.csv",)]
-    assert narrowed.lines().rdd.getNumPartitions() == 1
+    wanted = frame(spark, "file_path string", [("NET/demand_region_new 1+.csv",), ("NET/demand_region_absent.csv",)])
+    rows = landing.rows(DEMAND, landing.files(landing.listing_of(wanted)))
+    assert rows_of(rows, "source_file") == [("NET/demand_region_new 1+.csv",)]
+    assert sum(path.endswith(".csv") for path in rows.inputFiles()) == 1
     assert landing.rows(DEMAND).count() == 2
 
 
@@ -176,14 +177,13 @@ def test_any_text_and_number_survives_landing(spark, tmp_path):
     texts = ["a,b", 'say "x"', " padded ", "back\\slash", "two\nlines", "#note", "é"]
     rows = [(text, text, "wind", number) for text in texts for number in (1e-300, -1.2345678901234567e22, None)]
     records = frame(spark, "interval_text string, network_region string, fueltech string, power double", rows)
-    records = records.selectExpr("*", "'power' AS dataset", "'x y/power_region_fueltech_1.csv' AS file_path")
+    records = records.selectExpr("*", "'power' AS dataset", "'_x y/[a]{b}*/power_region_fueltech_1.csv' AS file_path")
     landing.write(records, records.withColumns(dict.fromkeys(DEMAND.values, F.lit(0.0))))
     assert rows_of(landing.rows(POWER), *POWER.columns, "source_file") == rows_of(records.drop("dataset"))
 
 
-@pytest.mark.parametrize("path", ["../escaped.csv", "_NET/hidden.csv"])
-def test_no_file_is_written_where_no_load_would_find_it(spark, tmp_path, path):
-    lines = frame(spark, "file_path string", [(path,)])
+def test_no_file_is_written_where_no_load_would_find_it(spark, tmp_path):
+    lines = frame(spark, "file_path string", [("../escaped.csv",)])
     with pytest.raises(PythonException, match="leads out"):
         LandingFolder(spark, tmp_path / "inner").write_lines(lines, F.lit("x"), [])
     assert not contents(tmp_path)

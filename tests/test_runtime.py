@@ -3,11 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from gridlake.runtime.storage import exists, materialize, scratch_folder, scratch_scope, shared_folder
-from gridlake.runtime.tasks import run_together, spread
-from gridlake.sources.inputs import read_table
+from gridlake.runtime.storage import exists, materialize, scratch_folder, scratch_scope, shared_folder, stored_result
+from gridlake.runtime.tasks import run_together
 from tests.support import rows_of
 
 
@@ -38,13 +36,13 @@ def test_steps_run_together_all_end_before_a_failure_is_raised(spark):
     assert done == [3]
 
 
-def test_a_scan_of_one_split_is_dealt_out_whole_and_evenly(spark, sample_dir):
-    scan = read_table(spark, sample_dir, "power_readings")
-    shares = [count for _, count in rows_of(spread(scan).groupBy(F.spark_partition_id()).count())]
-    assert sum(shares) == scan.count()
-    assert max(shares) <= 2 * scan.count() / spark.sparkContext.defaultParallelism
+def test_a_stored_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
 
+    @stored_result
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].selectExpr("2 * id AS id")
 
-def test_anything_but_a_scan_is_left_as_it_is(spark, sample_dir):
-    derived = read_table(spark, sample_dir, "power_readings").groupBy("interval_text", "source_file").count()
-    assert spread(derived) is derived
+    assert rows_of(doubled(spark.range(2))) == [(0,), (2,)]
+    assert not any(exists(spark, path) for path in steps[0].inputFiles())

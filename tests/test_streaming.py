@@ -1,14 +1,19 @@
 """Streams: each delivery is cut off after its last write, and so is replayed by the restart."""
 
+import os
+import shutil
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridlake.jobs import tables
+from gridlake.audit import files
+from gridlake.jobs import bronze, tables
 from gridlake.sources.datasets import DEMAND, POWER
 from gridlake.sources.inputs import read_feed
+from gridlake.sources.lakehouse import Lakehouse
 from gridlake.streaming import batches, pairs, readings, weather
 from gridlake.streaming.landing import start_loading
 from tests.support import at, frame, put_file, rows_of
@@ -65,6 +70,81 @@ def test_each_landed_file_is_loaded_once_with_its_repeats(lake, landing, tmp_pat
     assert rows_of(lake.read(tables.REFUSED_FILES), "file_path") == [("b/demand_region_2.csv",)]
 
 
+def test_batch_stream_and_audit_agree_on_odd_files(spark, lake, landing, tmp_path):
+    # Files made up for the test, each with one oddity.
+    put_file(tmp_path, "demand_region_marked.csv", f"\ufeff{DEMAND.header}", "t,marked,1,2")
+    put_file(tmp_path, "demand_region_wide.csv", DEMAND.header, "t,wide,1,2" + ",x" * 300_000)
+    put_file(tmp_path, "demand_region_spaced.csv", DEMAND.header, 't,"R4" ,1,2')
+    put_file(tmp_path, "demand_region_drifted.csv", "interval,network_region,demand", 't,"R4" ,1')
+    start_loading(lake, landing).awaitTermination()
+    put_file(tmp_path, "a/_old/.deep/demand_region_1.csv", DEMAND.header, "t,old,1,2", landed="2001-01-01 00:00")
+    start_loading(lake, landing).awaitTermination()
+
+    expected = [('"R4" ', 1.0), ("old", 1.0), ("wide", 1.0)]
+    assert rows_of(lake.read(tables.RAW[DEMAND]), "network_region", "demand") == expected
+    assert rows_of(landing.rows(DEMAND), "network_region", "demand") == expected
+    lines = landing.numbered_lines()
+    drifted = files.schema_drift(lines).where("header_state != 'ok'")
+    assert rows_of(drifted, "file_path") == rows_of(lake.read(tables.REFUSED_FILES), "file_path")
+    assert rows_of(files.recover_drifted(lines), "network_region") == [('"R4" ',)]
+    counts = files.reconcile(lines, {DEMAND: lake.read(tables.RAW[DEMAND])})
+    assert rows_of(counts.groupBy("status").count()) == [("match", 3), ("not_loaded", 2)]
+
+
+def test_watching_after_a_full_load_doubles_nothing_and_completes_a_grown_file(lake, landing, tmp_path):
+    put_file(tmp_path, "power_region_fueltech_1.csv", POWER.header, "t,R1,wind,3")
+    put_file(tmp_path, "demand_region_1.csv", DEMAND.header, "t,R1,1,2")
+    bronze.load_full(lake, landing)
+    put_file(tmp_path, "demand_region_1.csv", DEMAND.header, "t,R1,1,2", "t,R1,1,2", "u,R1,1,2")
+    start_loading(lake, landing).awaitTermination()
+    assert rows_of(lake.read(tables.RAW[DEMAND]), "interval_text") == [("t",), ("t",), ("u",)]
+    assert lake.read(tables.RAW[POWER]).count() == 1
+
+
+def test_both_demand_streams_share_a_lakehouse_and_take_a_file_of_any_age(spark, lake, tmp_path):
+    feed = partial(read_feed, spark, str(tmp_path), "demand_readings")
+    first = [(NOON, "R1", 1.0, 9.0, "f", LANDED), ("n/a", "R1", 1.0, 9.0, "f", LANDED)]
+    frame(spark, "demand_readings", first).write.parquet(str(tmp_path), "append")
+    readings.start_cleaning(lake, DEMAND, feed()).awaitTermination()
+    fresh = set(tmp_path.iterdir())
+    frame(spark, "demand_readings", [(NOON, "R2", 2.0, 9.0, "f", LANDED)]).write.parquet(str(tmp_path), "append")
+    for path in set(tmp_path.iterdir()) - fresh:
+        os.utime(path, (at("2001-01-01").timestamp(),) * 2)
+    readings.start_cleaning(lake, DEMAND, feed()).awaitTermination()
+    second_load = lake.read_load(tables.CLEANED[DEMAND], max(lake.loads(tables.CLEANED[DEMAND])))
+    assert rows_of(second_load, "network_region") == [("R2",)]
+
+    readings.start_lowest_readings(lake, feed()).awaitTermination()
+    for table in (tables.CLEANED[DEMAND], readings.LOWEST_READINGS):
+        assert rows_of(lake.read(table), "network_region", "demand_mw") == [("R1", 1.0), ("R2", 2.0)]
+    assert lake.read(tables.QUARANTINE[DEMAND]).count() == 1
+
+
+def test_losing_every_partition_that_a_batch_touched_loses_no_row(spark, lake, tmp_path, monkeypatch):
+    root, update = Path(lake.root.removeprefix("file:")), readings.update_lowest_readings
+
+    def die_between_delete_and_rename(*batch):
+        before = set(root.rglob("*.parquet"))
+        update(*batch)
+        for partition in {path.parent for path in before ^ set(root.rglob("*.parquet"))}:
+            shutil.rmtree(partition)
+        raise OSError("made-up crash")
+
+    def run(into: Lakehouse, *regions: str):
+        rows = [(NOON, region, 1.0, 9.0, "f", LANDED) for region in regions]
+        frame(spark, "demand_readings", rows).write.parquet(str(tmp_path), "append")
+        readings.start_lowest_readings(into, read_feed(spark, str(tmp_path), "demand_readings")).awaitTermination()
+
+    run(lake, "R1")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(readings, "update_lowest_readings", die_between_delete_and_rename)
+        run(lake, "R2")
+    restarted = Lakehouse(spark, lake.root, f"other_{lake.prefix}")
+    run(restarted)
+    for table in (tables.CLEANED[DEMAND], readings.LOWEST_READINGS):
+        assert rows_of(restarted.read(table), "network_region") == [("R1",), ("R2",)]
+
+
 def test_the_newest_landing_wins_whichever_arrives_first(lake, deliver):
     start = partial(readings.start_cleaning, lake, POWER)
     broken = ("n/a", "R1", "wind", 1.0, "f", LANDED)
