@@ -185,32 +185,6 @@ def evening_ramps(
     )
 
 
-def coincident_minimums(hourly_demand: DataFrame, daytime: HourRange = DAYTIME) -> DataFrame:
-    """Per day, the lowest daytime demand of the market as a whole, against the sum of its regions'
-    own minimums. The difference, `diversity_mw`, is the relief that interconnectors can give.
-
-    Only regions with demand in every daytime hour count, since a missing hour would pass for a dip.
-    """
-    region_day = Window.partitionBy(*REGION_DAY)
-    return (
-        hourly_demand.where(in_hours("market_hour", daytime))
-        .withColumns({
-            "known_hours": F.count("demand_mw").over(region_day),
-            "own_minimum_mw": F.min("demand_mw").over(region_day),
-        })
-        .where(F.col("known_hours") == daytime[1] - daytime[0] + 1)
-        .groupBy("market_day", F.hour("market_hour").alias("min_hour"))
-        .agg(
-            rounded(F.sum("demand_mw")).alias("demand_mw"),
-            F.count("*").alias("regions"),
-            F.sum("own_minimum_mw").alias("own_minimums_mw"),
-        )
-        .groupBy("market_day")
-        .agg(F.min(F.struct("demand_mw", "min_hour", "regions", "own_minimums_mw")).alias("lowest"))
-        .selectExpr("market_day", "lowest.*", "lowest.demand_mw - lowest.own_minimums_mw AS diversity_mw")
-    )
-
-
 def solar_headroom(
     hourly_demand: DataFrame, floor_mw: float = 0.0, daytime: HourRange = DAYTIME
 ) -> DataFrame:

@@ -1,12 +1,12 @@
-WITH complete AS (
-    SELECT network_region, market_day, demand_mw AS own_minimum_mw FROM daily_minimums WHERE daytime_hours = 6
-), market AS (
-    SELECT market_day, round(sum(demand_mw), 6) AS demand_mw, hour(market_hour)::INT AS min_hour,
-        count(*) AS regions, sum(own_minimum_mw) AS own_minimums_mw
-    FROM hourly_demand JOIN complete USING (network_region, market_day)
-    WHERE hour(market_hour) BETWEEN 10 AND 15
+WITH candidates AS (
+    SELECT * FROM filled_daytime
+    QUALIFY bool_or(is_known) OVER (PARTITION BY market_day, hour)
+), totals AS (
+    SELECT market_day, hour AS min_hour, sum(demand_mw) AS demand_mw, count(*) AS regions,
+        count(*) FILTER (NOT is_known) AS filled_regions, sum(own_minimum_mw) AS own_minimums_mw
+    FROM (SELECT *, min(demand_mw) OVER (PARTITION BY network_region, market_day) AS own_minimum_mw FROM candidates)
     GROUP BY ALL
 )
 SELECT *, demand_mw - own_minimums_mw AS diversity_mw
-FROM market
-QUALIFY row_number() OVER (PARTITION BY market_day ORDER BY demand_mw, min_hour) = 1
+FROM totals
+QUALIFY row_number() OVER (PARTITION BY market_day ORDER BY round(demand_mw, 6), min_hour) = 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.cleaning import readings
 from gridlake.functions.market_time import DAYTIME, HourRange
-from gridlake.metrics import demand, minimum_demand
+from gridlake.metrics import coincidence, demand, minimum_demand
 from gridlake.plans.market import Market
 from gridlake.sources.datasets import DEMAND, REGION_DAY
 
@@ -43,7 +43,13 @@ def evening_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coincident_minimum_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's lowest daytime demand per day, against its regions' separate minimums."""
-    return minimum_demand.coincident_minimums(Market(spark, data_dir).hourly_demand)
+    return coincidence.coincident_minimums(coincidence.filled_daytime(Market(spark, data_dir).hourly_demand))
+
+
+def coincident_minimum_demand_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's lowest simultaneous daytime demand per day, against its regions' separate minimums."""
+    market = Market(spark, data_dir)
+    return coincidence.by_network(market.hourly_demand, market.table("network_regions"))
 
 
 def rooftop_solar_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
