@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.cleaning import readings
-from gridlake.functions.market_time import day_of, floor_hour, format_interval, hours, hours_between, month_of
+from gridlake.functions.market_time import day_of, floor_hour, hours, hours_between, month_of
 from gridlake.functions.values import finite
 from gridlake.ingest.chunks import MAX_CHUNK_DAYS
 from gridlake.operators.expectations import Expectation, judge
 from gridlake.operators.selection import stack
 from gridlake.operators.sequences import max_before
-from gridlake.runtime.tasks import spread
 from gridlake.sources.datasets import POWER, Dataset
 
 POWER_RULES = (
@@ -32,7 +31,7 @@ def rule_violations(raw: DataFrame, fueltechs: DataFrame, regions: DataFrame) ->
     and fuels are joined to a summary and not to the table.
     """
     alike = (
-        readings.typed(spread(raw), POWER)
+        readings.typed(raw, POWER)
         .groupBy(
             "source_file",
             *POWER.series,
@@ -160,28 +159,33 @@ def series_gaps(current_power: DataFrame) -> DataFrame:
     )
 
 
-def refetch_ranges(gaps: DataFrame, max_days: int = MAX_CHUNK_DAYS) -> DataFrame:
-    """The fewest calls that would fill `series_gaps` without asking for a complete day again.
+def gap_days(gaps: DataFrame) -> DataFrame:
+    """Each of the `series_gaps` once per `market_day` that it touches, with its `missing_hours` on that day."""
+    touched = F.sequence(F.unix_date(day_of("gap_start")), F.unix_date(day_of(F.col("gap_end") - hours(1))))
+    midnight = F.col("market_day").cast("timestamp_ntz")
+    on_the_day = hours_between(F.greatest("gap_start", midnight), F.least("gap_end", midnight + hours(24)))
+    days = gaps.withColumn("market_day", F.explode(touched)).withColumn("market_day", F.date_from_unix_date("market_day"))
+    return days.withColumn("missing_hours", on_the_day)
+
 
-    Per region, consecutive days with a gap in any fuel form ranges of at most `max_days`. Their
-    bounds are ISO text with an offset, ready to hand to whoever runs the service.
+def day_ranges(days: DataFrame, owner: str, max_days: int = MAX_CHUNK_DAYS) -> DataFrame:
+    """The fewest calls that ask for just these `gap_days`: per `owner`, runs of at most `max_days`.
+
+    `range_start` and `range_end` are midnights in market time, as a backfill request takes them.
     """
-    touched = F.sequence(F.unix_date(day_of("gap_start")), F.unix_date(day_of(F.col("gap_end") - hours(1))))
     midnight = F.date_from_unix_date("day").cast("timestamp_ntz")
-    on_the_day = hours_between(F.greatest("gap_start", midnight), F.least("gap_end", midnight + hours(24)))
-    # One row per region and day, so the calendar bounds this window.
-    by_day = Window.partitionBy("network_region").orderBy("day")
+    # One row per owner and day, so the calendar bounds this window.
+    by_day = Window.partitionBy(owner).orderBy("day")
     opens_run = ~F.lag("day").over(by_day).eqNullSafe(F.col("day") - 1)
     return (
-        gaps.withColumn("day", F.explode(touched))
-        .groupBy("network_region", "day")
-        .agg(F.sum(on_the_day).alias("missing_hours"))
+        days.groupBy(owner, F.unix_date("market_day").alias("day"))
+        .agg(F.sum("missing_hours").alias("missing_hours"))
         .withColumn("opening", F.when(opens_run, F.col("day")))
         .withColumn("run", F.max("opening").over(by_day))
-        .groupBy("network_region", "run", F.expr(f"(day - run) div {max_days:d} AS part"))
+        .groupBy(owner, "run", F.expr(f"(day - run) div {max_days:d} AS part"))
         .agg(
-            format_interval(F.min(midnight)).alias("range_start"),
-            format_interval(F.max(midnight) + hours(24)).alias("range_end"),
+            F.min(midnight).alias("range_start"),
+            (F.max(midnight) + hours(24)).alias("range_end"),
             F.count("*").alias("days"),
             F.sum("missing_hours").alias("missing_series_hours"),
         )

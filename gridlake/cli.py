@@ -6,24 +6,26 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.audit import files
 from gridlake.ingest.chunks import MAX_CHUNK_DAYS, RECENT_DAYS
-from gridlake.jobs import bronze, places, pulls, refresh, tables
+from gridlake.jobs import bronze, places, pulls, refresh, repair, tables
 from gridlake.plans.catalogue import QUERIES
 from gridlake.runtime.session import build_session
+from gridlake.runtime.storage import materialize_all
 from gridlake.semantic import views
 from gridlake.sources.inputs import read_table
 from gridlake.sources.lakehouse import PERIODS, Lakehouse
 from gridlake.sources.landing import LandingFolder
 from gridlake.sources.service import LiveService, MarketService, SavedReplies
+from gridlake.streaming import readings, weather
 from gridlake.streaming.landing import start_loading
 
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of input tables"},
-    "--out": {"help": "new folder to write the result to as Parquet; by default it is shown"},
+    "--out": {"help": "new folder to write the result to as Parquet; by default it is printed"},
     "--lake": {"required": True, "help": "folder of the lakehouse"},
     "--prefix": {"default": "", "help": "text in front of the three schema names"},
     "--period": {"choices": list(PERIODS), "help": "time per partition of a new lakehouse"},
@@ -47,14 +49,29 @@ _LAKE = ("--lake", "--prefix", "--period")
 _REPLIES = ("--replies", "--replies-format")
 _PULL = ("--networks", "--landing", "--fetch", "--interval", "--connections", *_REPLIES)
 
+_REVISED_TABLES = (
+    *tables.CLEANED.values(),
+    tables.MINIMUM_DEMAND,
+    tables.DAILY_ENERGY,
+    readings.LOWEST_READINGS,
+    weather.ON_TIME,
+    weather.WINDOWS,
+    weather.DAILY_SPELLS,
+)
+
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
+    _deliver(QUERIES[args.name](spark, args.data), args.out)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    """Write a whole result as Parquet, or else print all of it as JSON lines."""
+    if folder:
+        result.write.parquet(folder)
     else:
-        result.show(truncate=False)
+        for (line,) in result.selectExpr("to_json(struct(*))").toLocalIterator():
+            print(line)
 
 
 def _pull_recent(spark: SparkSession, args: Namespace) -> None:
@@ -94,11 +111,23 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
-    """Show the landed files that don't fit their schema, or whose rows the raw tables lack."""
+    """Report all landed files that don't fit their schema, or whose rows the raw tables lack."""
     lake, lines = _lake(spark, args), LandingFolder(spark, args.landing).numbered_lines()
     raw_tables = {dataset: lake.read(table) for dataset, table in tables.RAW.items()}
-    files.schema_drift(lines).where("NOT fits").show(truncate=False)
-    files.reconcile(lines, raw_tables).where("lost_rows != 0").show(truncate=False)
+    reports = {
+        "schema_drift": files.schema_drift(lines).where("NOT fits"),
+        "lost_rows": files.reconcile(lines, raw_tables).where("lost_rows != 0"),
+    }
+    for name, report in zip(reports, materialize_all(*reports.values()), strict=True):
+        print(f"{name}: {report.count()} files")
+        _deliver(report, args.out and f"{args.out}/{name}")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the loads that refreshes and streams have appended, so that reads stay cheap."""
+    lake = _lake(spark, args)
+    for table in _REVISED_TABLES:
+        lake.compact(table)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +135,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh(_lake(spark, args), LandingFolder(spark, args.landing))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Fill the gaps of the cleaned power table from saved replies, and list the days still to fetch."""
+    networks = read_table(spark, args.data, "network_regions")
+    repair.repair_power_gaps(_lake(spark, args), _saved_replies(spark, args).responses, networks)
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Build all layers of readings from saved service replies."""
     refresh.rebuild(_lake(spark, args), _saved_replies(spark, args).responses, args.landing)
@@ -128,7 +163,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "load-full": (_load_full, [*_LAKE, "--landing", "--strict"]),
     "load-new": (_load_new, [*_LAKE, "--landing"]),
     "watch": (_watch, [*_LAKE, "--landing", "--every"]),
-    "audit": (_audit, [*_LAKE, "--landing"]),
+    "audit": (_audit, [*_LAKE, "--landing", "--out"]),
+    "repair": (_repair, [*_LAKE, "--data", *_REPLIES]),
+    "compact": (_compact, _LAKE),
     "refresh": (_refresh, [*_LAKE, "--landing"]),
     "rebuild": (_rebuild, [*_LAKE, "--landing", *_REPLIES]),
     "publish": (_publish, [*_LAKE, "--data"]),

@@ -4,8 +4,8 @@ WITH days AS (
     FROM (SELECT *, unnest(range(gap_start, gap_end, INTERVAL 1 HOUR)) AS missing FROM power_gaps)
     GROUP BY network_region, market_day
 )
-SELECT network_region, strftime(min(market_day), '%Y-%m-%dT00:00:00+10:00') AS range_start,
-    strftime(max(market_day) + 1, '%Y-%m-%dT00:00:00+10:00') AS range_end, count(*) AS days,
+SELECT network_region, min(market_day)::TIMESTAMP AS range_start,
+    (max(market_day) + 1)::TIMESTAMP AS range_end, count(*) AS days,
     sum(missing_hours)::BIGINT AS missing_series_hours
 FROM (
     SELECT *, (row_number() OVER (PARTITION BY network_region, run ORDER BY market_day) - 1) // 32 AS part

@@ -48,7 +48,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges to fetch again, per region, to fill the gaps in its power series."""
-    return readings.refetch_ranges(series_gaps(spark, data_dir))
+    return readings.day_ranges(readings.gap_days(series_gaps(spark, data_dir)), "network_region")
 
 
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.values import finite
-from gridlake.jobs import gold, refresh, silver, tables
+from gridlake.jobs import gold, refresh, repair, silver, tables
 from gridlake.operators.expectations import Expectation
 from gridlake.plans.market import Market
 from gridlake.runtime.storage import materialize, scratch_folder
@@ -83,6 +83,29 @@ def spatial_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(tables.SOLAR_LAYER)
 
 
+def hex_solar_to_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar capacity per H3 cell and region, with its part of the suppression at the region's lowest hour."""
+    market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
+    gold.publish_hex_solar(
+        lake, market.postcodes, market.regions, market.solar_capacity, market.blocks, market.hourly_demand
+    )
+    return lake.read(tables.HEX_SUPPRESSION)
+
+
+def hex_weather_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperature, cloud and sunshine on the H3 cells of resolution 5 above the postcodes."""
+    market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
+    gold.publish_hex_weather(lake, market.postcodes, market.observations)
+    return lake.read(tables.HEX_WEATHER)
+
+
+def power_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gap of the cleaned power table: what saved replies could fill of it, and what is still open."""
+    market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
+    lake.overwrite(tables.CLEANED[POWER], market.current(POWER))
+    return repair.repair_power_gaps(lake, market.table("api_responses"), market.table("network_regions"))
+
+
 def gold_minimum_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated daily minimums, with the rooftop solar and weather of their hour."""
     market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.cleaning import boundaries, installations
 from gridlake.cleaning.census import CURRENT_EDITION, OLD_EDITION
-from gridlake.functions.hexagons import hex_text
 from gridlake.plans.market import Market
 from gridlake.spatial import cells, editions, hexagons, regions, smoothing, solar_layer
 
@@ -23,18 +22,19 @@ def polygons_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polygons_to_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The H3 cells of resolution 7 that cover each postcode, with their exact overlap."""
-    return _with_hex_id(hexagons.hex_pieces(Market(spark, data_dir).postcodes))
+    return hexagons.with_h3_cell(hexagons.hex_pieces(Market(spark, data_dir).postcodes))
 
 
 def hex_solar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solar capacity and dwellings per H3 cell, at every resolution from 7 up to 4."""
     market = Market(spark, data_dir)
     pieces = hexagons.hex_pieces(market.postcodes)
-    return _with_hex_id(hexagons.solar_by_hexagon(pieces, market.solar_capacity, market.blocks))
+    return hexagons.with_h3_cell(hexagons.solar_by_hexagon(pieces, market.solar_capacity, market.blocks))
 
 
-def _with_hex_id(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cell", hex_text("cell")).withColumnRenamed("cell", "hex_id")
+def hex_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each postcode's trip to H3 cells and back at resolutions 5 to 8, and the coarsest that keeps its shape."""
+    return hexagons.resolution_audit(Market(spark, data_dir).postcodes)
 
 
 def compact_cells(spark: SparkSession, data_dir: str) -> DataFrame:

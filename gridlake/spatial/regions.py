@@ -3,6 +3,8 @@
 There are three routes: by exact area, by census dwellings, and through the grid of the solar layer.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,12 +54,40 @@ def dwelling_shares(blocks: DataFrame, regions: DataFrame) -> DataFrame:
 
 def split_cells(layer: DataFrame, regions: DataFrame) -> DataFrame:
     """Each cell's `solar_kw` given out whole to the regions in it, by area; else to a null region."""
-    share = F.col("overlap_km2") / F.sum("overlap_km2").over(Window.partitionBy(*CELL))
-    shares = materialize(pieces(regions, REGION).select(*CELL, "network_region", share.alias("share")))
+    return split_among(layer, pieces(regions, REGION), CELL)
+
+
+def split_among(layer: DataFrame, region_pieces: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """`split_cells` on any grid. The layer and the regions' pieces name their cell in the columns `cell`."""
+    share = F.col("overlap_km2") / F.sum("overlap_km2").over(Window.partitionBy(*cell))
+    shares = materialize(region_pieces.select(*cell, "network_region", share.alias("share")))
     return (
-        cell_capacity(layer)
-        .join(shares, CELL, "left")
-        .selectExpr(*CELL, "network_region", "solar_kw * coalesce(share, 1D) AS solar_kw")
+        cell_capacity(layer, cell)
+        .join(shares, list(cell), "left")
+        .selectExpr(*cell, "network_region", "solar_kw * coalesce(share, 1D) AS solar_kw")
+    )
+
+
+def worst_hours(hourly_demand: DataFrame) -> DataFrame:
+    """Per region, its daytime hour of lowest demand among those with a suppression, as the struct `worst`."""
+    return (
+        with_suppression(hourly_demand.where(in_hours("market_hour")))
+        .where("suppression_mw IS NOT NULL")
+        .groupBy(*REGION)
+        .agg(F.min(F.struct("demand_mw", "market_hour", "suppression_mw")).alias("worst"))
+    )
+
+
+def attribute_suppression(region_cells: DataFrame, hourly_demand: DataFrame) -> DataFrame:
+    """Give the suppression of each region's worst hour out to its cells by their `solar_kw`."""
+    totals = region_cells.groupBy(*REGION).agg(F.sum("solar_kw").alias("region_solar_kw"))
+    of_region = totals.join(worst_hours(hourly_demand), REGION, "left").withColumnRenamed("network_region", "region")
+    return region_cells.join(materialize(of_region), F.expr("network_region <=> region")).selectExpr(
+        *region_cells.columns,
+        "region_solar_kw",
+        "worst.market_hour AS worst_hour",
+        "worst.demand_mw AS region_demand_mw",
+        "worst.suppression_mw * try_divide(solar_kw, region_solar_kw) AS attributed_mw",
     )
 
 
@@ -97,16 +127,10 @@ def suppression_hotspots(
         .where("solar_kw > 0")
     )
     totals = solar.groupBy(*REGION).agg(F.sum("solar_kw").alias("region_kw"))
-    worst = (
-        with_suppression(hourly_demand.where(in_hours("market_hour")))
-        .where("suppression_mw IS NOT NULL")
-        .groupBy(*REGION)
-        .agg(F.min(F.struct("demand_mw", "market_hour", "suppression_mw")).alias("worst"))
-    )
     return (
         top_k(solar, REGION, [F.desc("solar_kw"), "postcode"], k, "postcode_rank")
         .join(totals, REGION)
-        .join(worst, REGION)
+        .join(worst_hours(hourly_demand), REGION)
         .selectExpr(
             "network_region",
             "postcode_rank",

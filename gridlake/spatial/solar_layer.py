@@ -52,8 +52,8 @@ def spread_by_dwellings(
     )
 
 
-def cell_capacity(layer: DataFrame) -> DataFrame:
-    return layer.groupBy(*CELL).agg(F.sum("solar_kw").alias("solar_kw"))
+def cell_capacity(layer: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
+    return layer.groupBy(*cell).agg(F.sum("solar_kw").alias("solar_kw"))
 
 
 def compare_weightings(layer: DataFrame) -> DataFrame:

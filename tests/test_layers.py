@@ -6,19 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.cleaning import readings
-from gridlake.jobs import bronze, gold, refresh, silver, tables
+from gridlake.jobs import bronze, gold, refresh, repair, silver, tables
 from gridlake.jobs.run_log import Run, append_run
-from gridlake.metrics import minimum_demand
+from gridlake.metrics import coincidence, minimum_demand
 from gridlake.operators.expectations import Expectation, ExpectationFailed
-from gridlake.operators.selection import days_in
 from gridlake.plans.market import Market
+from gridlake.runtime import storage
 from gridlake.sources.datasets import DEMAND, POWER
 from gridlake.sources.lakehouse import PERIODS, Lakehouse, Table
 from gridlake.sources.landing import LandingFolder
 from gridlake.spatial import solar_layer
 from tests.support import at, frame, on, put_file, rows_of
 
-DAILY = Table("gold", "day_value", "It's a test table.", "day date, value int", dated_by="day")
+DAILY = Table("gold", "day_value", "It's a test table.", "day date, value int", dated_by="day", key=("day",))
 
 
 def logged(lake: Lakehouse) -> list[tuple]:
@@ -40,15 +40,31 @@ def test_a_table_keeps_its_rows_and_comment_through_failures_and_new_catalogs(sp
     assert spark.catalog.getTable(lake.name(DAILY)).description == DAILY.comment
 
 
+def stored_files(lake: Lakehouse, layer: str = "") -> set[Path]:
+    return set(Path(lake.root.removeprefix("file:"), layer).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("period", PERIODS)
-def test_replacing_groups_rewrites_their_partitions_only_and_can_empty_one(spark, period):
+def test_a_revision_rewrites_no_file_and_compacting_changes_no_row(spark, period):
     lake = Lakehouse.temporary(spark, period)
     lake.overwrite(DAILY, daily(spark, d0101=1, d0201=2, d0202=3, d0301=4))
-    january = min(lake.read(DAILY).inputFiles())
-    touched = daily(spark, d0201=0, d0301=0).select("day")
-    lake.replace_groups(DAILY, daily(spark, d0201=9), touched, days_in(touched, "day"))
-    assert rows_of(lake.read(DAILY), "value") == [(1,), (3,), (9,)]
-    assert january in lake.read(DAILY).inputFiles()
+    before = stored_files(lake)
+    lake.replace_rows(DAILY, lake.read(DAILY).where("value IN (2, 4)"), daily(spark, d0201=0))
+    assert before < stored_files(lake)
+    assert rows_of(lake.read(DAILY), "value") == rows_of(spark.table(lake.name(DAILY)), "value") == [(0,), (1,), (3,)]
+    lake.compact(DAILY)
+    reopened = Lakehouse(spark, lake.root, f"other_{lake.prefix}")
+    assert rows_of(lake.read(DAILY), "value") == rows_of(reopened.read(DAILY), "value") == [(0,), (1,), (3,)]
+    assert reopened.history(DAILY).count() == 4
+
+
+def test_a_replacement_that_stops_before_it_is_complete_shows_only_the_old_rows(spark, lake, monkeypatch):
+    lake.overwrite(DAILY, daily(spark, d0101=1))
+    make_folder = storage.make_folder
+    monkeypatch.setattr(storage, "make_folder", lambda _, path: 1 / 0 if "_complete" in path else make_folder(spark, path))
+    with pytest.raises(ZeroDivisionError):
+        lake.overwrite(DAILY, daily(spark, d0102=2))
+    assert rows_of(Lakehouse(spark, lake.root, f"other_{lake.prefix}").read(DAILY), "value") == [(1,)]
 
 
 def test_a_lakehouse_remembers_how_it_is_partitioned(spark):
@@ -62,7 +78,7 @@ def test_every_curated_column_is_described(spark, lake):
     curated = [table for table in vars(tables).values() if isinstance(table, Table) and table.layer == "gold"]
     assert curated
     for table in curated:
-        assert all(field.metadata.get("comment") for field in lake.read(table).schema)
+        assert all(field.metadata.get("comment") for field in spark.table(lake.name(table)).schema)
 
 
 def test_the_run_log_refuses_an_unknown_status(lake):
@@ -86,6 +102,7 @@ def test_a_load_that_fails_halfway_is_logged_and_a_rerun_doubles_nothing(lake, l
     loaded = rows_of(lake.read(tables.RAW[DEMAND]))
     assert loaded == [("t", "R1", 7.0, None, "b/demand_region_1.csv", at("2024-03-10 02:30"))]
     assert logged(lake) == [(2, 2, "failed"), (3, 3, "success")]
+    assert lake.read(tables.REFUSED_FILES).count() == 1
 
 
 def test_a_file_read_in_many_blocks_has_one_header_and_one_numbering(spark, landing, tmp_path):
@@ -108,8 +125,10 @@ def test_an_incremental_load_completes_a_file_and_a_replay_adds_nothing(lake, la
     put_file(tmp_path, name, DEMAND.header, "t1,,,2", "t2,R1,1,2", "t2,R1,1,2")
     bronze.load_new(lake, landing)
     bronze.load_new(lake, landing)
+    put_file(tmp_path, name, DEMAND.header, "t1,,,2", "t2,R1,1,2", "t2,R1,1,2", landed="2030-01-01 00:00")
+    bronze.load_new(lake, landing)
     assert rows_of(lake.read(tables.RAW[DEMAND]), "interval_text") == [("t1",), ("t1",), ("t2",)]
-    assert logged(lake) == [(3, 1, "success"), (3, 0, "success")]
+    assert logged(lake) == [(3, 1, "success"), (0, 0, "success"), (3, 0, "success")]
 
 
 def test_every_raw_row_is_either_a_version_or_in_quarantine(spark, lake, awkward_dir):
@@ -170,6 +189,38 @@ def test_a_refresh_that_stops_between_layers_is_finished_by_running_again(spark,
     assert [lake.read(group[DEMAND]).count() for group in (tables.RAW, tables.QUARANTINE)] == [6, 1]
     assert [status for *_, status in logged(lake)] == ["success", "failed", "success"]
 
+    before = stored_files(lake)
+    assert refresh.refresh(lake, LandingFolder(spark, second)).isEmpty()
+    assert [path.parts[-4] for path in stored_files(lake) ^ before] == ["run_log"]
+    assert logged(lake)[-1] == (0, 0, "success")
+
+
+def test_a_repair_fills_gaps_only_asks_for_the_open_days_and_can_be_repeated(spark, lake):
+    landed = [("01-01T00", 1.0), ("01-01T01", None), ("01-01T02", 1.0), ("02-10T00", 1.0)]
+    raw = [(f"2025-{time}:00:00", "R1", "wind", mw, "f", at("2025-03-02")) for time, mw in landed]
+    silver.build_readings(lake, POWER, frame(spark, "power_readings", raw))
+    points = [{"ts": f"2025-01-01T{hour:02d}:00:00+10:00", "reading": 5.0} for hour in range(24)]
+    series = [{"metric": "power", "results": [{"result_name": "power_R1|wind", "points": points}]}]
+    replies = frame(spark, "api_responses", [(7, "NET", "power", *[at("2025-03-01")] * 3, 200, series)])
+    for _ in range(2):
+        report = repair.repair_power_gaps(lake, replies, frame(spark, "network_regions", [("R1", "NET")]))
+        assert rows_of(report, "repaired_hours", "open_hours", "recovered_mwh") == [(1, 0, 5.0), (21, 39 * 24, 105.0)]
+        sources = lake.read(tables.CLEANED[POWER]).groupBy("source_file", "power_mw").count()
+        assert rows_of(sources) == [("f", 1.0, 3), ("response:7", 5.0, 22)]
+        assert rows_of(lake.read(tables.BACKFILL_REQUESTS), "network_code", "range_start", "range_end") == [
+            ("NET", at("2025-01-02"), at("2025-02-03")),
+            ("NET", at("2025-02-03"), at("2025-02-10")),
+        ]
+
+
+def test_a_region_with_a_missing_hour_is_filled_and_not_left_out(spark, caplog):
+    known = {"A": {10: 50, 11: 30, 12: 40}, "B": {10: 10, 12: 20}, "stray": {10: 1}}
+    rows = [(name, at(f"2025-01-01 {hour}:00"), float(mw)) for name in known for hour, mw in known[name].items()]
+    hourly = frame(spark, "network_region string, market_hour timestamp_ntz, demand_mw double", rows)
+    found = coincidence.by_network(hourly, frame(spark, "network_regions", [("A", "NET"), ("B", "NET")]))
+    assert rows_of(found) == [("NET", on("2025-01-01"), 11, 30.0 + 15.0, 2, 1, 30.0 + 10.0, 5.0)]
+    assert "'stray'" in caplog.text
+
 
 def test_a_failed_gate_keeps_the_old_contents(spark, lake):
     rules = [Expectation("positive", "value > 0", "fail")]

@@ -10,12 +10,15 @@ from tests.support import assert_same, connect, started
 STATEMENTS = statements.load()
 
 # These have no single right result, or none that is easy to state. Other modules test them.
-TESTED_BY_PROPERTIES = {
+TESTED_ELSEWHERE = {
     "approx_distinct_readings",
     "approx_power_quantiles",
     "daily_shape_clusters",
     "demand_forecast_day_ahead",
+    "hex_resolution_audit",
     "hex_solar_rollup",
+    "hex_solar_to_demand",
+    "hex_weather_surface",
     "low_demand_day_classifier",
     "polygons_to_hex_cells",
     "semantic_layer_trusted_queries",
@@ -46,7 +49,7 @@ def test_matches_plain_geometry(name, results, plain):
 
 
 def test_no_query_goes_untested():
-    assert set(QUERIES) == {*STATEMENTS, *plain_spatial.QUERIES, *TESTED_BY_PROPERTIES}
+    assert set(QUERIES) == {*STATEMENTS, *plain_spatial.QUERIES, *TESTED_ELSEWHERE}
 
 
 def test_every_query_says_what_it_returns():
