@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.values import ColumnOrName
 from gridlake.llm.batches import character_kinds, code_points, each, to_lists, to_matrix, utf8, words
-from gridlake.llm.relational import join_salted
 from gridlake.runtime.storage import materialize, scratch_scope
 from gridlake.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _ROWS_AT_ONCE = 4096
-_CALIBRATION_STEPS = 1000
+_CALIBRATION_DECIMALS = 3
 _SENTENCE_ENDS = tuple(".!?\"'”。")
 
 
@@ -84,7 +83,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, n_features: int = 512, rid
     known = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
     targets = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     with scratch_scope():
-        examples = materialize(join_salted(measured.distinct(), targets, ["doc_id"], "statistics"))
+        examples = materialize(measured.join(targets, "doc_id"))
         model = QualityModel.fit(examples, n_features, ridge)
     return measured.select("doc_id", (model.score("statistics") if model else F.lit(0.5)).alias("score"))
 
@@ -119,14 +118,15 @@ class QualityModel:
     @classmethod
     def fit(cls, examples: DataFrame, n_features: int = 512, ridge: float = 0.1) -> "QualityModel | None":
         """Fit to all rows of `statistics` and `label`, in three passes. There is no model of no rows."""
-        summary = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("statistics")))
         if examples.isEmpty():
             return None
+        summary = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("statistics")))
         mean, deviation = (vector.toArray() for vector in examples.select(summary).first()[0])
         # The floor keeps a statistic that hardly varies in training from dominating elsewhere.
         features = FourierFeatures.draw(mean, np.maximum(deviation, 0.05), n_features)
         equations = _normal_equations(examples, features)
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(equations)))
+        # Not `inv`: OpenBLAS can deadlock in its LU routine in a process that has forked, as starting Spark does.
+        inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(len(equations)), hermitian=True)
         weights = inverse @ equations[:, -1]
         return cls(features, weights, *isotonic(_left_out_histogram(examples, features, weights, inverse)))
 
@@ -185,7 +185,7 @@ def _left_out_histogram(
         for mapped, labels in _blocks(batches, features):
             leverage = np.einsum("ij,ij->i", mapped @ inverse, mapped)
             scores = np.clip((mapped @ weights - leverage * labels) / (1 - leverage), -1, 2)
-            yield pa.record_batch([np.round(scores * _CALIBRATION_STEPS) / _CALIBRATION_STEPS, labels], ["score", "label"])
+            yield pa.record_batch([scores.round(_CALIBRATION_DECIMALS), labels], ["score", "label"])
 
     scored = examples.select("statistics", "label").mapInArrow(left_out, "score double, label double")
     return sorted(scored.groupBy("score").agg(F.count("*"), F.sum("label")).collect())
