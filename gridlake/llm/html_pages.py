@@ -55,6 +55,8 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# A number this long is no character, and Python refuses to convert one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -194,7 +196,7 @@ class PageReader:
             elif tag and not closing and self._hides_text(tag, attributes):
                 muted, muted_depth = tag, 1
             if text and not muted:
-                self._pieces.append(unescape(text))
+                self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
                 self._link_chars += len(text.strip()) if in_link else 0
         self._end_block()
         while self._open:

@@ -23,6 +23,7 @@ SINGLE_PAGES = {
     f'<form><div class="has-sidebar"><h1>T</h1><p>{BODY}</p></div><div class="cookie-bar">c</div></form>': f"T\n\n{BODY}",
     f"<div><a href=/>Home</a> <a href=/b>More</a></div><h1>T</h1><div><p>{BODY}</div><div>Imprint</div>": f"T\n\n{BODY}",
     "<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d<tr><td>e</table></article>": "a\n\nb\n\nc\n\nd\n\ne",
+    f"a&#{'1' * 5000};b": "a\ufffdb",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
 }
 
