@@ -7,7 +7,7 @@ survived the level before, so the candidates shrink until none is left.
 A level takes two shuffles: windows go to the group of their hash, and the repeated ones on to the
 group of their document. A Spark row per word would be ten times the size of the text, so windows
 travel in packs. The number of groups follows the input, which bounds a task's memory. No slice of
-the input sends more than two copies of a window to its hash's group, so no phrase is a hot key.
+the input sends more than one copy of a window to its hash's group, so no phrase is a hot key.
 """
 
 from collections.abc import Iterable, Iterator
@@ -84,7 +84,7 @@ def repeat_levels(texts: DataFrame, window: int) -> Iterator[tuple[int, DataFram
     """
     candidates = texts.withColumn("spans", F.lit(None).cast(_SPANS))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    for length in _lengths(window):
+    for level, length in enumerate(_lengths(window)):
         groups = max(shuffle_partitions(texts), size // _BYTES_AT_ONCE + 1)
         record = _SCREENING if length < window else _DECIDING
         with shuffles_released(texts.sparkSession):
@@ -94,7 +94,7 @@ def repeat_levels(texts: DataFrame, window: int) -> Iterator[tuple[int, DataFram
         if not words:
             return
         candidates, size = texts.join(stretches, "doc_id"), words * _BYTES_PER_WORD
-        if length == next(_lengths(window)):
+        if level == 0:
             # Most documents drop out at once. Later levels read only the rest.
             with shuffles_released(texts.sparkSession):
                 candidates = materialize(candidates)
@@ -107,9 +107,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _lengths(window: int) -> Iterator[int]:
     """Doubling lengths that pass through `window`, such as 9, 18, 35, 70. Halves of an odd length share a word."""
-    lengths = [window]
     if window < 1:
         raise ValueError("window must be at least one word")
+    lengths = [window]
     while lengths[0] > _FIRST_LEVEL_WORDS:
         lengths.insert(0, (lengths[0] + 1) // 2)
     return chain(lengths, (window << doublings for doublings in count(1)))
@@ -119,24 +119,21 @@ def _repeated_stretches(candidates: DataFrame, length: int, shortest: int, recor
     def send_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", _BYTES_AT_ONCE):
             routes, keys, doc_ids, starts = _windows(batch, length)
-            order = np.argsort(keys)
-            surplus = np.zeros(len(keys), bool)
-            surplus[order[2:][keys[order[2:]] == keys[order[:-2]]]] = True
-            yield _packed_places(doc_ids[surplus], starts[surplus], groups)
-            yield _packed(routes[~surplus] % groups, record, keys[~surplus], doc_ids[~surplus], starts[~surplus])
+            repeated, one_each = _compared(keys)
+            yield _packed_places(doc_ids[repeated], starts[repeated], groups)
+            yield _packed(routes[one_each] % groups, record, keys[one_each], doc_ids[one_each], starts[one_each])
 
     def keep_repeated(packs: pa.Table) -> pa.Table:
         settled = packs["repeated"].to_numpy()
         keys, doc_ids, starts = _unpacked(packs.filter(~settled), record)
-        order = np.argsort(keys)
-        equal = np.flatnonzero(np.diff(keys[order]) == 0)
-        repeated = np.zeros(len(keys), bool)
-        repeated[order[equal]] = repeated[order[equal + 1]] = True
+        repeated, _ = _compared(keys)
         found = pa.table(_packed_places(doc_ids[repeated], starts[repeated], groups))
         return pa.concat_tables([found, packs.filter(settled).cast(found.schema)])
 
+    # The order makes a retried task cut the same slices, and so send what its lost attempt sent.
     return (
-        candidates.mapInArrow(send_windows, _PACKS)
+        candidates.sortWithinPartitions("doc_id")
+        .mapInArrow(send_windows, _PACKS)
         .groupBy("group")
         .applyInArrow(keep_repeated, _PACKS)
         .groupBy("group")
@@ -144,6 +141,16 @@ def _repeated_stretches(candidates: DataFrame, length: int, shortest: int, recor
     )
 
 
+def _compared(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the keys that occur more than once, and of one occurrence of every key."""
+    order = np.argsort(keys)
+    equal = np.flatnonzero(np.diff(keys[order]) == 0)
+    repeated, one_each = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+    repeated[order[equal]] = repeated[order[equal + 1]] = True
+    one_each[order[equal]] = False
+    return repeated, one_each
+
+
 def _windows(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
     """Two hashes, the document and the start of each window inside the spans. Null spans mean all of a text."""
     texts = batch["text"].to_pylist()
@@ -167,7 +174,7 @@ def _stretches(packs: pa.Table, length: int, shortest: int) -> pa.Table:
     doc_ids, starts = _unpacked(packs, _PLACE)
     ids, numbers = np.unique(doc_ids, return_inverse=True)
     places = np.sort(numbers.astype(np.int64) << 32 | starts)
-    breaks = np.flatnonzero(np.diff(places) != 1)
+    breaks = np.flatnonzero(np.diff(places) > 1)
     firsts, stops = places[np.r_[0, breaks + 1]], places[np.r_[breaks, -1]] + length
     firsts, stops = firsts[stops - firsts >= shortest], stops[stops - firsts >= shortest]
     owners, offsets = np.unique(firsts >> 32, return_index=True)
