@@ -75,8 +75,8 @@ def started(request: pytest.FixtureRequest, run: Callable[[str], pa.Table]) -> I
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB, in this process, with the input tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
