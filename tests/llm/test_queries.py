@@ -9,11 +9,14 @@ import pytest
 
 from gridlake.llm import queries
 from gridlake.llm.tokens import Tokenizer
+from gridlake.plans import statements
 from gridlake.runtime.tasks import run_together
 from tests.llm import plain
 from tests.llm.corpus import sample
 from tests.plain_spatial import summed
+from tests.support import connect
 
+STATEMENTS = statements.load([queries.SQL_FOLDER])
 QUERIES = [
     query
     for _, query in inspect.getmembers(queries, inspect.isfunction)
@@ -42,6 +45,12 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
     assert not any(run_all(spark, str(tmp_path)).values())
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_plain_sql(name, results, sample_dir):
+    expected = connect(sample_dir).sql(STATEMENTS[name])
+    assert [tuple(row[column] for column in expected.columns) for row in results[name]] == sorted(expected.fetchall())
+
+
 def test_batches_hold_every_token_with_little_padding(results, texts):
     plan, encode = results["length_bucket_batches"], Tokenizer.load().encoding().encode_ordinary
     assert summed((row.doc_id, row.n_tokens) for row in plan) == {n: len(encode(text)) + 1 for n, text in texts.items()}
