@@ -20,6 +20,7 @@ ROOT = 0
 
 # Element names by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | {"p"}
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 WIDGETS = frozenset("audio button canvas object select svg template video".split())
@@ -86,7 +87,7 @@ class Block:
         if element.in_article:
             return 4 * size
         if self.link_chars > 0.7 * size:
-            return int(element.tag == "p" or element.tag in HEADINGS)
+            return int(element.tag in PROSE)
         return size
 
 
@@ -101,39 +102,41 @@ class Page:
     def main_text(self, region: int = ROOT, fixed: Collection[int] = ()) -> str:
         """The blocks inside the element `region`, less furniture and the template's `fixed` texts.
 
-        If the page has nothing there, it is searched for a region of its own.
+        If the page has nothing there, it is searched for a region of its own. A region without a
+        headline gets the last one before it.
         """
         blocks = [block for block in self.blocks if block.weight]
-        varying = [block for block in blocks if block.token not in fixed]
-        if not any(block.element.tag == "p" for block in varying):
-            # No paragraph of its own: the page is one of many copies, whose article passes for a template.
-            varying = [block for block in blocks if block.token not in fixed or _is_prose(block)] or blocks
-        if region == ROOT or not self._inside(varying, region):
-            weights = Counter()
-            for block in varying:
-                weights[block.element.token] += block.weight
-            region = main_region({each.token: (each.parent.token, each.tag) for each in self.elements[1:]}, weights)
-        kept, prose = self._inside(varying, region), self._inside(list(filter(_is_prose, blocks)), region)
-        if sum(block.weight for block in prose) > 2 * sum(block.weight for block in kept):
-            kept = [block for block in self._inside(blocks, region) if block.token not in fixed or _is_prose(block)]
-        if kept and not any(block.element.tag == "h1" for block in kept):
-            kept[:0] = [block for block in varying[: _place(varying, kept[0])] if block.element.tag == "h1"][-1:]
-        return "\n\n".join(block.text for block in kept)
-
-    def _inside(self, blocks: list[Block], region: int) -> list[Block]:
+        if _article_passes_for_template(blocks, fixed):
+            return self.main_text()
+        blocks = [block for block in blocks if block.token not in fixed]
+        kept = self._places_inside(blocks, region) if region != ROOT else []
+        kept = kept or self._places_inside(blocks, self._own_region(blocks))
+        headlines = [place for place, block in enumerate(blocks) if block.element.tag == "h1"]
+        if kept and set(kept).isdisjoint(headlines):
+            kept[:0] = [place for place in headlines if place < kept[0]][-1:]
+        return "\n\n".join(blocks[place].text for place in kept)
+
+    def _own_region(self, blocks: list[Block]) -> int:
+        weights = Counter()
+        for block in blocks:
+            weights[block.element.token] += block.weight
+        return main_region({each.token: (each.parent.token, each.tag) for each in self.elements[1:]}, weights)
+
+    def _places_inside(self, blocks: list[Block], region: int) -> list[int]:
         inside = {region}
         for element in self.elements[1:]:
             if element.parent.token in inside:
                 inside.add(element.token)
-        return [block for block in blocks if block.element.token in inside]
+        return [place for place, block in enumerate(blocks) if block.element.token in inside]
 
 
-def _is_prose(block: Block) -> bool:
-    return block.element.tag == "p" or block.element.tag in HEADINGS
-
-
-def _place(blocks: list[Block], wanted: Block) -> int:
-    return next((place for place, block in enumerate(blocks) if block is wanted), 0)
+def _article_passes_for_template(blocks: list[Block], fixed: Collection[int]) -> bool:
+    """Whether fixed prose outweighs all else, in an article or under no heading of its own: a host of copies."""
+    own = [block for block in blocks if block.token not in fixed]
+    headed = any(block.element.tag in HEADINGS for block in own)
+    fixed_prose = (block for block in blocks if block.token in fixed and block.element.tag in PROSE)
+    doubtful = sum(block.weight for block in fixed_prose if block.element.in_article or not headed)
+    return doubtful > sum(block.weight for block in own) or bool(blocks) and not own
 
 
 def main_region(elements: Mapping[int, tuple[int, str]], weights: Mapping[int, float]) -> int:
@@ -155,8 +158,10 @@ def main_region(elements: Mapping[int, tuple[int, str]], weights: Mapping[int, f
     while containers := [token for token in children[region] if elements[token][1] in CONTAINERS]:
         heaviest = max(containers, key=totals.__getitem__)
         tag = elements[heaviest][1]
-        has_paragraphs = region != ROOT and any(elements[token][1] == "p" and totals[token] for token in children[region])
-        if 2 * totals[heaviest] <= totals[region] or has_paragraphs and tag not in ("article", "main"):
+        if 2 * totals[heaviest] <= totals[region]:
+            break
+        has_paragraphs = any(elements[token][1] == "p" and totals[token] for token in children[region])
+        if has_paragraphs and region != ROOT and tag not in ("article", "main"):
             break
         region = heaviest
         if tag == "article":
@@ -248,7 +253,7 @@ class PageReader:
             self._pieces, self._link_chars = [], 0
 
     def _role(self, tag: str, attributes: str) -> tuple[str, bool]:
-        """An element's name, by its first class or else its id without digits, and whether it is marked as furniture."""
+        """An element's name, from its first class or its id without digits, and whether it is furniture."""
         if (tag, attributes) not in self._roles:
             values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
             labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()

@@ -34,6 +34,8 @@ _BYTES_PER_TOKEN = 64
 _AGREEMENT = 0.9
 # Text in records that repeat on a page, such as comments and teasers, says little about where the article is.
 _RECORD_DISCOUNT = 0.25
+# A few articles can share a line by chance, so text without an element of its own needs more pages to be template.
+_PAGES_FOR_TEXT_IN_A_SLOT = 5
 
 _SKELETONS = """host string, page bigint, sequence array<bigint>,
     tokens array<struct<token: bigint, parent: bigint, tag: string, count: int, weight: bigint>>"""
@@ -212,12 +214,13 @@ def _extraction_rules(templates: DataFrame) -> DataFrame:
     def region(templates: pa.Array) -> pa.Array:
         return pa.array(map(_article_region, each(templates)), pa.int64())
 
-    members = templates.select("host", "occurrences", F.inline("members"))
+    members = templates.selectExpr("host", "pages", "occurrences", "members.token AS classmates", "inline(members)")
+    certain = F.array_contains("classmates", F.col("parent")) | (F.col("pages") >= _PAGES_FOR_TEXT_IN_A_SLOT)
     return (
         members.groupBy("host")
         .agg(
             F.collect_list(F.struct("token", "parent", "tag", "weight", "occurrences")).alias("template"),
-            F.collect_list(F.when(F.col("tag").isNull(), F.col("token"))).alias("fixed"),
+            F.collect_list(F.when(F.col("tag").isNull() & certain, F.col("token"))).alias("fixed"),
         )
         .select("host", region(F.sort_array("template")).alias("region"), "fixed")
     )

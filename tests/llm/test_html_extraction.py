@@ -10,6 +10,7 @@ from tests.support import frame, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 BODY = "A sentence that is long enough to be the article."
+TITLED = f"T\n\n{BODY}"
 
 SINGLE_PAGES = {
     "": "",
@@ -18,11 +19,11 @@ SINGLE_PAGES = {
     '<title>t</title><script>x="</p>"</script><style>p{}</style><p title="a>b">kept<script>cut short': "kept",
     "<nav>menu</nav><article><h1>T</h1><p>b</p></article><aside>far longer than that</aside><footer>f": "T\n\nb",
     '<div class="ad">only an advert</div><article></article>': "",
-    f'<article><p>{BODY}<span class="share">x</span><button>y</button><div id="comments"><p>z</p></div></article>': BODY,
-    f"<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>{BODY}</article>": f"T\n\n{BODY}",
-    f'<form><div class="has-sidebar"><h1>T</h1><p>{BODY}</p></div><div class="cookie-bar">c</div></form>': f"T\n\n{BODY}",
-    f"<div><a href=/>Home</a> <a href=/b>More</a></div><h1>T</h1><div><p>{BODY}</div><div>Imprint</div>": f"T\n\n{BODY}",
-    "<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d<tr><td>e</table></article>": "a\n\nb\n\nc\n\nd\n\ne",
+    f'<article><p>{BODY}<span class="share">x</span><button>y</button><div id="comments"><p>z</div></article>': BODY,
+    f"<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>{BODY}</article>": TITLED,
+    f'<form><div class="has-sidebar"><h1>T</h1><p>{BODY}</p></div><div class="cookie-bar">c</div></form>': TITLED,
+    f"<div><a href=/>Home</a> <a href=/b>More</a></div><h1>T</h1><div><p>{BODY}</div><div>Imprint</div>": TITLED,
+    "<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d<tr><td>e</table>": "a\n\nb\n\nc\n\nd\n\ne",
     f"a&#{'1' * 5000};b": "a\ufffdb",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
 }
@@ -40,7 +41,8 @@ def unmarked_site(n_pages: int) -> list[tuple[str, str]]:
         blocks = [f"Title {n}", *(prose(100 * n + part, 90 if n else 3, per_line=99) for part in range(1 + n % 3))]
         blocks += ["A line that some articles quote."] * (n % 2)
         paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:])
-        remarks = "".join(f'<div class="r"><h4>Reader {n}{m}</h4><p>{prose(n + m, 40)}</p></div>' for m in range(2 + n % 4))
+        readers = range(10 * n, 10 * n + 2 + n % 4)
+        remarks = "".join(f'<div class="r"><h4>Reader {m}</h4><p>{prose(m, 40)}</p></div>' for m in readers)
         html = f"""<div class="a">Welcome to our site</div><div class="b">{prose(n, 20)}</div>
             <div class="c"><h1>{blocks[0]}</h1>{paragraphs}<p>Thank you for reading.</p></div>
             <div class="d">{remarks}</div><div class="e">All rights reserved</div>"""
@@ -53,9 +55,10 @@ def test_the_template_finds_articles_that_no_single_page_gives_away(spark, monke
     monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
     site = unmarked_site(9)
     assert all(PageReader().read(html.encode()).main_text() != article for html, article in site)
-    copied = f"<nav>n</nav><article><h1>T</h1><p>{BODY}</p></article>", f"T\n\n{BODY}"
+    copied = f"<nav>n</nav><article><h1>T</h1><p>{BODY}</p></article>", TITLED
     cases = [(n, f"https://{'Site' if n % 2 else 'site'}.test:80/{n}", *page) for n, page in enumerate(site)]
     cases += [(20 + n, "http://copies.test/", *copied) for n in (0, 0, 1, 2)]
+    cases += [(25 + n, "//few.test", f"<div>Ad</div><p>{n}{BODY}<p>Yes.", f"{n}{BODY}\n\nYes.") for n in range(3)]
     cases += [(None, None, *copied), (30, "https://site.test/gone", None, ""), (31, "::", "<p>x", "x")]
     found = extract_main_text(with_clashing_columns(frame(spark, PAGES, [case[:3] for case in cases])))
     assert rows_of(found, "page_id", "text") == rows_of(frame(spark, "a bigint, b string", [c[::3] for c in cases]))
@@ -63,7 +66,8 @@ def test_the_template_finds_articles_that_no_single_page_gives_away(spark, monke
 
 def test_classes_nest_as_the_markup_that_wrote_them(spark):
     pages = frame(spark, PAGES, [(n, "http://site.test", html) for n, (html, _) in enumerate(unmarked_site(9))])
-    classes = {tuple(sorted(member.tag or "text" for member in row.members)): row for row in deduce_templates(pages).collect()}
+    template = deduce_templates(pages).collect()
+    classes = {tuple(sorted(member.tag or "text" for member in row.members)): row for row in template}
     (frame_of_page,) = (row for row in classes.values() if row.parent is None)
     assert len(classes) == 3
     assert classes["p",].parent == classes["div", "h4", "p"].parent == frame_of_page["class"]
