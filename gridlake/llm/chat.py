@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from gridlake.functions.values import ColumnOrName, as_column, finite
 from gridlake.llm.relational import let
 
-PARTS_TYPE = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+PARTS_TYPE = """array<struct<
+    type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int
+>>"""
 
 BEGIN, ROLE, CONTENT, TURN_END, BETWEEN_PARTS = "<s>", "<|role|>", "<|content|>", "</s>", "\n"
 
@@ -116,7 +118,7 @@ def format_chats(
         turns.select("conv_id", sample.alias("sample"), "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
         .withColumn("ordinal", F.row_number().over(within.orderBy("turn", "role", "parts")))
         .select("*", F.size("parts").alias("n_parts"), F.posexplode_outer("parts").alias("place", "part"))
-        .select("conv_id", "sample", "ordinal", "role", "n_parts", "place", F.inline(F.array(visitor.visit(F.col("part")))))
+        .select("*", F.inline(F.array(visitor.visit(F.col("part")))))
         .withColumn("number", F.count_if(attached).over(so_far))
         .withColumns({
             "opening": F.when(F.col("place") > 0, BETWEEN_PARTS).otherwise(header),

@@ -118,7 +118,7 @@ class PositionalIndex:
 def _pruned(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Skip in the scan the postings that a later join would discard, if the wanted values fit a broadcast."""
     values = wanted.select(column).distinct()
-    if values.count() * 16 > relational.BROADCAST_BYTES:
+    if values.count() * _ROW_BYTES > relational.BROADCAST_BYTES:
         return postings
     return postings.join(F.broadcast(values), column, "left_semi")
 

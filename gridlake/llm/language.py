@@ -36,7 +36,7 @@ _VERDICT = "lang_pred string, score double, ambiguous boolean, accepted boolean"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`codewords` and `bit_weights` have a row per language, `log_odds` one per n-gram hash, and all a column per bit."""
+    """The arrays have a column per bit, and a row per language or, in `log_odds`, per n-gram hash."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -66,8 +66,7 @@ class LanguageModel:
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """The weighted logistic loss of each row of classifier outputs against each codeword."""
-        if_set, if_unset = np.logaddexp(0, -margins), np.logaddexp(0, margins)
-        return if_set @ (self.bit_weights * (self.codewords > 0)).T + if_unset @ (self.bit_weights * (self.codewords < 0)).T
+        return sum(np.logaddexp(0, -bit * margins) @ (self.bit_weights * (self.codewords == bit)).T for bit in (1, -1))
 
     def _decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The nearest language, its score, and how much farther the runner-up is."""
@@ -109,7 +108,8 @@ def fit(docs: DataFrame, sample_per_language: int = 10_000) -> LanguageModel:
     sampled = numbered.where(F.pmod(F.xxhash64("doc_id"), size) < sample_per_language)
     with scratch_scope():
         sample = materialize(sampled.select("language", "text"))
-        model = LanguageModel(languages, code, np.ones(code.shape), _log_odds(_ngram_counts(sample, len(languages)), code))
+        log_odds = _log_odds(_ngram_counts(sample, len(languages)), code)
+        model = LanguageModel(languages, code, np.ones(code.shape), log_odds)
         return replace(model, bit_weights=_measured_weights(model, sample))
 
 
@@ -159,7 +159,7 @@ def _ngram_counts(sample: DataFrame, n_languages: int) -> np.ndarray:
 
 
 def _log_odds(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """Per n-gram and bit, how much likelier it is on the +1 side. Languages weigh equally, however much text they have."""
+    """Per n-gram and bit, how much likelier it is on the +1 side. Large and small languages weigh alike."""
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     floor = 0.01 * shares.mean(axis=0)[:, None] + 1e-7
     positive, negative = (shares.T @ (side / side.sum(axis=0)).astype(np.float32) for side in (code > 0, code < 0))

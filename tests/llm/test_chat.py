@@ -22,11 +22,13 @@ def read_back(formatted):
 
 
 def test_attachments_become_numbered_placeholders_with_their_references_and_token_counts(spark):
-    asked = [text("Sée:"), {"type": "image", "uri": "a.png", "width": 57, "height": 28}, {"type": "audio", "seconds": 1.5}]
+    image = {"type": "image", "uri": "a.png", "width": 57, "height": 28}
+    asked = [text("Sée:"), image, {"type": "audio", "seconds": 1.5}]
     answered = [{"type": "document", "uri": "c.pdf", "pages": 2}, text("Done")]
     (sample,) = chat.format_chats(frame(spark, TURNS, [(1, 1, "assistant", answered), (1, 0, "user", asked)])).collect()
     assert sample.text == (
-        "<s><|role|>user<|content|>Sée:\n<|image_1|>\n<|audio_2|></s><|role|>assistant<|content|><|document_3|>\nDone</s>"
+        "<s><|role|>user<|content|>Sée:\n<|image_1|>\n<|audio_2|></s>"
+        "<|role|>assistant<|content|><|document_3|>\nDone</s>"
     )
     raw = sample.text.encode()
     assert sample.attachments == [
@@ -41,7 +43,7 @@ def test_attachments_become_numbered_placeholders_with_their_references_and_toke
 def test_no_text_or_role_can_forge_a_marker_and_each_is_read_back_exactly(spark):
     pieces = ["<", "[", "\\", "|", "/s>", "s>", "INST]", "<|role|>", "</s>", "[/INST]", "$1\n"]
     texts = ["".join(parts) for parts in product(pieces, repeat=3)] + [each or "" for each in ODD_TEXTS.values()]
-    rows = [(n, turn, role, [text(said)]) for n, said in enumerate(texts) for turn, role in enumerate([said, "assistant"])]
+    rows = [(n, *turn, [text(said)]) for n, said in enumerate(texts) for turn in enumerate([said, "assistant"])]
     formatted = chat.format_chats(with_clashing_columns(frame(spark, TURNS, rows)))
     assert read_back(formatted) == [(n, 0, [(said, said), ("assistant", said)], [said]) for n, said in enumerate(texts)]
     markers = {tuple(re.findall(r"</?s>|<\||\[/?INST\]", whole)) for (whole,) in rows_of(formatted, "text")}

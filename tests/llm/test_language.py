@@ -35,7 +35,7 @@ def test_unseen_texts_get_their_language_and_a_mixture_is_flagged(spark, model):
     texts = {n: prose(1000 + n, 6, sounds) for n, sounds in enumerate(SYLLABLES.values())}
     texts[99] = f"{prose(1, 200, SYLLABLES['aa'])} {prose(1, 200, SYLLABLES['ee'])}"
     *pure, mixed = verdicts(model, documents(spark, texts))
-    assert [(name, score > 0.9, accepted) for _, name, score, _, accepted in pure] == [(n, True, True) for n in SYLLABLES]
+    assert [name for _, name, score, _, accepted in pure if score > 0.9 and accepted] == list(SYLLABLES)
     assert mixed[1] in ("aa", "ee") and mixed[3:] == (True, False)
 
 
@@ -54,7 +54,8 @@ def test_decoding_corrects_wrong_bits_and_discounts_unreliable_ones(model):
     assert model.losses(margins).argmin(axis=1).tolist() == list(range(8))
     margins[:, :5] *= 50
     wary = replace(model, bit_weights=model.bit_weights * (np.arange(margins.shape[1]) >= 5))
-    assert wary.losses(margins).argmin(axis=1).tolist() == list(range(8)) != model.losses(margins).argmin(axis=1).tolist()
+    assert wary.losses(margins).argmin(axis=1).tolist() == list(range(8))
+    assert model.losses(margins).argmin(axis=1).tolist() != list(range(8))
 
 
 @pytest.mark.parametrize(("n_languages", "distance"), [(2, 1), (4, 4), (6, 16), (7, 10), (100, 15)])

@@ -14,7 +14,8 @@ def table(spark, rows):
 def test_the_heap_visits_every_cell_once_in_order_of_summed_distance():
     random = np.random.default_rng(0)
     codebooks, vector = Codebooks(random.normal(size=(7, 3)), random.normal(size=(5, 2))), random.normal(size=5)
-    assert list(codebooks.traverse(vector)) == np.argsort(np.add.outer(*codebooks.distances(vector)), axis=None).tolist()
+    summed = np.add.outer(*codebooks.distances(vector))
+    assert list(codebooks.traverse(vector)) == np.argsort(summed, axis=None).tolist()
 
 
 def test_clustered_vectors_need_few_cells_and_a_crowd_of_copies_is_spread_over_blocks(spark):
@@ -37,9 +38,12 @@ def test_clustered_vectors_need_few_cells_and_a_crowd_of_copies_is_spread_over_b
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     sound = {0: [1.0, 0.0, 0.0], 5: [0.0, 1.0, 0.0], 3: [0.0, 0.0, 1.0], 4: [1.0, 0.0, 0.0]}
     broken = [None, [], [0.0] * 3, [1.0, None, 1.0], [NAN, 1.0, 1.0], [1.0, -INFINITY, 1.0], [1.0, 2.0]]
-    rows = with_clashing_columns(table(spark, [*sound.items(), (0, sound[0]), (None, sound[0]), *enumerate(broken, 10)]))
+    untidy = [*sound.items(), (0, sound[0]), (None, sound[0]), *enumerate(broken, 10)]
+    rows = with_clashing_columns(table(spark, untidy))
     expected = [
-        (query, rank, vec_id, score) for query in sound for rank, (score, vec_id) in enumerate(plain.nearest(sound, query), 1)
+        (query, rank, vec_id, score)
+        for query in sound
+        for rank, (score, vec_id) in enumerate(plain.nearest(sound, query), 1)
     ]
     assert_same(nearest_neighbours(rows, rows), expected)
 

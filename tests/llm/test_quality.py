@@ -31,7 +31,8 @@ def test_summed_partitions_fit_as_one_solve_does_and_noisy_labels_are_calibrated
     model = QualityModel.fit(rows.where("id < 6000").repartition(5), n_features=100)
 
     mapped = model.features(to_lists(points[:6000]))
-    assert model.weights == pytest.approx(np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(101), mapped.T @ drawn[:6000]))
+    solved = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(101), mapped.T @ drawn[:6000])
+    assert model.weights == pytest.approx(solved)
     held_out = [score for _, score in rows_of(rows.where("id >= 6000").select("id", model.score("statistics")))]
     assert np.abs(held_out - chance[6000:]).mean() < 0.05
 
@@ -47,4 +48,5 @@ def test_every_odd_row_gets_a_score_that_depends_on_its_text_alone(spark):
 
 @pytest.mark.parametrize(("taught", "score"), [([], 0.5), ([(1, 1)], 1.0)])
 def test_no_labels_or_one_give_a_constant(spark, taught, score):
-    assert rows_of(score_quality(documents(spark, {1: "a", 2: None}), labels(spark, taught))) == [(1, score), (2, score)]
+    scored = score_quality(documents(spark, {1: "a", 2: None}), labels(spark, taught))
+    assert rows_of(scored) == [(1, score), (2, score)]

@@ -92,7 +92,8 @@ def test_quality_is_right_on_held_out_labels(results, sample_dir):
 
 def test_simhash_groups_match_brute_force(results, texts):
     prints = {n: plain.fingerprint(text) for n, text in texts.items()}
-    assert results["simhash_groups"] == [(n, f"{prints[n]:016x}", lowest) for n, lowest in plain.components(prints).items()]
+    lowest = plain.components(prints)
+    assert results["simhash_groups"] == [(n, f"{prints[n]:016x}", lowest[n]) for n in texts]
 
 
 def test_main_texts_are_the_articles(results, sample_dir):
@@ -103,4 +104,5 @@ def test_main_texts_are_the_articles(results, sample_dir):
 
 def test_languages_are_right_on_held_out_documents(results, sample_dir):
     languages = sample(sample_dir, "documents", "doc_id", "lang")
-    assert fmean(row.lang_pred == languages[row.doc_id] for row in results["language_predictions"] if row.held_out) >= 0.98
+    held_out = [row for row in results["language_predictions"] if row.held_out]
+    assert fmean(row.lang_pred == languages[row.doc_id] for row in held_out) >= 0.98

@@ -13,7 +13,8 @@ def test_odd_rows_and_edited_copies_match_brute_force(spark):
     prints = {doc_id: plain.fingerprint(text) for doc_id, text in texts.items()}
     groups = plain.components(prints)
     found = rows_of(near_duplicate_groups(untidy_documents(spark, texts)))
-    assert [(n, value % 2**64, group) for n, value, group in found] == [(n, prints[n], groups[n]) for n in sorted(texts)]
+    expected = [(n, prints[n], groups[n]) for n in sorted(texts)]
+    assert [(n, value % 2**64, group) for n, value, group in found] == expected
     assert any((prints[doc_id] ^ prints[group]).bit_count() > 2 for doc_id, group in groups.items())
 
 

@@ -45,8 +45,11 @@ def test_doubling_goes_on_until_no_candidate_survives(spark):
     assert rows_of(longest_repeats(documents(spark, texts), window=10)) == [(1, 40), (2, 40), (3, 20), (4, 0), (5, 0)]
 
 
+PIECES = st.sampled_from([b"a", b"\x00", b"\xff", b"abcdefgh" * 2, b" ", b"\n"])
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"abcdefgh" * 2, b" ", b"\n"]), max_size=60), st.integers(1, 5))
+@given(st.lists(PIECES, max_size=60), st.integers(1, 5))
 def test_windows_hash_alike_exactly_if_their_words_are_equal(pieces, length):
     text = b"".join(pieces)
     words = text.split()
