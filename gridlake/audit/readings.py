@@ -164,7 +164,7 @@ def gap_days(gaps: DataFrame) -> DataFrame:
     touched = F.sequence(F.unix_date(day_of("gap_start")), F.unix_date(day_of(F.col("gap_end") - hours(1))))
     midnight = F.col("market_day").cast("timestamp_ntz")
     on_the_day = hours_between(F.greatest("gap_start", midnight), F.least("gap_end", midnight + hours(24)))
-    days = gaps.withColumn("market_day", F.explode(touched)).withColumn("market_day", F.date_from_unix_date("market_day"))
+    days = gaps.withColumn("market_day", F.explode(F.transform(touched, F.date_from_unix_date)))
     return days.withColumn("missing_hours", on_the_day)
 
 

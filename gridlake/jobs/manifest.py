@@ -41,8 +41,8 @@ def held_from(lake: Lakehouse, table: Table, rows: DataFrame) -> DataFrame | Non
         return {row[0] for row in index.where(F.col("table_name") == name).select("table_load").distinct().collect()}
 
     if unindexed := loads - listed(lake.read(FILE_LOADS)):
-        found = lake.history(table).where(F.col(LOAD).isin(unindexed)).selectExpr("source_file", f"{LOAD} AS table_load")
-        lake.write_load(FILE_LOADS, found.distinct().withColumn("table_name", name))
+        found = lake.history(table).where(F.col(LOAD).isin(unindexed)).select("source_file", LOAD).distinct()
+        lake.write_load(FILE_LOADS, found.withColumns({"table_name": name, "table_load": F.col(LOAD)}))
     files = rows.select("source_file").distinct()
     if not (wanted := loads & listed(lake.read(FILE_LOADS).join(files, "source_file", "left_semi"))):
         return None

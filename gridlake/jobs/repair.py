@@ -33,7 +33,8 @@ def repair_power_gaps(lake: Lakehouse, replies: DataFrame, network_regions: Data
     """
     cleaned = tables.CLEANED[POWER]
     with logged_run(lake, "repair_power_gaps") as run:
-        landed = partial(lake.read, cleaned, narrow=lambda rows: rows.where(~F.col("source_file").startswith(FROM_REPLY)))
+        from_files = ~F.col("source_file").startswith(FROM_REPLY)
+        landed = partial(lake.read, cleaned, narrow=lambda rows: rows.where(from_files))
         days = materialize(gap_days(series_gaps(landed()).join(network_regions, "network_region", "left")))
         recovered = materialize(_recovered(days, replies))
         outcomes = materialize(_by_gap_and_day(days, recovered))

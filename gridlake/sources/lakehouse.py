@@ -187,8 +187,8 @@ class Lakehouse:
         This appends one load: the new rows, and a mark for each old key that they lack.
         """
         new = storage.materialize(new)
-        gone = not_among(old.select(*table.key), new, table.key)
-        self.write_load(table, stack([new.selectExpr("*", "false AS removed"), gone.selectExpr("*", "true AS removed")]))
+        gone = not_among(old.select(*table.key), new, table.key).withColumn("removed", F.lit(True))
+        self.write_load(table, stack([new.withColumn("removed", F.lit(False)), gone]))
 
     def overwrite(self, table: Table, rows: DataFrame | None, keep_if_empty: bool = False, watch: Step = _as_is) -> int:
         """Replace the table by `rows`, or by nothing, and return the rows written.
@@ -222,8 +222,9 @@ class Lakehouse:
             for period, load in partitions
             if period in revised
         ]
+        nothing = self._nothing(table)
         for partition in merged:
-            self.spark.sql(f"INSERT OVERWRITE {stored} {partition} SELECT *, true FROM {{rows}}", rows=self._nothing(table))
+            self.spark.sql(f"INSERT OVERWRITE {stored} {partition} SELECT *, true FROM {{rows}}", rows=nothing)
         self.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS {', '.join(merged)}")
 
     def _location(self, table: Table, part: str) -> str:

@@ -49,6 +49,7 @@ def test_a_strict_load_stops_at_a_drifted_file_and_the_audit_names_it(lake, tmp_
 def test_the_audit_reports_every_bad_file(spark, lake, tmp_path, capsys):
     for number in range(50):
         put_file(tmp_path, f"in/demand_region_{number}.csv", "interval,demand", "t,7")
-    main(["audit", "--lake", lake.root, "--prefix", lake.prefix, "--landing", f"{tmp_path}/in", "--out", f"{tmp_path}/out"])
+    where = ["--lake", lake.root, "--prefix", lake.prefix, "--landing", f"{tmp_path}/in"]
+    main(["audit", *where, "--out", f"{tmp_path}/out"])
     assert capsys.readouterr().out == "schema_drift: 50 files\nlost_rows: 50 files\n"
     assert spark.read.parquet(f"{tmp_path}/out/schema_drift").count() == 50

@@ -60,8 +60,8 @@ def test_a_revision_rewrites_no_file_and_compacting_changes_no_row(spark, period
 
 def test_a_replacement_that_stops_before_it_is_complete_shows_only_the_old_rows(spark, lake, monkeypatch):
     lake.overwrite(DAILY, daily(spark, d0101=1))
-    make_folder = storage.make_folder
-    monkeypatch.setattr(storage, "make_folder", lambda _, path: 1 / 0 if "_complete" in path else make_folder(spark, path))
+    make = storage.make_folder
+    monkeypatch.setattr(storage, "make_folder", lambda _, path: 1 / 0 if "_complete" in path else make(spark, path))
     with pytest.raises(ZeroDivisionError):
         lake.overwrite(DAILY, daily(spark, d0102=2))
     assert rows_of(Lakehouse(spark, lake.root, f"other_{lake.prefix}").read(DAILY), "value") == [(1,)]

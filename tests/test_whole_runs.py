@@ -57,7 +57,8 @@ class WholeRuns:
         for part in range(2):
             for name in names:
                 rows = self._market.table(name)
-                rows.where(F.pmod(F.hash(*rows.columns), F.lit(2)) == part).write.parquet(f"{self._folder}/{name}", "append")
+                delivery = rows.where(F.pmod(F.hash(*rows.columns), F.lit(2)) == part)
+                delivery.write.parquet(f"{self._folder}/{name}", "append")
             start(*(read_feed(self._spark, f"{self._folder}/{name}", name) for name in names)).awaitTermination()
 
     def _stored(self, table, expected):
@@ -102,7 +103,8 @@ class WholeRuns:
 
     def demand_feed(self):
         self._feed(partial(reading_streams.start_lowest_readings, self._lake), "demand_readings")
-        yield self._stored(reading_streams.LOWEST_READINGS, minimum_demand.lowest_readings(self._market.current(DEMAND)))
+        lowest = minimum_demand.lowest_readings(self._market.current(DEMAND))
+        yield self._stored(reading_streams.LOWEST_READINGS, lowest)
 
     def paired_feeds(self):
         self._feed(partial(pairs.start_pairing, self._lake), "power_readings", "demand_readings")
@@ -127,9 +129,9 @@ class WholeRuns:
             FROM (
                 SELECT *, count(*) FILTER (silence > 5400) OVER (PARTITION BY station_id ORDER BY observed_utc) AS spell
                 FROM (
-                    SELECT *, epoch(observed_utc - lag(observed_utc) OVER (PARTITION BY station_id ORDER BY observed_utc))
-                        AS silence
+                    SELECT *, epoch(observed_utc - lag(observed_utc) OVER in_time) AS silence
                     FROM weather_obs
+                    WINDOW in_time AS (PARTITION BY station_id ORDER BY observed_utc)
                 )
             )
             GROUP BY station_id, spell"""
