@@ -139,10 +139,13 @@ def _article_passes_for_template(blocks: list[Block], fixed: Collection[int]) ->
     return doubtful > sum(block.weight for block in own) or bool(blocks) and not own
 
 
-def main_region(elements: Mapping[int, tuple[int, str]], weights: Mapping[int, float]) -> int:
+def main_region(
+    elements: Mapping[int, tuple[int, str]], weights: Mapping[int, float], repeating: Collection[int] = ()
+) -> int:
     """Descend from the root, through (parent, tag) by token, while one container holds most of the weight.
 
-    The descent ends at an article, and at an element that has paragraphs of its own.
+    The descent ends at an article, and at an element that has paragraphs of its own. Records that
+    the template is `repeating`, such as comments and teasers, count for a quarter.
     """
     children = defaultdict(list)
     for token, (parent, _) in elements.items():
@@ -152,7 +155,10 @@ def main_region(elements: Mapping[int, tuple[int, str]], weights: Mapping[int, f
         order += children[token]
     totals = Counter(weights)
     for token in reversed(order[1:]):
-        totals[elements[token][0]] += totals[token]
+        parent, tag = elements[token]
+        if token in repeating and tag in ("article", "div", "li"):
+            totals[token] /= 4
+        totals[parent] += totals[token]
 
     region = ROOT
     while containers := [token for token in children[region] if elements[token][1] in CONTAINERS]:

@@ -32,8 +32,6 @@ _HTML_AT_ONCE = 2**21
 _BYTES_PER_TOKEN = 64
 # The share of a class's pages that must agree on its order and place.
 _AGREEMENT = 0.9
-# Text in records that repeat on a page, such as comments and teasers, says little about where the article is.
-_RECORD_DISCOUNT = 0.25
 # A few articles can share a line by chance, so text without an element of its own needs more pages to be template.
 _PAGES_FOR_TEXT_IN_A_SLOT = 5
 
@@ -232,11 +230,7 @@ def _article_region(template: list[dict]) -> int:
     for member in template:
         if member["tag"] is None:
             weights[member["parent"]] -= member["weight"]
-    for token, element in elements.items():
-        while around := elements.get(element["parent"]):
-            if element["tag"] in ("article", "div", "li") and element["occurrences"] > around["occurrences"]:
-                weights[token] *= _RECORD_DISCOUNT
-                break
-            element = around
     tree = {token: (element["parent"], element["tag"]) for token, element in elements.items() if token != ROOT}
-    return main_region(tree, weights)
+    occurrences = Counter({token: element["occurrences"] for token, element in elements.items()})
+    repeating = {token for token, (parent, _) in tree.items() if occurrences[token] > occurrences[parent]}
+    return main_region(tree, weights, repeating)
