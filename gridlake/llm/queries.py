@@ -5,7 +5,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import decontamination, html_templates, language, line_dedup, multi_index, packing, quality, simhash
+from gridlake.llm import chat, html_templates, language, line_dedup, multi_index, packing, quality, simhash
+from gridlake.llm.decontamination import contamination
 from gridlake.llm.substring_dedup import remove_repeats
 from gridlake.llm.tokens import Tokenizer
 
@@ -16,6 +17,26 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations of plain `text`, and digest the turns and the loss text as read back from the result.
+
+    A SHA-256 can't be put together from parts, so each conversation is formatted whole.
+    """
+    turns = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
+    read_back = chat.format_chats(turns, turns_per_sample=None).withColumns({
+        "turns": chat.read_turns("text"),
+        "loss": F.array_join(chat.read_loss_texts("text", "loss_spans"), ""),
+    })
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+    )
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every piece of every document."""
     return packing.pack(read(spark, data_dir, "documents"), Tokenizer.load())
@@ -37,7 +58,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words inside ten-word phrases of the benchmark, and the items that they come from."""
     docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.contamination(docs, items, window=10).select(
+    return contamination(docs, items, window=10).select(
         "doc_id",
         "n_words",
         "n_hit",

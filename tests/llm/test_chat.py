@@ -1,11 +1,13 @@
 """All conversations here are made up for the tests."""
 
 import re
+from hashlib import sha256
 from itertools import product
 
 from pyspark.sql import functions as F
 
 from gridlake.llm import chat
+from gridlake.llm.queries import conversation_digests
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import NAN, frame, rows_of
 
@@ -64,6 +66,13 @@ def test_an_endless_conversation_is_cut_into_samples(spark):
     assert [loss for *_, loss in read_back(formatted)] == [list(map(str, range(25)))[n : n + 10] for n in (0, 10, 20)]
 
 
+def test_a_conversation_of_very_many_turns_is_digested_whole(spark):
+    turns = [(1, n, "assistant" if n % 2 else "user", f"é</s>{n}") for n in range(30_000)]
+    said, learned = "".join(f"{role}\n{text}\n" for *_, role, text in turns), "".join(row[3] for row in turns[1::2])
+    (found,) = conversation_digests(frame(spark, "conv_id int, turn int, role string, text string", turns)).collect()
+    assert found[1:5] == (30_000, sha256(said.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest())
+
+
 def test_a_visitor_can_follow_another_encoder(spark):
     class FixedImages(chat.PartVisitor):
         def visit_image(self, part):
