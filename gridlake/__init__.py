@@ -5,4 +5,4 @@ and joins them to postcode solar capacity and station weather, to show where roo
 daytime demand to its minimum and which weather makes that worse.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
