@@ -24,7 +24,6 @@ PROSE = HEADINGS | {"p"}
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 WIDGETS = frozenset("audio button canvas object select svg template video".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = HEADINGS | CONTAINERS | FURNITURE | frozenset(
     """address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol p pre summary
     tfoot th thead ul""".split()
@@ -46,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Classes that describe a page's state or subject, such as has-sidebar or tag-cookies.
 _DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-")
+# An article element with a headline outweighs a few paragraphs elsewhere, however short it is.
+_ARTICLE_HEADLINE_WEIGHT = 2000
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -82,10 +83,10 @@ class Block:
     def weight(self) -> int:
         """How much this speaks for its place being the article. Furniture and lists of links weigh nothing."""
         element, size = self.element, len(self.text)
-        if element.furniture and not (element.tag == "h1" and element.in_article):
+        if element.furniture:
             return 0
         if element.in_article:
-            return 4 * size
+            return 4 * size + (_ARTICLE_HEADLINE_WEIGHT if element.tag == "h1" else 0)
         if self.link_chars > 0.7 * size:
             return int(element.tag in PROSE)
         return size
@@ -136,7 +137,7 @@ def _article_passes_for_template(blocks: list[Block], fixed: Collection[int]) ->
     headed = any(block.element.tag in HEADINGS for block in own)
     fixed_prose = (block for block in blocks if block.token in fixed and block.element.tag in PROSE)
     doubtful = sum(block.weight for block in fixed_prose if block.element.in_article or not headed)
-    return doubtful > sum(block.weight for block in own) or bool(blocks) and not own
+    return doubtful > sum(block.weight for block in own) or (bool(blocks) and not own)
 
 
 def main_region(
@@ -166,7 +167,9 @@ def main_region(
         tag = elements[heaviest][1]
         if 2 * totals[heaviest] <= totals[region]:
             break
-        has_paragraphs = any(elements[token][1] == "p" and totals[token] for token in children[region])
+        beside = {elements[token][1] for token in children[region] if totals[token]}
+        # Beside a headline, a container of bare text is a paragraph by another name.
+        has_paragraphs = "p" in beside or ("h1" in beside and not children[heaviest])
         if has_paragraphs and region != ROOT and tag not in ("article", "main"):
             break
         region = heaviest
@@ -187,19 +190,23 @@ class PageReader:
         self._page = page = Page()
         self._open, self._depths = page.elements[:], Counter()
         self._pieces, self._link_chars = [], 0
+        # `muted` names an open inline element or widget whose text is no part of the page.
         in_link, muted, muted_depth = False, None, 0
         parts = [None] * 4 + _MARKUP.split(html.decode("utf-8-sig", errors="replace"))
+        self._ever_closed = {tag.lower() for closing, tag in zip(parts[1::5], parts[2::5]) if closing}
         for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
             tag = tag and tag.lower()
-            if tag == muted is not None:
+            if muted and tag == muted:
                 muted_depth += -1 if closing else 1
                 muted = muted if muted_depth else None
-            elif muted in WIDGETS and not (closing and tag == self._open[-1].tag != "div"):
+            elif muted in WIDGETS:
                 continue
+            elif tag in BLOCKS and closing:
+                muted, in_link = None, False
+                self._end(tag)
             elif tag in BLOCKS:
                 muted = None
-                self._end(tag) if closing else self._start(tag, attributes)
-                in_link = in_link and not closing
+                self._start(tag, attributes)
             elif tag == "a":
                 in_link = not closing and "href" in attributes.lower()
             elif tag == "br":
@@ -216,23 +223,23 @@ class PageReader:
         return page
 
     def _hides_text(self, tag: str, attributes: str) -> bool:
-        if tag in VOID or tag in ("html", "head", "body") or attributes.endswith("/"):
+        if tag not in self._ever_closed or tag in ("html", "head", "body") or attributes.endswith("/"):
             return False
-        return tag in WIDGETS or bool(attributes) and self._role(tag, attributes)[1]
+        return tag in WIDGETS or self._role(tag, attributes)[1]
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
         ended = _IMPLIED_ENDS.get(tag, ())
         while self._open[-1].tag == "p" or self._open[-1].tag in ended:
             self._close()
-        if tag in VOID:
+        if tag == "hr":
             return
         parent = self._open[-1]
         name, furniture = self._role(tag, attributes)
         if name in ("div", "td"):
             parent.unnamed_children += 1
             name = f"{name} {parent.unnamed_children}"
-        in_article = tag == "article" and not furniture or parent.in_article
+        in_article = tag == "article" or parent.in_article
         element = Element(_token(f"<{name}>", parent), tag, parent, furniture, in_article)
         self._open.append(element)
         self._depths[tag] += 1
@@ -265,7 +272,7 @@ class PageReader:
             labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
             said = re.findall("[a-z]+", " ".join(label for label in labels if not label.startswith(_DESCRIPTIVE)))
             hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-            marked = hidden or tag in FURNITURE or tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(said)
+            marked = hidden or tag in FURNITURE or (tag != "h1" and not _FURNITURE_WORDS.isdisjoint(said))
             self._roles[tag, attributes] = ".".join([tag, *(re.sub(r"\d+", "", label) for label in labels[:1])]), marked
         return self._roles[tag, attributes]
 
@@ -290,6 +297,6 @@ def _spread_furniture(page: Page) -> None:
     for element in page.elements[1:]:
         if element.furniture and element.tag in CONTAINERS and id(element) in headed:
             element.furniture = 2 * sizes[id(element)] <= total
-        if element.parent.furniture:
-            element.furniture = True
-            element.in_article = element.parent.in_article
+        around = element.parent
+        heads_article = around.tag == "header" and around.in_article and not around.parent.furniture
+        element.furniture |= around.furniture and not (heads_article and element.tag == "h1")

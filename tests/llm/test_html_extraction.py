@@ -24,6 +24,9 @@ SINGLE_PAGES = {
     f'<form><div class="has-sidebar"><h1>T</h1><p>{BODY}</p></div><div class="cookie-bar">c</div></form>': TITLED,
     f"<div><a href=/>Home</a> <a href=/b>More</a></div><h1>T</h1><div><p>{BODY}</div><div>Imprint</div>": TITLED,
     "<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d<tr><td>e</table>": "a\n\nb\n\nc\n\nd\n\ne",
+    f"<div><p>{BODY * 9}</div><article><h1>T</h1><p>b<aside><h1>Other</h1></aside></article>": "T\n\nb",
+    f"<div><h1>T</h1><div>{BODY}</div><div>b</div></div>": f"{TITLED}\n\nb",
+    f"<p><svg>{BODY}": BODY,
     f"a&#{'1' * 5000};b": "a\ufffdb",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
 }
