@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from gridlake.llm import decontamination, language, line_dedup, packing, simhash
 from gridlake.llm.queries import read
-from gridlake.llm.relational import one_row_per_id, unused_name
+from gridlake.llm.relational import BROADCAST_BYTES, one_row_per_id, unused_name
 from gridlake.llm.tokens import Tokenizer
 from gridlake.runtime.session import build_session
 from gridlake.runtime.storage import materialize
 
+_BYTES_PER_ID = 32
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or lie between the languages that `lang` teaches."""
@@ -69,7 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return _like(one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "left_anti"), docs)
+    """`docs` less the `dropped` ids. While those fit a broadcast, no text is shuffled."""
+    ids = dropped.select("doc_id")
+    if ids.count() * _BYTES_PER_ID <= BROADCAST_BYTES:
+        ids = F.broadcast(ids)
+    return _like(one_row_per_id(docs).join(ids, "doc_id", "left_anti"), docs)
 
 
 def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
