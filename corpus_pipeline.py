@@ -19,10 +19,12 @@ from gridlake.runtime.session import build_session
 from gridlake.runtime.storage import materialize
 
 _BYTES_PER_ID = 32
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or lie between the languages that `lang` teaches."""
+    _use_small_batches(spark)
     return docs.where(language.fit(docs).identify("text")["accepted"])
 
 
@@ -38,6 +40,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each SimHash group. Null and blank texts are one group."""
+    _use_small_batches(spark)
     groups = simhash.near_duplicate_groups(docs, shingle=3, max_distance=2)
     return _without(docs, groups.where("doc_id != component_id"))
 
@@ -50,6 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its length bucket, batch and slot."""
+    _use_small_batches(spark)
     return packing.pack(docs, Tokenizer.load())
 
 
@@ -70,6 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. Batches of text lie outside the heap, and stay allocated between stages."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """`docs` less the `dropped` ids. While those fit a broadcast, no text is shuffled."""
     ids = dropped.select("doc_id")
