@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.batches import to_matrix
-from gridlake.llm.relational import one_row_per_id
+from gridlake.llm.relational import one_row_per_id, shuffle_partitions
 from gridlake.operators.selection import top_k
 from gridlake.runtime.storage import materialize
 from gridlake.runtime.tasks import ship_with_tasks
@@ -31,6 +31,7 @@ _ENTRIES_PER_CELL = 8
 _MAX_CENTROIDS = 1024
 _KMEANS_PASSES = 12
 _ROWS_AT_ONCE = 4096
+_NUMBERS_PER_TASK = 2**22
 _SCORED = "query_id bigint, vec_id bigint, score double, cell bigint"
 
 
@@ -69,15 +70,19 @@ class Codebooks:
         left, right = np.array_split(vector, 2)
         return np.square(self.left - left).sum(axis=1), np.square(self.right - right).sum(axis=1)
 
-    def traverse(self, vector: np.ndarray) -> Iterator[int]:
-        """All cells, nearest first. The heap holds the next unvisited pair of each row that has been reached."""
+    def summed(self, vector: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        to_left, to_right = self.distances(vector)
+        return to_left[cells // len(to_right)] + to_right[cells % len(to_right)]
+
+    def traverse(self, vector: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All cells with their summed distance, nearest first. The heap holds the next pair of each row reached."""
         to_left, to_right = self.distances(vector)
         rows, columns = np.argsort(to_left, kind="stable").tolist(), np.argsort(to_right, kind="stable").tolist()
         to_row, to_column = to_left[rows].tolist(), to_right[columns].tolist()
         heap = [(to_row[0] + to_column[0], 0, 0)]
         while heap:
-            _, row, column = heapq.heappop(heap)
-            yield rows[row] * len(columns) + columns[column]
+            distance, row, column = heapq.heappop(heap)
+            yield rows[row] * len(columns) + columns[column], distance
             if column + 1 < len(columns):
                 heapq.heappush(heap, (to_row[row] + to_column[column + 1], row, column + 1))
             if column == 0 and row + 1 < len(rows):
@@ -103,12 +108,12 @@ class MultiIndex:
         recall: float = 0.97,
         sample_rows: int = 20_000,
         trial_queries: int = 200,
-        block_rows: int = 4096,
+        block_rows: int | None = None,
     ) -> "MultiIndex":
         """Index every vector. Centroids are fitted on at most `sample_rows` of them, chosen by hash.
 
         The first `trial_queries` of those are compared with all entries, to find the fewest visits
-        that reach `recall` of their `k` true neighbours.
+        that reach `recall` of their `k` true neighbours. `block_rows` affects the cost alone.
         """
         vectors = _usable(vectors)
         widths = vectors.groupBy(F.size("embedding").alias("width")).count()
@@ -128,6 +133,7 @@ class MultiIndex:
         sizes = np.zeros(len(codebooks.left) * len(codebooks.right), np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
         starts = np.cumsum(sizes) - sizes
+        block_rows = block_rows or min(_rows_per_task(width), total // shuffle_partitions(vectors) + 1)
 
         @F.arrow_udf("bigint")
         def block_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -136,49 +142,49 @@ class MultiIndex:
         index = cls(codebooks, entries.withColumn("block", block_of("cell", F.xxhash64("vec_id"))), sizes, block_rows)
         return index._tuned(sample.slice(0, trial_queries), k, recall)
 
-    def search(self, queries: DataFrame, k: int = 10, wave_rows: int = 4096) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, wave_rows: int | None = None) -> DataFrame:
         """Each query's `k` nearest entries found; see `nearest_neighbours`."""
-        width = self.codebooks.width
+        codebooks, width = self.codebooks, self.codebooks.width
         queries = _usable(queries).where(F.size("embedding") == width)
-        wave = F.pmod(F.xxhash64("query_id"), F.lit(queries.count() // wave_rows + 1))
-        probes = materialize(self._probes(queries, k).withColumn("wave", wave))
+        n_waves = queries.count() // (wave_rows or _rows_per_task(width)) + 1
+        probes = materialize(self._probes(queries, k).withColumn("wave", F.pmod(F.xxhash64("query_id"), n_waves)))
         visited = self.entries.join(probes.select("block", "wave").distinct(), "block")
 
         def rerank(asked: pa.Table, entries: pa.Table) -> pa.Table:
             block = _Block(entries, width)
+            rows = zip(asked["query_id"].to_numpy(), to_matrix(asked["query"], width), asked["reach"].to_numpy())
             found = (
-                block.nearest(query_id, vector, k, np.isin(block.cells, cells.values.to_numpy()))
-                for query_id, vector, cells in zip(
-                    asked["query_id"].to_numpy(), to_matrix(asked["query"], width), asked["cells"]
-                )
+                block.nearest(query_id, vector, k, among=codebooks.summed(vector, block.cells) <= reach)
+                for query_id, vector, reach in rows
             )
             return pa.Table.from_batches(found).combine_chunks()
 
-        asked = probes.selectExpr("block AS asked_block", "wave AS asked_wave", "query_id", "query", "cells")
+        asked = probes.selectExpr("block AS asked_block", "wave AS asked_wave", "query_id", "query", "reach")
         paired = asked.groupBy("asked_block", "asked_wave").cogroup(visited.groupBy("block", "wave"))
         return _ranked(paired.applyInArrow(rerank, _SCORED), k).select("query_id", "rank", "vec_id", "score")
 
     def _probes(self, queries: DataFrame, k: int) -> DataFrame:
-        """One row per query and block that it visits, with the cells wanted there."""
+        """One row per query and block that it visits. Its cells are those within `reach`, where the traversal ended."""
         codebooks, sizes, block_rows, visits = self.codebooks, self.cell_sizes, self.block_rows, self.visits
 
         def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends, held = np.cumsum(sizes).tolist(), sizes.tolist()
             for batch in batches:
                 for row, vector in enumerate(to_matrix(batch["embedding"], codebooks.width)):
-                    wanted, entries = {}, 0
-                    for seen, cell in enumerate(codebooks.traverse(vector), 1):
+                    blocks, entries = set(), 0
+                    for seen, (cell, reach) in enumerate(codebooks.traverse(vector), 1):
                         if held[cell]:
                             entries += held[cell]
-                            for block in range((ends[cell] - held[cell]) // block_rows, ceil(ends[cell] / block_rows)):
-                                wanted.setdefault(block, []).append(cell)
+                            blocks.update(range((ends[cell] - held[cell]) // block_rows, ceil(ends[cell] / block_rows)))
                         if seen >= visits and entries > k:
                             break
-                    columns = [*batch.take([row] * len(wanted)).columns, list(wanted), list(wanted.values())]
-                    yield pa.record_batch(columns, ["query_id", "query", "block", "cells"])
+                    # The slack keeps the last cell within reach on a machine that rounds differently.
+                    reaches = np.full(len(blocks), reach * (1 + 1e-12))
+                    columns = [*batch.take([row] * len(blocks)).columns, sorted(blocks), reaches]
+                    yield pa.record_batch(columns, ["query_id", "query", "block", "reach"])
 
         vector_type = queries.schema["embedding"].dataType.simpleString()
-        return queries.mapInArrow(probe, f"query_id bigint, query {vector_type}, block bigint, cells array<bigint>")
+        return queries.mapInArrow(probe, f"query_id bigint, query {vector_type}, block bigint, reach double")
 
     def _tuned(self, trials: pa.Table, k: int, recall: float) -> "MultiIndex":
         width = self.codebooks.width
@@ -219,6 +225,11 @@ class _Block:
         )
 
 
+def _rows_per_task(width: int) -> int:
+    """Large blocks and waves mean few copies of each. An entry's id and results weigh like 64 more components."""
+    return _NUMBERS_PER_TASK // (width + 64) + 1
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     sound = vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(
         "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"

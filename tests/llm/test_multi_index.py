@@ -15,7 +15,7 @@ def test_the_heap_visits_every_cell_once_in_order_of_summed_distance():
     random = np.random.default_rng(0)
     codebooks, vector = Codebooks(random.normal(size=(7, 3)), random.normal(size=(5, 2))), random.normal(size=5)
     summed = np.add.outer(*codebooks.distances(vector))
-    assert list(codebooks.traverse(vector)) == np.argsort(summed, axis=None).tolist()
+    assert list(codebooks.traverse(vector)) == [(cell, summed.flat[cell]) for cell in np.argsort(summed, axis=None)]
 
 
 def test_clustered_vectors_need_few_cells_and_a_crowd_of_copies_is_spread_over_blocks(spark):
