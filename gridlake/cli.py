@@ -130,6 +130,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         lake.compact(table)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced builds and merged loads, which are no longer read and may be archived."""
+    lake = _lake(spark, args)
+    for table in dict.fromkeys([*tables.ALL, *_REVISED_TABLES]):
+        for folder in lake.superseded(table):
+            print(folder)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Carry landed files through all layers, revising only the days that they touch."""
     refresh.refresh(_lake(spark, args), LandingFolder(spark, args.landing))
@@ -166,6 +174,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "audit": (_audit, [*_LAKE, "--landing", "--out"]),
     "repair": (_repair, [*_LAKE, "--data", *_REPLIES]),
     "compact": (_compact, _LAKE),
+    "superseded": (_superseded, _LAKE),
     "refresh": (_refresh, [*_LAKE, "--landing"]),
     "rebuild": (_rebuild, [*_LAKE, "--landing", *_REPLIES]),
     "publish": (_publish, [*_LAKE, "--data"]),

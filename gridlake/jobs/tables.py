@@ -250,3 +250,28 @@ BACKFILL_REQUESTS = Table(
     range_end timestamp_ntz COMMENT 'The midnight after its last day',
     max_days int COMMENT 'The longest range that the service answers'""",
 )
+
+ALL = (
+    *RAW.values(),
+    *CLEANED.values(),
+    *QUARANTINE.values(),
+    REFUSED_FILES,
+    FILE_MANIFEST,
+    FILE_LOADS,
+    OBSERVATIONS,
+    STATIONS,
+    INSTALLATIONS,
+    INSTALLATION_QUARANTINE,
+    BOUNDARIES,
+    BOUNDARY_QUARANTINE,
+    RUN_LOG,
+    MINIMUM_DEMAND,
+    DAILY_ENERGY,
+    POSTCODE_CAPACITY,
+    SOLAR_LAYER,
+    UNPLACED_SOLAR,
+    HEX_SOLAR_LAYER,
+    HEX_SUPPRESSION,
+    HEX_WEATHER,
+    BACKFILL_REQUESTS,
+)

@@ -4,6 +4,7 @@ Everything goes under the folder that the cluster names in `spark.checkpoint.dir
 executor never takes the only copy of a result with it.
 """
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from gridlake.runtime.tasks import run_together
 
 _made_in_scope: ContextVar[list[tuple] | None] = ContextVar("scratch folders", default=None)
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _release_lock = RLock()
 
@@ -124,6 +126,18 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(path)] if filesystem.exists(path) else []
 
 
+def holding(spark: SparkSession, location: str, name: str, depth: int) -> list[str]:
+    """The folders `depth` levels below `location` that hold `name`, as relative paths."""
+    filesystem, pattern = _locate(spark, f"{as_pattern(location)}{'/*' * depth}/{as_pattern(name)}")
+    found = (entry.getPath().toString().split("/") for entry in filesystem.globStatus(pattern) or ())
+    return ["/".join(levels[-depth - 1 : -1]) for levels in found]
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches only `path`."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,7 +1,8 @@
 """Catalog tables in three layers: bronze (raw), silver (cleaned) and gold (curated).
 
 No write touches the only copy of a row. An update appends a load, and a replacement is written
-beside the table that it replaces, so a job that dies at any point has destroyed nothing.
+beside the table that it replaces, so a job that dies at any point has destroyed nothing. What has
+been replaced or merged stays on storage; `Lakehouse.superseded` lists it for whoever owns retention.
 """
 
 import logging
@@ -10,6 +11,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from threading import RLock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,6 +35,8 @@ _PARTITION_TYPES = {
     LOAD: "string COMMENT 'The load that wrote the row'",
 }
 _FIRST_BUILD = "000000"
+# Marks a partition whose rows a later load holds. It lies inside, so writing that partition again clears it.
+_MERGED = "_merged"
 
 # How much time a partition can hold, and the first day of the one in which a day lies.
 PERIODS: dict[str, Callable[[date], date]] = {
@@ -210,22 +214,38 @@ class Lakehouse:
     def compact(self, table: Table) -> None:
         """Merge the loads of every revised period of a table with a key. Its current rows never change.
 
-        The merged load is stored before any other is emptied, so a stop at any point is harmless.
+        The merged load is stored before any other is set aside, so a stop at any point is harmless.
         """
-        stored, partitions = self._stored(table), self._partitions(table)
+        build, partitions = self._build(table), self._partitions(table)
         if not (revised := _revised(partitions)):
             return
         rows = self.history(table).where(F.col(_PERIOD).isin(revised))
         self.write_load(table, self.spark.sql(table.current_sql("{rows}"), rows=rows))
-        merged = [
-            f"PARTITION ({_PERIOD} = {sql_text(period)}, {LOAD} = {sql_text(load)})"
-            for period, load in partitions
-            if period in revised
-        ]
-        nothing = self._nothing(table)
+        merged = [f"{_PERIOD}={period}/{LOAD}={load}" for period, load in partitions if period in revised]
         for partition in merged:
-            self.spark.sql(f"INSERT OVERWRITE {stored} {partition} SELECT *, true FROM {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS {', '.join(merged)}")
+            storage.make_folder(self.spark, self._location(table, f"{build}/{partition}/{_MERGED}"))
+        self._unregister(self._stored(table, build), merged)
+
+    def superseded(self, table: Table) -> list[str]:
+        """The table's folders that no new read will open: its earlier builds, and the loads that were merged."""
+        build = self._build(table)
+        builds = (name for name in storage.names_in(self.spark, self._location(table, "")) if name[0].isdigit())
+        unused = [*(name for name in builds if name < build), *(f"{build}/{p}" for p in self._merged(table, build))]
+        return sorted(self._location(table, part) for part in unused)
+
+    def _merged(self, table: Table, build: str) -> list[str]:
+        """The partitions that `compact` has marked, as paths below their build."""
+        return storage.holding(self.spark, self._location(table, build), _MERGED, depth=2) if table.key else []
+
+    def _unregister(self, stored: str, partitions: list[str]) -> None:
+        """Take partitions, given as paths, out of the catalog. The table is external, so their files stay."""
+
+        def spec(path: str) -> str:
+            levels = (level.partition("=") for level in path.split("/"))
+            return f"PARTITION ({', '.join(f'{column} = {sql_text(unquote(value))}' for column, _, value in levels)})"
+
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS {', '.join(map(spec, partitions))}")
 
     def _location(self, table: Table, part: str) -> str:
         return f"{self.root}/{table.layer}/{table.name}/{part}"
@@ -233,17 +253,21 @@ class Lakehouse:
     def _build(self, table: Table) -> str:
         return max(storage.names_in(self.spark, self._location(table, "_complete")), default=_FIRST_BUILD)
 
+    def _build_name(self, table: Table, build: str) -> str:
+        return f"{self.prefix}{table.layer}.{table.name}_{build}"
+
     def _stored(self, table: Table, build: str | None = None) -> str:
         """The partitioned catalog table that holds a build, by default the latest complete one."""
         build = build or self._build(table)
-        name = f"{self.prefix}{table.layer}.{table.name}_{build}"
+        name = self._build_name(table, build)
         with self._registering:
             if name not in self._registered and not self.spark.catalog.tableExists(name):
-                self._create(table, name, self._location(table, build))
+                self._create(table, name, build)
             self._registered.add(name)
         return name
 
-    def _create(self, table: Table, name: str, location: str) -> None:
+    def _create(self, table: Table, name: str, build: str) -> None:
+        location = self._location(table, build)
         written_before = storage.exists(self.spark, location)
         storage.make_folder(self.spark, location)
         partitions = (f"{column} {_PARTITION_TYPES[column]}" for column in [_PERIOD] * bool(table.dated_by) + [LOAD])
@@ -254,6 +278,7 @@ class Lakehouse:
             LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}""")
         if written_before:
             self.spark.catalog.recoverPartitions(name)
+            self._unregister(name, self._merged(table, build))
 
     def _create_view(self, table: Table, name: str, stored: str) -> None:
         schema = table.schema
@@ -288,15 +313,8 @@ class Lakehouse:
         return count
 
     def _retire(self, table: Table, build: str) -> None:
-        """Overwrite a build that is not current with no rows, all partitions at once, and unregister it."""
-        location = self._location(table, build)
-        if storage.exists(self.spark, location):
-            stored = self._stored(table, build)
-            self._nothing(table).write.saveAsTable(stored, self.file_format, "overwrite", path=location)
-            self.spark.sql(f"DROP TABLE {stored}")
-
-    def _nothing(self, table: Table) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema))
+        """Take a build that is not current out of the catalog. The table is external, so its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._build_name(table, build)}")
 
 
 def _revised(partitions: list[list[str]]) -> set[str]:

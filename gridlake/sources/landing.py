@@ -4,7 +4,6 @@ Executors list the folder and read each file's first bytes. Spark's readers then
 just the files that are wanted, so no file is passed over for its age or its folder's name.
 """
 
-import re
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -18,7 +17,6 @@ from gridlake.runtime.tasks import over_all_cores
 from gridlake.sources import file_tasks
 from gridlake.sources.datasets import Dataset, dataset_of, expected_header, per_dataset
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _BYTE_ORDER_MARK = "\ufeff"
 # Makes Spark's CSV reader give every line after the header whole: no line can hold a carriage return.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": ""}
@@ -152,7 +150,7 @@ class LandingFolder:
     def _read(self, reader: DataFrameReader, files: DataFrame) -> DataFrame:
         """Scan `files` as one text column. As in any file scan, their names pass through the session."""
         names = files.select("file_path").collect()
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.root}/{name}") for (name,) in names]
+        paths = [storage.as_pattern(f"{self.root}/{name}") for (name,) in names]
         uri = F.col("_metadata.file_path")
         relative = F.substr(uri, F.length(F.substring_index(uri, "/", self.root.count("/") + 1)) + 2)
         return reader.load(paths, schema="value string").select(

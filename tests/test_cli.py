@@ -6,7 +6,7 @@ from gridlake.cli import main
 from gridlake.jobs import tables
 from gridlake.operators.expectations import ExpectationFailed
 from gridlake.sources.datasets import DEMAND
-from tests.support import on, put_file, rows_of
+from tests.support import frame, on, put_file, rows_of
 
 
 def test_a_lakehouse_is_built_from_nothing_and_then_refreshed(spark, lake, awkward_dir, tmp_path):
@@ -22,6 +22,13 @@ def test_a_lakehouse_is_built_from_nothing_and_then_refreshed(spark, lake, awkwa
     assert set(rows_of(lake.read(tables.RUN_LOG), "status")) == {("success",)}
 
 
+def test_a_replaced_build_is_listed_as_superseded(spark, lake, capsys):
+    for region in ("old", "new"):
+        lake.overwrite(tables.RAW[DEMAND], frame(spark, "demand_readings", [("t", region, 1.0, 1.0, "f", None)]))
+    main(["superseded", "--lake", lake.root, "--prefix", lake.prefix])
+    assert rows_of(spark.read.parquet(*capsys.readouterr().out.splitlines()), "network_region") == [("old",)]
+
+
 def test_a_named_query_writes_its_result(spark, awkward_dir, tmp_path):
     main(["query", "daily_minimum_demand", "--data", awkward_dir, "--out", f"{tmp_path}/out"])
     assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()

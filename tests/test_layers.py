@@ -58,6 +58,26 @@ def test_a_revision_rewrites_no_file_and_compacting_changes_no_row(spark, period
     assert reopened.history(DAILY).count() == 4
 
 
+def test_replacing_and_compacting_remove_no_file_and_name_just_the_unread_ones(spark, lake, tmp_path):
+    lake = Lakehouse(spark, tmp_path / "a lake", f"kept_{lake.prefix}")
+    lake.overwrite(DAILY, daily(spark, d0101=1))
+    first_build = stored_files(lake)
+    assert lake.superseded(DAILY) == []
+    lake.overwrite(DAILY, daily(spark, d0101=2, d0201=3))
+    lake.write_load(DAILY, daily(spark, d0201=4), "late")
+    before = stored_files(lake)
+    lake.compact(DAILY)
+    assert first_build < before < stored_files(lake)
+
+    reopened = Lakehouse(spark, lake.root, f"other_{lake.prefix}")
+    folders = [Path(folder.removeprefix("file:")) for folder in reopened.superseded(DAILY)]
+    in_use = [str(path) for path in stored_files(lake) if not any(map(path.is_relative_to, folders))]
+    assert rows_of(spark.read.parquet(*in_use), "value") == rows_of(reopened.history(DAILY), "value") == [(2,), (4,)]
+
+    lake.write_load(DAILY, daily(spark, d0201=4, d0202=5), "late")
+    assert rows_of(Lakehouse(spark, lake.root, f"third_{lake.prefix}").read(DAILY), "value") == [(2,), (4,), (5,)]
+
+
 def test_a_replacement_that_stops_before_it_is_complete_shows_only_the_old_rows(spark, lake, monkeypatch):
     lake.overwrite(DAILY, daily(spark, d0101=1))
     make = storage.make_folder
