@@ -12,6 +12,7 @@ block for one bounded wave of the queries that visit it.
 import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import islice, repeat
 from math import ceil, isqrt
 
 import numpy as np
@@ -31,6 +32,7 @@ _ENTRIES_PER_CELL = 8
 _MAX_CENTROIDS = 1024
 _KMEANS_PASSES = 12
 _ROWS_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 2**20
 _NUMBERS_PER_TASK = 2**22
 _SCORED = "query_id bigint, vec_id bigint, score double, cell bigint"
 
@@ -151,13 +153,13 @@ class MultiIndex:
         visited = self.entries.join(probes.select("block", "wave").distinct(), "block")
 
         def rerank(asked: pa.Table, entries: pa.Table) -> pa.Table:
-            block = _Block(entries, width)
-            rows = zip(asked["query_id"].to_numpy(), to_matrix(asked["query"], width), asked["reach"].to_numpy())
-            found = (
-                block.nearest(query_id, vector, k, among=codebooks.summed(vector, block.cells) <= reach)
-                for query_id, vector, reach in rows
+            block, vectors = _Block(entries, width), to_matrix(asked["query"], width)
+            cells, cell_of_entry = np.unique(block.cells, return_inverse=True)
+            in_reach = (
+                (codebooks.summed(vector, cells) <= reach)[cell_of_entry]
+                for vector, reach in zip(vectors, asked["reach"].to_numpy())
             )
-            return pa.Table.from_batches(found).combine_chunks()
+            return pa.Table.from_batches(block.nearest(asked["query_id"].to_numpy(), vectors, k, in_reach))
 
         asked = probes.selectExpr("block AS asked_block", "wave AS asked_wave", "query_id", "query", "reach")
         paired = asked.groupBy("asked_block", "asked_wave").cogroup(visited.groupBy("block", "wave"))
@@ -188,15 +190,14 @@ class MultiIndex:
 
     def _tuned(self, trials: pa.Table, k: int, recall: float) -> "MultiIndex":
         width = self.codebooks.width
-        vectors = dict(zip(trials["vec_id"].to_pylist(), to_matrix(trials["embedding"], width)))
+        trial_ids, trial_vectors = trials["vec_id"].to_numpy(), to_matrix(trials["embedding"], width)
 
         def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                block = _Block(batch, width)
-                yield pa.concat_batches([block.nearest(*trial, k) for trial in vectors.items()])
+                yield from _Block(batch, width).nearest(trial_ids, trial_vectors, k, repeat(np.ones(len(batch), bool)))
 
         truth = _ranked(self.entries.drop("block").mapInArrow(brute_force, _SCORED), k)
-        needed = []
+        vectors, needed = dict(zip(trial_ids, trial_vectors)), []
         for query_id, cells in truth.groupBy("query_id").agg(F.collect_list("cell")).collect():
             summed = np.add.outer(*self.codebooks.distances(vectors[query_id])).ravel()
             needed += [np.count_nonzero(summed <= summed[cell]) for cell in cells]
@@ -213,16 +214,41 @@ class _Block:
         self.ids, self.cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
         self.vectors = to_matrix(entries["embedding"], width)
 
-    def nearest(self, query_id: int, vector: np.ndarray, k: int, among: np.ndarray | bool = True) -> pa.RecordBatch:
-        rows = np.flatnonzero(among & (self.ids != query_id))
-        gaps = self.vectors[rows] - vector
+    def nearest(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, among: Iterator[np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """Each query's `k` nearest entries `among` its mask, a bounded number of pairs at a time."""
+        step = _PAIRS_AT_ONCE // (len(self.ids) + 1) + 1
+        for start in range(0, len(queries), step):
+            ids, vectors = query_ids[start : start + step], queries[start : start + step]
+            allowed = np.stack(list(islice(among, len(ids)))) & (self.ids != ids[:, None])
+            rows, scores = zip(*map(self._exact, vectors, self._shortlists(vectors, allowed, k), repeat(k)))
+            best = np.concatenate(rows)
+            yield pa.record_batch(
+                [np.repeat(ids, list(map(len, rows))), self.ids[best], np.concatenate(scores), self.cells[best]],
+                ["query_id", "vec_id", "score", "cell"],
+            )
+
+    def _shortlists(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """The allowed rows that can be among a query's nearest, found by one matrix product.
+
+        A product loses digits that differences keep, so all rows within its rounding error stay.
+        """
+        rows = np.flatnonzero(allowed.any(axis=0))
+        allowed = allowed.take(rows, axis=1)
+        if len(rows) > k:
+            vectors = self.vectors[rows]
+            norms = np.einsum("ij,ij->i", vectors, vectors)
+            rough = np.where(allowed, norms - 2 * queries @ vectors.T, np.inf)
+            error = 16 * (queries.shape[1] + 2) * np.spacing(np.square(queries).sum(axis=1) + norms.max())
+            allowed &= ~(rough > (np.partition(rough, k - 1, axis=1)[:, k - 1] + error)[:, None])
+        return (rows[kept] for kept in allowed)
+
+    def _exact(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        gaps = self.vectors[rows] - query
         scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-        close = np.flatnonzero(scores <= np.sort(scores)[:k].max(initial=0))
-        best = close[np.lexsort([self.ids[rows[close]], scores[close]])[:k]]
-        return pa.record_batch(
-            [np.full(len(best), query_id), self.ids[rows[best]], scores[best], self.cells[rows[best]]],
-            ["query_id", "vec_id", "score", "cell"],
-        )
+        best = np.lexsort([self.ids[rows], scores])[:k]
+        return rows[best], scores[best]
 
 
 def _rows_per_task(width: int) -> int:

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -48,6 +50,19 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     assert_same(nearest_neighbours(rows, rows), expected)
 
 
+def test_vectors_that_differ_only_in_their_last_digits_are_ranked_exactly(spark):
+    vectors = dict(enumerate((1e9 + np.random.default_rng(2).integers(0, 4, size=(300, 6))).tolist()))
+    rows = table(spark, vectors.items())
+    index = MultiIndex.build(rows, block_rows=300)
+    everywhere = replace(index, visits=len(index.cell_sizes))
+    expected = [
+        (query, rank, vec_id, score)
+        for query in range(0, 300, 10)
+        for rank, (score, vec_id) in enumerate(plain.nearest(vectors, query), 1)
+    ]
+    assert_same(everywhere.search(rows.where("vec_id % 10 = 0")), expected)
+
+
 def test_a_lone_vector_of_one_component_has_no_neighbour(spark):
     rows = table(spark, [(0, [1.0])])
     assert nearest_neighbours(rows, rows).isEmpty()
