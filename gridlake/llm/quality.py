@@ -80,12 +80,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, n_features: int = 512, rid
     columns are ignored.
     """
     measured = materialize(docs.select("doc_id", statistics("text").alias("statistics")))
+    model = _fit_measured(measured, labels, n_features, ridge)
+    return measured.select("doc_id", (model.score("statistics") if model else F.lit(0.5)).alias("score"))
+
+
+def fit(docs: DataFrame, labels: DataFrame, n_features: int = 512, ridge: float = 0.1) -> "QualityModel | None":
+    """The model of `score_quality`, for other corpora: `model.score(statistics("text"))`. None without labels."""
+    return _fit_measured(docs.select("doc_id", statistics("text").alias("statistics")), labels, n_features, ridge)
+
+
+def _fit_measured(measured: DataFrame, labels: DataFrame, n_features: int, ridge: float) -> "QualityModel | None":
     known = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
     targets = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     with scratch_scope():
-        examples = materialize(measured.join(targets, "doc_id"))
-        model = QualityModel.fit(examples, n_features, ridge)
-    return measured.select("doc_id", (model.score("statistics") if model else F.lit(0.5)).alias("score"))
+        return QualityModel.fit(materialize(measured.join(targets, "doc_id")), n_features, ridge)
 
 
 @dataclass(frozen=True)

@@ -22,8 +22,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     A SHA-256 can't be put together from parts, so each conversation is formatted whole.
     """
-    turns = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
-    read_back = chat.format_chats(turns, turns_per_sample=None).withColumns({
+    read_back = chat.format_chats(_text_turns(conversations), turns_per_sample=None).withColumns({
         "turns": chat.read_turns("text"),
         "loss": F.array_join(chat.read_loss_texts("text", "loss_spans"), ""),
     })
@@ -37,6 +36,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training samples, with the spans of the assistant's texts."""
+    return chat.format_chats(_text_turns(read(spark, data_dir, "conversations")))
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every piece of every document."""
     return packing.pack(read(spark, data_dir, "documents"), Tokenizer.load())
@@ -104,5 +108,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _text_turns(conversations: DataFrame) -> DataFrame:
+    return conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
