@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
@@ -43,6 +44,8 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# Words by which a header says that it belongs to the article and not to the site, as in entry-header.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes that describe a page's state or subject, such as has-sidebar or tag-cookies.
 _DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-")
 # An article element with a headline outweighs a few paragraphs elsewhere, however short it is.
@@ -60,6 +63,16 @@ _MARKUP = re.compile(
 # A number this long is no character, and Python refuses to convert one of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[A-Za-z][a-z])(?=[A-Z][a-z]{2})")
+
+
+class Role(NamedTuple):
+    """What a start tag says of its element. A `header` is furniture for no other reason than being one."""
+
+    name: str
+    furniture: bool = False
+    header: bool = False
+    names_article: bool = False
 
 
 @dataclass(slots=True)
@@ -67,6 +80,7 @@ class Element:
     token: int
     tag: str
     parent: "Element | None"
+    role: Role
     furniture: bool = False
     in_article: bool = False
     unnamed_children: int = 0
@@ -97,7 +111,7 @@ class Page:
     """`tokens` are in page order. Broken markup is repaired the way browsers do in the common cases."""
 
     tokens: list[int] = field(default_factory=lambda: [ROOT])
-    elements: list[Element] = field(default_factory=lambda: [Element(ROOT, "", None)])
+    elements: list[Element] = field(default_factory=lambda: [Element(ROOT, "", None, Role(""))])
     blocks: list[Block] = field(default_factory=list)
 
     def main_text(self, region: int = ROOT, fixed: Collection[int] = ()) -> str:
@@ -168,8 +182,8 @@ def main_region(
         if 2 * totals[heaviest] <= totals[region]:
             break
         beside = {elements[token][1] for token in children[region] if totals[token]}
-        # Beside a headline, a container of bare text is a paragraph by another name.
-        has_paragraphs = "p" in beside or ("h1" in beside and not children[heaviest])
+        # Beside a headline, a section or a container of bare text is only one part of the article.
+        has_paragraphs = "p" in beside or ("h1" in beside and (tag == "section" or not children[heaviest]))
         if has_paragraphs and region != ROOT and tag not in ("article", "main"):
             break
         region = heaviest
@@ -182,7 +196,7 @@ class PageReader:
     """Reads pages one after another, remembering what it made of the start tags that they share."""
 
     def __init__(self):
-        self._roles: dict[tuple[str, str], tuple[str, bool]] = {}
+        self._roles: dict[tuple[str, str], Role] = {}
 
     def read(self, html: bytes) -> Page:
         if len(self._roles) > 2**14:
@@ -225,7 +239,7 @@ class PageReader:
     def _hides_text(self, tag: str, attributes: str) -> bool:
         if tag not in self._ever_closed or tag in ("html", "head", "body") or attributes.endswith("/"):
             return False
-        return tag in WIDGETS or self._role(tag, attributes)[1]
+        return tag in WIDGETS or self._role(tag, attributes).furniture
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
@@ -235,12 +249,13 @@ class PageReader:
         if tag == "hr":
             return
         parent = self._open[-1]
-        name, furniture = self._role(tag, attributes)
+        role = self._role(tag, attributes)
+        name = role.name
         if name in ("div", "td"):
             parent.unnamed_children += 1
             name = f"{name} {parent.unnamed_children}"
         in_article = tag == "article" or parent.in_article
-        element = Element(_token(f"<{name}>", parent), tag, parent, furniture, in_article)
+        element = Element(_token(f"<{name}>", parent), tag, parent, role, role.furniture, in_article)
         self._open.append(element)
         self._depths[tag] += 1
         self._page.elements.append(element)
@@ -265,38 +280,69 @@ class PageReader:
                 self._page.tokens.append(block.token)
             self._pieces, self._link_chars = [], 0
 
-    def _role(self, tag: str, attributes: str) -> tuple[str, bool]:
-        """An element's name, from its first class or its id without digits, and whether it is furniture."""
+    def _role(self, tag: str, attributes: str) -> Role:
         if (tag, attributes) not in self._roles:
-            values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-            labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-            said = re.findall("[a-z]+", " ".join(label for label in labels if not label.startswith(_DESCRIPTIVE)))
-            hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-            marked = hidden or tag in FURNITURE or (tag != "h1" and not _FURNITURE_WORDS.isdisjoint(said))
-            self._roles[tag, attributes] = ".".join([tag, *(re.sub(r"\d+", "", label) for label in labels[:1])]), marked
+            self._roles[tag, attributes] = _read_role(tag, attributes)
         return self._roles[tag, attributes]
 
 
+def _read_role(tag: str, attributes: str) -> Role:
+    """The name is the tag with its first class or id, less digits. A heading's id only repeats its text."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    labels = " ".join(values.get(name, "") for name in naming)
+    spellings = f"{labels} {_CAMEL_HUMP.sub('-', labels)}".lower().split()
+    said = set(re.findall("[a-z]+", " ".join(label for label in spellings if not label.startswith(_DESCRIPTIVE))))
+    reasons = ({tag} & FURNITURE) | (set() if tag == "h1" else said & _FURNITURE_WORDS)
+    style = values.get("style", "").lower().replace(" ", "")
+    if "hidden" in values or "display:none" in style or "visibility:hidden" in style:
+        reasons.add("hidden")
+    name = ".".join([tag, *(re.sub(r"\d+", "", label) for label in spellings[:1])])
+    return Role(name, bool(reasons), reasons == {"header"}, not said.isdisjoint(_ARTICLE_WORDS))
+
+
 def _token(content: str, parent: Element) -> int:
     return xxh64_intdigest(content.encode(errors="replace"), parent.token) >> 2 << 1
 
 
 def _spread_furniture(page: Page) -> None:
-    """All inside furniture is furniture, unless the mark is on a wrapper around the headline and most of the text."""
-    sizes, headed = Counter(), set()
+    """Settle what is furniture: marked elements and all inside them, with three corrections.
+
+    A mark doesn't count on a wrapper around the headline and most of the text. The headings in an
+    article's own headers stay. A minor article after the paragraphs of an enclosing one is a comment.
+    """
+    sizes, headlines, around_main = Counter(), Counter(), set()
     for block in page.blocks:
         if block.element.tag == "h1":
-            headed.add(id(block.element))
+            headlines[id(block.element)] = 1
         elif block.element.tag == "p":
             sizes[id(block.element)] += len(block.text)
     for element in reversed(page.elements[1:]):
         sizes[id(element.parent)] += sizes[id(element)]
-        if id(element) in headed or element.tag == "main":
-            headed.add(id(element.parent))
-    total = sizes[id(page.elements[0])]
+        headlines[id(element.parent)] += headlines[id(element)]
+        if element.tag == "main" or id(element) in around_main:
+            around_main.add(id(element.parent))
+
+    root = id(page.elements[0])
+    article_of, with_paragraphs, in_main, in_own_header = {root: None}, set(), set(), set()
     for element in page.elements[1:]:
-        if element.furniture and element.tag in CONTAINERS and id(element) in headed:
-            element.furniture = 2 * sizes[id(element)] <= total
-        around = element.parent
-        heads_article = around.tag == "header" and around.in_article and not around.parent.furniture
-        element.furniture |= around.furniture and not (heads_article and element.tag == "h1")
+        key, around = id(element), element.parent
+        minor = 2 * sizes[key] <= sizes[root]
+        article_of[key] = key if element.tag == "article" else article_of[id(around)]
+        if element.tag == "main" or id(around) in in_main:
+            in_main.add(key)
+        if element.furniture and element.tag in CONTAINERS and (headlines[key] or key in around_main):
+            element.furniture = minor
+        if element.tag == "article" and minor and article_of[id(around)] in with_paragraphs:
+            element.furniture = True
+
+        if element.role.header and element.furniture and not around.furniture:
+            heads_main = key in in_main and (element.tag in HEADINGS or 0 < headlines[key] == headlines[root])
+            if element.in_article or element.role.names_article or heads_main:
+                in_own_header.add(key)
+        elif id(around) in in_own_header and (element.role.header or not element.furniture):
+            in_own_header.add(key)
+        kept_heading = key in in_own_header and element.tag in HEADINGS
+        element.furniture = (element.furniture or around.furniture) and not kept_heading
+        if element.tag == "p" and element.in_article and not element.furniture:
+            with_paragraphs.add(article_of[key])

@@ -26,6 +26,16 @@ SINGLE_PAGES = {
     "<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d<tr><td>e</table>": "a\n\nb\n\nc\n\nd\n\ne",
     f"<div><p>{BODY * 9}</div><article><h1>T</h1><p>b<aside><h1>Other</h1></aside></article>": "T\n\nb",
     f"<div><h1>T</h1><div>{BODY}</div><div>b</div></div>": f"{TITLED}\n\nb",
+    f'<article><div class="entry-header"><h1>T</h1><p>By X</div><div><p>{BODY}</div></article>': TITLED,
+    f'<header><h1>Site</h1></header><div><div class="post-header"><h1>T</h1></div><p>{BODY}</div>': TITLED,
+    f"<main><header><h1>T</h1></header><p>{BODY}</main>": TITLED,
+    f"<main><header><h1>Site</h1></header><h1>T</h1><p>{BODY}</main>": TITLED,
+    f"<article><header><hgroup><h2>T</h2></hgroup><nav><h2>Go to</h2></nav></header><p>{BODY}</article>": TITLED,
+    f'<article><h2 id="market-share" class="section-header">T</h2><p>{BODY}<h3 class="comments">2</h3>': TITLED,
+    f'<div><h1>T</h1><section><p>{BODY}</section><div class="more"><p>b</div></div>': f"{TITLED}\n\nb",
+    f"<article><h1>T</h1><p>{BODY}<section><article><p>A reader</article></section></article>": TITLED,
+    f"<article><p>T<article><p>{BODY}</article></article>": TITLED,
+    f'<article class="hasSidebar"><p>{BODY}<div class="adSlot">x</div><p STYLE="Visibility: hidden">y': BODY,
     f"<p><svg>{BODY}": BODY,
     f"a&#{'1' * 5000};b": "a\ufffdb",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
