@@ -40,7 +40,7 @@ def texts(sample_dir):
 
 
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
-    for table in ("documents", "embeddings", "pages", "benchmark", "labels"):
+    for table in ("documents", "embeddings", "pages", "benchmark", "labels", "conversations"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     assert not any(run_all(spark, str(tmp_path)).values())
 
