@@ -108,7 +108,8 @@ def _bucket_members(prints: DataFrame, n_segments: int) -> DataFrame:
     signature = ["variant", "wildcard", "segment"]
     unset = variants.where("value = variant").select(*signature, "count")
     flipped = variants.where("value != variant").select(*signature, F.col("count").alias("others"))
-    one_bit_apart = unset.join(flipped, signature).selectExpr(
+    # The hint stops a broadcast that was judged by the size of the values, not of their variants.
+    one_bit_apart = unset.join(flipped.hint("merge"), signature).selectExpr(
         *signature, "count + others AS size", "explode(array(variant, variant | wildcard)) AS value"
     )
     equal = values.where("count > 1").selectExpr("value AS variant", "0L AS wildcard", "segment", "count", "value")
@@ -144,7 +145,7 @@ def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     """Near pairs of a bucket. Those that agree in its wildcard bit are left to the bucket of their value."""
     others = members.selectExpr("bucket", "doc_id AS near_id", "fingerprint AS other")
     return (
-        members.join(others, "bucket")
+        members.join(others.hint("merge"), "bucket")
         .where("doc_id < near_id AND (fingerprint ^ other) & wildcard = wildcard")
         .where(F.expr("bit_count(fingerprint ^ other)") <= max_distance)
         .select("doc_id", "near_id")

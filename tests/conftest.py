@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from gridlake.runtime.session import build_session
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.landing import LandingFolder
 from tests import awkward_tables
+from tests.support import plan_text
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +55,18 @@ def lake(spark: SparkSession) -> Lakehouse:
 def landing(spark: SparkSession, tmp_path: Path) -> LandingFolder:
     """A landing folder over `tmp_path`."""
     return LandingFolder(spark, tmp_path)
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gains the plan of every DataFrame that is written during the test."""
+    frames = type(spark.range(0))
+    plans, write, one_at_a_time = [], frames.write.fget, Lock()
+
+    def recording(rows):
+        with one_at_a_time:
+            plans.append(plan_text(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frames, "write", property(recording))
+    return plans

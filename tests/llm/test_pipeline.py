@@ -59,3 +59,9 @@ def test_each_stage_gives_no_rows_for_no_rows(spark, docs, corpus_dir):
 
 def test_the_whole_run_packs_just_the_clean_documents(spark, corpus_dir):
     assert rows_of(corpus_pipeline.run(spark, corpus_dir).select("doc_id").distinct()) == [(n,) for n in [*CLEAN, 33]]
+
+
+def test_variants_of_fingerprints_are_never_broadcast(spark, docs, corpus_dir, written_plans):
+    corpus_pipeline.keep_one_of_near_duplicates(spark, docs, corpus_dir)
+    assert any("SortMergeJoin [variant" in plan for plan in written_plans)
+    assert not any("BroadcastHashJoin [variant" in plan for plan in written_plans)

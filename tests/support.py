@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def shuffles(plan: DataFrame | str) -> list[str]:
+    """The kinds of shuffle in a plan, the last first."""
+    return re.findall(r"Exchange (hash|range)partitioning", plan if isinstance(plan, str) else plan_text(plan))
+
+
 def put_file(folder: Path, name: str, *lines: str, landed: str | None = None) -> Path:
     """Write lines to a file, optionally dated `landed` in UTC."""
     path = folder / name
