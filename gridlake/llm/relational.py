@@ -26,11 +26,12 @@ def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by:
     """Join `rows` to a `table` with few rows per key, dealing a hot key over all tasks by `spread_by`.
 
     A row of `table` is copied only for the salts that its key really has, so rare keys cost nothing.
+    Both sides grow with the corpus, so neither is broadcast, however small its compressed files are.
     """
     salt = unused_name("salt", rows, table)
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    copies = salted.select(*on, salt).distinct().join(table, list(on))
-    return salted.join(copies, [*on, salt], how).drop(salt)
+    copies = salted.select(*on, salt).distinct().join(table.hint("merge"), list(on))
+    return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def join_lookup(

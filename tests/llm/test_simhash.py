@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pytest
@@ -26,3 +27,9 @@ def test_no_link_is_lost_in_a_dense_cluster_even_when_its_buckets_are_split(spar
     prints = {number: value - (value >> 63 << 64) for number, value in enumerate(sorted(values))}
     found = near_pairs(frame(spark, "doc_id bigint, fingerprint bigint", prints.items()), max_distance, crowd)
     assert rows_of(found) == sorted(plain.near_pairs(prints, max_distance))
+
+
+def test_no_table_of_fingerprints_or_buckets_is_broadcast(spark, written_plans):
+    near_duplicate_groups(untidy_documents(spark, ODD_TEXTS))
+    joins = re.findall(r"(\w+)Join \[(?:variant|segment|bucket|fingerprint)", "".join(written_plans))
+    assert set(joins) == {"SortMerge"}
