@@ -3,8 +3,8 @@
 import pytest
 
 from gridlake.plans.market import Market
-from gridlake.spatial import hexagons
-from tests.support import shuffles
+from gridlake.spatial import hexagons, weather_surface
+from tests.support import assert_same, at, frame, plan_text, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -17,3 +17,22 @@ def test_an_audit_cuts_the_shapes_once_for_all_resolutions(market, written_plans
     written_plans.clear()
     hexagons.resolution_audit(postcodes)
     assert [len(shuffles(plan)) for plan in written_plans] == [len(shuffles(postcodes)) + 2]
+
+
+@pytest.fixture
+def surface(spark):
+    """Makes 12 hours at 10 cells, each of which is equally far from stations that report 0, 1 and 2 degrees."""
+    links = [(ix, 0, station, 5.0) for ix in range(10) for station in range(3)]
+    hours = [(station, at(f"2025-01-01T{hour:02d}:00"), float(station)) for station in range(3) for hour in range(12)]
+    neighbours = frame(spark, "ix int, iy int, station_id bigint, distance_km double", links)
+    hourly = frame(spark, "station_id bigint, market_hour timestamp_ntz, temp_c double", hours)
+    return lambda: weather_surface.interpolate(neighbours, ["ix", "iy"], hourly)
+
+
+def test_only_station_hours_are_shuffled_unless_the_weights_outgrow_a_broadcast(surface, monkeypatch):
+    expected = [(ix, 0, at(f"2025-01-01T{hour:02d}:00"), 3, 1.0) for ix in range(10) for hour in range(12)]
+    in_place = surface()
+    assert not shuffles(plan_text(in_place).partition("Join")[0])
+    assert_same(in_place, expected)
+    monkeypatch.setattr(weather_surface, "BROADCAST_WEIGHTS", 0)
+    assert_same(surface(), expected)
