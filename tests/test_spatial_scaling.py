@@ -36,3 +36,9 @@ def test_only_station_hours_are_shuffled_unless_the_weights_outgrow_a_broadcast(
     assert_same(in_place, expected)
     monkeypatch.setattr(weather_surface, "BROADCAST_WEIGHTS", 0)
     assert_same(surface(), expected)
+
+
+def test_cell_temperatures_become_region_means_in_the_tasks_that_made_them(spark, market, surface):
+    panels = frame(spark, "ix int, iy int, network_region string, solar_kw double", [(0, 0, "NSW1", 5.0)])
+    plan = plan_text(weather_surface.where_the_panels_are(panels, surface(), market.hourly_demand))
+    assert "hashpartitioning(ix" not in plan
