@@ -1,8 +1,11 @@
 """What the spatial jobs must keep out of shuffles, and out of single tasks."""
 
+import re
+
 import pytest
 
 from gridlake.plans.market import Market
+from gridlake.runtime import tasks
 from gridlake.spatial import hexagons, weather_surface
 from tests.support import assert_same, at, frame, plan_text, shuffles
 
@@ -42,3 +45,9 @@ def test_cell_temperatures_become_region_means_in_the_tasks_that_made_them(spark
     panels = frame(spark, "ix int, iy int, network_region string, solar_kw double", [(0, 0, "NSW1", 5.0)])
     plan = plan_text(weather_surface.where_the_panels_are(panels, surface(), market.hourly_demand))
     assert "hashpartitioning(ix" not in plan
+
+
+def test_the_number_of_tasks_follows_places_times_hours(spark, surface, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    wanted = max(10 * 12, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"rangepartitioning\(market_hour.*, {wanted}\)", plan_text(surface()))
