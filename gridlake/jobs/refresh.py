@@ -68,7 +68,8 @@ def publish_daily_tables(lake: Lakehouse) -> None:
 
 
 def stored_hourly(lake: Lakehouse, dataset: Dataset) -> DataFrame:
-    return readings.hourly(lake.read(tables.CLEANED[dataset]), dataset)
+    cleaned = tables.CLEANED[dataset]
+    return readings.hourly(readings.by_region_day(lake.read(cleaned), lake.history(cleaned).count()), dataset)
 
 
 def refresh(lake: Lakehouse, landing: LandingFolder) -> DataFrame:

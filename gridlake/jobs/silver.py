@@ -19,13 +19,13 @@ def build_readings(lake: Lakehouse, dataset: Dataset, raw: DataFrame) -> None:
     """Replace a dataset's cleaned table and its quarantine from all its raw rows."""
     with logged_run(lake, f"clean_{dataset.name}") as run:
         usable = Observation()
-        current = readings.current(raw, dataset)
+        current = readings.current_by_day(raw, dataset, by_time=True)
 
         def count_versions(rows: DataFrame) -> DataFrame:
             return rows.observe(usable, F.sum("versions").alias("rows"))
 
         writes = [
-            partial(lake.overwrite, tables.CLEANED[dataset], current, watch=count_versions),
+            partial(lake.overwrite, tables.CLEANED[dataset], current, watch=count_versions, by_time=True),
             partial(lake.overwrite, tables.QUARANTINE[dataset], readings.unusable(raw, dataset)),
         ]
         run.rows_out, rejected = run_together(lake.spark, writes)
@@ -83,14 +83,14 @@ def upsert_readings(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) ->
         outcomes, _ = run_together(
             lake.spark, [partial(materialize, won), partial(quarantine_new, lake, dataset, raw_batch)]
         )
-        merge_readings(lake, dataset, batch.join(outcomes, list(dataset.key), "left_semi"))
+        merge_readings(lake, dataset, materialize(batch.join(outcomes, list(dataset.key), "left_semi")))
         run.rows_out = outcomes.count()
     return outcomes
 
 
 def merge_readings(lake: Lakehouse, dataset: Dataset, batch: DataFrame, load_id: str | None = None) -> None:
     """Let `usable` rows compete with the stored ones. They are appended, and nothing stored is read or rewritten."""
-    lake.write_load(tables.CLEANED[dataset], readings.revisions(batch, dataset), load_id)
+    lake.write_load(tables.CLEANED[dataset], readings.revisions(batch, dataset), load_id, by_time=True)
 
 
 def quarantine_new(lake: Lakehouse, dataset: Dataset, raw_batch: DataFrame) -> None:
