@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gridlake.cleaning import readings
-from gridlake.jobs import refresh, silver
+from gridlake.jobs import refresh, silver, tables
 from gridlake.plans.market import Market
 from gridlake.sources.datasets import POWER
 from tests.support import assert_same, plan_text, shuffles
@@ -28,3 +28,12 @@ def test_stored_readings_become_hours_after_one_shuffle_of_whole_days(lake, mark
     assert shuffles(hours) == ["hash"]
     assert not shuffles_single_readings(plan_text(hours))
     assert_same(hours, readings.hourly(readings.current(market.raw(POWER), POWER), POWER))
+
+
+def test_loads_are_written_and_compete_by_whole_days(lake, market, written_plans):
+    for load in ("first", "again"):
+        silver.merge_readings(lake, POWER, readings.usable(market.raw(POWER), POWER), load)
+    assert [shuffles(plan) for plan in written_plans] == [["range"]] * 2
+    stored = lake.read(tables.CLEANED[POWER]).drop("versions")
+    assert not shuffles_single_readings(plan_text(stored))
+    assert_same(stored, readings.current(market.raw(POWER), POWER).select(*stored.columns))
