@@ -6,7 +6,9 @@ import pytest
 
 from gridlake.cleaning import readings
 from gridlake.jobs import refresh, silver, tables
+from gridlake.plans.catalogue import QUERIES
 from gridlake.plans.market import Market
+from gridlake.runtime import tasks
 from gridlake.sources.datasets import POWER
 from tests.support import assert_same, plan_text, shuffles
 
@@ -37,3 +39,11 @@ def test_loads_are_written_and_compete_by_whole_days(lake, market, written_plans
     stored = lake.read(tables.CLEANED[POWER]).drop("versions")
     assert not shuffles_single_readings(plan_text(stored))
     assert_same(stored, readings.current(market.raw(POWER), POWER).select(*stored.columns))
+
+
+def test_quantiles_sort_only_in_tasks_whose_number_follows_the_rows(spark, awkward_dir, market, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    wanted = max(market.raw(POWER).count(), spark.sparkContext.defaultParallelism)
+    first_shuffle = plan_text(QUERIES["approx_power_quantiles"](spark, awkward_dir)).rpartition("Exchange")[2]
+    assert f", {wanted}), REPARTITION_BY_NUM" in first_shuffle
+    assert "Sort" not in first_shuffle
