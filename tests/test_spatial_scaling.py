@@ -51,3 +51,12 @@ def test_the_number_of_tasks_follows_places_times_hours(spark, surface, monkeypa
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
     wanted = max(10 * 12, spark.sparkContext.defaultParallelism)
     assert re.search(rf"rangepartitioning\(market_hour.*, {wanted}\)", plan_text(surface()))
+
+
+def test_regions_get_their_hexagons_without_a_stored_step_and_keep_their_area(market, written_plans):
+    regions = market.regions
+    written_plans.clear()
+    pieces = hexagons.hex_pieces(regions, key="network_region")
+    assert not written_plans
+    areas = pieces.groupBy("network_region").sum("overlap_km2").toDF("network_region", "area_km2")
+    assert_same(areas, regions.select(*areas.columns), within=1e-4)
