@@ -60,3 +60,9 @@ def test_regions_get_their_hexagons_without_a_stored_step_and_keep_their_area(ma
     assert not written_plans
     areas = pieces.groupBy("network_region").sum("overlap_km2").toDF("network_region", "area_km2")
     assert_same(areas, regions.select(*areas.columns), within=1e-4)
+
+
+def test_stations_are_predicted_within_ranges_of_hours(market):
+    plan = plan_text(weather_surface.cross_validate(market.temperatures))
+    assert re.search(r"HashAggregate\(keys=\[target\S+ market_hour.*\n.*HashAggregate", plan)
+    assert "range" in shuffles(plan)
