@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.cleaning import readings
 from gridlake.functions.values import finite
 from gridlake.jobs import gold, refresh, repair, silver, tables
 from gridlake.operators.expectations import Expectation
@@ -102,7 +103,8 @@ def hex_weather_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gap of the cleaned power table: what saved replies could fill of it, and what is still open."""
     market, lake = Market(spark, data_dir), Lakehouse.temporary(spark)
-    lake.overwrite(tables.CLEANED[POWER], market.current(POWER))
+    current = readings.current_by_day(market.raw(POWER), POWER, by_time=True)
+    lake.overwrite(tables.CLEANED[POWER], current, by_time=True)
     return repair.repair_power_gaps(lake, market.table("api_responses"), market.table("network_regions"))
 
 

@@ -47,3 +47,8 @@ def test_quantiles_sort_only_in_tasks_whose_number_follows_the_rows(spark, awkwa
     first_shuffle = plan_text(QUERIES["approx_power_quantiles"](spark, awkward_dir)).rpartition("Exchange")[2]
     assert f", {wanted}), REPARTITION_BY_NUM" in first_shuffle
     assert "Sort" not in first_shuffle
+
+
+def test_the_table_to_repair_is_written_with_one_shuffle(spark, awkward_dir, written_plans):
+    QUERIES["power_gap_repair"](spark, awkward_dir)
+    assert shuffles(written_plans[0]) == ["range"]
