@@ -52,3 +52,8 @@ def test_quantiles_sort_only_in_tasks_whose_number_follows_the_rows(spark, awkwa
 def test_the_table_to_repair_is_written_with_one_shuffle(spark, awkward_dir, written_plans):
     QUERIES["power_gap_repair"](spark, awkward_dir)
     assert shuffles(written_plans[0]) == ["range"]
+
+
+def test_a_build_of_the_cleaned_table_shuffles_once(lake, market, written_plans):
+    silver.build_readings(lake, POWER, market.raw(POWER))
+    assert [shuffles(plan) for plan in written_plans if "versions" in plan] == [["range"]]
