@@ -131,7 +131,7 @@ def series_gaps(current_power: DataFrame) -> DataFrame:
     hour_bit = "shiftleft(1, hour(market_time))"
     inner_hours = "(present & shiftleft(present, 1) & shiftright(present, 1))"
     marked = (
-        current_power.groupBy(*POWER.series, day_of("market_time").alias("market_day"))
+        current_power.groupBy(*POWER.series, readings.market_day(current_power))
         .agg(
             F.expr(f"bit_or({hour_bit}) AS delivered"),
             F.expr(f"bit_or(if(power_mw IS NULL, 0, {hour_bit})) AS present"),

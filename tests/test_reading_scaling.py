@@ -57,3 +57,7 @@ def test_the_table_to_repair_is_written_with_one_shuffle(spark, awkward_dir, wri
 def test_a_build_of_the_cleaned_table_shuffles_once(lake, market, written_plans):
     silver.build_readings(lake, POWER, market.raw(POWER))
     assert [shuffles(plan) for plan in written_plans if "versions" in plan] == [["range"]]
+
+
+def test_refetch_ranges_are_found_from_whole_days(spark, awkward_dir):
+    assert not shuffles_single_readings(plan_text(QUERIES["gap_refetch_plan"](spark, awkward_dir)))
