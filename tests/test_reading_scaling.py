@@ -61,3 +61,7 @@ def test_a_build_of_the_cleaned_table_shuffles_once(lake, market, written_plans)
 
 def test_refetch_ranges_are_found_from_whole_days(spark, awkward_dir):
     assert not shuffles_single_readings(plan_text(QUERIES["gap_refetch_plan"](spark, awkward_dir)))
+
+
+def test_gaps_are_found_from_whole_days(spark, awkward_dir):
+    assert not shuffles_single_readings(plan_text(QUERIES["series_gaps"](spark, awkward_dir)))
