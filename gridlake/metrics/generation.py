@@ -167,10 +167,11 @@ def group_rollup(hourly_power: DataFrame, fueltechs: DataFrame) -> DataFrame:
 
 def mix_at_minimum(hourly_power: DataFrame, minimums: DataFrame) -> DataFrame:
     """Each fuel's mean power at its region's daily minimums, against its mean over all hours."""
-    minimum_hours = minimums.selectExpr(*REGION_HOUR, "true AS at_minimum")
-    at_minimum = F.when(F.col("at_minimum"), F.col("power_mw"))
+    # A day has one minimum, and a join by day leaves the hours in the tasks that hold them.
+    minimum_hours = minimums.selectExpr(*REGION_DAY, "market_hour AS minimum_hour")
+    at_minimum = F.when(F.col("market_hour") == F.col("minimum_hour"), F.col("power_mw"))
     return (
-        hourly_power.join(minimum_hours, REGION_HOUR, "left")
+        hourly_power.join(minimum_hours, REGION_DAY, "left")
         .groupBy(*POWER.series)
         .agg(
             F.count(at_minimum).alias("day_count"),
