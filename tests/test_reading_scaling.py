@@ -69,3 +69,7 @@ def test_gaps_are_found_from_whole_days(spark, awkward_dir):
 
 def test_the_mix_at_the_minimum_is_found_from_whole_days(spark, awkward_dir):
     assert not shuffles_single_readings(plan_text(QUERIES["generation_mix_at_minimum"](spark, awkward_dir)))
+
+
+def test_generation_is_put_beside_demand_from_whole_days(spark, awkward_dir):
+    assert not shuffles_single_readings(plan_text(QUERIES["power_demand_join"](spark, awkward_dir)))
