@@ -6,6 +6,7 @@ import pytest
 
 from gridlake.cleaning import readings
 from gridlake.jobs import refresh, silver, tables
+from gridlake.metrics import generation
 from gridlake.plans.catalogue import QUERIES
 from gridlake.plans.market import Market
 from gridlake.runtime import tasks
@@ -73,3 +74,8 @@ def test_the_mix_at_the_minimum_is_found_from_whole_days(spark, awkward_dir):
 
 def test_generation_is_put_beside_demand_from_whole_days(spark, awkward_dir):
     assert not shuffles_single_readings(plan_text(QUERIES["power_demand_join"](spark, awkward_dir)))
+
+
+def test_both_grains_are_resampled_without_a_shuffle_of_their_own(market):
+    current = market.current(POWER)
+    assert shuffles(generation.resample(current)) == 2 * shuffles(current)
