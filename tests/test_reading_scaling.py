@@ -79,3 +79,7 @@ def test_generation_is_put_beside_demand_from_whole_days(spark, awkward_dir):
 def test_both_grains_are_resampled_without_a_shuffle_of_their_own(market):
     current = market.current(POWER)
     assert shuffles(generation.resample(current)) == 2 * shuffles(current)
+
+
+def test_daily_energy_is_summed_from_whole_days(market):
+    assert not shuffles_single_readings(plan_text(generation.daily_energy(market.hourly_power, market.hourly_demand)))
