@@ -83,3 +83,7 @@ def test_both_grains_are_resampled_without_a_shuffle_of_their_own(market):
 
 def test_daily_energy_is_summed_from_whole_days(market):
     assert not shuffles_single_readings(plan_text(generation.daily_energy(market.hourly_power, market.hourly_demand)))
+
+
+def test_fuel_shares_are_summed_from_whole_days(spark, awkward_dir):
+    assert not shuffles_single_readings(plan_text(QUERIES["fuel_mix_share"](spark, awkward_dir)))
