@@ -87,3 +87,7 @@ def test_daily_energy_is_summed_from_whole_days(market):
 
 def test_fuel_shares_are_summed_from_whole_days(spark, awkward_dir):
     assert not shuffles_single_readings(plan_text(QUERIES["fuel_mix_share"](spark, awkward_dir)))
+
+
+def test_fuel_groups_are_summed_from_whole_days(spark, awkward_dir):
+    assert not shuffles_single_readings(plan_text(QUERIES["fueltech_group_rollup"](spark, awkward_dir)))
