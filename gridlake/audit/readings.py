@@ -74,8 +74,8 @@ def region_profile(raw: DataFrame) -> DataFrame:
         F.count_if(finite("power").isNull()).alias("null_power"),
     )
     per_fuel = (
-        readings.usable(raw, POWER)
-        .groupBy(*POWER.key)
+        readings.by_region_day(readings.usable(raw, POWER), raw.count())
+        .groupBy(*POWER.key, "market_day")
         .agg(F.count("*").alias("copies"), (F.min("power_mw") < F.max("power_mw")).alias("revised"))
         .groupBy(*POWER.series)
         .agg(

@@ -91,3 +91,7 @@ def test_fuel_shares_are_summed_from_whole_days(spark, awkward_dir):
 
 def test_fuel_groups_are_summed_from_whole_days(spark, awkward_dir):
     assert not shuffles_single_readings(plan_text(QUERIES["fueltech_group_rollup"](spark, awkward_dir)))
+
+
+def test_repeats_and_revisions_are_counted_from_whole_days(spark, awkward_dir):
+    assert not shuffles_single_readings(plan_text(QUERIES["bronze_power_profile"](spark, awkward_dir)))
