@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.values import or_zero
+from gridlake.llm import relational
 from gridlake.llm.batches import each, in_slices, utf8
-from gridlake.llm.relational import one_row_per_id, shuffle_partitions
 from gridlake.llm.word_windows import scrambled, window_hashes, word_bounds, word_hashes
 from gridlake.operators.selection import stack
 from gridlake.runtime.storage import materialize, shuffles_released
@@ -33,6 +33,7 @@ ship_with_tasks(__name__)
 _FIRST_LEVEL_WORDS = 12
 _BYTES_AT_ONCE = 6 * 2**20
 _BYTES_PER_WORD = 6
+_BYTES_PER_ID = 64
 
 # Windows are equal if they share a group and an independent key. In a group of a million, a 32-bit
 # key lets one window in 4,000 survive a level too many; a 64-bit key errs once in 10^13.
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     for length, stretches in repeat_levels(texts, window):
         if length == window:
             break
-    cut = texts.join(stretches, "doc_id", "left").mapInArrow(
+    cut = _with_spans(texts, stretches, "left").mapInArrow(
         _without_spans, f"doc_id bigint, text binary, n_words bigint, n_removed bigint, removed {_SPANS}"
     )
     return cut.withColumn("text", F.col("text").cast("string"))
@@ -85,7 +86,7 @@ def repeat_levels(texts: DataFrame, window: int) -> Iterator[tuple[int, DataFram
     candidates = texts.withColumn("spans", F.lit(None).cast(_SPANS))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     for level, length in enumerate(_lengths(window)):
-        groups = max(shuffle_partitions(texts), size // _BYTES_AT_ONCE + 1)
+        groups = max(relational.shuffle_partitions(texts), size // _BYTES_AT_ONCE + 1)
         record = _SCREENING if length < window else _DECIDING
         with shuffles_released(texts.sparkSession):
             stretches = materialize(_repeated_stretches(candidates, length, window, record, groups))
@@ -93,7 +94,7 @@ def repeat_levels(texts: DataFrame, window: int) -> Iterator[tuple[int, DataFram
         words = stretches.select(F.inline("spans")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0]
         if not words:
             return
-        candidates, size = texts.join(stretches, "doc_id"), words * _BYTES_PER_WORD
+        candidates, size = _with_spans(texts, stretches, "inner"), words * _BYTES_PER_WORD
         if level == 0:
             # Most documents drop out at once. Later levels read only the rest.
             with shuffles_released(texts.sparkSession):
@@ -101,8 +102,18 @@ def repeat_levels(texts: DataFrame, window: int) -> Iterator[tuple[int, DataFram
             texts = candidates.drop("spans")
 
 
+def _with_spans(texts: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
+    """An inner or left join. While the ids of the texts with spans fit a broadcast, no other text is shuffled."""
+    spans = stretches.hint("merge")
+    if stretches.count() * _BYTES_PER_ID > relational.BROADCAST_BYTES:
+        return texts.join(spans, "doc_id", how)
+    ids = F.broadcast(stretches.select("doc_id"))
+    marked = texts.join(ids, "doc_id", "left_semi").join(spans, "doc_id")
+    return marked if how == "inner" else stack([marked, texts.join(ids, "doc_id", "left_anti")])
+
+
 def _texts(docs: DataFrame) -> DataFrame:
-    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")))
+    return relational.one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")))
 
 
 def _lengths(window: int) -> Iterator[int]:

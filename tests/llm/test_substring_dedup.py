@@ -5,11 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridlake.llm import relational
 from gridlake.llm.substring_dedup import longest_repeats, remove_repeats
 from gridlake.llm.word_windows import window_hashes, word_bounds, word_hashes
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, untidy_documents
-from tests.support import rows_of
+from tests.support import plan_text, rows_of
 
 
 def assert_matches_brute_force(docs, texts, window):
@@ -45,6 +46,13 @@ def test_doubling_goes_on_until_no_candidate_survives(spark):
     assert rows_of(longest_repeats(documents(spark, texts), window=10)) == [(1, 40), (2, 40), (3, 20), (4, 0), (5, 0)]
 
 
+def test_texts_without_repeats_skip_the_shuffle_while_the_other_ids_fit_a_broadcast(spark, monkeypatch):
+    texts = {1: prose(1, 20), 2: prose(1, 20), 3: prose(3, 20)}
+    assert "LeftAnti, BuildRight" in plan_text(remove_repeats(documents(spark, texts), 13))
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    assert_matches_brute_force(documents(spark, texts), texts, 13)
+
+
 PIECES = st.sampled_from([b"a", b"\x00", b"\xff", b"abcdefgh" * 2, b" ", b"\n"])
 
 
