@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gridlake.cleaning import weather
 from gridlake.plans.market import Market
 from gridlake.runtime import tasks
 from gridlake.spatial import hexagons, weather_surface
@@ -66,3 +67,15 @@ def test_stations_are_predicted_within_ranges_of_hours(market):
     plan = plan_text(weather_surface.cross_validate(market.temperatures))
     assert re.search(r"HashAggregate\(keys=\[target\S+ market_hour.*\n.*HashAggregate", plan)
     assert "range" in shuffles(plan)
+
+
+def test_each_task_gives_its_part_of_the_surface_in_order_of_place_and_hour(surface):
+    parts = surface().select("ix", "iy", "market_hour").rdd.glom().collect()
+    assert sum(map(len, parts)) == 10 * 12
+    assert all(part == sorted(part) for part in parts)
+
+
+def test_observations_are_chosen_and_averaged_only_after_they_are_dealt_out(market):
+    for step in (market.observations, weather.station_hours(market.temperatures)):
+        assert shuffles(step) == ["hash"]
+        assert not re.search("Sort|Aggregate", plan_text(step).partition("Exchange")[2])
