@@ -95,3 +95,11 @@ def test_fuel_groups_are_summed_from_whole_days(spark, awkward_dir):
 
 def test_repeats_and_revisions_are_counted_from_whole_days(spark, awkward_dir):
     assert not shuffles_single_readings(plan_text(QUERIES["bronze_power_profile"](spark, awkward_dir)))
+
+
+def test_loads_compete_without_the_columns_that_a_summary_leaves_out(lake, market):
+    for load in ("first", "again"):
+        silver.merge_readings(lake, POWER, readings.usable(market.raw(POWER), POWER), load)
+    days = generation.daily_readings(lake.read(tables.CLEANED[POWER]))
+    assert "interval_utc" not in plan_text(days)
+    assert_same(days, generation.daily_readings(readings.current(market.raw(POWER), POWER)))
