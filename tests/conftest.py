@@ -1,13 +1,14 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from threading import Lock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.runtime import tasks
 from gridlake.runtime.session import build_session
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.landing import LandingFolder
@@ -70,3 +71,15 @@ def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[
 
     monkeypatch.setattr(frames, "write", property(recording))
     return plans
+
+
+@pytest.fixture
+def rows_per_scan(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[Callable[[DataFrame], float]]:
+    """Gives a scan's mean rows per task, in a session that may split tiny files and is to give a task 100 rows."""
+    settings = {tasks.FEWEST_SCAN_TASKS: "1", "spark.sql.files.openCostInBytes": "1"}
+    monkeypatch.setattr(tasks, "ROWS_PER_SCAN", 100)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield lambda rows: rows.count() / rows.rdd.getNumPartitions()
+    for name in settings:
+        spark.conf.unset(name)

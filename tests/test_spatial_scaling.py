@@ -90,3 +90,17 @@ def test_edges_are_shuffled_once_to_find_crossings(spark):
     crossed = self_crossing(materialize(shapes), "id")
     assert len(re.findall(r"Exchange hashpartitioning.*ring_no", plan_as_run(crossed))) == 1
     assert_same(crossed, [(1,)])
+
+
+def test_predictions_meet_measurements_in_tasks_whose_number_follows_the_hours(spark, market, monkeypatch):
+    temperatures = market.temperatures
+    wanted = max(weather.station_hours(temperatures).count(), spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    plan = plan_text(weather_surface.cross_validate(temperatures))
+    assert len(re.findall(rf"hashpartitioning\(target\S+ market_hour\S+ {wanted}\), REPARTITION_BY_NUM", plan)) == 2
+
+
+def test_observations_are_scanned_in_tasks_whose_number_follows_the_rows(market, rows_per_scan):
+    raw = market.table("weather_obs")
+    weather.current(raw)
+    assert rows_per_scan(raw) <= tasks.ROWS_PER_SCAN < raw.count()
