@@ -103,3 +103,9 @@ def test_loads_compete_without_the_columns_that_a_summary_leaves_out(lake, marke
     days = generation.daily_readings(lake.read(tables.CLEANED[POWER]))
     assert "interval_utc" not in plan_text(days)
     assert_same(days, generation.daily_readings(readings.current(market.raw(POWER), POWER)))
+
+
+def test_a_build_scans_in_tasks_whose_number_follows_the_rows(lake, market, rows_per_scan):
+    raw = market.raw(POWER)
+    silver.build_readings(lake, POWER, raw)
+    assert rows_per_scan(raw) <= tasks.ROWS_PER_SCAN < raw.count()
