@@ -136,6 +136,8 @@ def series_gaps(current_power: DataFrame) -> DataFrame:
             F.expr(f"bit_or({hour_bit}) AS delivered"),
             F.expr(f"bit_or(if(power_mw IS NULL, 0, {hour_bit})) AS present"),
         )
+        # The days are read twice below. From a shuffle, that doesn't sort all their readings again.
+        .repartition(*POWER.series, month_of("market_day"))
         .selectExpr("*", "explode(sequence(0, 23)) AS hour")
         .where(f"getbit(delivered & ~{inner_hours}, hour) = 1")
         .selectExpr(

@@ -11,7 +11,7 @@ from gridlake.plans.catalogue import QUERIES
 from gridlake.plans.market import Market
 from gridlake.runtime import tasks
 from gridlake.sources.datasets import POWER
-from tests.support import assert_same, plan_text, shuffles
+from tests.support import assert_same, plan_as_run, plan_text, shuffles
 
 
 @pytest.fixture
@@ -109,3 +109,8 @@ def test_a_build_scans_in_tasks_whose_number_follows_the_rows(lake, market, rows
     raw = market.raw(POWER)
     silver.build_readings(lake, POWER, raw)
     assert rows_per_scan(raw) <= tasks.ROWS_PER_SCAN < raw.count()
+
+
+def test_gaps_take_small_scans_and_one_choice_of_versions(spark, awkward_dir, market, rows_per_scan):
+    assert plan_as_run(QUERIES["series_gaps"](spark, awkward_dir)).count("partial_max(struct(landed_utc") == 1
+    assert rows_per_scan(market.raw(POWER)) <= tasks.ROWS_PER_SCAN < market.raw(POWER).count()
