@@ -92,7 +92,11 @@ def beside_demand(hourly_power: DataFrame, hourly_demand: DataFrame) -> DataFram
         F.sum("power_mw").alias("generation_mw"),
         F.count("power_mw").alias("fuels"),
     )
-    return hourly_demand.join(generation, REGION_HOUR, "left").drop("market_day").withColumns({
+    # A join by day, with its 24 hours at most in one row, leaves generation in the tasks that summed it.
+    entry = F.struct("market_hour", F.struct("rooftop_mw", "utility_solar_mw", "generation_mw", "fuels"))
+    days = generation.groupBy(*REGION_DAY).agg(F.map_from_entries(F.collect_list(entry)).alias("hours"))
+    matched = hourly_demand.join(days.hint("merge"), REGION_DAY, "left").withColumn("at", F.expr("hours[market_hour]"))
+    return matched.select(*hourly_demand.columns, "at.*").drop("market_day").withColumns({
         "fuels": or_zero("fuels"),
         "unexplained_mw": F.expr("demand_gross_mw - demand_mw - rooftop_mw"),
     })

@@ -20,7 +20,7 @@ def trailing_market_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_demand_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's demand beside rooftop, utility solar and total generation."""
     market = Market(spark, data_dir)
-    return generation.beside_demand(market.hourly_power, market.hourly_demand)
+    return generation.beside_demand(market.hourly_power, market.hourly_demand_by_day)
 
 
 def fuel_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:

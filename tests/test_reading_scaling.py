@@ -114,3 +114,9 @@ def test_a_build_scans_in_tasks_whose_number_follows_the_rows(lake, market, rows
 def test_gaps_take_small_scans_and_one_choice_of_versions(spark, awkward_dir, market, rows_per_scan):
     assert plan_as_run(QUERIES["series_gaps"](spark, awkward_dir)).count("partial_max(struct(landed_utc") == 1
     assert rows_per_scan(market.raw(POWER)) <= tasks.ROWS_PER_SCAN < market.raw(POWER).count()
+
+
+def test_generation_meets_demand_without_a_shuffle_by_hour_or_a_broadcast(spark, awkward_dir):
+    plan = plan_text(QUERIES["power_demand_join"](spark, awkward_dir))
+    assert not re.search("Broadcast|Exchange.*(market_time|market_hour|_groupingexpression)", plan)
+    assert shuffles(plan) == ["hash", "hash"]
