@@ -120,3 +120,8 @@ def test_generation_meets_demand_without_a_shuffle_by_hour_or_a_broadcast(spark,
     plan = plan_text(QUERIES["power_demand_join"](spark, awkward_dir))
     assert not re.search("Broadcast|Exchange.*(market_time|market_hour|_groupingexpression)", plan)
     assert shuffles(plan) == ["hash", "hash"]
+
+
+def test_both_grains_take_small_scans_and_share_one_shuffle(spark, awkward_dir, market, rows_per_scan):
+    assert shuffles(plan_as_run(QUERIES["resample_interval"](spark, awkward_dir))) == ["hash"]
+    assert rows_per_scan(market.raw(POWER)) <= tasks.ROWS_PER_SCAN < market.raw(POWER).count()
