@@ -119,7 +119,8 @@ def daily_energy(hourly_power: DataFrame, hourly_demand: DataFrame) -> DataFrame
 def fuel_mix(hourly_power: DataFrame, days: int = 7) -> DataFrame:
     """Each fuel's share of its region's generation over the trailing `days` calendar days.
 
-    Only positive power is generation. The windows run over daily totals.
+    Only positive power is generation. The windows run over daily totals, so the calendar and the
+    list of fuels bound them. Both read the same totals, for which the readings are sorted only once.
     """
 
     def trailing(keys: list[str]) -> Column:
@@ -129,14 +130,9 @@ def fuel_mix(hourly_power: DataFrame, days: int = 7) -> DataFrame:
     fuel_days = hourly_power.groupBy(*POWER.series, "market_day").agg(
         F.sum(F.greatest("power_mw", F.lit(0.0))).alias("energy_mwh")
     )
-    region_days = (
-        fuel_days.groupBy(*REGION_DAY)
-        .agg(F.sum("energy_mwh").alias("energy_mwh"))
-        .select(*REGION_DAY, trailing(REGION).alias("region_trailing_mwh"))
-    )
     return (
-        fuel_days.withColumn("trailing_mwh", trailing(list(POWER.series)))
-        .join(region_days, REGION_DAY, "left")
+        fuel_days.withColumn("region_trailing_mwh", trailing(REGION))
+        .withColumn("trailing_mwh", trailing(list(POWER.series)))
         .selectExpr(
             *fuel_days.columns,
             "trailing_mwh",

@@ -130,3 +130,8 @@ def test_both_grains_take_small_scans_and_share_one_shuffle(spark, awkward_dir,
 def test_demand_hours_and_capacity_months_are_curated_with_one_shuffle_each(market):
     assert shuffles(capacity.monthly(market.figures)) == shuffles(market.hourly_demand_by_day) == ["hash"]
     assert_same(market.hourly_demand_by_day, market.hourly_demand)
+
+
+def test_fuel_shares_take_small_scans_and_one_choice_of_versions(spark, awkward_dir, market, rows_per_scan):
+    assert plan_as_run(QUERIES["fuel_mix_share"](spark, awkward_dir)).count("partial_max(struct(landed_utc") == 1
+    assert rows_per_scan(market.raw(POWER)) <= tasks.ROWS_PER_SCAN < market.raw(POWER).count()
