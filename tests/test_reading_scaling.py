@@ -135,3 +135,9 @@ def test_demand_hours_and_capacity_months_are_curated_with_one_shuffle_each(mark
 def test_fuel_shares_take_small_scans_and_one_choice_of_versions(spark, awkward_dir, market, rows_per_scan):
     assert plan_as_run(QUERIES["fuel_mix_share"](spark, awkward_dir)).count("partial_max(struct(landed_utc") == 1
     assert rows_per_scan(market.raw(POWER)) <= tasks.ROWS_PER_SCAN < market.raw(POWER).count()
+
+
+def test_fuel_groups_take_small_scans_and_one_choice_of_versions(spark, awkward_dir, market, rows_per_scan):
+    plan = plan_as_run(QUERIES["fueltech_group_rollup"](spark, awkward_dir))
+    assert plan.count("partial_max(struct(landed_utc") == 1
+    assert rows_per_scan(market.raw(POWER)) <= tasks.ROWS_PER_SCAN < market.raw(POWER).count()
