@@ -119,8 +119,8 @@ def daily_energy(hourly_power: DataFrame, hourly_demand: DataFrame) -> DataFrame
 def fuel_mix(hourly_power: DataFrame, days: int = 7) -> DataFrame:
     """Each fuel's share of its region's generation over the trailing `days` calendar days.
 
-    Only positive power is generation. The windows run over daily totals, so the calendar and the
-    list of fuels bound them. Both read the same totals, for which the readings are sorted only once.
+    Only positive power is generation. The windows run over daily totals. A region's day carries those
+    of its fuels along, so the readings are sorted only once.
     """
 
     def trailing(keys: list[str]) -> Column:
@@ -131,7 +131,10 @@ def fuel_mix(hourly_power: DataFrame, days: int = 7) -> DataFrame:
         F.sum(F.greatest("power_mw", F.lit(0.0))).alias("energy_mwh")
     )
     return (
-        fuel_days.withColumn("region_trailing_mwh", trailing(REGION))
+        fuel_days.groupBy(*REGION_DAY)
+        .agg(F.collect_list(F.struct("fueltech", "energy_mwh")).alias("fuels"), F.sum("energy_mwh").alias("energy_mwh"))
+        .withColumn("region_trailing_mwh", trailing(REGION))
+        .select(*REGION_DAY, "region_trailing_mwh", F.inline("fuels"))
         .withColumn("trailing_mwh", trailing(list(POWER.series)))
         .selectExpr(
             *fuel_days.columns,
