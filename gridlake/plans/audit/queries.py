@@ -43,7 +43,7 @@ def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours missing from each power series."""
-    return readings.series_gaps(Market(spark, data_dir).current(POWER))
+    return readings.series_gaps(Market(spark, data_dir).power_values)
 
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

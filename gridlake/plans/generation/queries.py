@@ -9,7 +9,7 @@ from gridlake.sources.datasets import POWER
 
 def resample_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power and energy per series at hourly and daily grain, whatever grain was delivered."""
-    return generation.resample(Market(spark, data_dir).current(POWER))
+    return generation.resample(Market(spark, data_dir).power_values)
 
 
 def trailing_market_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +42,4 @@ def generation_mix_at_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high output of each fuel, per region and over the market."""
-    return generation.output_quantiles(Market(spark, data_dir).current(POWER))
+    return generation.output_quantiles(Market(spark, data_dir).power_values)

@@ -11,7 +11,7 @@ from gridlake.plans.catalogue import QUERIES
 from gridlake.plans.market import Market
 from gridlake.runtime import tasks
 from gridlake.sources.datasets import POWER
-from tests.support import assert_same, plan_as_run, plan_text, shuffles
+from tests.support import assert_same, at, frame, plan_as_run, plan_text, rows_of, shuffles
 
 
 @pytest.fixture
@@ -19,6 +19,26 @@ def market(spark, awkward_dir):
     return Market(spark, awkward_dir)
 
 
+@pytest.fixture
+def tied_market(spark, tmp_path):
+    """Power files made up for the test. In NORTH and WEST, two of them landed at the same moment."""
+    early, late = at("2025-03-02T00:00"), at("2025-03-03T00:00")
+    versions = [
+        ("NORTH", "wind", 9.0, "z_older.csv", early),
+        ("NORTH", "wind", 8.0, "a_tied.csv", late),
+        ("NORTH", "wind", 1.0, "b_tied.csv", late),
+        ("SOUTH", "wind", 9.0, "z_older.csv", early),
+        ("SOUTH", "wind", 1.5, "alone.csv", late),
+        ("SOUTH", "wind", 2.0, "alone.csv", late),
+        ("WEST", "wind", 7.0, None, None),
+        ("WEST", "wind", 4.0, "undated.csv", None),
+    ]
+    raw = frame(spark, "power_readings", [("2025-03-01T12:00:00", *version) for version in versions])
+    raw.write.parquet(str(tmp_path / "power_readings.parquet"))
+    frame(spark, "fueltechs", [("wind", "wind")]).write.parquet(str(tmp_path / "fueltechs.parquet"))
+    return Market(spark, str(tmp_path))
+
+
 def shuffles_single_readings(plan: str) -> bool:
     """Whether a shuffle sends each instant or hour of a fuel its own way."""
     keys = re.findall(r"Exchange hashpartitioning.*", plan)
@@ -141,3 +161,23 @@ def test_fuel_groups_take_small_scans_and_one_choice_of_versions(spark, awkward_
     plan = plan_as_run(QUERIES["fueltech_group_rollup"](spark, awkward_dir))
     assert plan.count("partial_max(struct(landed_utc") == 1
     assert rows_per_scan(market.raw(POWER)) <= tasks.ROWS_PER_SCAN < market.raw(POWER).count()
+
+
+@pytest.mark.parametrize("query", ["resample_interval", "fueltech_group_rollup"])
+def test_readings_are_shuffled_with_only_the_file_names_that_break_a_tie(spark, tied_market, monkeypatch, query):
+    dealt, deal = [], readings.by_region_day
+
+    def recording(rows, *options):
+        dealt.extend(rows_of(rows.where("source_file IS NOT NULL"), "source_file"))
+        return deal(rows, *options)
+
+    monkeypatch.setattr(readings, "by_region_day", recording)
+    QUERIES[query](spark, tied_market.data_dir)
+    assert dealt == [("a_tied.csv",), ("b_tied.csv",), ("undated.csv",)]
+
+
+@pytest.mark.parametrize("listed", [0, 1, 2])
+def test_file_names_break_ties_however_many_of_them_a_plan_may_list(tied_market, monkeypatch, listed):
+    monkeypatch.setattr(readings, "MOST_LISTED_TIES", listed)
+    winners = rows_of(tied_market.power_values, "network_region", "power_mw", "versions")
+    assert winners == [("NORTH", 1.0, 3), ("SOUTH", 2.0, 3), ("WEST", 4.0, 2)]
